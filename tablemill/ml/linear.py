@@ -87,10 +87,11 @@ def fit_least_squares(
     train = train.withColumn("_target", F.log(label) if log_target else F.col(label).cast("double"))
     train = train.where(all_present([*features, "_target"]))
     encoder = FeatureEncoder.fit(train, features)
+    train = train.withColumns({name: F.col(name).cast("double") for name in encoder.numbers})
     if len(encoder.slots(one_hot=True)) <= max_direct_features:
         intercept, coefficients = _solve(_design_moments(train, encoder, F.lit(0), groups=1)[0], ridge)
     else:
-        intercept, coefficients = _solve_iteratively(encoder.vectorize(train, one_hot=True), ridge)
+        intercept, coefficients = _solve_iteratively(train, encoder, ridge)
     return _as_model(encoder, intercept, coefficients, "log" if log_target else "identity")
 
 
@@ -146,14 +147,17 @@ def _solve(moments: Moments, ridge: float) -> tuple[float, np.ndarray]:
     return moments.mean[-1] - moments.mean[:-1] @ coefficients, coefficients
 
 
-def _solve_iteratively(vectors: DataFrame, ridge: float) -> tuple[float, np.ndarray]:
+def _solve_iteratively(train: DataFrame, encoder: FeatureEncoder, ridge: float) -> tuple[float, np.ndarray]:
+    rows, deviation, *means = train.agg(F.count("*"), F.stddev_pop("_target"), *map(F.avg, encoder.numbers)).first()
+    # The solver stops early on a number whose mean dwarfs its deviation.
+    centred = train.withColumns({name: F.col(name) - mean for name, mean in zip(encoder.numbers, means)})
     # MLlib's penalty applies to the mean loss on a standardised label.
-    rows, deviation = vectors.agg(F.count("*"), F.stddev_pop("_target")).first()
     learner = LinearRegression(
         labelCol="_target", regParam=ridge * deviation / rows, standardization=False, solver="l-bfgs", tol=1e-12
     )
-    fitted = learner.setMaxIter(1000).fit(vectors)
-    return fitted.intercept, fitted.coefficients.toArray()
+    fitted = learner.setMaxIter(1000).fit(encoder.vectorize(centred, one_hot=True))
+    coefficients = fitted.coefficients.toArray()
+    return fitted.intercept - coefficients[: len(means)] @ means, coefficients
 
 
 def _as_model(encoder: FeatureEncoder, intercept: float, coefficients: np.ndarray, link: str) -> LinearModel:

@@ -12,7 +12,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablemill.functions.columns import to_column
+from tablemill.functions.columns import to_column, total
 from tablemill.functions.hashing import SEED
 from tablemill.functions.parsing import without_placeholders
 from tablemill.functions.text import words
@@ -119,17 +119,17 @@ class CategoryEmbedding:
     def fit(
         cls, train: DataFrame, columns: Sequence[str], output: str, size: int = 5, seed: int = SEED
     ) -> CategoryEmbedding:
-        sentences = train.select(category_tokens(columns).alias("_tokens"))
-        tokens = sentences.select(F.posexplode("_tokens").alias("at", "token"))
-        rows, vocabulary = tokens.agg(F.count_if(F.col("at") == 0), F.approx_count_distinct("token")).first()
+        combinations = train.groupBy(*columns).agg(F.count("*").alias("_rows"))
+        tokens = combinations.select("_rows", F.posexplode(category_tokens(columns)).alias("at", "token"))
+        rows, vocabulary = tokens.agg(total(F.when(F.col("at") == 0, F.col("_rows"))), F.count_distinct("token")).first()
         if vocabulary > MAX_TOKENS:
-            raise ValueError(f"about {vocabulary} distinct words are too many to send to every task")
+            raise ValueError(f"{vocabulary} distinct words are too many to send to every task")
         # MLlib's default is to train in a single task.
         tasks = min(math.ceil(rows / _ROWS_PER_EMBEDDING_TASK), train.sparkSession.sparkContext.defaultParallelism)
         learner = Word2Vec(
             vectorSize=size, minCount=0, numPartitions=max(2, tasks), seed=seed, inputCol="_tokens", outputCol=output
         )
-        return cls(list(columns), output, learner.fit(sentences))
+        return cls(list(columns), output, learner.fit(train.select(category_tokens(columns).alias("_tokens"))))
 
     def transform(self, df: DataFrame) -> DataFrame:
         embedded = self.vectors.transform(df.withColumn("_tokens", category_tokens(self.columns)))

@@ -18,7 +18,7 @@ ColumnOrName = Column | str
 
 def to_column(value: ColumnOrName) -> Column:
     """A column as it is, or the column with exactly this name, even if that holds dots or spaces."""
-    return value if isinstance(value, Column) else F.col(quote_name(value))
+    return value if isinstance(value, Column) else F.expr(quote_name(value))
 
 
 def quote_name(name: str) -> str:
@@ -51,12 +51,9 @@ def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.and_, conditions, F.lit(True))
 
 
-def any_of(conditions: Iterable[Column]) -> Column:
-    return reduce(operator.or_, conditions, F.lit(False))
-
-
-def all_present(columns: Iterable[ColumnOrName]) -> Column:
-    return all_of(to_column(column).isNotNull() for column in columns)
+def all_present(names: Iterable[str]) -> Column:
+    """Whether none of the named columns is null."""
+    return F.expr(" AND ".join(f"{quote_name(name)} IS NOT NULL" for name in names) or "true")
 
 
 def add_up(terms: Iterable[ColumnOrName]) -> Column:

@@ -6,12 +6,13 @@ from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType, StringType
 
 from tablemill.functions.bins import ordinal_code
-from tablemill.functions.columns import all_of, columns_of_type, require_columns, text_columns
+from tablemill.functions.columns import all_of, columns_of_type, require_columns, text_columns, to_column
 from tablemill.ml.persistence import saveable
 from tablemill.operators.reshaping import stack_columns
 from tablemill.workspace import collect_at_most
@@ -56,22 +57,27 @@ class FeatureEncoder:
 
     def knows(self) -> Column:
         """Whether all texts of a row were seen in train."""
-        return all_of(F.col(name).isin(values) for name, values in self.categories.items())
+        return all_of(ordinal_code(name, values).isNotNull() for name, values in self.categories.items())
 
     def vectorize(self, df: DataFrame, one_hot: bool) -> DataFrame:
         """Add MLlib's ``features``. Unseen and null texts share one more index, or set no indicator."""
         require_columns(df, self.columns)
-        indexes = {f"_{name}_index": _category_index(name, values) for name, values in self.categories.items()}
-        encoded = [f"_{name}_indicators" for name in self.categories] if one_hot else list(indexes)
-        df = df.select("*", *indexes.values())
+        indexes = {
+            f"_{name}_index": F.coalesce(ordinal_code(name, values, start=0), F.lit(len(values)))
+            for name, values in self.categories.items()
+        }
+        # MLlib reads from a column's metadata that it is an unordered category, and of how many values.
+        kinds = [{"type": "nominal", "num_vals": len(values) + 1} for values in self.categories.values()]
         if one_hot and indexes:
-            # The sizes are in the index columns' metadata, so this fit reads no rows.
+            encoded = [f"_{name}_indicators" for name in self.categories]
+            marked = (index.alias(name, metadata={"ml_attr": kind}) for (name, index), kind in zip(indexes.items(), kinds))
+            df = df.select("*", *marked)
             df = OneHotEncoder(inputCols=list(indexes), outputCols=encoded).fit(df).transform(df)
-        assembler = VectorAssembler(inputCols=[*self.numbers, *encoded], outputCol="features")
-        return assembler.transform(df).drop(*indexes, *encoded)
-
-
-def _category_index(name: str, values: Sequence[str]) -> Column:
-    """A text's position among ``values``, marked so that MLlib treats it as an unordered category."""
-    index = F.coalesce(ordinal_code(name, values, start=0), F.lit(len(values))).cast("double")
-    return index.alias(f"_{name}_index", metadata={"ml_attr": {"type": "nominal", "num_vals": len(values) + 1}})
+            assembler = VectorAssembler(inputCols=[*self.numbers, *encoded], outputCol="features")
+            return assembler.transform(df).drop(*indexes, *encoded)
+
+        # A dense vector needs no VectorAssembler, which would keep later filters from being pushed down.
+        nominal = [{**kind, "idx": at} for at, kind in enumerate(kinds, len(self.numbers))]
+        attributes = {"num_attrs": len(self.columns), "attrs": {"nominal": nominal} if nominal else {}}
+        values = F.array(*(to_column(value).cast("double") for value in [*self.numbers, *indexes.values()]))
+        return df.select("*", array_to_vector(values).alias("features", metadata={"ml_attr": attributes}))

@@ -72,7 +72,7 @@ class GroupForests:
         def score(rows: pa.Table, forests: pa.Table) -> pa.Table:
             if not (rows.num_rows and forests.num_rows):
                 return rows.append_column("prediction", pa.nulls(rows.num_rows, pa.float64()))
-            forest = {name: np.array(value) for name, value in forests["forest"][0].as_py().items()}
+            forest = {name: _as_numpy(value) for name, value in forests["forest"][0].items()}
             values = np.column_stack([rows[name].to_numpy() for name in features]).astype(np.float64)
             binned = np.clip(np.floor((values - forest["low"]) / forest["width"]), 0, forest["bins"] - 1)
             return rows.append_column("prediction", pa.array(_predict(forest, binned.astype(np.int8))))
@@ -178,7 +178,8 @@ def _grow(
         splits = gains.any(axis=(1, 2))
         child = 2 * (np.cumsum(splits) - 1)
         left = np.where(splits, first + nodes + child, first + np.arange(nodes))
-        levels.append((feature, np.where(splits, cut, bins), left, np.where(splits, 0.0, value)))
+        cut = np.where(splits, cut, bins)
+        levels.append((np.int8(feature), np.int8(cut), np.int32(left), np.where(splits, 0.0, value)))
         if not splits.any():
             break
         goes_on = splits[node]
@@ -189,6 +190,10 @@ def _grow(
     return {"bins": bins, "trees": trees, **arrays}
 
 
+def _as_numpy(value: pa.Scalar) -> np.ndarray | float:
+    return value.values.to_numpy() if isinstance(value, pa.ListScalar) else value.as_py()
+
+
 def _predict(forest: dict, binned: np.ndarray) -> np.ndarray:
     node, previous = np.tile(np.arange(forest["trees"]), (len(binned), 1)), None
     while not np.array_equal(node, previous):

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablemill.functions.bins import ordinal_code
-from tablemill.functions.columns import add_up, all_of, all_present, constant, require_columns
+from tablemill.functions.columns import add_up, all_of, all_present, constant, require_columns, to_column
 from tablemill.ml.blocks import Moments, gather_moments
 from tablemill.ml.design import FeatureEncoder
 from tablemill.ml.persistence import saveable
@@ -53,11 +53,11 @@ class LinearModel:
 
     def knows(self) -> Column:
         """Whether all texts of a row were seen in train."""
-        return all_of(F.col(name).isin(list(by_value)) for name, by_value in self.offsets.items())
+        return all_of(ordinal_code(name, list(seen)).isNotNull() for name, seen in self.offsets.items())
 
     def linear_sum(self) -> Column:
         """The sum before the link; null when a feature is null or a text is unseen."""
-        terms = [F.col(name).cast("double") * weight for name, weight in self.weights.items()]
+        terms = [to_column(name).cast("double") * weight for name, weight in self.weights.items()]
         for name, by_value in self.offsets.items():
             terms.append(F.try_element_at(constant(by_value, "map<string,double>"), F.col(name)))
         return add_up([F.lit(self.intercept), *terms])
@@ -87,7 +87,6 @@ def fit_least_squares(
     train = train.withColumn("_target", F.log(label) if log_target else F.col(label).cast("double"))
     train = train.where(all_present([*features, "_target"]))
     encoder = FeatureEncoder.fit(train, features)
-    train = train.withColumns({name: F.col(name).cast("double") for name in encoder.numbers})
     if len(encoder.slots(one_hot=True)) <= max_direct_features:
         intercept, coefficients = _solve(_design_moments(train, encoder, F.lit(0), groups=1)[0], ridge)
     else:
@@ -130,7 +129,7 @@ def _design_moments(rows: DataFrame, encoder: FeatureEncoder, group: Column, gro
             design[np.arange(batch.num_rows), position] = 1.0
         return [design[in_group == number] for number in range(groups)]
 
-    numbers = [F.col(name).cast("double") for name in ["_target", *encoder.numbers]]
+    numbers = [to_column(name).cast("double") for name in ["_target", *encoder.numbers]]
     return gather_moments(rows.select(group.alias("_group"), *numbers, *positions), width + 1, to_groups, groups)
 
 
@@ -148,6 +147,7 @@ def _solve(moments: Moments, ridge: float) -> tuple[float, np.ndarray]:
 
 
 def _solve_iteratively(train: DataFrame, encoder: FeatureEncoder, ridge: float) -> tuple[float, np.ndarray]:
+    train = train.withColumns({name: to_column(name).cast("double") for name in encoder.numbers})
     rows, deviation, *means = train.agg(F.count("*"), F.stddev_pop("_target"), *map(F.avg, encoder.numbers)).first()
     # The solver stops early on a number whose mean dwarfs its deviation.
     centred = train.withColumns({name: F.col(name) - mean for name, mean in zip(encoder.numbers, means)})

@@ -26,6 +26,8 @@ from tablemill.workspace import collect_at_most
 MAX_CLUSTERS = 2_000
 MAX_PATCHES = 1_000_000
 _PATCHES_PER_SPREAD = 5
+# Few enough to stay in a processor's cache.
+_DISTANCES_AT_ONCE = 2**14
 
 
 def silhouette(df: DataFrame, cluster: str, vector: str) -> DataFrame:
@@ -114,10 +116,11 @@ class _Clusters:
             matters = is_own | (to_centres <= np.where(is_own, np.inf, means[0]).min(axis=1, keepdims=True))
             means.append(np.full(is_own.shape, np.inf))
             for number, (sizes, centres, variances) in enumerate(self.patches):
-                rows = matters[:, number]
-                # Only the half of a patch's variance that lies across the line of sight lengthens the distance.
-                distances = np.sqrt(squared_distances(points[rows], centres) + variances / 2)
-                means[1][rows, number] = distances @ sizes / self.sizes[number]
+                concerned = np.flatnonzero(matters[:, number])
+                for rows in np.array_split(concerned, 1 + len(concerned) * len(sizes) // _DISTANCES_AT_ONCE):
+                    # Only the half of a patch's variance across the line of sight lengthens the distance.
+                    distances = np.sqrt(squared_distances(points[rows], centres) + variances / 2)
+                    means[1][rows, number] = distances @ sizes / self.sizes[number]
         return [self._silhouette(mean, is_own, self.sizes[own]) for mean in means]
 
     @staticmethod

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablemill.functions.columns import ColumnOrName, constant
-from tablemill.operators.joins import join_groups
+from tablemill.operators.joins import broadcast_if_small, join_groups
 from tablemill.workspace import materialize, partition_count
 
 _SLICE = "_slice"
@@ -40,7 +40,8 @@ def number_within(
     """Number each group's rows from 1 in ``order``; ``size`` names a further column for the group's row count."""
     numbered = number_rows(df, [*by, *order], name)
     groups = numbered.groupBy(*by).agg(F.min(name).alias("_first"), F.count("*").alias("_size"))
-    placed = join_groups(numbered, groups, by).withColumn(name, F.col(name) - F.col("_first") + 1)
+    placed = join_groups(numbered, broadcast_if_small(materialize(groups)), by)
+    placed = placed.withColumn(name, F.col(name) - F.col("_first") + 1)
     return placed.drop("_first").withColumnRenamed("_size", size) if size else placed.drop("_first", "_size")
 
 
@@ -76,7 +77,7 @@ def running_totals(
         *(F.sum(name).over(all_slices).alias(f"{name}_total") for name in columns),
     )
     return (
-        join_groups(local, handover, [_SLICE, *by])
+        join_groups(local, broadcast_if_small(materialize(handover)), [_SLICE, *by])
         .withColumns({f"{name}_so_far": F.col(f"{name}_so_far") + F.col(f"_before_{name}") for name in columns})
         .drop(_SLICE, *(f"_before_{name}" for name in columns))
     )
@@ -88,7 +89,8 @@ def carry_forward(df: DataFrame, by: Sequence[str], order: Sequence[str], column
     so_far = Window.partitionBy(_SLICE, *by).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     local = sliced.withColumn(column, F.last(column, ignorenulls=True).over(so_far))
 
-    # Only the very last value of a slice can belong to a group that continues in later slices.
+    # Only the very last value of a slice can belong to a group that continues in later slices, so the
+    # handover has one row per slice.
     position = F.when(F.col(column).isNotNull(), F.struct(*by, *order))
     per_slice = sliced.groupBy(_SLICE).agg(F.max_by(F.struct(*by, column), position).alias("_last"))
     earlier = Window.orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,7 +23,7 @@ from tablemill.operators.splitting import SPLIT, store_splits, with_split
 from tablemill.plans.listings.columns import EXPORT_TYPES, FILLED, KEY, NUMBERS, PRICE, TEXTS
 from tablemill.sources.catalog import Database
 from tablemill.sources.files import read_csv_by_header, read_table
-from tablemill.workspace import Workspace, materialize
+from tablemill.workspace import Workspace, materialize_columns
 
 MAX_MINIMUM_NIGHTS = 365
 
@@ -42,16 +42,16 @@ def short_stays(listings: DataFrame) -> DataFrame:
     return keep_in_range(listings, "minimum_nights", up_to=MAX_MINIMUM_NIGHTS)
 
 
-def clean(listings: DataFrame) -> DataFrame:
+def clean(listings: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Priced short stays with double numbers and no empty text. Some gaps are flagged and get the exact median."""
-    kept = short_stays(priced(listings)).select(KEY, *TEXTS, *NUMBERS, PRICE)
-    kept = materialize(coerce_types(normalize_nulls(kept, [""]), dict.fromkeys(NUMBERS, "double")))
+    kept = short_stays(priced(listings)).select(KEY, *TEXTS, *NUMBERS, PRICE, *keep)
+    kept = materialize_columns(coerce_types(normalize_nulls(kept, [""], keep), dict.fromkeys(NUMBERS, "double")))
     return Imputer.fit(kept, FILLED, "median").transform(flag_missing(kept, FILLED))
 
 
 def model_rows(spark: SparkSession, data_dir: str, shares: Mapping[str, float] = TRAIN_TEST) -> DataFrame:
     """The complete rows of the clean table with their ``split``: the input of every price model."""
-    return with_split(drop_sparse_rows(clean(raw_listings(spark, data_dir))), KEY, shares)
+    return drop_sparse_rows(clean(with_split(raw_listings(spark, data_dir), KEY, shares), keep=[SPLIT]))
 
 
 def cleanse_listing_export(spark: SparkSession, csv_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -19,7 +20,14 @@ from tablemill.ml.blocks import as_arrays
 Encoder = Callable[[list[str]], Sequence[Sequence[float]] | np.ndarray]
 
 BATCH_SIZE = 100
-_EDGE_PUNCTUATION = r"^[^\pL\pN]+|[^\pL\pN]+$"
+# From the first to the last letter or digit of a token.
+_WORD = re.compile(r"\w(?:.*\w)?")
+
+
+def _bare_word(token: str) -> str:
+    """A token in lower case and without the punctuation around it; one that is only symbols stays."""
+    word = _WORD.search(token)
+    return word[0].lower() if word else token
 
 
 @dataclass(frozen=True)
@@ -35,12 +43,10 @@ class HashingEncoder:
     def __call__(self, texts: list[str]) -> np.ndarray:
         split = pc.utf8_split_whitespace(pa.array(texts, pa.large_string()))
         tokens = pc.dictionary_encode(split.flatten())
-        spellings = pc.utf8_lower(tokens.dictionary)
-        bare = pc.replace_substring_regex(spellings, _EDGE_PUNCTUATION, "")
-        words = pc.dictionary_encode(pc.if_else(pc.equal(bare, ""), spellings, bare))
-        vocabulary = words.dictionary.to_numpy(zero_copy_only=False)
+        words = [_bare_word(token) for token in tokens.dictionary.to_numpy(zero_copy_only=False)]
+        word_numbers, vocabulary = pd.factorize(np.array(words, dtype=object))
 
-        word_of_token = words.indices.to_numpy()[tokens.indices.to_numpy()]
+        word_of_token = word_numbers[tokens.indices.to_numpy()]
         occurrences = pc.list_parent_indices(split).to_numpy() * len(vocabulary) + word_of_token
         distinct, counts = np.unique(occurrences, return_counts=True)
         text, word = np.divmod(distinct, len(vocabulary))

@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,33 +37,28 @@ def unit_rows(matrix: np.ndarray) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
-def directions(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+def directions(rows: pa.Table) -> np.ndarray:
     """The column ``vector`` as a matrix of unit rows."""
     return unit_rows(as_matrix(rows["vector"]))
 
 
-def best_matches(requests: pa.Table, candidates: pa.Table | pa.RecordBatch, k: int) -> pa.Table:
+def best_matches(requests: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
     """For each request its ``k`` most similar candidates other than itself, in ``MATCH_SCHEMA``."""
-    candidates = candidates.sort_by("id")
-    ids = candidates["id"].to_numpy()
+    ids = candidates["id"].combine_chunks()
     similarity = directions(requests) @ directions(candidates).T
-    closeness = similarity.round(_DECIMALS)
-    itself = requests["id"].fill_null(0).to_numpy()[:, None] == ids
-    closeness[itself & requests["id"].is_valid().to_numpy()[:, None]] = -np.inf
-
-    k = min(k, len(ids))
-    bar = np.partition(closeness, -k, axis=1)[:, [-k]]
-    above, tied = closeness > bar, (closeness == bar) & (bar > -np.inf)
-    free_places = k - above.sum(axis=1, keepdims=True)
-    request, candidate = np.nonzero(above | (tied & (tied.cumsum(axis=1, dtype=np.int32) <= free_places)))
-    return pa.table(
-        {
-            "query_id": requests["id"].take(request),
-            "neighbor_id": ids[candidate],
-            "similarity": similarity[request, candidate].clip(-1.0, 1.0),
-            "closeness": closeness[request, candidate],
-        }
-    )
+    own_place = pc.index_in(requests["id"], ids)
+    similarity[own_place.is_valid().to_numpy(), own_place.drop_null().to_numpy()] = -np.inf
+
+    # Only what can tie with a request's k-th best value is ranked in full.
+    kth = -min(k, len(ids))
+    bar = np.maximum(np.partition(similarity, kth, axis=1)[:, [kth]], -1.0) - 2 * 10.0**-_DECIMALS
+    request, candidate = np.nonzero(similarity >= bar)
+    neighbor, cosine = ids.to_numpy()[candidate], similarity[request, candidate].clip(-1.0, 1.0)
+    closeness = cosine.round(_DECIMALS)
+    ranked = np.lexsort((neighbor, -closeness, request))
+    best = ranked[np.arange(len(request)) - np.searchsorted(request, request) < k]
+    columns = [requests["id"].take(request[best]), neighbor[best], cosine[best], closeness[best]]
+    return pa.table(columns, ["query_id", "neighbor_id", "similarity", "closeness"])
 
 
 def rank_matches(matches: DataFrame, k: int) -> DataFrame:
@@ -83,6 +79,6 @@ def nearest_neighbors(index: DataFrame, requests: DataFrame, key: str, vector: s
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows and shared.value.num_rows:
-                yield from best_matches(shared.value, batch, k).to_batches()
+                yield from best_matches(shared.value, pa.table(batch), k).to_batches()
 
     return rank_matches(keyed_vectors(index, key, vector).mapInArrow(search, MATCH_SCHEMA), k)

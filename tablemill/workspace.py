@@ -52,6 +52,11 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def materialize_columns(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once as Parquet in the shared folder. Suits wide tables whose uses each read a part."""
+    return write_parquet(df, new_folder(df.sparkSession, "table"))
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep ``df`` on the executors while an iterative fit reads it again and again."""

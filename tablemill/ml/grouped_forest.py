@@ -17,12 +17,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import DoubleType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from tablemill.functions.columns import all_present, require_columns
+from tablemill.functions.columns import all_present
 from tablemill.functions.hashing import SEED
 from tablemill.ml.blocks import in_all_tasks
 from tablemill.ml.persistence import saveable
+from tablemill.ml.routing import ROWS_PER_PART, score_by_group
 from tablemill.operators.joins import broadcast_if_small
 from tablemill.operators.ordering import latest_per_key
 from tablemill.sources.versioned import VersionedTable
@@ -30,7 +31,6 @@ from tablemill.workspace import materialize
 
 MAX_CELLS = 2**16
 MAX_BINS = 32
-ROWS_PER_SCORING_PART = 50_000
 
 # A forest is a set of arrays over its nodes, the roots first. A row moves on to the node ``left``, or to the one
 # after that if its bin of ``feature`` is above ``cut``. A leaf points at itself.
@@ -54,33 +54,9 @@ class GroupForests:
     features: list[str]
     models: DataFrame
 
-    def transform(self, df: DataFrame, rows_per_part: int = ROWS_PER_SCORING_PART) -> DataFrame:
-        """Add ``prediction``; null where the group has no forest or a feature is null.
-
-        A large group is dealt out by key into parts, and each part gets its own copy of the forest.
-        """
-        by, features = self.by, self.features
-        require_columns(df, [by, self.key, *features])
-        scorable = all_present([by, *features])
-        parts = materialize(df.where(scorable).groupBy(by).agg(F.ceil(F.count("*") / rows_per_part).alias("_parts")))
-        parts = broadcast_if_small(parts)
-        own_part = F.pmod(F.xxhash64(self.key), "_parts").alias("_part")
-        every_part = F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)).alias("_part")
-        rows = df.where(scorable).join(parts, by).select(*df.columns, own_part)
-        forests = self.models.join(parts, by).select(F.col(by).alias("_group"), every_part, "forest")
-
-        def score(rows: pa.Table, forests: pa.Table) -> pa.Table:
-            if not (rows.num_rows and forests.num_rows):
-                return rows.append_column("prediction", pa.nulls(rows.num_rows, pa.float64()))
-            forest = {name: _as_numpy(value) for name, value in forests["forest"][0].items()}
-            values = np.column_stack([rows[name].to_numpy() for name in features]).astype(np.float64)
-            binned = np.clip(np.floor((values - forest["low"]) / forest["width"]), 0, forest["bins"] - 1)
-            return rows.append_column("prediction", pa.array(_predict(forest, binned.astype(np.int8))))
-
-        schema = StructType([*rows.schema, StructField("prediction", DoubleType())])
-        paired = in_all_tasks(rows, by, "_part").cogroup(in_all_tasks(forests, "_group", "_part"))
-        scored = paired.applyInArrow(score, schema).drop("_part")
-        return scored.unionByName(df.where(~scorable), allowMissingColumns=True)
+    def transform(self, df: DataFrame, rows_per_part: int = ROWS_PER_PART) -> DataFrame:
+        """Add ``prediction``; null where the group has no forest or a feature is null."""
+        return score_by_group(df, self.models.select(self.by, "forest"), self.key, self.features, _score, rows_per_part)
 
 
 def fit_forest_per_group(
@@ -190,8 +166,13 @@ def _grow(
     return {"bins": bins, "trees": trees, **arrays}
 
 
-def _as_numpy(value: pa.Scalar) -> np.ndarray | float:
-    return value.values.to_numpy() if isinstance(value, pa.ListScalar) else value.as_py()
+def _score(stored: pa.StructScalar, features: pa.Table) -> np.ndarray:
+    forest = {
+        name: part.values.to_numpy() if isinstance(part, pa.ListScalar) else part.as_py() for name, part in stored.items()
+    }
+    values = np.column_stack([column.to_numpy() for column in features.columns]).astype(np.float64)
+    binned = np.clip(np.floor((values - forest["low"]) / forest["width"]), 0, forest["bins"] - 1)
+    return _predict(forest, binned.astype(np.int8))
 
 
 def _predict(forest: dict, binned: np.ndarray) -> np.ndarray:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablemill.functions.columns import all_of, to_column, total
@@ -53,3 +53,19 @@ def prune_to_keys(facts: DataFrame, column: str, keys: DataFrame, limit: int = M
     if len(values) > limit:
         return facts.join(keys, column, "left_semi").select(*map(to_column, facts.columns))
     return facts.where(to_column(column).isin(values))
+
+
+def range_join(anchors: DataFrame, events: DataFrame, keys: Sequence[str], start: str, date: str, days: int) -> DataFrame:
+    """Pair each anchor with its key's events whose ``date`` lies from its ``start`` through ``days`` later.
+
+    Time is cut into spans of the range's length, which become part of the join key. An anchor then meets the
+    events of two spans at most, and a key with a long history is spread over many tasks.
+    """
+
+    def span(day: Column) -> Column:
+        return F.floor(F.unix_date(day) / (days + 1))
+
+    first, last = F.col(start), F.date_add(start, days)
+    reaching = anchors.withColumn("_span", F.explode(F.sequence(span(first), span(last))))
+    joined = reaching.join(events.withColumn("_span", span(F.col(date))), [*keys, "_span"])
+    return joined.where(F.col(date).between(first, last)).drop("_span")

@@ -9,6 +9,7 @@ from tablemill.plans.churn.deployment import (
 from tablemill.plans.churn.engineering import (
     churn_category_encoding,
     churn_feature_vectors,
+    churn_libsvm_export,
     churn_robust_scale_mode_impute,
 )
 from tablemill.plans.churn.evaluation import churn_baseline_metrics, churn_ranking_metrics
@@ -30,6 +31,7 @@ from tablemill.plans.churn.models import (
     churn_tree_segments,
 )
 from tablemill.plans.churn.preparation import (
+    account_table_statistics,
     churn_missing_report,
     churn_split_shares,
     churn_stratified_split,
@@ -37,6 +39,7 @@ from tablemill.plans.churn.preparation import (
 )
 
 __all__ = [
+    "account_table_statistics",
     "churn_ab_scoring",
     "churn_auto_classification",
     "churn_baseline_metrics",
@@ -46,6 +49,7 @@ __all__ = [
     "churn_feature_table",
     "churn_feature_upsert",
     "churn_feature_vectors",
+    "churn_libsvm_export",
     "churn_missing_report",
     "churn_on_demand_features",
     "churn_point_in_time_lookup",

@@ -4,16 +4,19 @@ from __future__ import annotations
 
 import math
 
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablemill.features.transforms import CategoryEmbedding, Chain, Imputer, Scaler
 from tablemill.functions.bins import bin_label, bin_number, one_hot, ordinal_code
+from tablemill.ml.design import FeatureEncoder
 from tablemill.ml.persistence import load_model, save_model
 from tablemill.operators.cleaning import coerce_types, normalize_nulls
 from tablemill.operators.encoding import apply_codes, learn_codes
 from tablemill.operators.splitting import SPLIT, in_split, with_split
-from tablemill.plans.churn.accounts import KEY, read_accounts
+from tablemill.plans.churn.accounts import FEATURES, KEY, labelled, read_accounts, with_complete_features
+from tablemill.sources.catalog import Database, write_files
 from tablemill.workspace import Workspace, materialize
 
 CONTRACTS = ["Month-to-month", "One year", "Two year"]
@@ -73,3 +76,19 @@ def churn_feature_vectors(spark: SparkSession, data_dir: str, output_dir: str |
     scaled = [f"{name}_scaled" for name in SCALED]
     features = F.concat(F.array(*scaled), "embedding").alias("features")
     return load_model(spark, path).transform(accounts).select(KEY, SPLIT, *scaled, features)
+
+
+def churn_libsvm_export(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, database: str | None = None
+) -> DataFrame:
+    """Export the training rows as LIBSVM text for outside learners, and return each class's means as read back."""
+    out = Workspace(spark, "churn_libsvm", output_dir)
+    accounts = with_complete_features(labelled(read_accounts(spark, data_dir)))
+    vectors = FeatureEncoder(FEATURES, {}).vectorize(accounts, one_hot=False)
+    examples = vectors.select(F.col("churned").cast("double").alias("label"), "features")
+    write_files(examples, out.path("examples"), "libsvm")
+    # The files are sparse, so the table has to be told the vectors' size.
+    schema = examples.withMetadata("features", {"numFeatures": len(FEATURES)}).schema
+    stored = Database.of_job(out, database).register("examples", out.path("examples"), schema, "libsvm")
+    means = (F.avg(vector_to_array("features")[at]).alias(name) for at, name in enumerate(FEATURES))
+    return stored.groupBy(F.col("label").cast("int").alias("churned")).agg(F.count("*").alias("accounts"), *means)

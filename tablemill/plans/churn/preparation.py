@@ -11,7 +11,8 @@ from tablemill.operators import cleaning
 from tablemill.operators.profiling import missing_report
 from tablemill.operators.splitting import SPLIT, split_shares, store_splits, with_split, with_stratified_split
 from tablemill.plans.churn.accounts import EXPORT_TYPES, KEY, TRAIN_VALIDATE_TEST, read_accounts
-from tablemill.sources.files import read_csv_by_header
+from tablemill.sources.catalog import Database
+from tablemill.sources.files import read_csv_by_header, table_path
 from tablemill.workspace import Workspace, materialize
 
 SPARSE_COLUMN_SHARE = 0.6
@@ -43,6 +44,15 @@ def churn_missing_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return missing_report(read_accounts(spark, data_dir), sparse_share=SPARSE_COLUMN_SHARE)
 
 
+def account_table_statistics(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, database: str | None = None
+) -> DataFrame:
+    """Register the accounts in the catalog, and compute and show the column statistics that Spark plans with."""
+    tables = Database.of_job(Workspace(spark, "account_statistics", output_dir), database)
+    tables.register("accounts", table_path(data_dir, "churn_accounts"), read_accounts(spark, data_dir).schema)
+    return tables.analyze("accounts")
+
+
 def _typed(export: DataFrame) -> DataFrame:
     accounts = cleaning.normalize_nulls(export, exclude=[KEY])
     flags = {"senior_citizen": F.col("senior_citizen").eqNullSafe(1), "churn": F.col("churn").eqNullSafe("Yes")}

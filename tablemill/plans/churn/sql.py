@@ -185,3 +185,9 @@ SELECT score_name, sum(p + n)::BIGINT AS accounts, sum(p * (not_above - n / 2))
        CASE WHEN sum(p) * sum(n) > 0 THEN sum(p * (prec + earlier) / 2) / sum(p) END AS pr_area
 FROM strips GROUP BY score_name
 """
+
+CHURN_LIBSVM_EXPORT = f"""
+SELECT (churn = 'Yes')::INT AS churned, count(*) AS accounts, avg(senior_citizen) AS senior_citizen,
+       avg(tenure) AS tenure, avg(monthly_charges) AS monthly_charges, avg(total_charges) AS total_charges
+FROM ({COMPLETE_ACCOUNTS}) WHERE churn IN ('Yes', 'No') GROUP BY 1
+"""

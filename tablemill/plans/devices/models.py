@@ -2,19 +2,24 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablemill.functions.hashing import fold_number
+from tablemill.ml.grouped_custom import Learner, fit_per_group
 from tablemill.ml.grouped_forest import GroupModelStore, fit_forest_per_group
-from tablemill.ml.grouped_linear import fit_linear_per_group
+from tablemill.ml.grouped_linear import fit_linear_per_group, score_linear_per_group
 from tablemill.ml.linear import cross_predict
 from tablemill.ml.metrics import regression_metrics
 from tablemill.ml.persistence import load_model, save_model
 from tablemill.ml.tracking import RunLog
+from tablemill.operators.joins import broadcast_if_small
 from tablemill.operators.quantiles import QUARTILES, approximate_quantiles
+from tablemill.operators.splitting import SPLIT, in_split, with_split
 from tablemill.sources.files import from_rows, read_table
-from tablemill.workspace import Workspace
+from tablemill.workspace import Workspace, materialize
 
 DEVICE = "device_id"
 KEY = "record_id"
@@ -54,6 +59,38 @@ def device_linear_fits(spark: SparkSession, data_dir: str) -> DataFrame:
     return fits.select(DEVICE, "n_used", "intercept", *weights, "mse")
 
 
+def device_linear_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every reading with its own device's linear fit, and give the residual that shows a drifting sensor."""
+    readings = _readings(spark, data_dir)
+    fits = materialize(fit_linear_per_group(readings, [DEVICE], FEATURES, LABEL))
+    scored = score_linear_per_group(readings, broadcast_if_small(fits), [DEVICE], FEATURES)
+    return scored.select(KEY, DEVICE, "prediction", (F.col(LABEL) - F.col("prediction")).alias("residual"))
+
+
+class QuadraticSurface:
+    """The learner used when none is given: least squares on the features and their products."""
+
+    def __init__(self, features: pd.DataFrame, labels: pd.Series):
+        self.weights = np.linalg.lstsq(self._terms(features), labels)[0]
+
+    def predict(self, features: pd.DataFrame) -> np.ndarray:
+        return self._terms(features) @ self.weights
+
+    @staticmethod
+    def _terms(features: pd.DataFrame) -> np.ndarray:
+        factors = np.column_stack([np.ones(len(features)), features])
+        first, second = np.triu_indices(factors.shape[1])
+        return factors[:, first] * factors[:, second]
+
+
+def device_custom_models(spark: SparkSession, data_dir: str, learner: Learner = QuadraticSurface) -> DataFrame:
+    """Fit any single-machine learner per device on its train readings, and give its errors per device and split."""
+    readings = with_split(_readings(spark, data_dir), KEY)
+    models = fit_per_group(in_split(readings, "train"), DEVICE, KEY, FEATURES, LABEL, learner)
+    errors = regression_metrics(models.transform(readings), LABEL, by=[DEVICE, SPLIT])
+    return errors.where(F.col("rows") > 0).select(DEVICE, SPLIT, F.col("rows").alias("readings"), "rmse", "r2")
+
+
 def device_forest_training(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, trees: int = 16, max_depth: int = 7
 ) -> DataFrame:

@@ -8,9 +8,12 @@ from tablemill.plans.listings.exploration import (
     neighbourhood_target_encoding,
     price_heat_grid,
     price_predictive_power,
+    priciest_neighbourhoods,
+    property_type_overview,
 )
 from tablemill.plans.listings.linear_models import (
     price_baselines,
+    price_formula_model,
     price_linear_coefficients,
     price_linear_one_hot,
     price_log_regression,
@@ -58,6 +61,7 @@ __all__ = [
     "price_feature_importance",
     "price_forest_budget_search",
     "price_forest_grid_search",
+    "price_formula_model",
     "price_heat_grid",
     "price_linear_coefficients",
     "price_linear_one_hot",
@@ -68,6 +72,8 @@ __all__ = [
     "price_ridge_regression",
     "price_tracked_runs",
     "price_tree_regression",
+    "priciest_neighbourhoods",
+    "property_type_overview",
     "score_arriving_listings",
     "superhost_logistic_search",
 ]

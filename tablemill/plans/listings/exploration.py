@@ -9,6 +9,7 @@ from tablemill.functions.hashing import split_label
 from tablemill.functions.parsing import money
 from tablemill.operators import profiling
 from tablemill.operators.encoding import apply_target_means, learn_target_means
+from tablemill.operators.quantiles import QUARTILES, group_quantiles
 from tablemill.operators.splitting import SPLIT, in_split, with_split
 from tablemill.plans.listings.columns import KEY, NEIGHBOURHOOD, NUMBERS, PRICE, TEXTS
 from tablemill.plans.listings.preparation import priced, raw_listings, short_stays
@@ -30,6 +31,25 @@ def listing_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.withColumnsRenamed({"value": "category", "count": "listings"})
 
 
+def property_type_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per property type, its listings and their mean price per guest. Written in pandas syntax, run by Spark."""
+    listings = priced(raw_listings(spark, data_dir)).select(KEY, "property_type", "accommodates", PRICE)
+    # With the key as its index, the frame needs no row numbers.
+    frame = listings.pandas_api(index_col=KEY)
+    frame = frame[frame.accommodates > 0]
+    frame["per_guest"] = frame[PRICE] / frame.accommodates
+    types = frame.groupby("property_type").agg(listings=("per_guest", "count"), price_per_guest=("per_guest", "mean"))
+    return types.to_spark(index_col="property_type")
+
+
+def priciest_neighbourhoods(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The neighbourhoods with the highest exact median price, with the quartiles that a box plot needs."""
+    listings = priced(raw_listings(spark, data_dir)).withColumnRenamed(NEIGHBOURHOOD, "neighbourhood")
+    named = listings.where(F.col("neighbourhood").isNotNull())
+    boxes = group_quantiles(named, ["neighbourhood"], PRICE, {"minimum": 0, **QUARTILES, "maximum": 1})
+    return boxes.orderBy(F.desc("median"), "neighbourhood").limit(k)
+
+
 def log_price_histogram(spark: SparkSession, data_dir: str, bins: int = 100) -> DataFrame:
     """The distribution of the logarithm of price, which is far more even than that of price itself."""
     counts = profiling.histogram(priced(raw_listings(spark, data_dir)), F.log(PRICE), bins)

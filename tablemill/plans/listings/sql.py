@@ -136,3 +136,16 @@ SELECT listing_id, {_each("{0}::DOUBLE AS {0}", ["accommodates", "bathrooms", "b
        ) / 2 END AS prediction
 FROM listings
 """
+
+PROPERTY_TYPE_OVERVIEW = f"""
+WITH {_PARSED}
+SELECT property_type, count(*) AS listings, avg(price / accommodates) AS price_per_guest
+FROM priced WHERE accommodates > 0 AND property_type IS NOT NULL GROUP BY 1
+"""
+
+PRICIEST_NEIGHBOURHOODS = f"""
+WITH {_PARSED}
+SELECT neighbourhood_cleansed AS neighbourhood, min(price) AS minimum, quantile_disc(price, 0.25) AS q1,
+       quantile_disc(price, 0.5) AS median, quantile_disc(price, 0.75) AS q3, max(price) AS maximum
+FROM priced WHERE neighbourhood IS NOT NULL GROUP BY 1 ORDER BY median DESC, neighbourhood LIMIT 10
+"""

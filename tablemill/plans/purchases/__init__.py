@@ -7,6 +7,7 @@ from tablemill.plans.purchases.baskets import (
     lifetime_rules_report,
     product_support_report,
     window_basket_rules,
+    window_basket_visits,
     window_baskets,
     window_itemsets,
 )
@@ -30,6 +31,7 @@ __all__ = [
     "product_support_report",
     "purchases_sample",
     "window_basket_rules",
+    "window_basket_visits",
     "window_baskets",
     "window_itemsets",
 ]

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tablemill.functions.columns import all_present, comma_joined
 from tablemill.operators.baskets import WINDOW_DAYS, collect_baskets, forward_baskets, incidence_matrix, look_ahead
 from tablemill.operators.itemsets import Itemsets, association_rules, frequent_itemsets, item_support, label_rules
+from tablemill.operators.joins import range_join
 from tablemill.operators.ordering import number_rows
 from tablemill.plans.purchases.columns import CUSTOMER, DATE, PRODUCT, PRODUCT_ATTRIBUTES, PRODUCT_KEY, QUANTITY
 from tablemill.sources.files import export_report, read_table
@@ -54,6 +55,19 @@ def window_baskets(spark: SparkSession, data_dir: str, days: int = WINDOW_DAYS)
     )
 
 
+def window_basket_visits(spark: SparkSession, data_dir: str, days: int = WINDOW_DAYS) -> DataFrame:
+    """The visits that make up each window basket, which shows how soon after the opening things are bought."""
+    visits = materialize(collect_baskets(read_table(spark, data_dir, "purchases"), [CUSTOMER, DATE], PRODUCT, QUANTITY))
+    openings = forward_baskets(visits, CUSTOMER, DATE, days).select(CUSTOMER, F.col(DATE).alias("start_date"))
+    return range_join(openings, visits, [CUSTOMER], "start_date", DATE, days).select(
+        CUSTOMER,
+        "start_date",
+        F.datediff(DATE, "start_date").alias("days_later"),
+        comma_joined("items").alias("products"),
+        "quantity",
+    )
+
+
 def window_itemsets(
     spark: SparkSession, data_dir: str, days: int = WINDOW_DAYS, min_support: float = WINDOW_SUPPORT
 ) -> DataFrame:

@@ -67,13 +67,15 @@ frequent_pairs AS MATERIALIZED (
 
 _WINDOW_RULES = f"WITH RECURSIVE {_BOUGHT}, {_WINDOW_MEMBERS}, {_frequent_pairs(10**8)}, {_rules(10**8)}"
 
-CUSTOMER_VISITS = f"""
-WITH {_BOUGHT}, {_WINDOW_MEMBERS},
+_TODAY = """
 today AS (
     SELECT fk_cliente AS customer, fk_fecha_servicio AS day, coalesce(sum(cantidad_producto), 0)::BIGINT AS quantity,
            array_to_string(list_sort(list(DISTINCT fk_producto)), ',') AS products
     FROM purchases WHERE fk_producto IS NOT NULL GROUP BY ALL
-),
+)"""
+
+CUSTOMER_VISITS = f"""
+WITH {_BOUGHT}, {_WINDOW_MEMBERS}, {_TODAY},
 ahead AS (
     SELECT v.customer, v.day, v.gap, count(DISTINCT b.day)::INT AS visits_ahead,
            array_to_string(list_sort(list(DISTINCT item)), ',') AS products_ahead
@@ -91,6 +93,12 @@ SELECT customer AS fk_cliente, day AS start_date, basket AS basket_id,
 FROM openings JOIN members USING (basket) GROUP BY ALL
 """
 
+WINDOW_BASKET_VISITS = f"""
+WITH {_BOUGHT}, {_WINDOW_MEMBERS}, {_TODAY}
+SELECT o.customer AS fk_cliente, o.day AS start_date, (t.day - o.day)::INT AS days_later, products, quantity
+FROM openings o JOIN today t ON t.customer = o.customer AND t.day BETWEEN o.day AND o.day + 60
+"""
+
 WINDOW_ITEMSETS = f"""{_WINDOW_RULES}
 SELECT array_to_string(items, ',') AS itemset, len(items)::INT AS set_size, baskets, support FROM sets
 """

@@ -4,20 +4,26 @@ from tablemill.plans.retail.loading import invoice_line_amounts, rehearse_table_
 from tablemill.plans.retail.sales import (
     cheap_item_revenue,
     country_month_pivot,
+    country_revenue_shares,
     daily_quantity,
+    lapsed_buyers,
     monthly_top_products,
     retail_profile,
+    sales_calendar,
     skewed_daily_revenue,
 )
 
 __all__ = [
     "cheap_item_revenue",
     "country_month_pivot",
+    "country_revenue_shares",
     "daily_quantity",
     "invoice_line_amounts",
+    "lapsed_buyers",
     "monthly_top_products",
     "rehearse_table_load",
     "retail_external_formats",
     "retail_profile",
+    "sales_calendar",
     "skewed_daily_revenue",
 ]

@@ -12,7 +12,7 @@ from tablemill.operators.profiling import profile
 from tablemill.operators.reshaping import pivot_table
 from tablemill.sources.catalog import Database
 from tablemill.sources.files import read_table
-from tablemill.workspace import Workspace
+from tablemill.workspace import Workspace, materialize
 
 
 def _with_sale_date(lines: DataFrame) -> DataFrame:
@@ -29,6 +29,21 @@ def daily_quantity(spark: SparkSession, data_dir: str) -> DataFrame:
     return number_rows(days, [F.desc_nulls_last("quantity"), F.asc_nulls_last("sale_date")])
 
 
+def sales_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every day from the first sale to the last, also those without any, with its date parts and its sales.
+
+    A daily model or chart needs the quiet days too. ``weekday`` is 0 for Monday.
+    """
+    days = _dated_lines(spark, data_dir).groupBy("sale_date")
+    days = materialize(days.agg(F.count("*").alias("lines"), F.sum("quantity").alias("quantity")))
+    first, last = days.agg(F.min(F.unix_date("sale_date")), F.max(F.unix_date("sale_date"))).first()
+    numbers = spark.range(0) if first is None else spark.range(first, last + 1)
+    calendar = numbers.select(F.date_from_unix_date(F.col("id").cast("int")).alias("sale_date")).withColumns(
+        {"month": F.month("sale_date"), "day_of_month": F.dayofmonth("sale_date"), "weekday": F.weekday("sale_date")}
+    )
+    return calendar.join(days, "sale_date", "left").fillna(0, ["lines", "quantity"])
+
+
 def revenue_at_list_prices(lines: DataFrame, prices: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """Per day, the ``lines`` whose code is in ``prices`` and their ``revenue``.
 
@@ -79,6 +94,36 @@ def country_month_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     return pivot_table(months, ["country", "invoice_year"], "month", headings, F.sum("quantity"))
 
 
+def country_revenue_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per country, the amounts invoiced and credited back, and its share of all net revenue."""
+    return spark.sql(
+        """
+        WITH priced AS (
+            SELECT * EXCEPT (quantity, unit_price), quantity * unit_price AS amount,
+                   coalesce(startswith(invoice_no, :credit_prefix), false) AS is_credit
+            FROM {lines}
+        ),
+        countries AS (
+            SELECT country, coalesce(sum(amount) FILTER (WHERE NOT is_credit), 0) AS invoiced,
+                   coalesce(sum(-amount) FILTER (WHERE is_credit), 0) AS credited
+            FROM priced GROUP BY country
+        )
+        SELECT *, try_divide(invoiced - credited, (SELECT sum(invoiced - credited) FROM countries)) AS net_share
+        FROM countries
+        """,
+        args={"credit_prefix": "C"},
+        lines=read_table(spark, data_dir, "retail_lines"),
+    )
+
+
+def lapsed_buyers(spark: SparkSession, data_dir: str, since_year: int = 2024) -> DataFrame:
+    """The buyers who have a dated line before a year but none from that year on."""
+    lines = _dated_lines(spark, data_dir).where(F.col("customer_id").isNotNull())
+    seen = materialize(lines.select("customer_id", (F.year("sale_date") >= since_year).alias("is_recent")).distinct())
+    earlier, recent = (seen.where(F.col("is_recent") == flag).select("customer_id") for flag in (False, True))
+    return earlier.subtract(recent)
+
+
 def retail_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every column of the invoice lines with its type, nulls, distinct values, range and most frequent value."""
     return profile(read_table(spark, data_dir, "retail_lines")).withColumnRenamed("distinct_count", "distinct_estimate")

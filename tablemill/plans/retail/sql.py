@@ -61,3 +61,23 @@ SELECT unnest(['csv', 'json', 'parquet', 'orc']) AS file_format, * FROM (
     FROM retail_lines GROUP BY 1
 )
 """
+
+SALES_CALENDAR = f"""
+WITH {_DATED},
+calendar AS (SELECT unnest(generate_series(min(sale_date), max(sale_date), INTERVAL 1 DAY))::DATE AS sale_date FROM dated)
+SELECT sale_date, month(sale_date)::INT AS month, day(sale_date)::INT AS day_of_month,
+       isodow(sale_date)::INT - 1 AS weekday, count(invoice_date) AS lines, coalesce(sum(quantity), 0)::BIGINT AS quantity
+FROM calendar LEFT JOIN dated USING (sale_date) GROUP BY sale_date
+"""
+
+COUNTRY_REVENUE_SHARES = """
+SELECT country, coalesce(sum(if(invoice_no LIKE 'C%', 0, quantity * unit_price)), 0) AS invoiced,
+       coalesce(sum(if(invoice_no LIKE 'C%', -(quantity * unit_price), 0)), 0) AS credited,
+       (invoiced - credited) / (SELECT sum(quantity * unit_price) FROM retail_lines) AS net_share
+FROM retail_lines GROUP BY country
+"""
+
+LAPSED_BUYERS = f"""
+WITH {_DATED}
+SELECT customer_id FROM dated WHERE customer_id IS NOT NULL GROUP BY 1 HAVING year(max(sale_date)) < 2024
+"""

@@ -7,13 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tablemill.functions.columns import quote_name
-from tablemill.sources.files import (
-    CSV_READ_OPTIONS,
-    CSV_WRITE_OPTIONS,
-    Schema,
-    as_struct,
-    from_rows,
-)
+from tablemill.sources import storage
+from tablemill.sources.files import CSV_READ_OPTIONS, CSV_WRITE_OPTIONS, Schema, as_struct, from_rows
 from tablemill.workspace import Workspace, unique_name
 
 
@@ -29,7 +24,9 @@ class Database:
     def __init__(self, spark: SparkSession, name: str, location: str):
         self.spark = spark
         self.name = name
-        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quote_name(name)} LOCATION :folder", {"folder": location})
+        # The catalog would take a relative path as relative to its own warehouse folder.
+        folder = storage.absolute(spark, location)
+        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quote_name(name)} LOCATION :folder", {"folder": folder})
 
     @classmethod
     def of_job(cls, out: Workspace, name: str | None = None) -> Database:
@@ -50,7 +47,7 @@ class Database:
                 raise ValueError(f"{name} already exists and is not an external table")
             self.spark.sql(f"DROP TABLE {name}")
         options = CSV_READ_OPTIONS if file_format == "csv" else {}
-        return catalog.createTable(name, path, file_format, as_struct(schema), **options)
+        return catalog.createTable(name, storage.absolute(self.spark, path), file_format, as_struct(schema), **options)
 
     def create_as(self, table: str, query: DataFrame) -> None:
         """Create a managed table from a query; fails if the name is taken."""

@@ -85,3 +85,10 @@ def test_clustered_files_follow_each_other_in_key_order(spark, data_dir, duck, o
     keys = [[(value is not None, value) for value in row[1:]] for file in files for row in file]
     assert keys == sorted(keys)
     assert len(files) >= 8 and max(map(len, files)) <= 2 * len(keys) / len(files)
+
+
+def test_table_statistics(spark, data_dir, duck):
+    result = churn.account_table_statistics(spark, data_dir)
+    assert_includes(result, duck(f"SELECT column_name, null_count FROM ({sql.CHURN_MISSING_REPORT})"))
+    tenure = "SELECT min(tenure)::VARCHAR AS minimum, max(tenure)::VARCHAR AS maximum FROM churn_accounts"
+    assert_includes(result.where("column_name = 'tenure'"), duck(tenure))

@@ -2,6 +2,7 @@ from hashlib import md5
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tablemill.ml.tracking import RunLog, newest_and_best
 from tablemill.plans import devices
@@ -62,3 +63,15 @@ def test_stored_forests_score_their_own_devices(spark, data_dir, readings, out):
     predictions = scored[has_model].groupby("device_id").prediction
     assert (predictions.min() >= usable.label.min()).all() and (predictions.max() <= usable.label.max()).all()
     assert newest_and_best(RunLog(spark, out).read(), "device", "mse").count() == len(trained)
+
+
+def test_linear_scoring_reproduces_each_fits_error(spark, data_dir, readings):
+    scored = devices.device_linear_scoring(spark, data_dir)
+    errors = scored.groupBy("device_id").agg(F.avg(F.col("residual") ** 2).alias("mse")).dropna()
+    assert scored.count() == len(readings)
+    assert_rows(errors, devices.device_linear_fits(spark, data_dir).select(*errors.columns).dropna().toArrow())
+
+
+def test_custom_models_predict_held_out_readings(spark, data_dir):
+    errors = devices.device_custom_models(spark, data_dir).where("split = 'test' AND readings >= 50").toPandas()
+    assert len(errors) and (errors.r2 > 0.5).all()

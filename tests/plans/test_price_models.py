@@ -89,6 +89,14 @@ def test_log_model(spark, data_dir, train, known):
     np.testing.assert_allclose(scored.prediction, np.exp(scored.log_prediction))
 
 
+def test_formula_model_has_a_slope_per_room_type(spark, data_dir, everything):
+    slopes = everything.room_type.str.get_dummies().mul(everything.accommodates, axis=0)
+    table = everything.join(slopes)
+    train, features = table[table.split == "train"], ["bedrooms", "bathrooms", "room_type", *slopes]
+    scored = _by_listing(listings.price_formula_model(spark, data_dir), everything)
+    np.testing.assert_allclose(scored.prediction, least_squares(train, features, train.price, table))
+
+
 def test_tracked_runs_and_data_versions(spark, data_dir, everything, train, known, out):
     test, any_test = known[known.split == "test"], everything[everything.split == "test"]
     single = _errors(any_test, least_squares(train, ["bedrooms"], train.price, any_test))

@@ -2,8 +2,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tablemill.ml.grouped_custom import fit_per_group
 from tablemill.ml.grouped_forest import GroupModelStore, fit_forest_per_group
 from tablemill.ml.grouped_linear import fit_linear_per_group, score_linear_per_group
+from tablemill.ml.persistence import load_model, save_model
 from tests.support import assert_rows, rows
 
 SCHEMA = "key int, g string, a double, b double, y double"
@@ -60,3 +62,24 @@ def test_store_serves_the_newest_forest_of_each_group(spark, frame, out):
     assert_rows(by_ref.transform(old).select("g", "prediction"), [("a #1", 1.0), ("b", None)])
     with pytest.raises(ValueError, match="holds models for"):
         store.add(fit_forest_per_group(old, "g", "key", ["b"], "y"))
+
+
+def test_a_callers_learner_gets_large_groups_in_pieces(spark, frame, out):
+    class Mean:
+        def __init__(self, features, labels):
+            assert list(features) == ["a", "b"] and len(labels) <= 4
+            self.mean = labels.mean()
+
+        def predict(self, features):
+            return [self.mean] * len(features)
+
+    train = frame(SCHEMA, [*((key, "large", key // 2, key, key) for key in range(9)), (9, "small", 0, 0, 5)])
+    models = fit_per_group(train, "g", "key", ["a", "b"], "y", Mean, rows_per_piece=4)
+    expected = [*(("large", piece, 3, 2 / 3) for piece in range(3)), ("small", 0, 1, 0.0)]
+    assert_rows(models.models.select("g", "piece", "n_used", "mse"), expected)
+
+    save_model(spark, models, out)
+    new = [("large", -9, 0, 1), ("large", 1, 2.5, 1), ("large", 1, 3, 4), ("large", 99, 0, 7), ("small", 99, 0, 5)]
+    new += [("large", None, 0, None), ("other", 0, 0, None)]
+    scored = load_model(spark, out).transform(frame(SCHEMA, [(key, *row) for key, row in enumerate(new)]))
+    assert_rows(scored.select("key", "prediction"), rows(scored.select("key", "y")))

@@ -1,5 +1,7 @@
 """Cleaning, profiling, splitting and encoding on small tables with awkward rows."""
 
+from datetime import date, timedelta
+
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType
@@ -96,3 +98,11 @@ def test_broadcast_depends_on_the_measured_size(spark, as_if_large):
 def test_pruning_gives_the_same_rows_with_few_or_many_keys(frame, limit):
     facts, keys = frame("x int, key int", [(0, 1), (0, 2), (0, 3), (0, None)]), frame("k int", [(1,), (3,), (3,), (None,)])
     assert_rows(joins.prune_to_keys(facts, "key", keys, limit), [(0, 1), (0, 3)])
+
+
+def test_range_join_includes_both_ends(frame):
+    days = [date(1969, 12, 20) + timedelta(offset) for offset in range(20)]
+    anchors = frame("key int, start date", [(key, day) for day in [*days[::3], None] for key in (1, None)])
+    events = frame("key int, day date", [(key, day) for day in [*days, None] for key in (1, 2, None)])
+    expected = [(1, start, day) for start in days[::3] for day in days if 0 <= (day - start).days <= 4]
+    assert_rows(joins.range_join(anchors, events, ["key"], "start", "day", 4), expected)

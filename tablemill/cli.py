@@ -38,7 +38,7 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="job")
     for name, job in find_jobs().items():
         parameters = list(inspect.signature(job).parameters.values())[1:]
-        readers = {parameter.name: _READERS.get(parameter.annotation.removesuffix(" | None")) for parameter in parameters}
+        readers = {each.name: _READERS.get(each.annotation.removesuffix(" | None")) for each in parameters}
         if any(parameter.default is parameter.empty and not readers[parameter.name] for parameter in parameters):
             continue
         description = inspect.getdoc(job).replace("``", "").replace("%", "%%")

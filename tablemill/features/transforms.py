@@ -121,7 +121,8 @@ class CategoryEmbedding:
     ) -> CategoryEmbedding:
         combinations = train.groupBy(*columns).agg(F.count("*").alias("_rows"))
         tokens = combinations.select("_rows", F.posexplode(category_tokens(columns)).alias("at", "token"))
-        rows, vocabulary = tokens.agg(total(F.when(F.col("at") == 0, F.col("_rows"))), F.count_distinct("token")).first()
+        first_tokens = total(F.when(F.col("at") == 0, F.col("_rows")))
+        rows, vocabulary = tokens.agg(first_tokens, F.count_distinct("token")).first()
         if vocabulary > MAX_TOKENS:
             raise ValueError(f"{vocabulary} distinct words are too many to send to every task")
         # MLlib's default is to train in a single task.

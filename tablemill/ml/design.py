@@ -70,7 +70,7 @@ class FeatureEncoder:
         kinds = [{"type": "nominal", "num_vals": len(values) + 1} for values in self.categories.values()]
         if one_hot and indexes:
             encoded = [f"_{name}_indicators" for name in self.categories]
-            marked = (index.alias(name, metadata={"ml_attr": kind}) for (name, index), kind in zip(indexes.items(), kinds))
+            marked = (indexes[name].alias(name, metadata={"ml_attr": kind}) for name, kind in zip(indexes, kinds))
             df = df.select("*", *marked)
             df = OneHotEncoder(inputCols=list(indexes), outputCols=encoded).fit(df).transform(df)
             assembler = VectorAssembler(inputCols=[*self.numbers, *encoded], outputCol="features")

@@ -52,7 +52,8 @@ class GroupPredictors:
         later_pieces = self.models.where(F.col("piece") > 0).select(by, "starts", "piece")
         placed = df.withColumn("piece", F.lit(None).cast("bigint"))
         if not later_pieces.isEmpty():
-            placed = as_of_join(df.withColumn("_at", _position(features)), later_pieces, [by], "_at", ["starts", "piece"])
+            located = df.withColumn("_at", _position(features))
+            placed = as_of_join(located, later_pieces, [by], "_at", ["starts", "piece"])
 
         def predict(model: pa.Scalar, rows: pa.Table) -> np.ndarray:
             return cloudpickle.loads(model.as_py()).predict(rows.to_pandas())

@@ -168,7 +168,8 @@ def _grow(
 
 def _score(stored: pa.StructScalar, features: pa.Table) -> np.ndarray:
     forest = {
-        name: part.values.to_numpy() if isinstance(part, pa.ListScalar) else part.as_py() for name, part in stored.items()
+        name: part.values.to_numpy() if isinstance(part, pa.ListScalar) else part.as_py()
+        for name, part in stored.items()
     }
     values = np.column_stack([column.to_numpy() for column in features.columns]).astype(np.float64)
     binned = np.clip(np.floor((values - forest["low"]) / forest["width"]), 0, forest["bins"] - 1)

@@ -30,6 +30,7 @@ Setting = dict[str, Any]
 Metrics = dict[str, float | None]
 
 PARALLEL_TRIALS = 4
+_HYPERCUBE_DRAWS = 20
 
 
 def grid(space: Mapping[str, Sequence]) -> list[Setting]:
@@ -38,13 +39,18 @@ def grid(space: Mapping[str, Sequence]) -> list[Setting]:
 
 
 def sample_settings(space: Mapping[str, Sequence], count: int, seed: int = SEED) -> list[Setting]:
-    """A Latin hypercube: each parameter's values are cut into ``count`` parts and every part is tried once."""
+    """A Latin hypercube: each parameter's values are cut into ``count`` parts and every part is tried once.
+
+    Of several such draws the one with the fewest repeated settings is taken, since a repeat wastes a trial.
+    """
     draws = random.Random(seed)
-    columns = [
-        [values[int((part + draws.random()) * len(values) / count)] for part in draws.sample(range(count), count)]
-        for values in space.values()
-    ]
-    return [dict(zip(space, values)) for values in zip(*columns)]
+
+    def positions(values: Sequence) -> list[int]:
+        return [int((part + draws.random()) * len(values) / count) for part in draws.sample(range(count), count)]
+
+    cubes = [list(zip(*map(positions, space.values()))) for _ in range(_HYPERCUBE_DRAWS)]
+    best = max(cubes, key=lambda cube: len(set(cube)))
+    return [{name: values[at] for (name, values), at in zip(space.items(), point)} for point in best]
 
 
 @dataclass(frozen=True)

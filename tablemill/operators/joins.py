@@ -55,7 +55,9 @@ def prune_to_keys(facts: DataFrame, column: str, keys: DataFrame, limit: int = M
     return facts.where(to_column(column).isin(values))
 
 
-def range_join(anchors: DataFrame, events: DataFrame, keys: Sequence[str], start: str, date: str, days: int) -> DataFrame:
+def range_join(
+    anchors: DataFrame, events: DataFrame, keys: Sequence[str], start: str, date: str, days: int
+) -> DataFrame:
     """Pair each anchor with its key's events whose ``date`` lies from its ``start`` through ``days`` later.
 
     Time is cut into spans of the range's length, which become part of the join key. An anchor then meets the

@@ -33,7 +33,12 @@ TENURE_GROUP_EDGES = [0, 25, 50, 75]
 TENURE_GROUPS = ["short", "mid", "long"]
 AVERAGE_CHARGE = OnDemandFeature(
     "average_charge",
-    SqlFunction("average_monthly_charge", {"total": "double", "months": "double"}, "double", "try_divide(total, months)"),
+    SqlFunction(
+        "average_monthly_charge",
+        parameters={"total": "double", "months": "double"},
+        returns="double",
+        body="try_divide(total, months)",
+    ),
     bindings={"total": "total_charges", "months": "tenure"},
 )
 

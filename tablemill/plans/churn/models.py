@@ -62,7 +62,8 @@ def churn_tree_classifier(spark: SparkSession, data_dir: str, output_dir: str |
         scored = model.transform(accounts).select(KEY, SPLIT, "churn", F.col("leaf").cast("bigint"), "prediction")
         scored = materialize(scored)
         for row in classification_metrics(scored, has_churned(), F.col("prediction") == "Yes", [SPLIT]).collect():
-            run.metrics.update({f"{row[SPLIT]}_{name}": row[name] for name in ("accuracy", "precision", "recall", "f1")})
+            for name in ("accuracy", "precision", "recall", "f1"):
+                run.metrics[f"{row[SPLIT]}_{name}"] = row[name]
         matrix = confusion_matrix(in_split(scored, "test"), "churn", "prediction", CLASSES)
         run.metrics.update({f"test_{actual}_as_{predicted}": rows for actual, predicted, rows in matrix.collect()})
         run.metrics.update({f"importance_{name}": share for name, share in model.model.importances().items()})

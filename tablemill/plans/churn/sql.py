@@ -34,7 +34,8 @@ FROM cells GROUP BY column_name
 CHURN_SPLIT_SHARES = f"""
 WITH drawn AS (SELECT gender, {key_fraction("customer_id")} AS draw FROM churn_accounts),
 placed AS (
-    SELECT gender, unnest(['original', if(draw < 0.8, 'train', if(draw < 0.9, 'validate', 'test'))]) AS dataset FROM drawn
+    SELECT gender, unnest(['original', if(draw < 0.8, 'train', if(draw < 0.9, 'validate', 'test'))]) AS dataset
+    FROM drawn
 )
 SELECT dataset, gender, count(*) AS accounts,
        floor(10000 * count(*) / sum(count(*)) OVER (PARTITION BY dataset) + 0.5) / 100 AS percentage
@@ -53,7 +54,8 @@ payments AS (
     FROM accounts WHERE payment IS NOT NULL GROUP BY 1
 ),
 coded AS (
-    SELECT *, (SELECT count(*) FROM payments) AS n FROM accounts LEFT JOIN kinds USING (kind) LEFT JOIN payments USING (payment)
+    SELECT *, (SELECT count(*) FROM payments) AS n
+    FROM accounts LEFT JOIN kinds USING (kind) LEFT JOIN payments USING (payment)
 )
 SELECT customer_id, alpha::INT AS contract_alpha,
        CASE kind WHEN 'Month-to-month' THEN 1 WHEN 'One year' THEN 2 WHEN 'Two year' THEN 3 END AS contract_ordinal,
@@ -177,11 +179,13 @@ scores AS (
 ),
 points AS (
     SELECT score_name, score, count(*) FILTER (positive) AS p, count(*) FILTER (NOT positive) AS n,
-           sum(p) OVER higher / sum(p + n) OVER higher AS prec, sum(n) OVER (PARTITION BY score_name ORDER BY score) AS not_above
+           sum(p) OVER higher / sum(p + n) OVER higher AS prec,
+           sum(n) OVER (PARTITION BY score_name ORDER BY score) AS not_above
     FROM scores WHERE score IS NOT NULL GROUP BY 1, 2 WINDOW higher AS (PARTITION BY score_name ORDER BY score DESC)
 ),
 strips AS (SELECT *, lag(prec, 1, prec) OVER (PARTITION BY score_name ORDER BY score DESC) AS earlier FROM points)
-SELECT score_name, sum(p + n)::BIGINT AS accounts, sum(p * (not_above - n / 2)) / nullif(sum(p) * sum(n), 0) AS roc_area,
+SELECT score_name, sum(p + n)::BIGINT AS accounts,
+       sum(p * (not_above - n / 2)) / nullif(sum(p) * sum(n), 0) AS roc_area,
        CASE WHEN sum(p) * sum(n) > 0 THEN sum(p * (prec + earlier) / 2) / sum(p) END AS pr_area
 FROM strips GROUP BY score_name
 """

@@ -29,7 +29,8 @@ def comments_as_of_time(spark: SparkSession, data_dir: str, time: datetime = dat
     changes = comment_log(spark, data_dir)
     version = changes.version_at(time)
     rows = changes.snapshot(version).where(F.lit(version is not None))
-    return rows.select(KEY, F.lit(version).cast("bigint").alias("table_version"), F.col(VERSION).alias("changed_in"), TEXT)
+    table_version = F.lit(version).cast("bigint").alias("table_version")
+    return rows.select(KEY, table_version, F.col(VERSION).alias("changed_in"), TEXT)
 
 
 def comment_version_retention(

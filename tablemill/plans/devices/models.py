@@ -35,7 +35,8 @@ def readings_approx_quartiles(spark: SparkSession, data_dir: str, rank_error: fl
     """The quartiles of each measurement to within a rank error, from one scan and without a sort."""
     sketches = approximate_quantiles(_readings(spark, data_dir), [*FEATURES, LABEL], [*QUARTILES.values()], rank_error)
     rows = sketches.withColumn("quartile", F.explode(F.sequence(F.lit(1), F.lit(len(QUARTILES)))))
-    return rows.select("column_name", "quartile", "value_count", F.try_element_at("estimates", "quartile").alias("estimate"))
+    estimate = F.try_element_at("estimates", "quartile").alias("estimate")
+    return rows.select("column_name", "quartile", "value_count", estimate)
 
 
 def readings_cross_validation(spark: SparkSession, data_dir: str, folds: int = 5) -> DataFrame:

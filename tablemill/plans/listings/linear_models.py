@@ -121,7 +121,11 @@ def price_tracked_runs(spark: SparkSession, data_dir: str, output_dir: str | Non
     """
     out = Workspace(spark, "price_runs", output_dir)
     runs, listings, run_ids = RunLog(spark, out.folder), model_rows(spark, data_dir), []
-    variants = [("single_feature", ["bedrooms"], False), ("all_features", FEATURES, False), ("log_price", FEATURES, True)]
+    variants = [
+        ("single_feature", ["bedrooms"], False),
+        ("all_features", FEATURES, False),
+        ("log_price", FEATURES, True),
+    ]
     for name, features, log_target in variants:
         with runs.start(name, features=",".join(features), log_target=log_target) as run:
             model = fit_least_squares(in_split(listings, "train"), features, PRICE, log_target=log_target)

@@ -80,4 +80,5 @@ def listings_numeric_extract(
 
     tables = Database.of_job(Workspace(spark, "numeric_listings", output_dir), database)
     stored = store_splits(with_split(extract, KEY), TRAIN_TEST, tables.save)
-    return stack_columns(stored, numbers, "double", [KEY, SPLIT], value="number").select(KEY, "column_name", SPLIT, "number")
+    cells = stack_columns(stored, numbers, "double", [KEY, SPLIT], value="number")
+    return cells.select(KEY, "column_name", SPLIT, "number")

@@ -39,7 +39,10 @@ TRAIN_VALIDATE_TEST = {"train": 0.6, "validate": 0.2, "test": 0.2}
 
 
 def price_forest(max_depth: int, num_trees: int = 20, max_features: str = "onethird") -> RandomForestRegressor:
-    return RandomForestRegressor(maxDepth=max_depth, numTrees=num_trees, featureSubsetStrategy=max_features, seed=SEED)
+    """A regression forest with the customary five rows per leaf, so that an outlying price gets no leaf of its own."""
+    return RandomForestRegressor(
+        maxDepth=max_depth, numTrees=num_trees, featureSubsetStrategy=max_features, minInstancesPerNode=5, seed=SEED
+    )
 
 
 def _class_forest(max_depth: int, num_trees: int) -> RandomForestClassifier:
@@ -119,7 +122,8 @@ def price_auto_regression(
     train, features = in_split(listings, "train"), features_by_type(listings, PRICE, exclude=[KEY, SPLIT])
     held_out = split_label(KEY, seed=SEED + 1) == "test"
     with RunLog(spark, out.folder).start("price_auto") as run:
-        search = auto_regress(train.where(~held_out), train.where(held_out), KEY, features, PRICE, max_trials, time_limit)
+        fit_on, validate = train.where(~held_out), train.where(held_out)
+        search = auto_regress(fit_on, validate, KEY, features, PRICE, max_trials, time_limit)
         out.store("trials", search.ranking(spark).withColumn("family", F.col("params")["family"]))
         run.add_search(search)
         model = load_model(spark, run.save_model(search.model))

@@ -21,7 +21,7 @@ def deduplicate_people(spark: SparkSession, text_dir: str, output_dir: str | Non
     Records are the same person when they differ at most in the case of the names and the hyphens of the ssn.
     """
     people = read_delimited_lines(spark, text_dir, PERSON_SCHEMA, separator=":", header="firstName")
-    identity = F.array(F.lower("first_name"), F.lower("middle_name"), F.lower("last_name"), F.replace("ssn", F.lit("-")))
+    identity = F.array(*map(F.lower, ["first_name", "middle_name", "last_name"]), F.replace("ssn", F.lit("-")))
     keys = {"person_key": F.array_join(identity, ":", null_replacement="")}
     keys |= {name: F.col(name) for name in ("gender", "birth_date", "salary")}
     kept = materialize(deduplicate(people, keys))

@@ -105,7 +105,8 @@ SELECT array_to_string(items, ',') AS itemset, len(items)::INT AS set_size, bask
 
 WINDOW_BASKET_RULES = f"""{_WINDOW_RULES}
 SELECT array_to_string(a, ',') AS antecedent, array_to_string(c, ',') AS consequent, baskets, support, confidence,
-       confidence / of_c AS lift, support - of_a * of_c AS leverage, (1 - of_c) / nullif(1 - confidence, 0) AS conviction
+       confidence / of_c AS lift, support - of_a * of_c AS leverage,
+       (1 - of_c) / nullif(1 - confidence, 0) AS conviction
 FROM rules
 """
 

@@ -81,7 +81,8 @@ def monthly_top_products(
     sold = lines.groupBy("invoice_month", "stock_code").agg(F.sum("quantity").alias("quantity")).dropna()
     best = top_per_group(sold, ["invoice_month"], [F.desc("quantity"), "stock_code"], k)
     tables = Database.of_job(Workspace(spark, "monthly_top_products", output_dir), database)
-    return tables.save("top_products", best.select("invoice_month", "place", "stock_code", "quantity"), ["invoice_month"])
+    best = best.select("invoice_month", "place", "stock_code", "quantity")
+    return tables.save("top_products", best, partition_by=["invoice_month"])
 
 
 def country_month_pivot(spark: SparkSession, data_dir: str) -> DataFrame:

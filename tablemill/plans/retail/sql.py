@@ -64,9 +64,12 @@ SELECT unnest(['csv', 'json', 'parquet', 'orc']) AS file_format, * FROM (
 
 SALES_CALENDAR = f"""
 WITH {_DATED},
-calendar AS (SELECT unnest(generate_series(min(sale_date), max(sale_date), INTERVAL 1 DAY))::DATE AS sale_date FROM dated)
+calendar AS (
+    SELECT unnest(generate_series(min(sale_date), max(sale_date), INTERVAL 1 DAY))::DATE AS sale_date FROM dated
+)
 SELECT sale_date, month(sale_date)::INT AS month, day(sale_date)::INT AS day_of_month,
-       isodow(sale_date)::INT - 1 AS weekday, count(invoice_date) AS lines, coalesce(sum(quantity), 0)::BIGINT AS quantity
+       isodow(sale_date)::INT - 1 AS weekday, count(invoice_date) AS lines,
+       coalesce(sum(quantity), 0)::BIGINT AS quantity
 FROM calendar LEFT JOIN dated USING (sale_date) GROUP BY sale_date
 """
 

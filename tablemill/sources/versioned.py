@@ -171,7 +171,8 @@ class VersionedTable:
     def _publish(self, previous: Version, operation: str, **changed: Any) -> Version:
         # Commit times rise strictly, even if the clock is set back, so a time names one version.
         committed_at = max(utc_now(), previous.committed_at + timedelta(microseconds=1))
-        version = replace(previous, number=previous.number + 1, committed_at=committed_at, operation=operation, **changed)
+        changed |= {"number": previous.number + 1, "committed_at": committed_at, "operation": operation}
+        version = replace(previous, **changed)
         storage.publish_json(self.spark, self._record_path(version.number), version.to_record())
         return version
 

@@ -116,7 +116,7 @@ def test_staged_scoring_can_be_rerun(spark, data_dir, duck, accounts, tmp_path,
 
 def test_traffic_is_split_evenly(spark, data_dir, duck, out):
     result = churn.churn_ab_scoring(spark, data_dir, out)
-    inputs = "SELECT customer_id, tenure, monthly_charges FROM churn_accounts WHERE tenure + monthly_charges IS NOT NULL"
+    inputs = "FROM (SELECT customer_id, tenure, monthly_charges FROM churn_accounts) WHERE COLUMNS(*) IS NOT NULL"
     assert_includes(result, duck(inputs))
     log = result.toPandas()
     is_champion = log.model_served == "champion"

@@ -29,7 +29,7 @@ def test_export_preparation(spark, frame, data_dir, tmp_path, out):
     write_csv(frame(read_accounts(spark, data_dir).schema, accounts), str(tmp_path / "csv"))
 
     result = churn.prepare_account_export(spark, str(tmp_path / "csv"), out)
-    shown = result.select("customer_id", "partner", "gender", "total_charges", "churn", "senior_citizen", "online_backup")
+    shown = result["customer_id", "partner", "gender", "total_charges", "churn", "senior_citizen", "online_backup"]
     expected = [(key, "Yes", "F", 7.0, False, False, None) for key in [*"abcdef", "rare but valuable"]]
     expected += [("null", "No", None, None, True, True, None), ("nearly empty", "No", None, None, False, False, None)]
     assert_rows(shown, expected)
@@ -56,7 +56,8 @@ def test_feature_vectors(spark, data_dir, duck):
     assert vectors.shape[1] == 8 and np.isfinite(vectors).all()
     np.testing.assert_array_equal(vectors[:, :3], accounts[result.columns[2:5]])
     texts = accounts[EMBEDDED].fillna("unknown").replace(list(PLACEHOLDERS), "unknown").agg(" ".join, axis=1)
-    accounts = accounts.assign(text=texts, tokens=texts.str.split().map(frozenset), mean=list(map(tuple, vectors[:, 3:])))
+    means = list(map(tuple, vectors[:, 3:]))
+    accounts = accounts.assign(text=texts, tokens=texts.str.split().map(frozenset), mean=means)
     assert accounts.groupby("text")["mean"].nunique().max() == 1
     assert accounts.groupby("mean").tokens.nunique().max() == 1
 

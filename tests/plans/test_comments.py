@@ -29,7 +29,8 @@ def test_synchronised_index_equals_one_built_at_once(spark, data_dir, duck, tmp_
         index = comments.sync_comment_index(spark, arrivals, out, files_per_batch=1)
     assert_includes(index, duck(sql.indexed_comments()))
     entries = index.toPandas()
-    np.testing.assert_array_equal(np.vstack(entries.embedding), encode_texts(list(entries.comment_text), DEFAULT_ENCODER))
+    at_once = encode_texts(list(entries.comment_text), DEFAULT_ENCODER)
+    np.testing.assert_array_equal(np.vstack(entries.embedding), at_once)
     from_index = comments.search_comments(spark, data_dir, index_dir=f"{out}/index")
     assert_rows(from_index, comments.search_comments(spark, data_dir).toArrow())
 

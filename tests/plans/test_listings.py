@@ -29,7 +29,8 @@ def test_export_with_multi_line_summaries_is_cleansed(spark, data_dir, duck, tmp
 def test_figures_are_null_without_any_priced_listing(spark, tables):
     data_dir = tables(listings=(RAW, [{"listing_id": 1, "price": "on request"}]))
     assert listings.log_price_histogram(spark, data_dir).isEmpty()
-    assert_rows(listings.price_baselines(spark, data_dir), [(name, None, 0, *[None] * 5) for name in ("mean", "median")])
+    baselines = [(name, None, 0, *[None] * 5) for name in ("mean", "median")]
+    assert_rows(listings.price_baselines(spark, data_dir), baselines)
     assert {row[1:] for row in rows(listings.listings_summary(spark, data_dir))} == {(0, *[None] * 7)}
     assert [row[2:] for row in rows(listings.listing_correlations(spark, data_dir))] == [(0, None)] * 136
     assert [row[1:] for row in rows(listings.price_predictive_power(spark, data_dir))] == [(None,) * 3] * 13

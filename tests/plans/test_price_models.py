@@ -182,7 +182,8 @@ def test_lookup_scoring(spark, data_dir, everything):
 
 def test_price_class_search(spark, data_dir, known, out):
     scored = _by_listing(listings.price_class_forest_search(spark, data_dir, out), known)
-    assert (scored.price_class == (known.price >= 150)).all() and (scored.prediction == (scored.probability > 0.5)).all()
+    assert (scored.price_class == (known.price >= 150)).all()
+    assert (scored.prediction == (scored.probability > 0.5)).all()
     test, (parent, trials) = scored[scored.split == "test"], _runs(spark, out)
     assert roc_area(test.price_class, test.probability) >= 0.88
     best = max(trials, key=lambda run: run.metrics["roc_area"])

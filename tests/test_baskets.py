@@ -31,7 +31,8 @@ def test_where_baskets_open_and_close(frame, visits, expected):
 
 
 def _mine(spark, baskets, *arguments, **options):
-    return frequent_itemsets(from_rows(spark, [(sorted(b),) for b in baskets], "items array<int>"), *arguments, **options)
+    table = from_rows(spark, [(sorted(basket),) for basket in baskets], "items array<int>")
+    return frequent_itemsets(table, *arguments, **options)
 
 
 def _subsets(items):

@@ -11,9 +11,10 @@ from tests.support import assert_rows
 # The day of each version. Version 2 was committed last, so the kept versions are not consecutive.
 DAYS = {0: 0, 1: 1, 2: 20, 4: 3, 5: 12, 7: 13, 8: 5, 9: 6}
 KEPT = {2, 7, 9}
+KINDS = ["insert", "update", "delete"]
 draws = random.Random(3)
 CHANGES = [
-    (key, version, datetime(2024, 5, 1) + timedelta(day), draws.choice(["insert", "update", "delete"]), draws.randrange(99))
+    (key, version, datetime(2024, 5, 1) + timedelta(day), draws.choice(KINDS), draws.randrange(99))
     for version, day in DAYS.items()
     for key in draws.sample(range(12), 5)
 ]
@@ -50,4 +51,5 @@ def test_retention_keeps_exactly_what_recent_versions_need(spark, changes, out):
 def test_short_retention_must_be_forced(changes, out):
     with pytest.raises(ValueError, match="force"):
         changes.retain(out, hours=0)
-    assert_rows(changes.retain(out, hours=0, force=True).versions().where("kept").select("commit_version"), [(2,), (9,)])
+    versions = changes.retain(out, hours=0, force=True).versions()
+    assert_rows(versions.where("kept").select("commit_version"), [(2,), (9,)])

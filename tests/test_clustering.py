@@ -16,7 +16,8 @@ def test_rare_points_get_clusters_beside_a_crowd_of_copies(spark, out):
     assert sorted(clusterings[3].sizes) == [1, 1, 49_998] and clusterings[3].inertia == pytest.approx(0, abs=1e-9)
     assert clusterings[4].sizes.sum() == 50_000
     save_model(spark, clusterings[3], out)
-    assert_rows(points.groupBy(load_model(spark, out).nearest("v")).count(), list(enumerate(clusterings[3].sizes.tolist())))
+    sizes = points.groupBy(load_model(spark, out).nearest("v")).count()
+    assert_rows(sizes, list(enumerate(clusterings[3].sizes.tolist())))
 
 
 def test_kmeans_ignores_partitioning(frame):
@@ -33,7 +34,8 @@ def test_elbow():
 def test_constant_dimensions_are_standardised_to_zero(frame):
     df = frame("v array<double>", [([1.0, 0.1],), ([3.0, 0.1],)])
     space = StandardSpace.fit(df, "v", components=1)
-    assert rows(df.select(space.standardize("v"), space.project(space.standardize("v")))) == [([-1, 0], [-1]), ([1, 0], [1])]
+    standardized = space.standardize("v")
+    assert rows(df.select(standardized, space.project(standardized))) == [([-1, 0], [-1]), ([1, 0], [1])]
 
 
 def test_silhouettes_of_awkward_clusters(frame):

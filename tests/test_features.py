@@ -12,7 +12,8 @@ from tests.support import assert_rows, rows
 
 @pytest.fixture
 def table(frame, out):
-    return FeatureTable.create(frame("key int, a int, b int", [(1, 10, 100), (2, 20, 200)]), out, ["key"], tags={"x": "y"})
+    features = frame("key int, a int, b int", [(1, 10, 100), (2, 20, 200)])
+    return FeatureTable.create(features, out, ["key"], tags={"x": "y"})
 
 
 @pytest.mark.parametrize("keys", [[1, 1], [1, None]])
@@ -66,7 +67,8 @@ def test_saved_model_brings_its_lookup_and_formula(spark, frame, table, tmp_path
 
 
 def test_imputers(frame):
-    train = frame("x double, none double, s string", [(1, None, "b"), (2, None, "a"), (3, None, None), (10, None, None)])
+    values = [(1, None, "b"), (2, None, "a"), (3, None, None), (10, None, None)]
+    train = frame("x double, none double, s string", values)
     gaps = frame(train.schema, [(None, None, None)])
     assert rows(Imputer.fit(train, ["x", "none"], "mean").transform(gaps)) == [(4.0, None, None)]
     assert rows(Imputer.fit(train, ["x", "none"], "median").transform(gaps)) == [(2.0, None, None)]

@@ -38,7 +38,7 @@ def test_linear_fits_are_null_unless_unique(readings):
 def test_forests_generalise_and_score_alike_in_parts(frame, readings):
     forests = fit_forest_per_group(readings, "g", "key", ["a", "b"], "y")
     assert rows(forests.models.where("g = 'single'").select("n_used", "label_variance", "mse")) == [(1, 0.0, 0.0)]
-    new = [("plane", 0.5, 0.25, 1.25), ("step #1", 0.2, 0.5, 0.0), ("step #1", 7.0, -7.0, 1.0), ("single", 9.0, 9.0, 0.1)]
+    new = [("plane", 0.5, 0.25, 1.25), ("step #1", 0.2, 0.5, 0), ("step #1", 7, -7, 1), ("single", 9, 9, 0.1)]
     new += [("plane", None, 0.5, None), ("unlabelled", 0.3, 0.3, None), (None, 0.3, 0.3, None)]
     scored = forests.transform(frame(SCHEMA, [(key, *row) for key, row in enumerate(new)])).toPandas()
     assert len(scored) == len(new)

@@ -92,7 +92,8 @@ def test_only_marked_classes_are_saved(spark, out):
 
 @pytest.mark.parametrize("criterion", ["gini", "entropy"])
 def test_small_nodes_are_not_split(df, criterion):
-    model = TrainingSet.build(df, "key", ["x", "z"], "high").fit(TreeClassifier(12, criterion, min_split=40, min_leaf=4))
+    training = TrainingSet.build(df, "key", ["x", "z"], "high")
+    model = training.fit(TreeClassifier(12, criterion, min_split=40, min_leaf=4))
     tree, leaves = model.fitted, model.transform(df).toPandas().groupby("leaf")
     np.testing.assert_allclose(leaves.probability.first(), leaves.high.mean())
     sizes = np.zeros(len(tree.left))
@@ -158,7 +159,8 @@ def test_trials_survive_failures_and_respect_the_time_limit(spark):
 
 def test_automatic_preparation_follows_the_values(frame):
     schema = "n int, written string, kind string, flag boolean, none string"
-    preparation = AutoPreparation.fit(frame(schema, [(1, "2.5", "a ", True, ""), (3, " ", "7", True, None)]), ["n", "written", "kind", "flag", "none"])
+    train = frame(schema, [(1, "2.5", "a ", True, ""), (3, " ", "7", True, None)])
+    preparation = AutoPreparation.fit(train, train.columns)
     prepared = preparation.transform(frame(schema, [(None, "oops", "new", False, "x"), (9, "1", " a", None, None)]))
     assert rows(prepared.select(*preparation.features)) == [(2.0, 2.5, 0.0, 1.0, ""), (9.0, 1.0, 1.0, 0.0, "a")]
 

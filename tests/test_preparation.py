@@ -74,7 +74,8 @@ def test_splits_and_keyed_samples_ignore_partitioning(spark, as_if_large):
 
     def drawn(table):
         stratified = splitting.with_stratified_split(table, "id", ["g"], {"a": 0.7, "b": 0.3})
-        return [set(rows(x)) for x in (stratified, splitting.with_split(table, "id"), splitting.sample_rows(table, 0.5, "id"))]
+        draws = [stratified, splitting.with_split(table, "id"), splitting.sample_rows(table, 0.5, "id")]
+        return [set(rows(draw)) for draw in draws]
 
     assert drawn(df) == drawn(df.repartition(3).sortWithinPartitions(F.desc("id")))
 
@@ -96,7 +97,8 @@ def test_broadcast_depends_on_the_measured_size(spark, as_if_large):
 
 @pytest.mark.parametrize("limit", [1, 10])
 def test_pruning_gives_the_same_rows_with_few_or_many_keys(frame, limit):
-    facts, keys = frame("x int, key int", [(0, 1), (0, 2), (0, 3), (0, None)]), frame("k int", [(1,), (3,), (3,), (None,)])
+    facts = frame("x int, key int", [(0, 1), (0, 2), (0, 3), (0, None)])
+    keys = frame("k int", [(1,), (3,), (3,), (None,)])
     assert_rows(joins.prune_to_keys(facts, "key", keys, limit), [(0, 1), (0, 3)])
 
 

@@ -64,7 +64,7 @@ def test_a_failed_write_is_no_version(spark, out):
     table = VersionedTable(spark, out)
     table.write(spark.range(3))
     with pytest.raises(Exception, match="halfway"):
-        table.write(spark.range(8).withColumn("id", F.when(F.col("id") == 7, F.raise_error("halfway")).otherwise(F.col("id"))))
+        table.write(spark.range(8).where(F.assert_true(F.col("id") < 7, "halfway").isNull()))
     assert table.version().number == 0 and table.read().count() == 3
 
 

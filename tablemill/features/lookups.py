@@ -13,6 +13,7 @@ from tablemill.functions.columns import quote_name, require_columns
 from tablemill.ml.persistence import saveable
 from tablemill.ml.training import TrainingSet
 from tablemill.operators.changes import as_of_join
+from tablemill.operators.joins import narrow_for_lookup
 from tablemill.workspace import materialize
 
 
@@ -50,10 +51,12 @@ class FeatureLookup:
         columns += [F.col(name) for name in features if name not in rows.columns]
         columns.append(F.lit(True).alias("_found"))
         if stored_time:
-            history = stored.select(*columns, F.col(stored_time).alias("_since"))
-            joined = as_of_join(rows, history, keys, self.time, ["_since"]).drop("_since")
+            columns.append(F.col(stored_time).alias("_since"))
+        wanted = narrow_for_lookup(stored.select(*columns), version.row_count, rows, keys)
+        if stored_time:
+            joined = as_of_join(rows, wanted, keys, self.time, ["_since"]).drop("_since")
         else:
-            joined = rows.join(stored.select(*columns), keys, "left")
+            joined = rows.join(wanted, keys, "left")
         if self.found:
             joined = joined.withColumn(self.found, F.col("_found").isNotNull())
         return joined.drop("_found")

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Any, Literal
@@ -12,11 +11,12 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablemill.functions.columns import to_column, total
+from tablemill.functions.columns import to_column, total, varies
 from tablemill.functions.hashing import SEED
 from tablemill.functions.parsing import without_placeholders
 from tablemill.functions.text import words
 from tablemill.ml.persistence import saveable
+from tablemill.ml.training import training_tasks
 from tablemill.operators.cleaning import fill_nulls
 from tablemill.operators.ordering import top_per_group
 from tablemill.operators.quantiles import column_quantiles
@@ -24,7 +24,6 @@ from tablemill.operators.reshaping import stack_columns
 
 UNKNOWN_TOKEN = "unknown"
 MAX_TOKENS = 1_000_000
-_ROWS_PER_EMBEDDING_TASK = 10_000
 
 
 @saveable
@@ -51,7 +50,9 @@ class Imputer:
     def fit(cls, train: DataFrame, columns: Sequence[str], strategy: Literal["mean", "median", "mode"]) -> Imputer:
         """Learn the mean, the exact lower median, or for text the most frequent value, ties to the lowest."""
         if strategy == "mean":
-            return cls(train.agg(*(F.avg(to_column(name)).alias(name) for name in columns)).first().asDict())
+            # Taking a constant as it is keeps the filled column exactly constant.
+            means = (F.when(varies(name), F.avg(name)).otherwise(F.min(name)) for name in columns)
+            return cls(dict(zip(columns, train.agg(*means).first())))
         if strategy == "median":
             return cls(dict(column_quantiles(train, columns, {"median": 0.5}).collect()))
         if strategy == "mode":
@@ -78,8 +79,11 @@ class Scaler:
     @classmethod
     def standard(cls, train: DataFrame, columns: Sequence[str], centre: bool = False) -> Scaler:
         """Scale by the sample standard deviation, which counts as 0 for a single value."""
-        moments = (F.array(F.avg(name), F.coalesce(F.stddev_samp(name), F.stddev_pop(name))) for name in columns)
-        learned = dict(zip(columns, train.agg(*moments).first()))
+
+        def moments(name: str) -> Column:
+            return F.array(F.avg(name), F.when(varies(name), F.stddev_samp(name)).when(~varies(name), 0.0))
+
+        learned = dict(zip(columns, train.agg(*map(moments, columns)).first()))
         centres = {name: mean if centre else 0.0 for name, (mean, _) in learned.items()}
         return cls(centres, {name: deviation for name, (_, deviation) in learned.items()})
 
@@ -126,9 +130,9 @@ class CategoryEmbedding:
         if vocabulary > MAX_TOKENS:
             raise ValueError(f"{vocabulary} distinct words are too many to send to every task")
         # MLlib's default is to train in a single task.
-        tasks = min(math.ceil(rows / _ROWS_PER_EMBEDDING_TASK), train.sparkSession.sparkContext.defaultParallelism)
+        tasks = max(2, training_tasks(train.sparkSession, rows))
         learner = Word2Vec(
-            vectorSize=size, minCount=0, numPartitions=max(2, tasks), seed=seed, inputCol="_tokens", outputCol=output
+            vectorSize=size, minCount=0, numPartitions=tasks, seed=seed, inputCol="_tokens", outputCol=output
         )
         return cls(list(columns), output, learner.fit(train.select(category_tokens(columns).alias("_tokens"))))
 

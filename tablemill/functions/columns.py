@@ -75,6 +75,14 @@ def total(value: ColumnOrName) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))
 
 
+def varies(value: ColumnOrName) -> Column:
+    """The aggregate test for at least two different values.
+
+    A variance cannot tell: merging the partial results of several tasks leaves that of a constant just above 0.
+    """
+    return F.min(value) < F.max(value)
+
+
 def comma_joined(items: ColumnOrName) -> Column:
     """An array of any simple type as comma-separated text, in its own order."""
     return F.array_join(to_column(items).cast("array<string>"), ",")

@@ -69,11 +69,12 @@ def _number(name: str, is_text: bool) -> Column:
 class AutoPreparation:
     """Makes any number, flag and text columns fit for modelling, in new columns named by ``features``.
 
-    Numbers, also those written as text, are filled with their train mean, and flagged if train had gaps.
-    Other text keeps its most frequent values. A column without any train value is left out.
+    ``numbers``, also those written as text, have their least, mean and greatest train value. They are clipped to
+    that range, filled with the mean, and flagged if train had gaps. Other text keeps its most frequent values. A
+    column without any train value is left out.
     """
 
-    means: dict[str, float]
+    numbers: dict[str, list[float]]
     parsed: list[str]
     flagged: list[str]
     categories: dict[str, list[str]]
@@ -85,30 +86,35 @@ class AutoPreparation:
         def describe(name: str) -> dict[str, Column]:
             number = _number(name, name in texts)
             filled = F.count(_tidy(name) if name in texts else number)
-            return {"rows": F.count("*"), "filled": filled, "numbers": F.count(number), "mean": F.avg(number)}
+            span = F.array(F.min(number), F.avg(number), F.max(number))
+            return {"rows": F.count("*"), "filled": filled, "numbers": F.count(number), "span": span}
 
         described = stack_figures(train, {name: describe(name) for name in columns}).collect()
         numeric = [row for row in described if row.numbers >= _NUMERIC_SHARE * row.filled > 0]
-        means = {row.column_name: row.mean for row in numeric}
+        numbers = {row.column_name: row.span for row in numeric}
         flagged = [row.column_name for row in numeric if row.numbers < row.rows]
 
-        tidied = {name: _tidy(name) for name in texts if name not in means}
+        tidied = {name: _tidy(name) for name in texts if name not in numbers}
         values = stack_columns(train.withColumns(tidied), list(tidied), "string").dropna()
         counts = values.groupBy("column_name", "value").count()
         frequent = top_per_group(counts, ["column_name"], [F.desc("count"), "value"], _NAMED_CATEGORIES)
         categories: dict[str, list[str]] = {}
         for name, value in sorted(frequent.select("column_name", "value").collect()):
             categories.setdefault(name, []).append(value)
-        return cls(means, [name for name in texts if name in means], flagged, categories)
+        return cls(numbers, [name for name in texts if name in numbers], flagged, categories)
 
     @property
     def features(self) -> list[str]:
-        kinds = {"filled": self.means, "missing": self.flagged, "category": self.categories}
+        kinds = {"filled": self.numbers, "missing": self.flagged, "category": self.categories}
         return [f"_{name}_{kind}" for kind, names in kinds.items() for name in names]
 
     def transform(self, df: DataFrame) -> DataFrame:
+        def filled(name: str) -> Column:
+            least, mean, greatest = map(F.lit, self.numbers[name])
+            return F.least(F.greatest(F.coalesce(_number(name, name in self.parsed), mean), least), greatest)
+
         prepared = [
-            *(F.coalesce(_number(name, name in self.parsed), F.lit(mean)) for name, mean in self.means.items()),
+            *map(filled, self.numbers),
             *(_number(name, name in self.parsed).isNull().cast("double") for name in self.flagged),
             *(F.when(_tidy(name).isin(kept), _tidy(name)).otherwise("") for name, kept in self.categories.items()),
         ]

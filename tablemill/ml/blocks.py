@@ -21,7 +21,6 @@ from tablemill.workspace import partition_count
 
 # No task, and no final collect, merges more summaries than this.
 _FAN_IN = 16
-_TASKS_PER_CORE = 4
 
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -51,8 +50,7 @@ def map_vectors(vectors: ColumnOrName, compute: Callable[[np.ndarray], np.ndarra
 def in_all_tasks(df: DataFrame, *keys: str) -> GroupedData:
     """Group for work that is heavy per byte, which adaptive execution would otherwise pack into a few tasks."""
     spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    tasks = min(max(cores, int(spark.conf.get("spark.sql.shuffle.partitions"))), _TASKS_PER_CORE * cores)
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     return df.repartition(tasks, *keys).groupBy(*keys)
 
 

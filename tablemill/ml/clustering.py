@@ -157,7 +157,7 @@ def fit_kmeans(
 ) -> dict[int, Clustering]:
     """The best clustering found for each k. The same unique keys, vectors and seed give the same groups.
 
-    A run ends when moving its centres would lower its inertia by less than the share ``tolerance``.
+    After its first move, a run ends when another would lower its inertia by less than the share ``tolerance``.
     """
     finished = []
     with cached(_keyed(df, key, vector)) as points:
@@ -166,7 +166,7 @@ def fit_kmeans(
             steps, runs = _iterate(points.select("vector"), runs), []
             for clustering, moved in steps:
                 gain = clustering.sizes @ ((moved - clustering.centres) ** 2).sum(axis=1)
-                if gain <= tolerance * clustering.inertia or iteration == max_iterations:
+                if (iteration and gain <= tolerance * clustering.inertia) or iteration == max_iterations:
                     finished.append(clustering)
                 else:
                     runs.append(moved)

@@ -8,7 +8,7 @@ from itertools import combinations_with_replacement
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablemill.functions.columns import add_up, all_present
+from tablemill.functions.columns import add_up, all_of, all_present, varies
 
 # A feature follows from the earlier ones when they leave less than this share of its variance.
 _COLLINEAR = 1e-11
@@ -30,6 +30,7 @@ def fit_linear_per_group(df: DataFrame, by: Sequence[str], features: Sequence[st
         .groupBy(*by)
         .agg(
             F.count("*").alias("n_used"),
+            all_of([F.count("*") > last, *map(varies, features)]).alias("_can_fit"),
             *(F.avg(variable).alias(f"_mean_{at}") for at, variable in enumerate(variables)),
             *(
                 F.covar_pop(variables[row], variables[column]).alias(f"_cov_{row}_{column}")
@@ -41,7 +42,7 @@ def fit_linear_per_group(df: DataFrame, by: Sequence[str], features: Sequence[st
 
     # Gaussian elimination on each group's covariances. A vanishing pivot is null, and so is all that follows.
     for step in range(last):
-        is_independent = (entry(step, step) > _COLLINEAR * F.col(f"_variance_{step}")) & (F.col("n_used") > last)
+        is_independent = (entry(step, step) > _COLLINEAR * F.col(f"_variance_{step}")) & F.col("_can_fit")
         pivot = F.when(is_independent, entry(step, step))
         fits = fits.withColumns(
             {

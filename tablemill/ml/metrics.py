@@ -8,7 +8,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablemill.functions.columns import ColumnOrName, all_present, to_column
+from tablemill.functions.columns import ColumnOrName, to_column, varies
 from tablemill.functions.shares import ratio_or_zero
 from tablemill.operators.ordering import running_totals
 
@@ -22,20 +22,20 @@ def figures(metrics: DataFrame, *names: str, prefix: str = "") -> dict[str, floa
 def regression_metrics(
     df: DataFrame, label: ColumnOrName, prediction: ColumnOrName = "prediction", by: Sequence[str] = ()
 ) -> DataFrame:
-    """``rows``, ``rmse``, ``mse``, ``mae``, ``r2`` and ``explained_variance`` over the rows with both values.
+    """The labelled ``rows``, and ``rmse``, ``mse``, ``mae``, ``r2`` and ``explained_variance`` of those predicted.
 
     The definitions are those of MLlib's evaluator. A figure that is undefined is null.
     """
     error = to_column(prediction).cast("double") - to_column(label).cast("double")
-    label, prediction = (F.when(error.isNotNull(), to_column(side)) for side in (label, prediction))
+    actual, predicted = (F.when(error.isNotNull(), to_column(side)) for side in (label, prediction))
     mse = F.avg(error * error)
     return df.groupBy(*by).agg(
-        F.count(error).alias("rows"),
+        F.count(label).alias("rows"),
         F.sqrt(mse).alias("rmse"),
         mse.alias("mse"),
         F.avg(F.abs(error)).alias("mae"),
-        (1 - F.try_divide(mse, F.var_pop(label))).alias("r2"),
-        (F.var_pop(prediction) + F.avg(error) ** 2).alias("explained_variance"),
+        F.when(varies(actual), 1 - F.try_divide(mse, F.var_pop(actual))).alias("r2"),
+        (F.var_pop(predicted) + F.avg(error) ** 2).alias("explained_variance"),
     )
 
 
@@ -79,7 +79,7 @@ def ranking_metrics(df: DataFrame, is_positive: Column, score: str, by: Sequence
 
     Every distinct score is a threshold. The precision-recall curve starts at the first point's precision.
     """
-    is_scored = all_present([score])
+    is_scored = F.col(score).isNotNull()
     thresholds = df.groupBy(*by, score).agg(
         F.count_if(is_scored & is_positive).alias("hits"), F.count_if(is_scored & ~is_positive).alias("misses")
     )

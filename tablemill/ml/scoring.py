@@ -143,5 +143,6 @@ class InferenceTable(VersionedTable):
     def optimize(self, cluster_by: Sequence[str], database: Database, name: str) -> DataFrame:
         """Rewrite the rows as well-filled clustered files, register those by name and return their statistics."""
         version = self.write(clustered(self.read(), cluster_by), operation="optimize")
-        database.register(name, self.segment_path(version.segments[0]), version.schema)
+        [segment] = version.segments
+        database.register(name, self.segment_path(segment), version.schema)
         return database.analyze(name)

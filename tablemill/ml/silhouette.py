@@ -23,9 +23,10 @@ from tablemill.ml.clustering import squared_distances
 from tablemill.workspace import collect_at_most
 
 # The patches of all clusters go to every task, so their number is checked.
-MAX_CLUSTERS = 2_000
+MAX_CLUSTERS = 20_000
 MAX_PATCHES = 1_000_000
 _PATCHES_PER_SPREAD = 5
+_MEANS_AT_ONCE = 2**20
 # Few enough to stay in a processor's cache.
 _DISTANCES_AT_ONCE = 2**14
 
@@ -84,9 +85,10 @@ def _mean_silhouettes(points: DataFrame, cluster: str, patches: pa.Table, plain:
         def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             clusters = _Clusters(shared.value, names)
             for batch in batches:
-                own = pc.index_in(batch[cluster], names).to_numpy()
-                scores = clusters.silhouettes(as_matrix(batch["_vector"]), own, plain)
-                yield pa.record_batch([batch[cluster], *scores], [cluster, *measures])
+                for rows in pa.table(batch).to_batches(max_chunksize=_MEANS_AT_ONCE // len(names)):
+                    own = pc.index_in(rows[cluster], names).to_numpy()
+                    scores = clusters.silhouettes(as_matrix(rows["_vector"]), own, plain)
+                    yield pa.record_batch([rows[cluster], *scores], [cluster, *measures])
 
         scored = points.mapInArrow(score, scored.schema)
     return scored.groupBy(cluster).agg(F.count("*").alias("points"), *(F.avg(name).alias(name) for name in measures))

@@ -9,7 +9,7 @@ from typing import Any
 
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.param import Params
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablemill.functions.hashing import SEED, fold_number
@@ -22,6 +22,12 @@ MIN_ROWS_PER_TASK = 10_000
 MAX_ROWS_PER_TASK = 500_000
 
 
+def training_tasks(spark: SparkSession, rows: int) -> int:
+    """How many partitions to train on: as many as there are cores, unless they would be nearly empty or too full."""
+    cores = spark.sparkContext.defaultParallelism
+    return max(min(cores, rows // MIN_ROWS_PER_TASK), math.ceil(rows / MAX_ROWS_PER_TASK))
+
+
 @saveable
 @dataclass(frozen=True)
 class TabularModel:
@@ -86,8 +92,7 @@ class TrainingSet:
         row_count = train.count()
         if not row_count:
             raise ValueError("there are no rows to fit on")
-        cores = train.sparkSession.sparkContext.defaultParallelism
-        tasks = max(min(cores, row_count // MIN_ROWS_PER_TASK), math.ceil(row_count / MAX_ROWS_PER_TASK))
+        tasks = training_tasks(train.sparkSession, row_count)
         encoder = FeatureEncoder.fit(train, features)
         laid_out = train.select(*dict.fromkeys([key, *features, label])).repartition(tasks, key)
         actual = F.col(label).cast("double")

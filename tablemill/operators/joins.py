@@ -11,6 +11,7 @@ from tablemill.functions.columns import all_of, to_column, total
 
 BROADCAST_BYTES = 16 * 2**20
 MAX_PRUNING_KEYS = 10_000
+LARGE_TABLE_ROWS = 1_000_000
 
 # What a row costs in a broadcast hash table besides its values.
 _ROW_OVERHEAD_BYTES = 32
@@ -42,6 +43,17 @@ def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame
     return F.broadcast(df) if fits_broadcast(df, limit) else df.hint("merge")
 
 
+def narrow_for_lookup(table: DataFrame, table_rows: int, asking: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Spare a large table its shuffle when few keys are about to be looked up in it.
+
+    The asking side of a left join cannot be broadcast, but its keys can, to filter the table during its scan.
+    """
+    if table_rows < LARGE_TABLE_ROWS or asking.isStreaming:
+        return table
+    asked = asking.select(*keys)
+    return table.join(F.broadcast(asked), list(keys), "left_semi") if fits_broadcast(asked) else table
+
+
 def prune_to_keys(facts: DataFrame, column: str, keys: DataFrame, limit: int = MAX_PRUNING_KEYS) -> DataFrame:
     """Keep the facts whose ``column`` occurs in the one-column table ``keys``.
 

@@ -7,17 +7,16 @@ from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType
 
 from tablemill.functions.columns import (
     ColumnOrName,
     all_present,
-    columns_of_type,
     constant,
     numeric_columns,
     text_columns,
     to_column,
     total,
+    varies,
 )
 from tablemill.functions.parsing import PLACEHOLDERS
 from tablemill.functions.shares import reaches_share
@@ -64,9 +63,7 @@ def profile(df: DataFrame) -> DataFrame:
     The range of a text column is that of its lengths. The exact top value needs every value counted, so the
     distinct count comes out exact at no further cost.
     """
-    # Adding zero turns -0.0 into 0.0, which would otherwise be another text.
-    reals = {name: to_column(name) + 0 for name in columns_of_type(df, (FloatType, DoubleType))}
-    counts = stack_columns(df.withColumns(reals), df.columns, "string").groupBy("column_name", "value").count()
+    counts = stack_columns(df, df.columns, "string").groupBy("column_name", "value").count()
     name, value = F.col("column_name"), F.col("value")
     extent = F.when(name.isin(numeric_columns(df)), value.try_cast("double"))
     extent = extent.when(name.isin(text_columns(df)), F.length(value))
@@ -152,7 +149,7 @@ def correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         .select("numbers", F.posexplode(constant(pairs, "array<array<int>>")).alias("pair", "at"))
         .select("pair", *(F.get("numbers", F.get("at", side)).alias(axis) for side, axis in enumerate("xy")))
     )
-    spread = F.sqrt(F.regr_sxx("y", "x")) * F.sqrt(F.regr_syy("y", "x"))
+    spread = F.when(varies("x") & varies("y"), F.sqrt(F.regr_sxx("y", "x")) * F.sqrt(F.regr_syy("y", "x")))
     figures = (
         points.where(all_present("xy"))
         .groupBy("pair")

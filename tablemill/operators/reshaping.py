@@ -8,8 +8,9 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, FloatType
 
-from tablemill.functions.columns import to_column
+from tablemill.functions.columns import columns_of_type, to_column
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -29,7 +30,9 @@ def stack_columns(
     if not columns:
         nothing = [F.lit(None).cast("string").alias(name), F.lit(None).cast(data_type).alias(value)]
         return df.select(*keep, *nothing).where(F.lit(False))
-    values = [to_column(column).cast(data_type).alias(column) for column in columns]
+    # Adding zero turns -0.0 into 0.0, which as text would be another value.
+    reals = columns_of_type(df, (FloatType, DoubleType)) if data_type == "string" else []
+    values = [(to_column(c) + 0 if c in reals else to_column(c)).cast(data_type).alias(c) for c in columns]
     return df.unpivot(list(keep), values, name, value)
 
 

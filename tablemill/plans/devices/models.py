@@ -7,6 +7,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablemill.functions.columns import all_present
 from tablemill.functions.hashing import fold_number
 from tablemill.ml.grouped_custom import Learner, fit_per_group
 from tablemill.ml.grouped_forest import GroupModelStore, fit_forest_per_group
@@ -88,8 +89,9 @@ def device_custom_models(spark: SparkSession, data_dir: str, learner: Learner =
     """Fit any single-machine learner per device on its train readings, and give its errors per device and split."""
     readings = with_split(_readings(spark, data_dir), KEY)
     models = fit_per_group(in_split(readings, "train"), DEVICE, KEY, FEATURES, LABEL, learner)
-    errors = regression_metrics(models.transform(readings), LABEL, by=[DEVICE, SPLIT])
-    return errors.where(F.col("rows") > 0).select(DEVICE, SPLIT, F.col("rows").alias("readings"), "rmse", "r2")
+    scored = models.transform(readings).where(all_present([LABEL, "prediction"]))
+    errors = regression_metrics(scored, LABEL, by=[DEVICE, SPLIT])
+    return errors.select(DEVICE, SPLIT, F.col("rows").alias("readings"), "rmse", "r2")
 
 
 def device_forest_training(

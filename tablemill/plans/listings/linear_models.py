@@ -129,7 +129,7 @@ def price_tracked_runs(spark: SparkSession, data_dir: str, output_dir: str | Non
     for name, features, log_target in variants:
         with runs.start(name, features=",".join(features), log_target=log_target) as run:
             model = fit_least_squares(in_split(listings, "train"), features, PRICE, log_target=log_target)
-            run.metrics.update(price_errors(model.transform(listings)))
+            run.metrics.update(price_errors(score_known(model, listings)))
             run.save_model(model)
         run_ids.append(run.run_id)
     out.report("newest_model", runs.load_newest_model().coefficients())
@@ -159,7 +159,7 @@ def price_retrain_on_new_version(spark: SparkSession, data_dir: str, output_dir:
         with runs.start(f"{label}_model", label=label, **data) as run:
             model = replace(fit_least_squares(train.read(version.number), FEATURES, label), link=link)
             held_out = test.read(version.number).withColumn(SPLIT, F.lit("test"))
-            run.metrics.update(price_errors(model.transform(held_out)))
+            run.metrics.update(price_errors(score_known(model, held_out)))
             run.save_model(model)
 
     found = union_all(runs.find(data_version=version.number) for version in (original, extended))

@@ -19,18 +19,18 @@ def write_files(df: DataFrame, path: str, file_format: str) -> None:
 
 
 class Database:
-    """One schema of the session catalog, created if it is missing. Managed tables live in ``location``."""
+    """One schema of the session catalog, created if it is missing. Its tables are written to ``location``."""
 
     def __init__(self, spark: SparkSession, name: str, location: str):
         self.spark = spark
         self.name = name
         # The catalog would take a relative path as relative to its own warehouse folder.
-        folder = storage.absolute(spark, location)
-        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quote_name(name)} LOCATION :folder", {"folder": folder})
+        self.location = storage.absolute(spark, location)
+        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quote_name(name)} LOCATION :folder", {"folder": self.location})
 
     @classmethod
     def of_job(cls, out: Workspace, name: str | None = None) -> Database:
-        """The named schema, or a new one for this run, with its managed tables in the job's folder."""
+        """The named schema, or a new one for this run, with its tables in the job's folder."""
         return cls(out.spark, name or unique_name(out.job), out.path("warehouse"))
 
     def qualified(self, table: str) -> str:
@@ -54,9 +54,13 @@ class Database:
         self.spark.sql(f"CREATE TABLE {self.qualified(table)} USING parquet AS TABLE {{query}}", query=query)
 
     def save(self, table: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Write a managed table, replacing its rows and schema, and return it as read back."""
+        """Write and register a table, replacing its rows and schema, and return it as read back.
+
+        The table is external, so it can also be replaced from a session whose catalog does not know it.
+        """
         rows = df.hint("rebalance", *partition_by) if partition_by else df
-        rows.write.partitionBy(*partition_by).saveAsTable(self.qualified(table), "parquet", "overwrite")
+        writer = rows.write.partitionBy(*partition_by).option("path", storage.join(self.location, table))
+        writer.option("partitionOverwriteMode", "static").saveAsTable(self.qualified(table), "parquet", "overwrite")
         return self.read(table).select(*map(quote_name, df.columns))
 
     def insert(self, table: str, rows: DataFrame, overwrite: bool = False) -> None:

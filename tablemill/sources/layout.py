@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablemill.sources.files import write_parquet
+from tablemill.workspace import materialize, partition_count
 
 ROWS_PER_FILE = 1_000_000
 FILE_PATH = "_metadata.file_path"
@@ -46,7 +47,9 @@ def write_part_files(df: DataFrame, path: str, files: int) -> DataFrame:
     ``df`` is read twice, so pass stored data. There are fewer files only if there are fewer rows.
     """
     rows = df.count()
-    written = write_parquet(df.repartition(files), path)
+    # Each partition deals its rows out in turn, so one of them needs a row for every file.
+    dealer = df if rows >= files * partition_count(df) else materialize(df.coalesce(1))
+    written = write_parquet(dealer.repartition(files), path)
     found, expected = (len(written.inputFiles()), written.count()), (files, rows)
     if found[1] != rows or (found[0] != files and rows >= files):
         raise OSError(f"{path} holds (files, rows) = {found} instead of {expected}")

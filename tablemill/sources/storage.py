@@ -34,14 +34,6 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder; none if it does not exist."""
-    system, location = _resolve(spark, folder)
-    if not system.exists(location):
-        return []
-    return sorted(status.getPath().getName() for status in system.listStatus(location))
-
-
 def read_bytes(spark: SparkSession, path: str) -> bytes:
     system, location = _resolve(spark, path)
     if not system.exists(location):

@@ -7,7 +7,8 @@ in place or deleted. A table has one writer at a time.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from bisect import bisect_left, bisect_right
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import UTC, datetime, timedelta
 from functools import reduce
@@ -24,6 +25,8 @@ from tablemill.workspace import unique_name
 
 SchemaChange = Literal["refuse", "merge", "replace"]
 
+MAX_SEGMENTS = 16
+
 
 class SchemaChangeError(ValueError):
     """A write would change a table's columns in a way that was not asked for."""
@@ -40,18 +43,24 @@ def utc_now() -> datetime:
 
 @dataclass(frozen=True)
 class Version:
-    """What a table consisted of after one change. ``dropped`` are former columns that its files still hold."""
+    """What a table consisted of after one change.
+
+    ``segments`` has the row count of each, the oldest first. ``dropped`` are former columns that they still hold.
+    """
 
     number: int
     committed_at: datetime
     operation: str
-    row_count: int
     schema: StructType
     partition_by: list[str]
-    segments: list[str]
+    segments: dict[str, int]
     dropped: list[str]
     properties: dict[str, Any]
 
+    @property
+    def row_count(self) -> int:
+        return sum(self.segments.values())
+
     def to_record(self) -> dict[str, Any]:
         return {**vars(self), "committed_at": self.committed_at.isoformat(), "schema": self.schema.jsonValue()}
 
@@ -61,7 +70,7 @@ class Version:
         return cls(**{**record, "committed_at": committed_at, "schema": StructType.fromJson(record["schema"])})
 
 
-_BEFORE_FIRST = Version(-1, datetime.min, "", 0, StructType(), [], [], [], {})
+_BEFORE_FIRST = Version(-1, datetime.min, "", StructType(), [], {}, [], {})
 
 
 class VersionedTable:
@@ -78,19 +87,19 @@ class VersionedTable:
         """The version with this number, the last one committed at or before ``as_of`` (UTC), or the latest."""
         if number is not None and as_of is not None:
             raise ValueError("give a version number or a time, not both")
-        for candidate in reversed(self._numbers()):
-            if number is None or number == candidate:
-                version = self._load(candidate)
-                if as_of is None or version.committed_at <= as_of:
-                    return version
-        wanted = f" at {as_of}" if as_of else "" if number is None else f" {number}"
-        raise UnknownVersionError(f"{self.path} has no version{wanted}")
+        numbers = self._numbers()
+        if as_of is not None:
+            numbers = numbers[: bisect_right(numbers, as_of, key=lambda each: self._load(each).committed_at)]
+        if not numbers or not (number is None or number in numbers):
+            wanted = f" at {as_of}" if as_of else "" if number is None else f" {number}"
+            raise UnknownVersionError(f"{self.path} has no version{wanted}")
+        return self._load(numbers[-1] if number is None else number)
 
     def read(self, version: int | None = None, as_of: datetime | None = None) -> DataFrame:
         found = self.version(version, as_of)
         return self.read_segments(found, found.segments)
 
-    def read_segments(self, version: Version, segments: Sequence[str]) -> DataFrame:
+    def read_segments(self, version: Version, segments: Iterable[str]) -> DataFrame:
         """Some segments of a version. Columns added after a segment was written are null in it."""
         paths = [self.segment_path(segment) for segment in segments]
         # Spark discovers partitions below one root per scan.
@@ -131,10 +140,9 @@ class VersionedTable:
         return self._publish(
             previous,
             operation,
-            row_count=rows,
             schema=schema,
             partition_by=partition_by,
-            segments=[segment],
+            segments={segment: rows},
             dropped=[],
             properties={**previous.properties, **(properties or {})},
         )
@@ -151,8 +159,24 @@ class VersionedTable:
         segment, schema, rows = self._write_segment(_conform(df, previous.schema, schema_change), previous.partition_by)
         if not rows:
             return previous
-        segments = [*previous.segments, segment]
-        return self._publish(previous, "append", schema=schema, segments=segments, row_count=previous.row_count + rows)
+        return self._publish(previous, "append", schema=schema, segments={**previous.segments, segment: rows})
+
+    def merge_small_segments(self, max_segments: int = MAX_SEGMENTS, keep_oldest: int = 0) -> Version:
+        """Once appends have left too many segments, rewrite the newest ones as one.
+
+        An older segment is only taken along when it is no larger than the newer ones together, so each row is
+        rewritten a logarithmic number of times over the table's life.
+        """
+        previous = self.version()
+        if len(previous.segments) <= max(max_segments, keep_oldest + 1):
+            return previous
+        kept = dict(previous.segments)
+        merged = dict([kept.popitem(), kept.popitem()])
+        while len(kept) > keep_oldest and next(reversed(kept.values())) <= sum(merged.values()):
+            merged.update([kept.popitem()])
+        rows = self.read_segments(previous, merged).hint("rebalance")
+        segment, _, count = self._write_segment(rows, previous.partition_by)
+        return self._publish(previous, "merge segments", segments={**kept, segment: count})
 
     def drop_columns(self, *names: str) -> Version:
         """Publish the same files without some columns."""
@@ -179,9 +203,16 @@ class VersionedTable:
     def _record_path(self, number: int) -> str:
         return storage.join(self.path, "versions", f"{number:010d}.json")
 
-    def _numbers(self) -> list[int]:
-        names = storage.list_names(self.spark, storage.join(self.path, "versions"))
-        return [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
+    def _numbers(self) -> range:
+        """The version numbers. They have no gaps, so a few probes find their end without listing a long history."""
+
+        def is_missing(number: int) -> bool:
+            return not storage.exists(self.spark, self._record_path(number))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return range(bisect_left(range(beyond), True, lo=beyond // 2, key=is_missing))
 
     def _load(self, number: int) -> Version:
         return Version.from_record(storage.read_json(self.spark, self._record_path(number)))

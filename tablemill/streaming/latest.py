@@ -8,18 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablemill.functions.columns import all_present
+from tablemill.operators.joins import narrow_for_lookup
 from tablemill.operators.ordering import latest_per_key
-from tablemill.sources.versioned import VersionedTable
+from tablemill.sources.versioned import MAX_SEGMENTS, VersionedTable
 from tablemill.streaming.triggers import empty_batch, for_each_batch
 
-MAX_SEGMENTS = 16
+# The whole table is only rewritten once the rows merged since the last time are this share of it.
+_FOLD_SHARE = 0.25
 
 
 class LatestTable:
     """For each key, the change that is greatest in ``order``. Changes with a null key or order are ignored.
 
     A merge writes only the rows that win, as a new segment, so its writing does not grow with the table. The
-    segments are folded into one when they become many. Deletions should be merged like any other change and
+    segments are folded into one from time to time. Deletions should be merged like any other change and
     filtered out on reading: as stored rows they keep late, older changes from reviving their key.
     """
 
@@ -39,24 +41,32 @@ class LatestTable:
     def read(self) -> DataFrame:
         """One row per key. Only the rows merged since the last fold are ranked; the others are just filtered."""
         version = self.versions.version()
-        folded = self.versions.read_segments(version, version.segments[:1])
-        if len(version.segments) == 1:
+        oldest, *later = version.segments
+        folded = self.versions.read_segments(version, [oldest])
+        if not later:
             return folded
-        recent = self.versions.read_segments(version, version.segments[1:])
+        recent = self.versions.read_segments(version, later)
         return folded.join(recent, self.keys, "left_anti").unionByName(latest_per_key(recent, self.keys, self.order))
 
     def merge(self, changes: DataFrame) -> None:
         """Store the changes that are newer than their key's row. Merging a batch again finds none."""
-        winners = latest_per_key(changes.where(all_present([*self.keys, *self.order])), self.keys, self.order)
+        changes = changes.where(all_present([*self.keys, *self.order]))
+        winners = latest_per_key(changes, self.keys, self.order)
         if self.versions.exists():
-            stored = self.read()
+            stored = narrow_for_lookup(self.versions.read(), self.versions.version().row_count, changes, self.keys)
             values = F.struct(*(name for name in stored.columns if name not in self.keys)).alias("_stored")
+            current = latest_per_key(stored, self.keys, self.order).select(*self.keys, values)
             stored_order = [F.col("_stored")[name].alias(name) for name in self.order]
             is_newer = stored_order[0].isNull() | (F.struct(*self.order) > F.struct(*stored_order))
-            winners = winners.join(stored.select(*self.keys, values), self.keys, "left").where(is_newer)
-        version = self.versions.append(self._to_store(winners).drop("_stored"))
-        if len(version.segments) > self.max_segments:
+            winners = winners.join(current, self.keys, "left").where(is_newer)
+
+        folded_rows, *recent_rows = self.versions.append(self._to_store(winners).drop("_stored")).segments.values()
+        if len(recent_rows) < self.max_segments:
+            return
+        if sum(recent_rows) >= _FOLD_SHARE * folded_rows:
             self.versions.write(self.read(), operation="fold")
+        else:
+            self.versions.merge_small_segments(self.max_segments, keep_oldest=1)
 
     def sync(self, stream: DataFrame, checkpoint: str) -> None:
         """Merge the batches that have arrived since the last run."""

@@ -7,6 +7,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablemill.operators.joins import narrow_for_lookup
 from tablemill.sources.versioned import VersionedTable
 from tablemill.streaming.triggers import empty_batch, for_each_batch, run_available
 
@@ -30,8 +31,10 @@ def log_once(batch: DataFrame, model: Any, request_id: str, log: VersionedTable)
     if log.exists():
         low, high = batch.agg(F.min(request_id), F.max(request_id)).first()
         logged = log.read().where(F.col(request_id).between(low, high))
+        logged = narrow_for_lookup(logged, log.version().row_count, batch, [request_id])
         requests = requests.join(logged, request_id, "left_anti")
     log.append(model.transform(requests))
+    log.merge_small_segments()
 
 
 def score_into_log(stream: DataFrame, model: Any, request_id: str, log: VersionedTable, checkpoint: str) -> None:

@@ -32,8 +32,8 @@ from tablemill.workspace import materialize, spread
 
 log = logging.getLogger(__name__)
 
-# The centres go to every task; this bounds their number times their dimensions (64 MB as float32).
-MAX_CENTRE_VALUES = 2**24
+# The centres go to every task; this bounds their number times their dimensions (64 MB).
+MAX_CENTRE_VALUES = 2**23
 # A crowded cell is cut into tiles of about this many residents and as many visitors, so nothing is left out.
 TILE_ROWS = 2_000
 _CELLS_PER_ROOT = 2
@@ -88,7 +88,7 @@ def _place_in_cells(vectors: DataFrame, count: int, k: int, recall: float, seed:
     trial = _draw(vectors, count, _TRIAL_REQUESTS, seed + 1)
     cells = min(math.ceil(_CELLS_PER_ROOT * math.sqrt(count)), MAX_CENTRE_VALUES // len(trial["vector"][0]))
     # Centres drawn from the vectors themselves are dense where those are, which keeps the cells even.
-    centres = directions(_draw(vectors, count, cells, seed + 2)).astype(np.float32)
+    centres = directions(_draw(vectors, count, cells, seed + 2))
     probes = _probes_for_recall(vectors, trial, centres, k, recall)
     log.info("searching %d of %d cells for each of %d vectors", probes, len(centres), count)
     shared = vectors.sparkSession.sparkContext.broadcast(centres)
@@ -96,7 +96,7 @@ def _place_in_cells(vectors: DataFrame, count: int, k: int, recall: float, seed:
     def nearest_cells(block: np.ndarray) -> np.ndarray:
         found = []
         for rows in np.array_split(block, math.ceil(len(block) * len(shared.value) / _VALUES_AT_ONCE)):
-            farness = -unit_rows(rows).astype(np.float32) @ shared.value.T
+            farness = -unit_rows(rows) @ shared.value.T
             near = np.argpartition(farness, probes - 1, axis=1)[:, :probes]
             found.append(np.take_along_axis(near, np.take_along_axis(farness, near, 1).argsort(axis=1), 1))
         return np.vstack(found).astype(np.int32)

@@ -60,8 +60,9 @@ def out(tmp_path):
 
 
 @pytest.fixture
-def as_if_large(spark):
+def as_if_large(spark, monkeypatch):
     """Makes small data take the paths of large data: several shuffle partitions and no automatic broadcast."""
+    monkeypatch.setattr("tablemill.operators.joins.LARGE_TABLE_ROWS", 0)
     large = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     with settings(spark, large):
         yield

@@ -40,7 +40,7 @@ def test_overwrite_keeps_omitted_columns_and_keys_cannot_be_dropped(frame, table
         table.drop_features("key")
 
 
-def test_lookups_follow_the_table_unless_pinned(frame, table):
+def test_lookups_follow_the_table_unless_pinned(frame, table, as_if_large):
     table.merge(frame("key int, a int", [(1, 11)]))
     asked = frame("who int, b int", [(1, -1), (9, -1), (None, -1)])
     current = FeatureLookup(table.path, keys=["who"], found="found")

@@ -10,10 +10,12 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator, RegressionEvalu
 from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
 from pyspark.sql import functions as F
 
+from tablemill.features.transforms import Scaler
 from tablemill.ml import metrics
 from tablemill.ml.auto import AutoPreparation
 from tablemill.ml.blocks import vector_moments
 from tablemill.ml.design import FeatureEncoder
+from tablemill.ml.grouped_linear import fit_linear_per_group
 from tablemill.ml.linear import fit_least_squares
 from tablemill.ml.persistence import load_model, save_model
 from tablemill.ml.scoring import LabelledClassifier, RuleModel, save_predictor, score_with_predictor
@@ -21,6 +23,8 @@ from tablemill.ml.search import LOWEST_RMSE, best_trial, run_trials, sample_sett
 from tablemill.ml.tracking import RunLog
 from tablemill.ml.training import TrainingSet
 from tablemill.ml.trees import TreeClassifier
+from tablemill.operators.profiling import correlations
+from tablemill.workspace import materialize
 from tests.support import assert_rows, least_squares, rows
 
 
@@ -159,10 +163,10 @@ def test_trials_survive_failures_and_respect_the_time_limit(spark):
 
 def test_automatic_preparation_follows_the_values(frame):
     schema = "n int, written string, kind string, flag boolean, none string"
-    train = frame(schema, [(1, "2.5", "a ", True, ""), (3, " ", "7", True, None)])
+    train = frame(schema, [(1, "2.5", "a ", True, ""), (3, " ", "7", False, None)])
     preparation = AutoPreparation.fit(train, train.columns)
     prepared = preparation.transform(frame(schema, [(None, "oops", "new", False, "x"), (9, "1", " a", None, None)]))
-    assert rows(prepared.select(*preparation.features)) == [(2.0, 2.5, 0.0, 1.0, ""), (9.0, 1.0, 1.0, 0.0, "a")]
+    assert rows(prepared.select(*preparation.features)) == [(2.0, 2.5, 0.0, 1.0, ""), (3.0, 2.5, 0.5, 0.0, "a")]
 
 
 def test_failed_runs_are_recorded_but_not_found(spark, out):
@@ -190,3 +194,12 @@ def test_a_predictor_is_loaded_once_per_task(spark, out):
     assert {answer for _, answer in rows(score_with_predictor(df, out))} == {None, "call 1", "call 2", "call 3"}
     with pytest.raises(ValueError, match=r"lacks the columns \['x'\]"):
         score_with_predictor(spark.range(1), out)
+
+
+def test_a_constant_is_recognised_across_partitions(spark):
+    df = materialize(spark.range(12, numPartitions=4).withColumns({"same": F.lit(0.9), "g": F.lit(1)}))
+    assert df.agg(F.var_pop("same")).first()[0] > 0
+    assert metrics.regression_metrics(df, "same", "id").first().r2 is None
+    assert fit_linear_per_group(df, ["g"], ["same"], "id").first().mse is None
+    assert correlations(df, ["id", "same"]).first().correlation is None
+    assert Scaler.standard(df, ["same"]).spreads == {"same": 0.0}

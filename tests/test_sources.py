@@ -60,6 +60,24 @@ def test_schema_changes_must_be_asked_for(spark, frame, out):
     assert rows(table.history().select("columns")) == [(["a"],), (["a", "b"],), (["a"],), (["c"],)]
 
 
+def test_only_small_segments_are_merged(spark, out):
+    table = VersionedTable(spark, out)
+    for size in (20, 2, 1, 1):
+        table.append(spark.range(size))
+        table.merge_small_segments(max_segments=3)
+    assert list(table.version().segments.values()) == [20, 4]
+    assert_rows(table.read(), rows(table.read(3)))
+
+
+def test_few_rows_in_many_partitions_fill_every_part_file(spark, out):
+    assert len(layout.write_part_files(spark.range(8, numPartitions=8), out, 8).inputFiles()) == 8
+
+
+def test_a_saved_table_can_be_replaced_under_another_schema_name(spark, out):
+    for size in (3, 2):
+        assert Database(spark, unique_name("test"), out).save("t", spark.range(size)).count() == size
+
+
 def test_a_failed_write_is_no_version(spark, out):
     table = VersionedTable(spark, out)
     table.write(spark.range(3))
@@ -84,7 +102,7 @@ def test_clustering_splits_even_copies_of_one_row(spark, tmp_path, out):
 
 def test_catalog_statistics_and_protection_of_managed_tables(spark, frame, out):
     tables = Database(spark, unique_name("test"), out)
-    tables.save("t", frame("n int, s string", [(1, None), (5, "x"), (5, "x")]))
+    tables.create_as("t", frame("n int, s string", [(1, None), (5, "x"), (5, "x")]))
     assert rows(tables.analyze("t")) == [("n", "int", "1", "5", 0, 2), ("s", "string", None, None, 1, 1)]
     with pytest.raises(ValueError, match="not an external table"):
         tables.register("t", out, "n int")

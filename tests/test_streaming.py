@@ -27,6 +27,15 @@ def test_newest_rows_win_across_batches_folds_and_replays(spark, frame, out):
     assert table.versions.version() == before and len(before.segments) <= 2
 
 
+def test_small_batches_do_not_rewrite_a_large_table(spark, frame, out, as_if_large):
+    table = LatestTable(spark, out, ["key"], ["time"], max_segments=2)
+    table.merge(frame(CHANGE, [(key, 0, 0) for key in range(100)]))
+    for time in (1, 3, 2, 4):
+        table.merge(frame(CHANGE, [(0, time, time)]))
+    assert_rows(table.read(), [(0, 4, 4), *((key, 0, 0) for key in range(1, 100))])
+    assert list(table.versions.version().segments.values()) == [100, 3]
+
+
 def test_only_new_and_changed_texts_are_encoded(spark, frame, out):
     def merge(expected_texts, changes):
         def encoder(texts):

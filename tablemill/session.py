@@ -18,6 +18,10 @@ RECOMMENDED_SETTINGS = {
     # Spark removes a checkpoint once no DataFrame uses it any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.checkpoint.compress": "true",
+    # Searches and streams repeat their plans; with the default of 100 classes they would compile them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # No job adds jars to its session, and a class loader per session slows down compiling generated code.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column expression slows down building wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

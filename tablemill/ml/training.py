@@ -20,6 +20,7 @@ from tablemill.workspace import materialize
 # Iterative learners run hundreds of short stages, so a task needs enough rows to outweigh its start.
 MIN_ROWS_PER_TASK = 10_000
 MAX_ROWS_PER_TASK = 500_000
+_SHALLOW_DEPTH = 5
 
 
 def training_tasks(spark: SparkSession, rows: int) -> int:
@@ -112,8 +113,13 @@ class TrainingSet:
     def fit(self, estimator: Any, where: Column | None = None) -> TabularModel:
         """Fit an estimator that reads ``features`` and ``label``, on all rows or on those meeting ``where``."""
         if isinstance(estimator, Params) and estimator.hasParam("maxBins"):
-            # A tree needs a bin for each category and one for the unseen.
-            bins = max([estimator.getMaxBins(), *(len(values) + 1 for values in self.encoder.categories.values())])
-            estimator = estimator.copy({estimator.maxBins: bins})
+            estimator = self._suited_tree_learner(estimator)
         fitted = estimator.fit(self.rows if where is None else self.rows.where(where))
         return TabularModel(self.encoder, fitted, self.one_hot, self.log_target)
+
+    def _suited_tree_learner(self, learner: Params) -> Params:
+        # A tree needs a bin for each category and one for the unseen.
+        bins = max([learner.getMaxBins(), *(len(values) + 1 for values in self.encoder.categories.values())])
+        # Otherwise every level walks each row down every tree from its root again.
+        is_deep_forest = learner.hasParam("numTrees") and learner.getMaxDepth() > _SHALLOW_DEPTH
+        return learner.copy({learner.maxBins: bins, learner.cacheNodeIds: is_deep_forest or learner.getCacheNodeIds()})

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from functools import reduce
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tablemill.functions.columns import all_present, constant
@@ -24,6 +24,8 @@ from tablemill.workspace import materialize, spread
 # and at most _MAX_PICKS rows per basket. Longer baskets grow their sets item by item instead.
 FAN_OUT = 16
 _MAX_PICKS = 2**14
+# A result of more sets than this could never be written, so mining fails at once instead of running for ever.
+_HOPELESS_SETS = 2**44
 
 
 @dataclass(frozen=True)
@@ -49,19 +51,19 @@ def frequent_itemsets(
     the result does not depend on it.
     """
     weighted = materialize(baskets.groupBy("items").agg(F.count("*").alias("baskets")))
-    by_length = weighted.groupBy(F.size("items")).agg(F.count("*"), F.sum("baskets")).collect()
-    basket_count = sum(weight for _, _, weight in by_length)
+    lengths = weighted.groupBy(F.size("items").alias("length")).agg(
+        F.count("*").alias("distinct"), F.sum("baskets").alias("baskets"), F.max("baskets").alias("most_copies")
+    )
+    lengths = sorted(lengths.collect())
+    basket_count = sum(row.baskets for row in lengths)
     needed = max(1, least_count(min_support, basket_count))
-    longest = max([1, *(length for length, _, _ in by_length)])
+    longest = max([1, *(row.length for row in lengths)])
     max_size = min(max_size or longest, longest)
+    for row in lengths:
+        if row.most_copies >= needed and _subset_count(row.length, max_size) > _HOPELESS_SETS:
+            raise ValueError(f"all subsets of a basket of {row.length} items are frequent; raise the support")
 
-    short, budget = 1, fan_out * sum(length * weight for length, _, weight in by_length)
-    for length, distinct, _ in sorted(by_length):
-        subsets = _subset_count(length, max_size)
-        if subsets > _MAX_PICKS or subsets * distinct > budget:
-            break
-        short, budget = max(short, length), budget - subsets * distinct
-
+    short = _longest_to_list(lengths, max_size, fan_out)
     weighted = spread(weighted)
     counts = _add_counts(_all_subsets(weighted.where(F.size("items") <= short), short, max_size))
     if longest > short:
@@ -79,7 +81,18 @@ def item_support(lines: DataFrame, basket: str, item: str, min_support: float =
 
 
 def _subset_count(items: int, max_size: int) -> int:
-    return sum(math.comb(items, size) for size in range(1, min(items, max_size) + 1))
+    return 2**items - 1 if items <= max_size else sum(math.comb(items, size + 1) for size in range(max_size))
+
+
+def _longest_to_list(lengths: list[Row], max_size: int, fan_out: float) -> int:
+    """The basket length up to which listing all subsets stays within the limits."""
+    longest, budget = 1, fan_out * sum(row.length * row.baskets for row in lengths)
+    for row in lengths:
+        subsets = _subset_count(row.length, max_size)
+        if subsets > _MAX_PICKS or subsets * row.distinct > budget:
+            break
+        longest, budget = max(longest, row.length), budget - subsets * row.distinct
+    return longest
 
 
 def _add_counts(*parts: DataFrame) -> DataFrame:

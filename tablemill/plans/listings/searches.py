@@ -32,7 +32,7 @@ from tablemill.operators.splitting import SPLIT, in_split
 from tablemill.plans.listings.columns import FEATURES, KEY, PRICE
 from tablemill.plans.listings.evaluation import price_errors, score_known
 from tablemill.plans.listings.preparation import model_rows
-from tablemill.workspace import Workspace, materialize
+from tablemill.workspace import Workspace, materialize, spread
 
 FOLDS = 3
 TRAIN_VALIDATE_TEST = {"train": 0.6, "validate": 0.2, "test": 0.2}
@@ -137,13 +137,14 @@ def price_class_forest_search(
     out = Workspace(spark, "price_class_search", output_dir)
     listings = model_rows(spark, data_dir).withColumn("price_class", (F.col(PRICE) >= expensive_from).cast("int"))
     training = TrainingSet.build(in_split(listings, "train"), KEY, FEATURES, "price_class")
-    settings = grid({"max_depth": [2, 5, 10], "num_trees": [10, 20, 100]})
+    # The longest fits start first, and the short ones fill the cores that they leave idle.
+    settings = grid({"max_depth": [10, 5, 2], "num_trees": [100, 20, 10]})
     with RunLog(spark, out.folder).start("price_class_forest", expensive_from=expensive_from) as run:
         search = tune(training, _class_forest, settings, training.folds(FOLDS), HIGHEST_ROC_AREA)
         run.add_search(search)
         run.save_model(search.model)
     out.report("feature_importances", search.model.importances())
-    scored = score_known(search.model, listings).select(KEY, SPLIT, "price_class", "probability", "prediction")
+    scored = score_known(search.model, spread(listings)).select(KEY, SPLIT, "price_class", "probability", "prediction")
     return _with_winning_setting(scored, search)
 
 

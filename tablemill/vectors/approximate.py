@@ -1,22 +1,27 @@
 """The nearest neighbours of every row, at sizes where comparing all pairs is too costly.
 
-This is an inverted file: each vector lives in the cell of its nearest centre and searches its few nearest
-cells. How many that takes for the wanted recall is measured on the data, against an exact search.
+This is an inverted file. Some of the vectors are drawn as centres, which are therefore dense where the vectors
+are. Each vector lives in the cell of its nearest centre and searches its few nearest cells. How many that takes
+for the wanted recall is measured on the data, against an exact search.
+
+When the centres are too many to send to every task, the nearest ones are found by the same search, through a
+layer of fewer centres. The work per vector thus grows only with the number of layers.
 """
 
 from __future__ import annotations
 
 import logging
 import math
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tablemill.functions.hashing import SEED, key_fraction
-from tablemill.ml.blocks import in_all_tasks, map_vectors
+from tablemill.ml.blocks import in_all_tasks, map_vectors, reduce_blocks
 from tablemill.operators.joins import broadcast_if_small
 from tablemill.operators.ordering import top_per_group
 from tablemill.vectors.search import (
@@ -28,17 +33,17 @@ from tablemill.vectors.search import (
     rank_matches,
     unit_rows,
 )
-from tablemill.workspace import materialize, spread
+from tablemill.workspace import collect_at_most, materialize, spread
 
 log = logging.getLogger(__name__)
 
-# The centres go to every task; this bounds their number times their dimensions (64 MB).
-MAX_CENTRE_VALUES = 2**23
+MAX_SHARED_CENTRES = 4_000
 # A crowded cell is cut into tiles of about this many residents and as many visitors, so nothing is left out.
 TILE_ROWS = 2_000
-_CELLS_PER_ROOT = 2
-_TRIAL_REQUESTS = 200
-# Similarities held at once while vectors are matched with the centres.
+_MAX_MEAN_CELL_ROWS = 500
+# So few vectors are compared exactly, and so many are asked in order to measure the recall.
+_FEW_VECTORS = 200
+# Similarities held at once while vectors are matched with the shared centres.
 _VALUES_AT_ONCE = 2**22
 
 
@@ -48,7 +53,9 @@ def approximate_neighbors(
     vector: str,
     k: int = 10,
     recall: float = 0.93,
+    *,
     tile_rows: int = TILE_ROWS,
+    max_shared_centres: int = MAX_SHARED_CENTRES,
     seed: int = SEED,
 ) -> DataFrame:
     """For each row (``query_id``) up to ``k`` others by ``place``, with their cosine ``similarity`` to 9 decimals.
@@ -57,13 +64,14 @@ def approximate_neighbors(
     """
     vectors = keyed_vectors(df, key, vector)
     # Of many equal vectors only k + 1 can matter as neighbours, so the others stay out of the search.
-    searched = materialize(top_per_group(vectors, ["vector"], ["id"], k + 1, "copy"))
+    searched = top_per_group(vectors, ["vector"], ["id"], k + 1, "copy")
+    searched = materialize(searched.withColumn("draw", key_fraction("id", seed + 1)))
     count, most_copies = searched.agg(F.count("*"), F.max("copy")).first()
-    if count <= _TRIAL_REQUESTS:
-        placed = searched.withColumn("cells", F.array(F.lit(0)))
-    else:
-        placed = _place_in_cells(spread(searched.drop("copy")), count, k, recall, seed)
-    found = rank_matches(_match_in_tiles(placed, k, tile_rows).withColumn("similarity", F.col("closeness")), k)
+
+    probes = _probes_for_recall(searched, count, k, recall) if count > _FEW_VECTORS else 1
+    log.info("searching %d of about %d cells for each of %d vectors", probes, _cells_for(count), count)
+    layers = _Layers(spread(searched.drop("copy")), max(count, 1), probes, tile_rows, max_shared_centres)
+    found = rank_matches(layers.matches(count, k).withColumn("similarity", F.col("closeness")), k)
     return found.unionByName(_neighbors_of_spare_copies(vectors, searched, k)) if most_copies == k + 1 else found
 
 
@@ -77,64 +85,102 @@ def _neighbors_of_spare_copies(vectors: DataFrame, searched: DataFrame, k: int)
     return pairs.withColumns({"place": F.col("place") + 1, "similarity": F.lit(1.0)})
 
 
-def _draw(vectors: DataFrame, count: int, wanted: int, seed: int) -> pa.Table:
-    """``wanted`` of the ``count`` rows, drawn by key. The filter spares each task a long list of its own."""
-    draw = key_fraction("id", seed)
-    return vectors.where(draw < (2 * wanted + 20) / count).orderBy(draw, "id").limit(wanted).toArrow()
-
-
-def _place_in_cells(vectors: DataFrame, count: int, k: int, recall: float, seed: int) -> DataFrame:
-    """Add ``cells``, those that a vector searches; it lives in the first."""
-    trial = _draw(vectors, count, _TRIAL_REQUESTS, seed + 1)
-    cells = min(math.ceil(_CELLS_PER_ROOT * math.sqrt(count)), MAX_CENTRE_VALUES // len(trial["vector"][0]))
-    # Centres drawn from the vectors themselves are dense where those are, which keeps the cells even.
-    centres = directions(_draw(vectors, count, cells, seed + 2))
-    probes = _probes_for_recall(vectors, trial, centres, k, recall)
-    log.info("searching %d of %d cells for each of %d vectors", probes, len(centres), count)
-    shared = vectors.sparkSession.sparkContext.broadcast(centres)
+def _cells_for(residents: int) -> int:
+    return math.ceil(max(2 * math.sqrt(residents), residents / _MAX_MEAN_CELL_ROWS))
 
-    def nearest_cells(block: np.ndarray) -> np.ndarray:
-        found = []
-        for rows in np.array_split(block, math.ceil(len(block) * len(shared.value) / _VALUES_AT_ONCE)):
-            farness = -unit_rows(rows) @ shared.value.T
-            near = np.argpartition(farness, probes - 1, axis=1)[:, :probes]
-            found.append(np.take_along_axis(near, np.take_along_axis(farness, near, 1).argsort(axis=1), 1))
-        return np.vstack(found).astype(np.int32)
 
-    return materialize(vectors.withColumn("cells", map_vectors("vector", nearest_cells, "array<int>")))
+def _collect_drawn(vectors: DataFrame, is_drawn: Column, expected: int) -> pa.Table:
+    return collect_at_most(vectors.where(is_drawn), 2 * expected + 100, "drawn vectors").sort_by("id")
 
 
-def _probes_for_recall(vectors: DataFrame, trial: pa.Table, centres: np.ndarray, k: int, recall: float) -> int:
-    """How many cells the trial requests have to search to meet the share ``recall`` of their true neighbours."""
+def _probes_for_recall(vectors: DataFrame, count: int, k: int, recall: float) -> int:
+    """How many cells some trial requests have to search to meet the share ``recall`` of their true neighbours."""
+    # Centres have the lowest draws, so the trial requests take the highest.
+    trial = _collect_drawn(vectors, F.col("draw") >= 1 - _FEW_VECTORS / count, _FEW_VECTORS)
     exact = nearest_neighbors(vectors, vectors.sparkSession.createDataFrame(trial), "id", "vector", k)
     # At most k rows per trial request.
-    neighbours = vectors.join(F.broadcast(exact), F.col("id") == F.col("neighbor_id")).toArrow()
-    home = (directions(neighbours) @ centres.T).argmax(axis=1)
-    ranks = np.argsort(np.argsort(-directions(trial) @ centres.T, axis=1), axis=1)
-    needed = ranks[pc.index_in(neighbours["query_id"], trial["id"].combine_chunks()).to_numpy(), home] + 1
+    pairs = vectors.join(F.broadcast(exact), F.col("id") == F.col("neighbor_id")).toArrow()
+    asked_by = pc.index_in(pairs["query_id"], trial["id"].combine_chunks()).to_numpy()
+    requests, neighbours = directions(trial)[asked_by], directions(pairs)
+
+    def homes(batch: pa.RecordBatch) -> np.ndarray:
+        """How near the centre nearest to each neighbour is to that neighbour (above 0) and to its request."""
+        centres = directions(batch)
+        home = centres[(neighbours @ centres.T).argmax(axis=1)]
+        return np.array([2 + (neighbours * home).sum(axis=1), (requests * home).sum(axis=1)])
+
+    def nearer_than_home(batch: pa.RecordBatch) -> np.ndarray:
+        return (directions(batch) @ requests.T > home_nearness + 1e-12).sum(axis=0)
+
+    layer = vectors.where(F.col("draw") < _cells_for(count) / count).select("vector")
+    _, home_nearness = reduce_blocks(layer, homes, (2, len(requests)), lambda a, b: np.where(a[0] >= b[0], a, b))
+    needed = 1 + reduce_blocks(layer, nearer_than_home, (len(requests),))
     # With two cells at least, equal vectors meet even if floating-point noise houses them apart.
     return max(2, int(np.quantile(needed, recall, method="higher")))
 
 
-def _match_in_tiles(placed: DataFrame, k: int, tile_rows: int) -> DataFrame:
-    """Let every visitor of a cell meet each of its residents in exactly one tile."""
-    visits = placed.select("id", "vector", F.posexplode("cells").alias("probe", "cell"))
-    tiling = visits.groupBy("cell").agg(
-        F.ceil(F.count("*") / tile_rows).alias("rows"),
-        F.ceil(F.count_if(F.col("probe") == 0) / tile_rows).alias("columns"),
-    )
-    # At most one row per centre.
-    visits = visits.join(F.broadcast(tiling.where(F.col("columns") > 0)), "cell")
-
-    def dealt(rows: DataFrame, own: str, other: str):
-        every = F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(other)
-        renewed = (F.col(name).alias(name) for name in ("id", "vector", "cell"))
-        tiled = rows.select(*renewed, F.pmod(F.xxhash64("id"), own).alias(own), every)
-        return in_all_tasks(tiled, "cell", "rows", "columns")
-
-    def match(visitors: pa.Table, residents: pa.Table) -> pa.Table:
-        return best_matches(visitors, residents, k) if visitors.num_rows and residents.num_rows else pa.table({})
-
-    residents = visits.where(F.col("probe") == 0)
-    tiles = dealt(visits, "rows", "columns").cogroup(dealt(residents, "columns", "rows"))
-    return tiles.applyInArrow(match, MATCH_SCHEMA)
+@dataclass(frozen=True)
+class _Layers:
+    """All ``count`` vectors, each with a ``draw``. The layer of a given size is the vectors with the lowest draws."""
+
+    vectors: DataFrame
+    count: int
+    probes: int
+    tile_rows: int
+    max_shared_centres: int
+
+    def matches(self, size: int, k: int) -> DataFrame:
+        """For every vector and each tile that it visits, its ``k`` best matches within a layer."""
+        visits = self._visits(_cells_for(size)) if size > _FEW_VECTORS else self._one_cell()
+        is_resident = (F.col("probe") == 0) & self._is_in_layer(size)
+        tiling = visits.groupBy("cell").agg(
+            F.ceil(F.count("*") / self.tile_rows).alias("rows"),
+            F.ceil(F.count_if(is_resident) / self.tile_rows).alias("columns"),
+        )
+        visits = visits.join(broadcast_if_small(materialize(tiling.where(F.col("columns") > 0))), "cell")
+        # A centre belongs in its own cell, whereas a vector is not its own neighbour.
+        with_itself = size < self.count
+
+        def match(visitors: pa.Table, residents: pa.Table) -> pa.Table:
+            if not (visitors.num_rows and residents.num_rows):
+                return pa.table({})
+            return best_matches(visitors, residents, k, with_itself)
+
+        tiles = _dealt(visits, "rows", "columns").cogroup(_dealt(visits.where(is_resident), "columns", "rows"))
+        return tiles.applyInArrow(match, MATCH_SCHEMA)
+
+    def _is_in_layer(self, size: int) -> Column:
+        return F.col("draw") < size / self.count
+
+    def _one_cell(self) -> DataFrame:
+        return self.vectors.select("*", F.posexplode(F.array(F.lit(0))).alias("probe", "cell"))
+
+    def _visits(self, cells: int) -> DataFrame:
+        """Each vector once per ``cell`` that it searches, named by its centre's id; it lives in that of ``probe`` 0."""
+        if cells > self.max_shared_centres:
+            nearest = rank_matches(self.matches(cells, self.probes), self.probes)
+            nearest = nearest.selectExpr("query_id AS id", "place - 1 AS probe", "neighbor_id AS cell")
+            return self.vectors.join(materialize(nearest).hint("merge"), "id")
+
+        drawn = _collect_drawn(self.vectors, self._is_in_layer(cells), cells)
+        shared = self.vectors.sparkSession.sparkContext.broadcast((drawn["id"].to_numpy(), directions(drawn)))
+        probes = min(self.probes, drawn.num_rows)
+
+        def nearest_cells(block: np.ndarray) -> np.ndarray:
+            (ids, centres), found = shared.value, []
+            for rows in np.array_split(block, math.ceil(len(block) * len(ids) / _VALUES_AT_ONCE)):
+                farness = -unit_rows(rows) @ centres.T
+                near = np.argpartition(farness, probes - 1, axis=1)[:, :probes]
+                found.append(np.take_along_axis(near, np.take_along_axis(farness, near, 1).argsort(axis=1), 1))
+            return ids[np.vstack(found)]
+
+        placed = materialize(self.vectors.withColumn("cells", map_vectors("vector", nearest_cells, "array<bigint>")))
+        return placed.select(*self.vectors.columns, F.posexplode("cells").alias("probe", "cell"))
+
+
+def _dealt(rows: DataFrame, own: str, other: str) -> GroupedData:
+    """Deal a cell's rows along one side of its tiles and copy them along the other, so that each pair meets once."""
+    every = F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(other)
+    renewed = (F.col(name).alias(name) for name in ("id", "vector", "cell"))
+    tiled = rows.select(*renewed, F.pmod(F.xxhash64("id"), own).alias(own), every)
+    return in_all_tasks(tiled, "cell", "rows", "columns")

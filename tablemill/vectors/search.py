@@ -37,17 +37,18 @@ def unit_rows(matrix: np.ndarray) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
-def directions(rows: pa.Table) -> np.ndarray:
+def directions(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
     """The column ``vector`` as a matrix of unit rows."""
     return unit_rows(as_matrix(rows["vector"]))
 
 
-def best_matches(requests: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
-    """For each request its ``k`` most similar candidates other than itself, in ``MATCH_SCHEMA``."""
+def best_matches(requests: pa.Table, candidates: pa.Table, k: int, with_itself: bool = False) -> pa.Table:
+    """For each request its ``k`` most similar candidates, in ``MATCH_SCHEMA``."""
     ids = candidates["id"].combine_chunks()
     similarity = directions(requests) @ directions(candidates).T
-    own_place = pc.index_in(requests["id"], ids)
-    similarity[own_place.is_valid().to_numpy(), own_place.drop_null().to_numpy()] = -np.inf
+    if not with_itself:
+        own_place = pc.index_in(requests["id"], ids)
+        similarity[own_place.is_valid().to_numpy(), own_place.drop_null().to_numpy()] = -np.inf
 
     # Only what can tie with a request's k-th best value is ranked in full.
     kth = -min(k, len(ids))

@@ -66,6 +66,12 @@ def test_a_basket_with_everything_is_counted_without_listing_its_subsets(spark):
     assert_rows(itemsets.counts, [(list(items), 3 + (items == (1,))) for items in _subsets({1, 2, 3})])
 
 
+def test_a_result_of_astronomical_size_is_refused(spark):
+    with pytest.raises(ValueError, match="200 items"):
+        _mine(spark, [range(200), {1}], min_support=0.5)
+    assert _mine(spark, [range(200), {1}], min_support=0.5, max_size=2).counts.count() == 200 + 200 * 199 / 2
+
+
 def test_rule_measures(spark):
     rules = association_rules(_mine(spark, [{1, 2}, {1, 2}, {1}, {3}], 0.0), 0.0)
     assert_rows(rules, [([1], [2], 2, 0.5, 2 / 3, 4 / 3, 0.125, 1.5), ([2], [1], 2, 0.5, 1.0, 4 / 3, 0.125, None)])

@@ -49,6 +49,16 @@ def test_recall_holds_for_unclustered_vectors_with_a_crowd_of_copies(frame):
     assert_rows(approximate_neighbors(df, "id", "v", k=5, recall=0.9, tile_rows=12), rows(result))
 
 
+def test_recall_holds_when_the_centres_need_a_layer_of_their_own(frame):
+    vectors = np.random.default_rng(0).normal(size=(12_000, 6))
+    df = frame(VECTORS, list(enumerate(vectors.tolist())))
+    found = approximate_neighbors(df, "id", "v", k=3, max_shared_centres=100).toPandas()
+    assert len(found) == 3 * len(vectors)
+    units, checked = vectors / np.linalg.norm(vectors, axis=1, keepdims=True), found[found.query_id < 500]
+    third_after_itself = np.sort(units[:500] @ units.T, axis=1)[:, -4]
+    assert (checked.similarity >= third_after_itself[checked.query_id] - 1e-8).mean() >= 0.85
+
+
 @pytest.mark.parametrize("count", [0, 1, 3])
 def test_few_vectors_all_find_each_other(frame, count):
     df = frame(VECTORS, [(number, [1, number]) for number in range(count)])

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 
 from tablemill import plans
 from tablemill.session import build_session
+from tablemill.sources.catalog import run_sql
 
 # How a job's parameters are read, by their annotation. Others, such as models, can only be given from Python.
 _READERS = {
@@ -36,7 +37,7 @@ def find_jobs() -> dict[str, Callable[..., DataFrame]]:
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tablemill", description="Run one of the ready-made jobs.")
     commands = parser.add_subparsers(required=True, metavar="job")
-    for name, job in find_jobs().items():
+    for name, job in {"sql": run_sql, **find_jobs()}.items():
         parameters = list(inspect.signature(job).parameters.values())[1:]
         readers = {each.name: _READERS.get(each.annotation.removesuffix(" | None")) for each in parameters}
         if any(parameter.default is parameter.empty and not readers[parameter.name] for parameter in parameters):

@@ -21,6 +21,7 @@ from tablemill.workspace import partition_count
 
 # No task, and no final collect, merges more summaries than this.
 _FAN_IN = 16
+_PACKED_ROWS = 2_000
 
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -47,6 +48,32 @@ def map_vectors(vectors: ColumnOrName, compute: Callable[[np.ndarray], np.ndarra
     return F.arrow_udf(apply, data_type)(vectors)
 
 
+def pack_vectors(vectors: DataFrame) -> DataFrame:
+    """A one-column table of vectors as a few rows that each hold a matrix, for work that takes many passes.
+
+    Such rows reach Python as plain bytes, whereas arrays are converted value by value in every pass.
+    """
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, _PACKED_ROWS):
+                yield pack_matrix(as_matrix(batch[0].slice(start, _PACKED_ROWS)))
+
+    packed = vectors.toDF("vector").mapInArrow(pack, "width bigint, matrix binary")
+    # A few splits of a file are often uneven, since each row group goes whole to one of them.
+    splits = partition_count(vectors)
+    return packed.repartition(splits) if 1 < splits <= packed.sparkSession.sparkContext.defaultParallelism else packed
+
+
+def pack_matrix(matrix: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({"width": [matrix.shape[1]], "matrix": [matrix.tobytes()]})
+
+
+def unpack_matrices(packed: pa.RecordBatch | pa.Table) -> list[np.ndarray]:
+    rows = zip(packed["width"].to_pylist(), packed["matrix"])
+    return [np.frombuffer(matrix.as_buffer()).reshape(-1, width) for width, matrix in rows]
+
+
 def in_all_tasks(df: DataFrame, *keys: str) -> GroupedData:
     """Group for work that is heavy per byte, which adaptive execution would otherwise pack into a few tasks."""
     spark = df.sparkSession

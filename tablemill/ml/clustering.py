@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,15 @@ from pyspark.sql import functions as F
 
 from tablemill.functions.columns import ColumnOrName
 from tablemill.functions.hashing import SEED, key_fraction
-from tablemill.ml.blocks import as_matrix, map_vectors, reduce_blocks, vector_moments
+from tablemill.ml.blocks import (
+    as_matrix,
+    gather_moments,
+    map_vectors,
+    pack_matrix,
+    pack_vectors,
+    reduce_blocks,
+    unpack_matrices,
+)
 from tablemill.ml.persistence import saveable
 from tablemill.workspace import cached
 
@@ -68,39 +77,54 @@ def _moved(centres: np.ndarray, totals: np.ndarray) -> np.ndarray:
     return np.divide(totals[:, 2:], totals[:, :1], out=centres.copy(), where=totals[:, :1] > 0)
 
 
-def _iterate(vectors: DataFrame, runs: Sequence[np.ndarray]) -> list[tuple[Clustering, np.ndarray]]:
+def _packed(df: DataFrame, key: str, vector: str, seed: int) -> DataFrame:
+    """The points as packed matrices, each point preceded by a draw from [0, 1) that its key decides."""
+    # Another seed than that of the train and test splits, which may have selected these rows.
+    return pack_vectors(df.select(F.concat(F.array(key_fraction(key, seed + 1)), vector)))
+
+
+def _iterate(packed: DataFrame, runs: Sequence[np.ndarray]) -> list[tuple[Clustering, np.ndarray]]:
     """One pass of Lloyd's algorithm for several sets of centres: how each stands, and where it moves."""
     centres, ends = np.vstack(runs), np.cumsum([len(run) for run in runs])[:-1]
 
-    def summarize(batch: pa.RecordBatch) -> np.ndarray:
-        points = as_matrix(batch[0])
+    def totals_of(points: np.ndarray) -> np.ndarray:
         per_run = np.split(squared_distances(points, centres), ends, axis=1)
         return np.vstack([_totals(points, np.ones(len(points)), distances) for distances in per_run])
 
-    per_run = np.split(reduce_blocks(vectors, summarize, (len(centres), centres.shape[1] + 2)), ends)
+    def summarize(batch: pa.RecordBatch) -> np.ndarray:
+        return sum(totals_of(matrix[:, 1:]) for matrix in unpack_matrices(batch))
+
+    per_run = np.split(reduce_blocks(packed, summarize, (len(centres), centres.shape[1] + 2)), ends)
     return [
         (Clustering(run, totals[:, 0].astype(np.int64), totals[:, 1]), _moved(run, totals))
         for run, totals in zip(runs, per_run)
     ]
 
 
-def _start_sample(points: DataFrame, distinct: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+def _start_sample(packed: DataFrame, vectors: DataFrame, distinct: int) -> tuple[np.ndarray, np.ndarray]:
     """Weighted points that stand for all: the lightweight coreset of Bachem, Lucic and Krause (2018).
 
     Far points are drawn more readily, since they weigh most in the inertia.
     """
-    moments = vector_moments(points, "vector")
+    width = packed.agg(F.max("width")).first()[0]
+    if width is None:
+        raise ValueError("there are no points to cluster")
+    [moments] = gather_moments(packed, width - 1, lambda batch: [np.vstack(unpack_matrices(batch))[:, 1:]])
     mean, count, scatter = moments.mean, moments.count, np.trace(moments.scatter) or 1.0
 
-    def chance(block: np.ndarray) -> np.ndarray:
-        return np.minimum(1.0, _START_SAMPLE * (1 / count + ((block - mean) ** 2).sum(axis=1) / scatter) / 2)
+    def chance(points: np.ndarray) -> np.ndarray:
+        return np.minimum(1.0, _START_SAMPLE * (1 / count + ((points - mean) ** 2).sum(axis=1) / scatter) / 2)
 
-    # Another seed than that of the train and test splits, which may have selected these rows.
-    drawn = points.withColumn("chance", map_vectors("vector", chance, "double"))
-    drawn = drawn.where(key_fraction("key", seed + 1) < F.col("chance")).toArrow().sort_by("key")
-    sample, weights = as_matrix(drawn["vector"]), 1 / drawn["chance"].to_numpy()
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for matrix in chain.from_iterable(map(unpack_matrices, batches)):
+            if (is_drawn := matrix[:, 0] < chance(matrix[:, 1:])).any():
+                yield pack_matrix(matrix[is_drawn])
+
+    drawn = np.vstack(unpack_matrices(packed.mapInArrow(draw, packed.schema).toArrow()))
+    sample = np.unique(drawn, axis=0)[:, 1:]
+    weights = 1 / chance(sample)
     if len(np.unique(sample, axis=0)) < distinct:
-        others = as_matrix(points.select("vector").distinct().orderBy("vector").limit(distinct).toArrow()[0])
+        others = as_matrix(vectors.distinct().orderBy(*vectors.columns).limit(distinct).toArrow()[0])
         sample, weights = np.vstack([sample, others]), np.append(weights, np.ones(len(others)))
     return sample, weights
 
@@ -140,10 +164,6 @@ def _best_starts(
         yield from best
 
 
-def _keyed(df: DataFrame, key: str, vector: str) -> DataFrame:
-    return df.select(F.col(key).alias("key"), F.col(vector).alias("vector"))
-
-
 def fit_kmeans(
     df: DataFrame,
     key: str,
@@ -160,10 +180,11 @@ def fit_kmeans(
     After its first move, a run ends when another would lower its inertia by less than the share ``tolerance``.
     """
     finished = []
-    with cached(_keyed(df, key, vector)) as points:
-        runs = list(_best_starts(*_start_sample(points, max(ks), seed), ks, restarts, seed))
+    with cached(_packed(df, key, vector, seed)) as packed:
+        sample, weights = _start_sample(packed, df.select(vector), max(ks))
+        runs = list(_best_starts(sample, weights, ks, restarts, seed))
         for iteration in range(max_iterations + 1):
-            steps, runs = _iterate(points.select("vector"), runs), []
+            steps, runs = _iterate(packed, runs), []
             for clustering, moved in steps:
                 gain = clustering.sizes @ ((moved - clustering.centres) ** 2).sum(axis=1)
                 if (iteration and gain <= tolerance * clustering.inertia) or iteration == max_iterations:
@@ -180,11 +201,12 @@ def trace_kmeans(
     df: DataFrame, key: str, vector: str, k: int, iterations: Sequence[int], seed: int = SEED
 ) -> dict[int, Clustering]:
     """One run from one k-means++ start, as it stands after each of the given numbers of iterations."""
-    with cached(_keyed(df, key, vector)) as points:
-        centres = _draw_centres(*_start_sample(points, k, seed), k, np.random.default_rng(seed))
+    with cached(_packed(df, key, vector, seed)) as packed:
+        sample, weights = _start_sample(packed, df.select(vector), k)
+        centres = _draw_centres(sample, weights, k, np.random.default_rng(seed))
         states: list[Clustering] = []
         while len(states) <= max(iterations) and not (states and np.array_equal(centres, states[-1].centres)):
-            [(state, centres)] = _iterate(points.select("vector"), [centres])
+            [(state, centres)] = _iterate(packed, [centres])
             states.append(state)
     return {count: states[min(count, len(states) - 1)] for count in iterations}
 

@@ -8,10 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablemill.functions.columns import quote_name
 from tablemill.sources import storage
-from tablemill.sources.files import CSV_READ_OPTIONS, CSV_WRITE_OPTIONS, Schema, as_struct, from_rows
+from tablemill.sources.files import CSV_READ_OPTIONS, CSV_WRITE_OPTIONS, Schema, as_struct, from_rows, read_table
 from tablemill.workspace import Workspace, unique_name
 
 
+def run_sql(spark: SparkSession, data_dir: str, statement: str) -> DataFrame:
+    """Run a Spark SQL statement with the tables of a data folder as temporary views under their names."""
+    for name in storage.list_names(spark, data_dir):
+        table = name.removesuffix(".parquet")
+        if table != name and table.lower() in statement.lower():
+            read_table(spark, data_dir, table).createOrReplaceTempView(quote_name(table))
+    return spark.sql(statement)
+
+
 def write_files(df: DataFrame, path: str, file_format: str) -> None:
     """Write a folder that ``Database.register`` can put an external table over."""
     options = CSV_WRITE_OPTIONS if file_format == "csv" else {}

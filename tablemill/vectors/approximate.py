@@ -45,6 +45,7 @@ _MAX_MEAN_CELL_ROWS = 500
 _FEW_VECTORS = 200
 # Similarities held at once while vectors are matched with the shared centres.
 _VALUES_AT_ONCE = 2**22
+_DIGEST = ["digest", "second_digest"]
 
 
 def approximate_neighbors(
@@ -62,24 +63,25 @@ def approximate_neighbors(
 
     About the share ``recall`` of the exact result is found, and rows with the same vector always find each other.
     """
-    vectors = keyed_vectors(df, key, vector)
+    # Two hashes tell vectors apart as surely as their values do, and are far cheaper to sort and join by.
+    vectors = keyed_vectors(df, key, vector).withColumns(dict(zip(_DIGEST, [F.xxhash64("vector"), F.hash("vector")])))
     # Of many equal vectors only k + 1 can matter as neighbours, so the others stay out of the search.
-    searched = top_per_group(vectors, ["vector"], ["id"], k + 1, "copy")
+    searched = top_per_group(vectors, _DIGEST, ["id"], k + 1, "copy")
     searched = materialize(searched.withColumn("draw", key_fraction("id", seed + 1)))
     count, most_copies = searched.agg(F.count("*"), F.max("copy")).first()
 
     probes = _probes_for_recall(searched, count, k, recall) if count > _FEW_VECTORS else 1
     log.info("searching %d of about %d cells for each of %d vectors", probes, _cells_for(count), count)
-    layers = _Layers(spread(searched.drop("copy")), max(count, 1), probes, tile_rows, max_shared_centres)
+    layers = _Layers(spread(searched.drop("copy", *_DIGEST)), max(count, 1), probes, tile_rows, max_shared_centres)
     found = rank_matches(layers.matches(count, k).withColumn("similarity", F.col("closeness")), k)
     return found.unionByName(_neighbors_of_spare_copies(vectors, searched, k)) if most_copies == k + 1 else found
 
 
 def _neighbors_of_spare_copies(vectors: DataFrame, searched: DataFrame, k: int) -> DataFrame:
     """A copy that stayed out of the search has the first ``k`` copies of its vector as its exact neighbours."""
-    crowded = searched.join(searched.where(F.col("copy") == k + 1), "vector", "left_semi")
-    firsts = materialize(crowded.groupBy("vector").agg(F.sort_array(F.collect_list("id")).alias("firsts")))
-    spare = vectors.join(broadcast_if_small(firsts), "vector").where(F.col("id") > F.array_max("firsts"))
+    crowded = searched.join(searched.where(F.col("copy") == k + 1), _DIGEST, "left_semi")
+    firsts = materialize(crowded.groupBy(_DIGEST).agg(F.sort_array(F.collect_list("id")).alias("firsts")))
+    spare = vectors.join(broadcast_if_small(firsts), _DIGEST).where(F.col("id") > F.array_max("firsts"))
     neighbours = F.posexplode(F.slice("firsts", 1, k)).alias("place", "neighbor_id")
     pairs = spare.select(F.col("id").alias("query_id"), neighbours)
     return pairs.withColumns({"place": F.col("place") + 1, "similarity": F.lit(1.0)})

@@ -1,6 +1,7 @@
 from datetime import datetime
 
 from tablemill.cli import build_parser, find_jobs, main
+from tests.support import assert_rows
 
 
 def test_every_job_is_documented():
@@ -18,3 +19,9 @@ def test_options_follow_the_jobs_parameters():
 def test_a_job_runs_and_saves_its_result(spark, data_dir, out):
     main(["log_price_histogram", data_dir, "--bins", "7", "--save", out])
     assert spark.read.parquet(out).count() == 7
+
+
+def test_sql_sees_the_tables_by_name(spark, data_dir, duck, out):
+    statement = "SELECT country, count(*) AS lines FROM retail_lines JOIN stock_prices USING (stock_code) GROUP BY 1"
+    main(["sql", data_dir, statement, "--save", out])
+    assert_rows(spark.read.parquet(out), duck(statement))

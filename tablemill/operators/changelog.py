@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablemill.functions.columns import local_time
+from tablemill.operators.joins import broadcast_if_small
 from tablemill.operators.ordering import carry_forward, latest_per_key, running_totals
 from tablemill.sources import storage
 from tablemill.sources.versioned import UnknownVersionError
@@ -90,7 +91,7 @@ class ChangeLog:
         versions = materialize(carry_forward(newest_first, [], ["_age"], "next_kept").drop("_age"))
 
         # A row is needed if it is still valid at the first kept version from its own onwards.
-        rows = self.intervals().join(versions.select(VERSION, "next_kept"), VERSION)
+        rows = self.intervals().join(broadcast_if_small(versions.select(VERSION, "next_kept")), VERSION)
         still_valid = F.col("next_version").isNull() | (F.col("next_kept") < F.col("next_version"))
         needed = rows.where((F.col("change_type") != "delete") & still_valid).drop("next_kept")
         needed.sortWithinPartitions(VERSION).write.parquet(store.rows_path)

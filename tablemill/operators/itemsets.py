@@ -129,8 +129,11 @@ def _grow_long_baskets(baskets: DataFrame, short_counts: DataFrame, needed: int,
         extended = spread(growing).select("_row", "_start", "baskets", F.explode("_rest").alias("_item"))
         extended = extended.withColumn("items", F.array_append("_start", F.col("_item")))
         levels.append(materialize(_add_counts(extended)))
+        if size == max_size:
+            break
         everywhere = _add_counts(levels[-1], short_counts.where(F.size("items") == size))
-        growing = _next_starts(extended.join(everywhere.where(F.col("baskets") >= needed), "items", "left_semi"))
+        frequent = materialize(everywhere.where(F.col("baskets") >= needed).select("items"))
+        growing = _next_starts(extended.join(broadcast_if_small(frequent), "items", "left_semi"))
     return _add_counts(short_counts, *levels)
 
 

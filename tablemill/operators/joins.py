@@ -26,21 +26,21 @@ def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
     return left.join(right.withColumnsRenamed(renamed), same_group, how).drop(*renamed.values())
 
 
-def fits_broadcast(df: DataFrame, limit: int = BROADCAST_BYTES) -> bool:
+def fits_broadcast(df: DataFrame) -> bool:
     """Measure ``df`` and tell whether it is small enough to be sent to every executor.
 
     Spark's own estimate ignores how selective a filter is and how many rows an ``explode`` makes.
     """
     row_bytes = F.octet_length(F.struct("*").cast("string")) + 8 * len(df.columns) + _ROW_OVERHEAD_BYTES
-    return df.agg(total(row_bytes)).first()[0] <= limit
+    return df.agg(total(row_bytes)).first()[0] <= BROADCAST_BYTES
 
 
-def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
+def broadcast_if_small(df: DataFrame) -> DataFrame:
     """Mark a join side for broadcast if it is measured to be small, and else for a sort-merge join.
 
     Adaptive execution splits the hot keys of the latter. ``df`` is read once more, so pass stored data.
     """
-    return F.broadcast(df) if fits_broadcast(df, limit) else df.hint("merge")
+    return F.broadcast(df) if fits_broadcast(df) else df.hint("merge")
 
 
 def narrow_for_lookup(table: DataFrame, table_rows: int, asking: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -13,6 +13,7 @@ from tablemill.functions.bins import bin_label, bin_number
 from tablemill.functions.columns import local_time
 from tablemill.operators.changes import as_of_join, change_feed, key_violations, upsert_outcomes
 from tablemill.operators.cleaning import coerce_types
+from tablemill.operators.joins import broadcast_if_small
 from tablemill.operators.ordering import latest_per_key, number_rows
 from tablemill.plans.churn.accounts import (
     KEY,
@@ -136,5 +137,6 @@ def updates_clustered_layout(
     target = Workspace(spark, "clustered_updates", output_dir).path("updates")
     stored = write_clustered(read_updates(spark, data_dir), target, keys, min_files)
     files = number_rows(file_summary(stored, keys), ["first_key", "last_key", "file"], "file_no", start=0)
-    placed = stored.withColumn("file", F.col(FILE_PATH)).join(files.select("file", "file_no"), "file")
+    numbers = broadcast_if_small(files.select("file", "file_no"))
+    placed = stored.withColumn("file", F.col(FILE_PATH)).join(numbers, "file")
     return placed.select("update_id", *keys, F.col("file_no").cast("int"))

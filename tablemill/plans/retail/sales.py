@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablemill.functions.parsing import month_first_date
-from tablemill.operators.joins import BROADCAST_BYTES, fits_broadcast
+from tablemill.operators.joins import fits_broadcast
 from tablemill.operators.ordering import number_rows, top_per_group
 from tablemill.operators.profiling import profile
 from tablemill.operators.reshaping import pivot_table
@@ -44,13 +44,13 @@ def sales_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     return calendar.join(days, "sale_date", "left").fillna(0, ["lines", "quantity"])
 
 
-def revenue_at_list_prices(lines: DataFrame, prices: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
+def revenue_at_list_prices(lines: DataFrame, prices: DataFrame) -> DataFrame:
     """Per day, the ``lines`` whose code is in ``prices`` and their ``revenue``.
 
     A price list that is measured to be small is broadcast, and the lines are never shuffled. Otherwise they are
     first added up per code and day, so that even a code on most lines reaches the join as one row per day.
     """
-    if fits_broadcast(prices, broadcast_bytes):
+    if fits_broadcast(prices):
         sold = _with_sale_date(lines.join(F.broadcast(prices), "stock_code")).withColumn("lines", F.lit(1))
     else:
         per_day = _with_sale_date(lines).groupBy("stock_code", "sale_date")

@@ -60,9 +60,6 @@ def materialize_columns(df: DataFrame) -> DataFrame:
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep ``df`` on the executors while an iterative fit reads it again and again."""
-    if df.is_cached:
-        yield df
-        return
     df.persist()
     try:
         yield df
@@ -90,14 +87,10 @@ def partition_count(df: DataFrame) -> int:
     return df.rdd.getNumPartitions()
 
 
-def spread(df: DataFrame, tasks: int | None = None) -> DataFrame:
-    """Give compact stored data enough partitions for expensive work per row; larger data is left alone.
-
-    The result has at least ``tasks`` partitions, or one per core of the cluster if that is fewer.
-    """
+def spread(df: DataFrame) -> DataFrame:
+    """Give compact stored data a partition per core before expensive work per row; larger data is left alone."""
     cores = df.sparkSession.sparkContext.defaultParallelism
-    wanted = cores if tasks is None else min(tasks, cores)
-    return df.repartition(wanted) if partition_count(df) < wanted else df
+    return df.repartition(cores) if partition_count(df) < cores else df
 
 
 class Workspace:

@@ -18,6 +18,8 @@ from tests.support import settings
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("tests", "local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"})
+    # A join that loses its condition, anywhere in any job, then fails its test.
+    session.conf.set("spark.sql.crossJoin.enabled", "false")
     session.sparkContext.setLogLevel("OFF")
     return session
 
@@ -61,7 +63,8 @@ def out(tmp_path):
 
 @pytest.fixture
 def as_if_large(spark, monkeypatch):
-    """Makes small data take the paths of large data: several shuffle partitions and no automatic broadcast."""
+    """Makes small data take the paths of large data: several shuffle partitions, and hardly any broadcast."""
+    monkeypatch.setattr("tablemill.operators.joins.BROADCAST_BYTES", 200)
     monkeypatch.setattr("tablemill.operators.joins.LARGE_TABLE_ROWS", 0)
     large = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     with settings(spark, large):

@@ -7,7 +7,7 @@ from tablemill.plans import retail
 from tablemill.plans.retail import sql
 from tablemill.plans.retail.loading import FILE_FORMATS, LINE_SCHEMA
 from tablemill.plans.retail.sales import revenue_at_list_prices
-from tablemill.sources.files import read_table, write_csv
+from tablemill.sources.files import write_csv
 from tests.support import assert_includes, assert_rows, plan, rows
 
 # Made-up lines with deliberately awkward text.
@@ -59,14 +59,18 @@ def test_every_format_keeps_awkward_text(spark, tables, out):
         assert list(Path(out, file_format).glob("part-*"))
 
 
-def test_revenue_is_the_same_when_prices_are_too_large_to_broadcast(spark, data_dir, duck):
-    lines, prices = (read_table(spark, data_dir, name) for name in ("retail_lines", "stock_prices"))
-    result = revenue_at_list_prices(lines, prices, broadcast_bytes=0)
+def test_revenue_is_the_same_when_prices_are_too_large_to_broadcast(spark, data_dir, duck, as_if_large):
+    result = retail.skewed_daily_revenue(spark, data_dir)
     assert "SortMergeJoin" in plan(result)
-    assert "BroadcastHashJoin" in plan(revenue_at_list_prices(lines, prices))
     assert_rows(result, duck(sql.SKEWED_DAILY_REVENUE))
 
 
+def test_cheap_items_are_filtered_in_the_scan_and_broadcast(spark, data_dir):
+    physical = plan(retail.cheap_item_revenue(spark, data_dir))
+    assert "BroadcastHashJoin" in physical and "LessThan(list_price,10)" in physical
+    assert "ReadSchema: struct<stock_code:string,quantity:int,invoice_date:string>" in physical
+
+
 def test_revenue_does_not_overflow_32_bits(frame):
     lines = frame("stock_code string, quantity int, invoice_date string", [("A", 2**31 - 1, "1/2/2024 0:00")] * 2)
     result = revenue_at_list_prices(lines, frame("stock_code string, list_price int", [("A", 999)]))

@@ -91,8 +91,8 @@ def test_codes_and_target_means_for_unseen_and_null_categories(frame):
 
 def test_broadcast_depends_on_the_measured_size(spark, as_if_large):
     facts, side = spark.range(1000), spark.range(1).select(F.explode(F.sequence("id", F.lit(99))).alias("id"))
-    assert "BroadcastHashJoin" in plan(facts.join(joins.broadcast_if_small(side), "id"))
-    assert "SortMergeJoin" in plan(facts.join(joins.broadcast_if_small(side, limit=1000), "id"))
+    assert "BroadcastHashJoin" in plan(facts.join(joins.broadcast_if_small(side.where("id < 3")), "id"))
+    assert "SortMergeJoin" in plan(facts.join(joins.broadcast_if_small(side), "id"))
 
 
 @pytest.mark.parametrize("limit", [1, 10])

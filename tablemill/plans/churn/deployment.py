@@ -80,7 +80,7 @@ def score_account_export(spark: SparkSession, csv_dir: str, model_dir: str, outp
     """Score a CSV export through three stored stages: ``raw``, ``features`` and ``predictions``.
 
     Each stage is built from the stored one before it and replaces its earlier contents, so a rerun is harmless.
-    The raw stage keeps every row.
+    The raw stage keeps every row. ``model_dir`` holds any saved churn tree, such as that of ``train_staged_model``.
     """
     out = Workspace(spark, "staged_scoring", output_dir)
     raw = out.store("raw", read_csv_by_header(spark, csv_dir, EXPORT_TYPES))
@@ -117,7 +117,10 @@ def package_update_model(accounts: DataFrame, model_dir: str, model: Any = HOUSE
 def score_arriving_updates(
     spark: SparkSession, updates_dir: str, model_dir: str, output_dir: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Score the update files that have arrived, each update once and deletions not at all, and return the log."""
+    """Score the update files that have arrived, each update once and deletions not at all, and return the log.
+
+    ``model_dir`` holds a model that was saved by ``package_update_model``.
+    """
     out = Workspace(spark, "update_scoring", output_dir)
     updates = file_stream(spark, updates_dir, UPDATE_SCHEMA, files_per_batch).where(~F.col("is_deleted"))
     log = InferenceTable(spark, out.path("inferences"))

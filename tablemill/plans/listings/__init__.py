@@ -10,6 +10,7 @@ from tablemill.plans.listings.exploration import (
     price_predictive_power,
     priciest_neighbourhoods,
     property_type_overview,
+    review_scores_side_by_side,
 )
 from tablemill.plans.listings.linear_models import (
     price_baselines,
@@ -74,6 +75,7 @@ __all__ = [
     "price_tree_regression",
     "priciest_neighbourhoods",
     "property_type_overview",
+    "review_scores_side_by_side",
     "score_arriving_listings",
     "superhost_logistic_search",
 ]

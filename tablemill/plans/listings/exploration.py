@@ -11,7 +11,7 @@ from tablemill.operators import profiling
 from tablemill.operators.encoding import apply_target_means, learn_target_means
 from tablemill.operators.quantiles import QUARTILES, group_quantiles
 from tablemill.operators.splitting import SPLIT, in_split, with_split
-from tablemill.plans.listings.columns import KEY, NEIGHBOURHOOD, NUMBERS, PRICE, TEXTS
+from tablemill.plans.listings.columns import DETAIL_SCORES, KEY, NEIGHBOURHOOD, NUMBERS, PRICE, TEXTS
 from tablemill.plans.listings.preparation import priced, raw_listings, short_stays
 from tablemill.workspace import spread
 
@@ -25,6 +25,12 @@ def listings_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.summarize(raw_listings(spark, data_dir).withColumn(PRICE, money(PRICE)), [PRICE, *NUMBERS])
 
 
+def review_scores_side_by_side(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The summary of the six detailed review scores, turned so that each ``statistic`` reads across all of them."""
+    summary = profiling.summarize(raw_listings(spark, data_dir), DETAIL_SCORES)
+    return summary.transpose("column_name").withColumnRenamed("key", "statistic").select("statistic", *DETAIL_SCORES)
+
+
 def listing_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The frequency table of every categorical column, which shows rare values and spelling variants."""
     counts = profiling.value_counts(raw_listings(spark, data_dir), TEXTS)

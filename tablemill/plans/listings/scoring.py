@@ -28,7 +28,10 @@ def train_size_model(listings: DataFrame, model_dir: str) -> None:
 
 
 def score_arriving_listings(spark: SparkSession, listings_dir: str, model_dir: str, output_dir: str) -> DataFrame:
-    """Score the files of clean listings that have arrived, one per batch, and return all predictions so far."""
+    """Score the files of clean listings that have arrived, one per batch, and return all predictions so far.
+
+    ``model_dir`` holds any saved price model, such as that of ``train_size_model`` or ``price_linear_one_hot``.
+    """
     out = Workspace(spark, "listing_stream", output_dir)
     stream = file_stream(spark, listings_dir, CLEAN_SCHEMA, files_per_batch=1)
     scored = load_model(spark, model_dir).transform(stream).select(KEY, PRICE, "prediction")

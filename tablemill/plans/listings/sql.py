@@ -149,3 +149,8 @@ SELECT neighbourhood_cleansed AS neighbourhood, min(price) AS minimum, quantile_
        quantile_disc(price, 0.5) AS median, quantile_disc(price, 0.75) AS q3, max(price) AS maximum
 FROM priced WHERE neighbourhood IS NOT NULL GROUP BY 1 ORDER BY median DESC, neighbourhood LIMIT 10
 """
+
+REVIEW_SCORES_SIDE_BY_SIDE = f"""
+SELECT statistic, {_each("max(x) FILTER (column_name = '{0}') AS {0}", DETAIL_SCORES)}
+FROM ({LISTINGS_SUMMARY}) UNPIVOT INCLUDE NULLS (x FOR statistic IN (COLUMNS(* EXCLUDE column_name))) GROUP BY 1
+"""

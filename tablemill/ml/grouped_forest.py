@@ -27,7 +27,7 @@ from tablemill.ml.routing import ROWS_PER_PART, score_by_group
 from tablemill.operators.joins import broadcast_if_small
 from tablemill.operators.ordering import latest_per_key
 from tablemill.sources.versioned import VersionedTable
-from tablemill.workspace import materialize
+from tablemill.workspace import in_few_tasks, materialize
 
 MAX_CELLS = 2**16
 MAX_BINS = 32
@@ -75,7 +75,7 @@ def fit_forest_per_group(
         raise ValueError(f"{len(features)} features are too many for {MAX_CELLS} cells")
     rows = df.where(all_present([by, *features, label]))
     rows = rows.select(by, *(F.col(name).cast("double") for name in [*features, label]))
-    grids = materialize(_grids(rows, by, features, bins))
+    grids = materialize(_grids(in_few_tasks(rows), by, features, bins))
 
     cell = F.lit(0)
     for at, name in enumerate(features):

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tablemill.functions.columns import all_present
 from tablemill.ml.blocks import as_matrix
 from tablemill.ml.clustering import squared_distances
-from tablemill.workspace import collect_at_most
+from tablemill.workspace import collect_at_most, in_few_tasks
 
 # The patches of all clusters go to every task, so their number is checked.
 MAX_CLUSTERS = 20_000
@@ -52,7 +52,7 @@ def planar_silhouette(df: DataFrame, cluster: str, x: str, y: str) -> DataFrame:
         # Patches widen with the distance from the cluster's median, so far outliers add few of them.
         offset = F.try_divide(F.col(axis) - F.col(f"_{axis}_middle"), f"_{axis}_spread")
         grid.append(F.floor(F.asinh(offset) * _PATCHES_PER_SPREAD))
-    frames = collect_at_most(points.groupBy(cluster).agg(*frames), MAX_CLUSTERS, "clusters")
+    frames = collect_at_most(in_few_tasks(points).groupBy(cluster).agg(*frames), MAX_CLUSTERS, "clusters")
     framed = points.join(F.broadcast(df.sparkSession.createDataFrame(frames)), cluster)
     patches = collect_at_most(_patches(framed, cluster, grid), MAX_PATCHES, "patches")
     return _mean_silhouettes(points.drop(x, y), cluster, patches, plain=True)

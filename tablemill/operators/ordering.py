@@ -108,7 +108,7 @@ def top_per_group(
 ) -> DataFrame:
     """The first ``k`` rows of each group, numbered from 1.
 
-    Spark applies such a limit in every task before the shuffle, so a huge group sends only ``k`` rows per task.
+    Up to a ``k`` of 1,000 Spark applies the limit before the shuffle, so a huge group sends ``k`` rows per task.
     """
     return df.withColumn(name, F.row_number().over(Window.partitionBy(*by).orderBy(*order))).where(F.col(name) <= k)
 

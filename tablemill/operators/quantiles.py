@@ -16,6 +16,7 @@ from tablemill.functions.columns import to_column
 from tablemill.functions.shares import exceeds_share, reaches_share
 from tablemill.operators.ordering import running_totals
 from tablemill.operators.reshaping import stack_columns, stack_figures
+from tablemill.workspace import in_few_tasks
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
@@ -64,7 +65,7 @@ def approximate_quantiles(
     # Merging the sketches of many tasks loosens their bound, so they are built tighter than asked.
     accuracy = math.ceil(4 / rank_error)
     return stack_figures(
-        df,
+        in_few_tasks(df),
         {
             name: {
                 "value_count": F.count(to_column(name)),

@@ -132,7 +132,10 @@ def sync_online_features(
 def updates_clustered_layout(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, min_files: int = 8
 ) -> DataFrame:
-    """Rewrite the updates so that one account's rows sit in few files, and tell which file each row is in."""
+    """Rewrite the updates so that one account's rows sit in few files, and tell which file each row is in.
+
+    An ``output_dir`` that already holds such files is refused.
+    """
     keys = [KEY, "tenure"]
     target = Workspace(spark, "clustered_updates", output_dir).path("updates")
     stored = write_clustered(read_updates(spark, data_dir), target, keys, min_files)

@@ -40,7 +40,7 @@ def comment_version_retention(
     hours: float = SAFE_RETENTION_HOURS,
     force: bool = False,
 ) -> DataFrame:
-    """Expire old versions of the comments, and measure each kept version in what remains."""
+    """Copy what the recent versions of the comments need to a new store, and measure each of them there."""
     path = Workspace(spark, "comment_retention", output_dir).path("retained")
     store = comment_log(spark, data_dir).retain(path, hours, force)
     return store.totals({"live_rows": F.lit(1), "text_length": F.length(TEXT)})

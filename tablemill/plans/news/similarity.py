@@ -10,7 +10,7 @@ from tablemill.sources.files import read_table
 from tablemill.vectors.approximate import approximate_neighbors
 from tablemill.vectors.embedding import DEFAULT_ENCODER, Encoder, embed
 from tablemill.vectors.search import has_direction, nearest_neighbors
-from tablemill.workspace import spread
+from tablemill.workspace import in_few_tasks, spread
 
 KEY = "article_id"
 
@@ -25,7 +25,8 @@ def news_text_embeddings(spark: SparkSession, data_dir: str, encoder: Encoder =
 def news_nearest_neighbors(spark: SparkSession, data_dir: str, newest: int = 100, k: int = 10) -> DataFrame:
     """For each of the newest articles, the most similar ones in the whole archive, found exactly."""
     articles = read_table(spark, data_dir, "news_articles").select(KEY, "published_at", "embedding")
-    requests = articles.where(has_direction("embedding")).orderBy(F.desc_nulls_last("published_at"), KEY).limit(newest)
+    searchable = in_few_tasks(articles.where(has_direction("embedding")))
+    requests = searchable.orderBy(F.desc_nulls_last("published_at"), KEY).limit(newest)
     return nearest_neighbors(articles, requests, KEY, "embedding", k)
 
 

@@ -53,7 +53,7 @@ def purchases_sample(spark: SparkSession, data_dir: str, fraction: float = 0.001
 def compact_purchases(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, rows_per_file: int = ROWS_PER_FILE
 ) -> DataFrame:
-    """Rewrite a folder of small purchase files as a few full ones, and total the new files per product as a check."""
+    """Rewrite small purchase files as a few full ones in a new folder, and total those per product as a check."""
     target = Workspace(spark, "compact_purchases", output_dir).path("purchases")
     compacted = compact(spark.read.parquet(source_dir), target, rows_per_file)
     files, largest = file_summary(compacted).agg(F.count("*"), F.max("file_rows")).first()

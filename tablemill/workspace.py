@@ -22,6 +22,8 @@ from tablemill.sources.files import write_parquet
 
 log = logging.getLogger(__name__)
 
+_MERGED_TASKS = 4096
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a single-machine session may leave it unset."""
@@ -93,6 +95,11 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(cores) if partition_count(df) < cores else df
 
 
+def in_few_tasks(df: DataFrame) -> DataFrame:
+    """Read ``df`` in a bounded number of tasks, ahead of a step that merges a sketch or top list from each of them."""
+    return df.coalesce(max(_MERGED_TASKS, df.sparkSession.sparkContext.defaultParallelism))
+
+
 class Workspace:
     """The output folder of one job: the caller's choice, or a new one under the shared folder."""
 

@@ -130,8 +130,11 @@ class Search:
         return from_rows(spark, rows, schema).coalesce(1)
 
     def summary(self, spark: SparkSession, schema: str, **of_best: Any) -> DataFrame:
-        """One typed row per trial. ``schema`` picks from ``trial``, ``is_best``, the parameters, ``cv_<metric>``
-        and the figures in ``of_best``, which only the best trial has."""
+        """One typed row per trial.
+
+        ``schema`` picks from ``trial``, ``is_best``, the parameters, ``cv_<metric>`` and the figures in ``of_best``,
+        which only the best trial has.
+        """
         best = self.best
         rows = [
             {

@@ -12,6 +12,7 @@ from tablemill.sources.files import from_rows
 from tablemill.streaming.index import EmbeddingIndex
 from tablemill.streaming.triggers import file_stream
 from tablemill.vectors.embedding import DEFAULT_ENCODER, Encoder, embed
+from tablemill.vectors.latent import LatentEncoder
 from tablemill.vectors.search import nearest_neighbors
 from tablemill.vectors.staleness import index_actions
 from tablemill.workspace import Workspace, materialize
@@ -47,17 +48,19 @@ def search_comments(
     question: str | None = None,
     k: int = 10,
     index_dir: str | None = None,
-    encoder: Encoder = DEFAULT_ENCODER,
+    encoder: Encoder | None = None,
 ) -> DataFrame:
     """The current comments closest to a free-text question, or without one to the newest comment.
 
-    With ``index_dir``, a synchronised index is searched; otherwise the current comments are encoded for this
-    search. How much "closest" has to do with meaning is up to the encoder: the default compares words.
+    The comments are encoded for this search, by default with an encoder that is learned from them. With
+    ``index_dir`` a synchronised index is searched instead, and ``encoder`` must be the one that built it.
     """
     if index_dir:
+        encoder = encoder or DEFAULT_ENCODER
         index = comments = EmbeddingIndex(spark, index_dir, KEY, TEXT, encoder).entries()
     else:
         comments = materialize(comment_log(spark, data_dir).snapshot().where(is_not_blank(TEXT)))
+        encoder = encoder or LatentEncoder.fit(comments, TEXT)
         index = comments.withColumn("embedding", embed(TEXT, encoder))
     if question is None:
         newest = comments.where(has_letter_or_digit(TEXT)).orderBy(F.desc(VERSION), KEY).select(KEY, TEXT).first()
@@ -67,5 +70,5 @@ def search_comments(
     request = from_rows(spark, [(asked_by, question)], f"{KEY} bigint, {TEXT} string")
     matches = nearest_neighbors(index, request.withColumn("embedding", embed(TEXT, encoder)), KEY, "embedding", k)
     # There are at most k matches.
-    found = comments.join(F.broadcast(matches), F.col(KEY) == F.col("neighbor_id"))
+    found = comments.join(F.broadcast(matches), F.col(KEY) == F.col("neighbor_id")).orderBy("place").limit(k)
     return found.select(F.lit(question).cast("string").alias("question"), "place", KEY, TEXT, "similarity")

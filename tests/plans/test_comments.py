@@ -32,7 +32,7 @@ def test_synchronised_index_equals_one_built_at_once(spark, data_dir, duck, tmp_
     at_once = encode_texts(list(entries.comment_text), DEFAULT_ENCODER)
     np.testing.assert_array_equal(np.vstack(entries.embedding), at_once)
     from_index = comments.search_comments(spark, data_dir, index_dir=f"{out}/index")
-    assert_rows(from_index, comments.search_comments(spark, data_dir).toArrow())
+    assert_rows(from_index, comments.search_comments(spark, data_dir, encoder=DEFAULT_ENCODER).toArrow())
 
 
 def test_search_sees_only_current_comments(spark, tables):

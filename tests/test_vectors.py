@@ -1,8 +1,12 @@
+from itertools import combinations
+
 import numpy as np
 import pytest
 
+from tablemill.ml.persistence import load_model, save_model
 from tablemill.vectors.approximate import approximate_neighbors
 from tablemill.vectors.embedding import DEFAULT_ENCODER, embed, encode_texts
+from tablemill.vectors.latent import LatentEncoder
 from tablemill.vectors.search import nearest_neighbors
 from tests.support import assert_rows, cosines, rows
 
@@ -29,6 +33,15 @@ def test_a_callers_encoder_gets_at_most_a_hundred_texts(frame):
         encode_texts(["a"], lambda texts: [[float("nan")]])
 
 
+def test_learned_encoder_relates_words_of_one_subject(spark, frame, out):
+    subjects = [["late", "delayed", "slow", "waiting"], ["price", "cheap", "cost", "fee"]]
+    texts = [(" ".join(pair),) for words in subjects for pair in combinations(words, 2)]
+    save_model(spark, LatentEncoder.fit(frame("text string", [*texts, (None,), (" ",)]), "text", size=2), out)
+    encoded = frame("text string", [("late",), ("slow",), ("fee",)]).select(embed("text", load_model(spark, out)))
+    similarity = cosines([vector for (vector,) in rows(encoded)])
+    assert similarity[0, 1] > 0.9 and abs(similarity[0, 2]) < 0.3
+
+
 def test_exact_search_breaks_ties_by_key_and_skips_rows_without_direction(frame):
     index = frame(VECTORS, [(0, [1e-200, 0]), (5, [7, 0]), (3, [2, 0]), (4, [0, 0]), (6, None), (1, [-1, 0])])
     found = nearest_neighbors(index, index.where("id IN (4, 5)"), "id", "v")

@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 
 # The increment and the two multipliers of the SplitMix64 generator.
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -46,20 +44,6 @@ def group_minimum(groups: np.ndarray, values: np.ndarray) -> np.ndarray:
     return smallest
 
 
-def positions_in(values: np.ndarray, table: np.ndarray) -> np.ndarray:
-    """Where each value first stands in ``table``, or -1. Hashes the table, so it suits one used only once."""
-    return pc.index_in(pa.array(values), pa.array(table)).fill_null(-1).to_numpy()
-
-
-def positions_in_sorted(values: np.ndarray, table: np.ndarray) -> np.ndarray:
-    """Where each value stands in the sorted ``table``, or -1. Looks up in order, which keeps the cache warm."""
-    if not len(table):
-        return np.full(len(values), -1)
-    distinct, inverse = np.unique(values, return_inverse=True)
-    found = np.minimum(np.searchsorted(table, distinct), len(table) - 1)
-    return np.where(table[found] == distinct, found, -1)[inverse]
-
-
 def inside_spans(size: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A mask of the positions that lie in any of the ordered, disjoint spans."""
     edges = np.concatenate([[0], np.column_stack([starts, ends]).ravel(), [size]])
@@ -77,6 +61,28 @@ def mix(values: np.ndarray) -> np.ndarray:
     return mixed
 
 
+class KeyIndex:
+    """A hash table of distinct 64-bit keys that answers a whole array of questions at once."""
+
+    def __init__(self, keys: np.ndarray):
+        mixed, bits = mix(keys.view(np.uint64)), max(len(keys).bit_length(), 16)
+        order = np.argsort(mixed)
+        self._mixed = np.append(mixed[order], _LOW_BYTES[8])
+        self._positions = np.append(order, -1).astype(np.int32)
+        self._shift = 64 - bits
+        self._slots = np.searchsorted(self._mixed, np.arange(2**bits, dtype=np.uint64) << self._shift).astype(np.int32)
+
+    def find(self, values: np.ndarray) -> np.ndarray:
+        """Where each value stands among the keys, or -1."""
+        wanted = mix(values.view(np.uint64))
+        at = self._slots[(wanted >> self._shift).view(np.int64)].astype(np.int64)
+        behind = np.flatnonzero(self._mixed[at] < wanted)
+        while len(behind):
+            at[behind] += 1
+            behind = behind[self._mixed[at[behind]] < wanted[behind]]
+        return np.where(self._mixed[at] == wanted, self._positions[at], -1)
+
+
 def _eight_bytes(data: np.ndarray) -> np.ndarray:
     """For each position, and for the end, the next eight bytes as one integer."""
     padded = np.concatenate([data, np.zeros(8, np.uint8)])

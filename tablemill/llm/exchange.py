@@ -26,6 +26,11 @@ SHARD_BYTES = 4 * 2**20
 _LAST_ID = 2**63 - 1
 
 
+def bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
+    """A bucket for each 64-bit hash, by its upper half. Hashes in order have their buckets in order."""
+    return (hashes >> 32) * np.uint64(buckets) >> 32
+
+
 class Parcels:
     """One kind of parcel, given by the numpy type of each of its arrays."""
 

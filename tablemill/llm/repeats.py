@@ -15,8 +15,8 @@ import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 
-from tablemill.llm.arrays import group_minimum, positions_in, ranges, run_starts
-from tablemill.llm.exchange import Parcels
+from tablemill.llm.arrays import KeyIndex, group_minimum, ranges, run_starts
+from tablemill.llm.exchange import Parcels, bucket_of
 from tablemill.llm.texts import lists
 
 # An anchor that occurs more often is spread over the buckets window by window.
@@ -99,10 +99,6 @@ def choose_anchors(
     return Anchors(position, first, last, doc_ids[doc]).take(first <= last)
 
 
-def bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
-    return (hashes >> 32) * np.uint64(buckets) >> 32
-
-
 def _census_keys(hashes: np.ndarray, buckets: int) -> np.ndarray:
     """The bucket and, below it, the fingerprint that tells the anchors of a bucket apart."""
     return bucket_of(hashes, buckets) << 32 | hashes & _LOW_HALF
@@ -132,7 +128,7 @@ def count_anchors(bucket: int, reports: pa.Table, hot_occurrences: int) -> pa.Ta
 def look_up_anchors(hashes: np.ndarray, census: pa.Table, buckets: int) -> tuple[np.ndarray, np.ndarray]:
     """Whether the census found each anchor shared, and whether hot."""
     senders = SHARED_ANCHORS.senders(census, "fingerprint").astype(np.uint64)
-    found = positions_in(_census_keys(hashes, buckets), senders << 32 | SHARED_ANCHORS.read(census, "fingerprint"))
+    found = KeyIndex(senders << 32 | SHARED_ANCHORS.read(census, "fingerprint")).find(_census_keys(hashes, buckets))
     return found >= 0, np.append(SHARED_ANCHORS.read(census, "hot"), False)[found]
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 
 from tablemill.llm import repeats
 from tablemill.llm.arrays import inside_spans, offsets_of, owners, window_hashes
-from tablemill.llm.exchange import SHARD_BYTES, Parcels, Shards, answer
+from tablemill.llm.exchange import SHARD_BYTES, Parcels, Shards, answer, bucket_of
 from tablemill.llm.repeats import Anchors, Window
 from tablemill.llm.texts import binaries, lists, spaced_words
 
@@ -86,7 +86,7 @@ def _send_hits(shard: int, documents: pa.Table, census: pa.Table, window: Window
     keys = [hashes[blocks.position] << 32]
     if len(sequences.position):
         keys.append(window_hashes(word_hashes, window.length)[sequences.position])
-    bucket = repeats.bucket_of(np.concatenate(keys), buckets)
+    bucket = bucket_of(np.concatenate(keys), buckets)
     order = np.argsort(bucket, kind="stable")
     hits = blocks.followed_by(sequences).take(order)
     starts, ends = words.starts[hits.first], words.ends[hits.last + window.length - 1]

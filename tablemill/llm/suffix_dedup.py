@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 
 from tablemill.llm import repeats
 from tablemill.llm.arrays import byte_window_hashes, inside_spans, offsets_of, run_starts, span_hashes
-from tablemill.llm.exchange import SHARD_BYTES, Parcels, Shards, answer
+from tablemill.llm.exchange import SHARD_BYTES, Parcels, Shards, answer, bucket_of
 from tablemill.llm.repeats import Anchors, Window
 from tablemill.llm.sorted_runs import front_code, merge_runs
 from tablemill.llm.texts import binaries, bytes_of
@@ -79,7 +79,7 @@ def _sort_runs(shard: int, documents: pa.Table, census: pa.Table, window: Window
     found, hot = repeats.look_up_anchors(_prefix_hashes(data, sampled, window.anchor), census, buckets)
     settled, sparse, dense = repeats.settle_locally(data, sampled.take(found), hot[found], window)
     hashes = np.concatenate([_prefix_hashes(data, sparse, window.anchor), _prefix_hashes(data, dense, window.length)])
-    suffixes, bucket = sparse.followed_by(dense), repeats.bucket_of(hashes, buckets)
+    suffixes, bucket = sparse.followed_by(dense), bucket_of(hashes, buckets)
 
     strings = repeats.contexts_of(data, suffixes, window)
     order = np.lexsort([repeats.as_strings(strings), bucket])

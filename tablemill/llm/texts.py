@@ -22,6 +22,9 @@ BATCH_BYTES = 2**20
 # White space is the space and the control characters from tab to carriage return.
 _IS_NOT_SPACE = np.array([not bytes([byte]).isspace() for byte in range(256)])
 _IS_LETTER_OR_DIGIT = np.array([byte >= 128 or bytes([byte]).isalnum() for byte in range(256)])
+# Ranges of code points, ends excluded: general, ideographic and full-width punctuation; kana and ideographs.
+_PUNCTUATION = [0x2000, 0x2070, 0x3000, 0x3040, 0xFF00, 0xFF10, 0xFF1A, 0xFF21]
+_UNSPACED_SCRIPTS = [0x3040, 0xA000]
 
 
 def text_or_empty(name: str) -> Column:
@@ -59,6 +62,11 @@ def batch_slices(texts: pa.Array, size: int = BATCH_BYTES) -> list[slice]:
     return [slice(start, end) for start, end in zip(cuts, cuts[1:])]
 
 
+def text_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A task's rows in batches whose column ``text`` has a bounded size."""
+    return (batch[part] for batch in batches for part in batch_slices(batch["text"]))
+
+
 def with_text_results(
     df: DataFrame,
     text_col: str,
@@ -121,12 +129,13 @@ def plain_words(texts: pa.Array) -> Words:
     """The words of texts in lower case and without punctuation. Each kana or ideograph is a word of its own."""
     data, offsets = bytes_of(pc.utf8_lower(texts))
     in_word = _IS_LETTER_OR_DIGIT[data]
-    leads = np.flatnonzero(data >= 0xC2)
-    prefix = data[leads].astype(np.int64) << 8 | data[leads + 1]
-    # By their first two bytes in UTF-8: U+0080 to U+00BF; U+2000 to U+207F and U+3000 to U+303F; U+3040 to U+9FFF.
-    latin_signs = leads[prefix < 0xC300]
-    punctuation = leads[np.isin(prefix, [0xE280, 0xE281, 0xE380])]
-    unspaced = leads[(prefix >= 0xE381) & (prefix < 0xEA00)]
+    latin_signs, three_bytes = np.flatnonzero(data == 0xC2), np.flatnonzero(data & 0xF0 == 0xE0)
+    code = (data[three_bytes[:, None] + np.arange(3)] & [0x0F, 0x3F, 0x3F]) @ [2**12, 2**6, 1]
+
+    def within(blocks: list[int]) -> np.ndarray:
+        return three_bytes[np.searchsorted(blocks, code, "right") % 2 == 1]
+
     in_word[latin_signs[:, None] + np.arange(2)] = False
-    in_word[punctuation[:, None] + np.arange(3)] = False
+    in_word[within(_PUNCTUATION)[:, None] + np.arange(3)] = False
+    unspaced = within(_UNSPACED_SCRIPTS)
     return _words(data, offsets, in_word, np.concatenate([offsets, unspaced, unspaced + 3]))

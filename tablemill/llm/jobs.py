@@ -5,10 +5,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablemill.llm.bpe import BytePairCodec, encode_texts
+from tablemill.llm.decontamination import find_contamination
+from tablemill.llm.html_text import extract_main_text, fit_weights, label_by_markup
+from tablemill.llm.kd_search import quantize, top_k
+from tablemill.llm.near_duplicates import Likeness, find_near_duplicates
 from tablemill.llm.substring_dedup import remove_repeated_words
 from tablemill.llm.suffix_dedup import remove_repeated_bytes
+from tablemill.llm.token_counts import count_tokens
+from tablemill.llm.toxicity import fit_toxicity, score_toxicity
+from tablemill.llm.vocabularies import read_merge_list, read_ranks, vocabulary_path
 from tablemill.sources.files import read_table
 
+MERGES_FILE = "byte_bpe_50k.json"
+RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
+
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents").select("doc_id", "text")
@@ -18,6 +29,31 @@ def _removed_size() -> Column:
     return F.aggregate("removed_spans", F.lit(0).cast("long"), lambda size, span: size + span["end"] - span["start"])
 
 
+def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that hold a copy of a benchmark item, edited or not, with the item and the place."""
+    return find_contamination(_texts(spark, data_dir), read_table(spark, data_dir, "benchmark"))
+
+
+def token_count_report(
+    spark: SparkSession, data_dir: str, limit: int = 1024, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Per document: its bytes, its tokens, and whether these are more than a model's context holds."""
+    counted = count_tokens(_texts(spark, data_dir), read_merge_list(vocabulary_path(MERGES_FILE, tokenizer_dir)))
+    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes")
+    return counted.select("doc_id", n_bytes, "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))
+
+
+def encoding_report(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Per document: the number and a digest of its token ids, and a digest of the bytes decoded from them."""
+    codec = BytePairCodec(read_ranks(vocabulary_path(RANKS_FILE, tokenizer_dir)))
+    return encode_texts(_texts(spark, data_dir), codec, round_trip=True).select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
 def repeated_bytes_report(spark: SparkSession, data_dir: str, min_bytes: int = 50) -> DataFrame:
     """Per document: how many bytes repeat an earlier document, in how many runs, and a digest of the rest."""
     return remove_repeated_bytes(_texts(spark, data_dir), min_bytes).select(
@@ -34,3 +70,31 @@ def repeated_words_report(spark: SparkSession, data_dir: str, min_words: int = 5
     return remove_repeated_words(_texts(spark, data_dir), min_words).select(
         "doc_id", "n_words", _removed_size().alias("n_removed"), F.sha2("kept", 256).alias("kept_sha256")
     )
+
+
+def near_duplicate_report(
+    spark: SparkSession, data_dir: str, shingle_words: int = 3, threshold: float = 0.85
+) -> DataFrame:
+    """Per document: its group of near duplicates, and whether it is the one to keep."""
+    return find_near_duplicates(_texts(spark, data_dir), Likeness(shingle_words, threshold))
+
+
+def toxicity_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity. The labels of a fifth of the ids are held out, to measure accuracy on."""
+    docs, held_out = _texts(spark, data_dir), F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = fit_toxicity(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str, k: int = 5, query_every: int = 50) -> DataFrame:
+    """For each id divisible by ``query_every``, the k of all other embeddings with the highest inner product."""
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", quantize("embedding").alias("embedding"))
+    return top_k(vectors, vectors.where(F.col("vec_id") % query_every == 0), k)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page, by weights learned from those pages that mark their article."""
+    pages = read_table(spark, data_dir, "pages")
+    extracted = extract_main_text(pages, fit_weights(label_by_markup(pages)))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import zlib
+from collections.abc import Mapping, Sequence
 from itertools import pairwise
+from typing import Any
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tablemill.functions.columns import ColumnOrName, constant, to_column
 
+_SCANNED_ENTRIES = 16
+
 
 def bin_number(value: ColumnOrName, edges: Sequence[float], closed: str = "left") -> Column:
     """The bin, from 0, between consecutive ``edges``; null outside them and for null.
@@ -29,10 +33,23 @@ def bin_label(number: ColumnOrName, labels: Sequence[str], default: str | None =
     return F.coalesce(F.get(constant(list(labels), "array<string>"), to_column(number)), F.lit(default))
 
 
+def look_up(text: ColumnOrName, table: Mapping[str, Any], value_type: str) -> Column:
+    """A text's value in a fixed table, or null.
+
+    Spark searches a map from its start, so a long table is split by a checksum of the text into many short maps.
+    """
+    text, map_type = to_column(text), f"map<string,{value_type}>"
+    if len(table) <= _SCANNED_ENTRIES:
+        return F.try_element_at(constant(dict(table), map_type), text)
+    maps = [{} for _ in range(len(table) // 2)]
+    for key, value in table.items():
+        maps[zlib.crc32(key.encode()) % len(maps)][key] = value
+    return F.try_element_at(F.get(constant(maps, f"array<{map_type}>"), (F.crc32(text) % len(maps)).cast("int")), text)
+
+
 def ordinal_code(text: ColumnOrName, order: Sequence[str], start: int = 1) -> Column:
     """The position of a text in the caller's order; null for any other text."""
-    codes = {value: code for code, value in enumerate(order, start)}
-    return F.try_element_at(constant(codes, "map<string,int>"), to_column(text))
+    return look_up(text, {value: code for code, value in enumerate(order, start)}, "int")
 
 
 def one_hot(code: ColumnOrName, width: int) -> Column:

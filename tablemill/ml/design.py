@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.functions import array_to_vector
@@ -18,7 +18,7 @@ from tablemill.operators.reshaping import stack_columns
 from tablemill.workspace import collect_at_most
 
 # Categories are part of the model and go to every task. Beyond this, use ``operators.encoding`` first.
-MAX_CATEGORIES = 100_000
+MAX_CATEGORIES = 1_000_000
 
 
 def features_by_type(df: DataFrame, label: str, exclude: Collection[str] = ()) -> list[str]:
@@ -29,21 +29,29 @@ def features_by_type(df: DataFrame, label: str, exclude: Collection[str] = ()) -
 @saveable
 @dataclass(frozen=True)
 class FeatureEncoder:
-    """A model's numeric columns, and the values that its text columns had in train, most frequent first."""
+    """A model's numeric columns, and the values that its text columns had in train, most frequent first.
+
+    ``with_nulls`` are the text columns that also had nulls.
+    """
 
     numbers: list[str]
     categories: dict[str, list[str]]
+    with_nulls: list[str] = field(default_factory=list)
 
     @classmethod
     def fit(cls, train: DataFrame, features: Sequence[str], limit: int = MAX_CATEGORIES) -> FeatureEncoder:
         require_columns(train, features)
         categories: dict[str, list[str]] = {name: [] for name in text_columns(train.select(*features))}
+        with_nulls = []
         if categories:
-            values = stack_columns(train, list(categories), "string").dropna()
+            values = stack_columns(train, list(categories), "string")
             counts = collect_at_most(values.groupBy("column_name", "value").count(), limit, "categories")
             for row in counts.sort_by([("count", "descending"), ("value", "ascending")]).to_pylist():
-                categories[row["column_name"]].append(row["value"])
-        return cls([name for name in features if name not in categories], categories)
+                if row["value"] is None:
+                    with_nulls.append(row["column_name"])
+                else:
+                    categories[row["column_name"]].append(row["value"])
+        return cls([name for name in features if name not in categories], categories, sorted(with_nulls))
 
     @property
     def columns(self) -> list[str]:
@@ -67,7 +75,9 @@ class FeatureEncoder:
             for name, values in self.categories.items()
         }
         # MLlib reads from a column's metadata that it is an unordered category, and of how many values.
-        kinds = [{"type": "nominal", "num_vals": len(values) + 1} for values in self.categories.values()]
+        # A tree wants a row for every value, and copes with an index that it was not told of.
+        counts = [len(values) + (one_hot or name in self.with_nulls) for name, values in self.categories.items()]
+        kinds = [{"type": "nominal", "num_vals": max(count, 2 - one_hot)} for count in counts]
         if one_hot and indexes:
             encoded = [f"_{name}_indicators" for name in self.categories]
             marked = (indexes[name].alias(name, metadata={"ml_attr": kind}) for name, kind in zip(indexes, kinds))

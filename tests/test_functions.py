@@ -56,6 +56,8 @@ def test_bins_close_on_the_chosen_side(check):
 
 
 def test_codes(check):
+    many = [f"é{number}" for number in range(5000)]
+    check(bins.ordinal_code("x", many), {"é0": 1, "é4999": 5000, "é": None, "": None, None: None})
     check(bins.ordinal_code("x", ["low", 'a "b"']), {"low": 1, 'a "b"': 2, "Low": None, None: None})
     check(bins.one_hot("x", 3), {0: [1, 0, 0], 2: [0, 0, 1]}, "int")
 

@@ -7,9 +7,10 @@ of fixed size, and the summaries are merged in a tree.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,11 +18,13 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tablemill.functions.columns import ColumnOrName
-from tablemill.workspace import partition_count
+from tablemill.workspace import all_tasks, partition_count
 
 # No task, and no final collect, merges more summaries than this.
 _FAN_IN = 16
 _PACKED_ROWS = 2_000
+# Features count as exactly collinear if a combination of them cancels to this share of their size.
+_COLLINEAR = 1e-12
 
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -76,9 +79,7 @@ def unpack_matrices(packed: pa.RecordBatch | pa.Table) -> list[np.ndarray]:
 
 def in_all_tasks(df: DataFrame, *keys: str) -> GroupedData:
     """Group for work that is heavy per byte, which adaptive execution would otherwise pack into a few tasks."""
-    spark = df.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return df.repartition(tasks, *keys).groupBy(*keys)
+    return df.repartition(all_tasks(df.sparkSession), *keys).groupBy(*keys)
 
 
 def reduce_blocks(
@@ -111,7 +112,7 @@ def reduce_blocks(
 
 @dataclass(frozen=True)
 class Moments:
-    """The count, mean and centred cross products of vectors: all that least squares and PCA need.
+    """The count, mean and centred cross products of vectors: all that correlations and PCA need.
 
     Merging follows Chan, Golub and LeVeque (1979). It loses no precision to large means, and a constant
     dimension keeps a scatter of exactly 0.
@@ -128,14 +129,19 @@ class Moments:
         shifted = rows - rows[0]
         offset = shifted.mean(axis=0)
         shifted -= offset
-        return cls(len(rows), rows[0] + offset, shifted.T @ shifted)
+        return cls(len(rows), rows[0] + offset, cls._scatter_of(shifted))
+
+    @staticmethod
+    def _scatter_of(centred: np.ndarray, *others: np.ndarray) -> np.ndarray:
+        return sum(others, centred.T @ centred)
 
     def __add__(self, other: Moments) -> Moments:
         if not (self.count and other.count):
             return self if self.count else other
         count, gap = self.count + other.count, other.mean - self.mean
-        between = np.outer(gap, gap) * (self.count * other.count / count)
-        return Moments(count, self.mean + gap * (other.count / count), self.scatter + other.scatter + between)
+        between = gap[None] * math.sqrt(self.count * other.count / count)
+        scatter = self._scatter_of(between, self.scatter, other.scatter)
+        return type(self)(count, self.mean + gap * (other.count / count), scatter)
 
     def pack(self) -> np.ndarray:
         return np.vstack([np.full_like(self.mean, self.count), self.mean, self.scatter])
@@ -145,18 +151,54 @@ class Moments:
         return cls(packed[0, 0], packed[1], packed[2:])
 
 
+class FactoredMoments(Moments):
+    """Moments whose ``scatter`` is held as the triangular factor R of a QR decomposition, for least squares.
+
+    Cross products square the ratio between large and small values, so that one extreme row can make two features
+    look collinear. The factor keeps that ratio as it is.
+    """
+
+    @staticmethod
+    def _scatter_of(centred: np.ndarray, *others: np.ndarray) -> np.ndarray:
+        factor = np.linalg.qr(np.vstack([*others, centred]), "r")
+        return np.pad(factor, [(0, factor.shape[1] - len(factor)), (0, 0)])
+
+    def least_squares(self, ridge: float = 0.0) -> LinearFit:
+        """Fit the last dimension on the others. Collinear ones share their weight, and a constant one gets 0."""
+        factor, target, mean = self.scatter[:, :-1], self.scatter[:, -1], self.mean[:-1]
+        spread = np.square(factor).sum(axis=0)
+        # Rounding errors follow the size of a feature's values, so at unit size one tolerance suits all features.
+        scale = np.divide(1, np.sqrt(spread + self.count * mean**2 + ridge), out=np.zeros(len(mean)), where=spread > 0)
+        left, strengths, right = np.linalg.svd(np.vstack([factor * scale, np.diag(scale * ridge**0.5)]), False)
+        kept = strengths > _COLLINEAR
+        weights = scale * (target @ left[: len(target), kept] / strengths[kept] @ right[kept])
+        error = np.square(factor @ weights - target).sum() / self.count
+        return LinearFit(float(self.mean[-1] - mean @ weights), weights, float(error), bool(kept.all()))
+
+
+class LinearFit(NamedTuple):
+    intercept: float
+    weights: np.ndarray
+    mse: float
+    is_unique: bool
+
+
 def gather_moments(
-    df: DataFrame, width: int, to_groups: Callable[[pa.RecordBatch], list[np.ndarray]], groups: int = 1
+    df: DataFrame,
+    width: int,
+    to_groups: Callable[[pa.RecordBatch], Iterable[np.ndarray]],
+    groups: int = 1,
+    kind: type[Moments] = Moments,
 ) -> list[Moments]:
     """The moments of a few groups of vectors in one pass. ``to_groups`` turns a batch into a matrix per group."""
 
     def summarize(batch: pa.RecordBatch) -> np.ndarray:
-        return np.array([Moments.of(rows).pack() for rows in to_groups(batch)])
+        return np.array([kind.of(rows).pack() for rows in to_groups(batch)])
 
     def merge(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        return np.array([(Moments.unpack(a) + Moments.unpack(b)).pack() for a, b in zip(left, right)])
+        return np.array([(kind.unpack(a) + kind.unpack(b)).pack() for a, b in zip(left, right)])
 
-    return [Moments.unpack(packed) for packed in reduce_blocks(df, summarize, (groups, width + 2, width), merge)]
+    return [kind.unpack(packed) for packed in reduce_blocks(df, summarize, (groups, width + 2, width), merge)]
 
 
 def vector_moments(df: DataFrame, vector: str) -> Moments:

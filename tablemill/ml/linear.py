@@ -1,33 +1,37 @@
 """Exact least squares from one pass over the rows.
 
 A full set of category indicators is always collinear. MLlib then falls back to an iterative solver, so here
-the small system of moments is solved directly, by its minimum-norm solution.
+the rows are reduced to a small triangular factor, which is solved directly, by its minimum-norm solution.
 """
 
 from __future__ import annotations
 
 import operator
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import reduce
 from typing import Literal
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.feature import RFormula, RFormulaModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablemill.functions.bins import ordinal_code
-from tablemill.functions.columns import add_up, all_of, all_present, constant, require_columns, to_column
-from tablemill.ml.blocks import Moments, gather_moments
+from tablemill.functions.bins import look_up, ordinal_code
+from tablemill.functions.columns import add_up, all_of, all_present, require_columns, text_columns, to_column, varies
+from tablemill.ml.blocks import FactoredMoments, gather_moments
 from tablemill.ml.design import FeatureEncoder
 from tablemill.ml.persistence import saveable
+from tablemill.operators.reshaping import stack_columns
 
-# The moments grow with the square of the features. Wider problems go to MLlib's sparse iterative solver.
+# The factor grows with the square of the features. Wider problems go to MLlib's sparse iterative solver.
 MAX_DIRECT_FEATURES = 1024
-# Directions with less than this share of the greatest variance count as exactly collinear.
-_COLLINEAR = 1e-12
+MAX_ITERATIONS = 10_000
+# Its result is accepted only if the residuals' covariance with every feature, in standard units, is at most this.
+GRADIENT_TOLERANCE = 1e-6
 
 
 @saveable
@@ -59,7 +63,7 @@ class LinearModel:
         """The sum before the link; null when a feature is null or a text is unseen."""
         terms = [to_column(name).cast("double") * weight for name, weight in self.weights.items()]
         for name, by_value in self.offsets.items():
-            terms.append(F.try_element_at(constant(by_value, "map<string,double>"), F.col(name)))
+            terms.append(look_up(name, by_value, "double"))
         return add_up([F.lit(self.intercept), *terms])
 
     def transform(self, df: DataFrame) -> DataFrame:
@@ -88,30 +92,66 @@ def fit_least_squares(
     train = train.where(all_present([*features, "_target"]))
     encoder = FeatureEncoder.fit(train, features)
     if len(encoder.slots(one_hot=True)) <= max_direct_features:
-        intercept, coefficients = _solve(_design_moments(train, encoder, F.lit(0), groups=1)[0], ridge)
+        model = _solve(_design_moments(train, encoder, F.lit(0), groups=1)[0], encoder, ridge)
     else:
-        intercept, coefficients = _solve_iteratively(train, encoder, ridge)
-    return _as_model(encoder, intercept, coefficients, "log" if log_target else "identity")
+        model = _solve_iteratively(train, encoder, ridge)
+    if model is None:
+        raise ValueError("there are no complete rows to fit on")
+    return replace(model, link="log") if log_target else model
 
 
-def cross_predict(df: DataFrame, features: Sequence[str], label: str, fold: str, folds: int) -> DataFrame:
+def cross_predict(
+    df: DataFrame,
+    features: Sequence[str],
+    label: str,
+    fold: str,
+    folds: int,
+    max_direct_features: int = MAX_DIRECT_FEATURES,
+) -> DataFrame:
     """Give each complete row the ``prediction`` of a least squares fit on all folds but its own.
 
-    ``fold`` is a column of numbers from 0. Moments add up, so one pass serves all the fits.
+    ``fold`` is a column of numbers from 0. Factors can be merged, so one pass serves all the direct fits.
     """
     rows = df.where(all_present([*features, label]))
-    encoder = FeatureEncoder.fit(rows, features)
-    per_fold = _design_moments(rows.withColumn("_target", F.col(label)), encoder, F.col(fold), folds)
-    predictions = []
-    for held_out in range(folds):
-        others = reduce(operator.add, per_fold[:held_out] + per_fold[held_out + 1 :])
-        if others.count:
-            model = _as_model(encoder, *_solve(others, ridge=0.0), "identity")
-            predictions.append(F.when(F.col(fold) == held_out, model.linear_sum()))
+    encoder, train = FeatureEncoder.fit(rows, features), rows.withColumn("_target", F.col(label).cast("double"))
+    if len(encoder.slots(one_hot=True)) <= max_direct_features:
+        each = _design_moments(train, encoder, F.col(fold), folds)
+        models = [_solve(reduce(operator.add, each[:at] + each[at + 1 :]), encoder, 0.0) for at in range(folds)]
+    else:
+        models = [_solve_iteratively(train.where(F.col(fold) != at), encoder, 0.0) for at in range(folds)]
+    predictions = [F.when(F.col(fold) == at, model.linear_sum()) for at, model in enumerate(models) if model]
     return rows.withColumn("prediction", F.coalesce(*predictions, F.lit(None).cast("double")))
 
 
-def _design_moments(rows: DataFrame, encoder: FeatureEncoder, group: Column, groups: int) -> list[Moments]:
+@saveable
+@dataclass(frozen=True)
+class FormulaModel:
+    """A linear model on the terms of an R-style formula. Rows with a null or an unseen text are left out."""
+
+    formula: RFormulaModel
+    linear: LinearModel
+
+    @classmethod
+    def fit(cls, train: DataFrame, formula: str) -> FormulaModel:
+        # MLlib gathers the categories without a limit, so their number is checked first.
+        FeatureEncoder.fit(train, text_columns(train))
+        fitted = RFormula(formula=formula, featuresCol="_terms", labelCol="_label", handleInvalid="skip").fit(train)
+        rows = fitted.transform(train)
+        names = [f"_term_{at}" for at in range(rows.schema["_terms"].metadata["ml_attr"]["num_attrs"])]
+        return cls(fitted, fit_least_squares(_with_terms(rows, names), names, "_label"))
+
+    def transform(self, df: DataFrame) -> DataFrame:
+        scored = self.linear.transform(_with_terms(self.formula.transform(df), list(self.linear.weights)))
+        return scored.drop("_terms", "_label", *self.linear.weights)
+
+
+def _with_terms(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    # As a generator the conversion is done once per row, not once per term.
+    rows = rows.withColumn("_terms", F.explode(F.array(vector_to_array("_terms"))))
+    return rows.withColumns({name: F.col("_terms")[at] for at, name in enumerate(names)})
+
+
+def _design_moments(rows: DataFrame, encoder: FeatureEncoder, group: Column, groups: int) -> list[FactoredMoments]:
     """Per group, the moments of (numbers, indicators, target). Indicators are only expanded inside the task."""
     first_indicator = width = len(encoder.numbers)
     positions = []
@@ -130,38 +170,46 @@ def _design_moments(rows: DataFrame, encoder: FeatureEncoder, group: Column, gro
         return [design[in_group == number] for number in range(groups)]
 
     numbers = [to_column(name).cast("double") for name in ["_target", *encoder.numbers]]
-    return gather_moments(rows.select(group.alias("_group"), *numbers, *positions), width + 1, to_groups, groups)
+    coded = rows.select(group.alias("_group"), *numbers, *positions)
+    return gather_moments(coded, width + 1, to_groups, groups, FactoredMoments)
 
 
-def _solve(moments: Moments, ridge: float) -> tuple[float, np.ndarray]:
-    if not moments.count:
-        raise ValueError("there are no complete rows to fit on")
-    gram, cross = moments.scatter[:-1, :-1], moments.scatter[:-1, -1]
-    varies = np.diag(gram) > 0
-    # At unit variance one tolerance suits features of any magnitude.
-    scale = np.zeros(len(cross))
-    scale[varies] = 1 / np.sqrt(np.diag(gram)[varies] + ridge)
-    system = (gram + ridge * np.eye(len(cross))) * np.outer(scale, scale)
-    coefficients = scale * np.linalg.lstsq(system, cross * scale, rcond=_COLLINEAR)[0]
-    return moments.mean[-1] - moments.mean[:-1] @ coefficients, coefficients
+def _solve(moments: FactoredMoments, encoder: FeatureEncoder, ridge: float) -> LinearModel | None:
+    return _as_model(encoder, *moments.least_squares(ridge)[:2]) if moments.count else None
 
 
-def _solve_iteratively(train: DataFrame, encoder: FeatureEncoder, ridge: float) -> tuple[float, np.ndarray]:
+def _solve_iteratively(train: DataFrame, encoder: FeatureEncoder, ridge: float) -> LinearModel | None:
     train = train.withColumns({name: to_column(name).cast("double") for name in encoder.numbers})
-    rows, deviation, *means = train.agg(F.count("*"), F.stddev_pop("_target"), *map(F.avg, encoder.numbers)).first()
+    rows, deviation, *means = train.agg(F.count("*"), F.stddev("_target"), *map(F.avg, encoder.numbers)).first()
+    if not rows:
+        return None
     # The solver stops early on a number whose mean dwarfs its deviation.
     centred = train.withColumns({name: F.col(name) - mean for name, mean in zip(encoder.numbers, means)})
     # MLlib's penalty applies to the mean loss on a standardised label.
-    learner = LinearRegression(
-        labelCol="_target", regParam=ridge * deviation / rows, standardization=False, solver="l-bfgs", tol=1e-12
-    )
-    fitted = learner.setMaxIter(1000).fit(encoder.vectorize(centred, one_hot=True))
+    penalty = ridge * (deviation or 0) / rows
+    learner = LinearRegression(labelCol="_target", regParam=penalty, standardization=False, solver="l-bfgs", tol=1e-15)
+    fitted = learner.setMaxIter(MAX_ITERATIONS).fit(encoder.vectorize(centred, one_hot=True))
     coefficients = fitted.coefficients.toArray()
-    return fitted.intercept - coefficients[: len(means)] @ means, coefficients
+    slope = _steepest_slope(centred, _as_model(encoder, fitted.intercept, coefficients), ridge)
+    if deviation and not slope <= GRADIENT_TOLERANCE * deviation * rows**0.5:
+        raise ArithmeticError(f"least squares did not converge in {fitted.summary.totalIterations} iterations")
+    return _as_model(encoder, fitted.intercept - coefficients[: len(means)] @ means, coefficients)
+
+
+def _steepest_slope(centred: DataFrame, model: LinearModel, ridge: float) -> float:
+    """The largest component of the loss's gradient over all rows, with every feature at unit length."""
+    rows = centred.withColumn("_residual", F.col("_target") - model.linear_sum())
+    numbers = stack_columns(rows, list(model.weights), "double", ["_residual"]).groupBy("column_name")
+    numbers = numbers.agg(F.sum(F.col("value") * F.col("_residual")), F.when(varies("value"), F.sum(F.pow("value", 2))))
+    texts = stack_columns(rows, list(model.offsets), "string", ["_residual"]).groupBy("column_name", "value")
+    terms = [(model.weights[name], *sums) for name, *sums in numbers.collect()]
+    for name, value, *sums in texts.agg(F.sum("_residual"), F.count("*")).collect():
+        terms.append((model.offsets[name][value], *sums))
+    return max((abs(pull - ridge * weight) / square**0.5 for weight, pull, square in terms if square), default=0.0)
 
 
-def _as_model(encoder: FeatureEncoder, intercept: float, coefficients: np.ndarray, link: str) -> LinearModel:
+def _as_model(encoder: FeatureEncoder, intercept: float, coefficients: np.ndarray) -> LinearModel:
     remaining = iter((coefficients + 0.0).tolist())
     weights = dict(zip(encoder.numbers, remaining))
     offsets = {name: dict(zip(values, remaining)) for name, values in encoder.categories.items()}
-    return LinearModel(float(intercept), weights, offsets, link)
+    return LinearModel(float(intercept), weights, offsets)

@@ -5,16 +5,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import RFormula
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablemill.ml.design import FeatureEncoder, features_by_type
-from tablemill.ml.linear import LinearModel, fit_least_squares
+from tablemill.ml.design import features_by_type
+from tablemill.ml.linear import FormulaModel, LinearModel, fit_least_squares
 from tablemill.ml.metrics import regression_metrics
-from tablemill.ml.persistence import load_model
+from tablemill.ml.persistence import load_model, save_model
 from tablemill.ml.tracking import RunLog, metric, param
 from tablemill.operators.quantiles import group_quantiles
 from tablemill.operators.reshaping import union_all
@@ -95,18 +92,14 @@ def price_log_regression(spark: SparkSession, data_dir: str, output_dir: str | N
 def price_formula_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, formula: str = SIZE_BY_ROOM_TYPE
 ) -> DataFrame:
-    """Fit a linear model given as an R-style formula, which allows interactions, as a plain MLlib pipeline.
+    """Fit a linear model given as an R-style formula, which allows interactions.
 
-    The pipeline is saved, reloaded and applied to the listings whose text values it has seen.
+    The model is saved, reloaded and applied to the listings whose text values it has seen.
     """
     listings = model_rows(spark, data_dir)
-    train = in_split(listings, "train").drop(KEY, SPLIT)
-    # MLlib gathers the categories without a limit, so their number is checked first.
-    FeatureEncoder.fit(train, TEXTS)
-    pipeline = Pipeline(stages=[RFormula(formula=formula, handleInvalid="skip"), LinearRegression(tol=1e-12)])
-    path = Workspace(spark, "price_formula", output_dir).path("pipeline")
-    pipeline.fit(train).write().overwrite().save(path)
-    return PipelineModel.load(path).transform(listings).select(KEY, SPLIT, PRICE, "prediction")
+    path = Workspace(spark, "price_formula", output_dir).path("model")
+    save_model(spark, FormulaModel.fit(in_split(listings, "train").drop(KEY, SPLIT), formula), path)
+    return load_model(spark, path).transform(listings).select(KEY, SPLIT, PRICE, "prediction")
 
 
 def _recorded_errors() -> list[Column]:

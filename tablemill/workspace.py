@@ -89,6 +89,11 @@ def partition_count(df: DataFrame) -> int:
     return df.rdd.getNumPartitions()
 
 
+def all_tasks(spark: SparkSession) -> int:
+    """A number of partitions that keeps the whole cluster busy, for work that is heavy per byte."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Give compact stored data a partition per core before expensive work per row; larger data is left alone."""
     cores = df.sparkSession.sparkContext.defaultParallelism

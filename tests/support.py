@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from contextlib import contextmanager
+from fractions import Fraction
 
 import numpy as np
 import pandas as pd
@@ -74,6 +75,19 @@ def least_squares(train: pd.DataFrame, features: list[str], target, rows_to_scor
     return (scored - design.mean()).to_numpy() @ weights + target.mean()
 
 
+def exact_least_squares(features: pd.DataFrame, target, ridge: float = 0.0) -> list[float]:
+    """The intercept and the weights, from the normal equations in exact fractions."""
+    design = np.vectorize(Fraction)(np.column_stack([np.ones(len(features)), features, target]))
+    system = design[:, :-1].T @ design
+    for at in range(1, len(system)):
+        system[at, at] += Fraction(ridge)
+    for at in range(len(system)):
+        pivot = system[at] / system[at, at]
+        system -= np.outer(system[:, at], pivot)
+        system[at] = pivot
+    return [float(value) for value in system[:, -1]]
+
+
 def all_squared_distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
     return np.column_stack([((points - other) ** 2).sum(axis=1) for other in others])
 

@@ -1,34 +1,32 @@
-"""A caller's own single-machine learner, fitted once per group.
-
-Such a learner needs its rows in memory. A group that is too large for that is cut, in the order of its features,
-into *pieces* that each get a model. Every row is used, and a row is answered by the piece that it falls in.
-"""
+"""A caller's own learner, fitted once per group on all of that group's rows, however many they are."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Any, Protocol
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame
 
-from tablemill.functions.columns import all_present, require_columns
-from tablemill.ml.blocks import in_all_tasks
+from tablemill.functions.columns import all_present
 from tablemill.ml.persistence import saveable
-from tablemill.ml.routing import ROWS_PER_PART, score_by_group
+from tablemill.ml.routing import ROWS_PER_PART, GroupParts, score_by_group
 from tablemill.ml.scoring import Predictor
-from tablemill.operators.changes import as_of_join
-from tablemill.operators.ordering import number_within
 from tablemill.workspace import materialize_columns
 
-Learner = Callable[[pd.DataFrame, pd.Series], Predictor]
 
-ROWS_PER_PIECE = 50_000
+class Learner(Protocol):
+    """Learns in three steps, so that no task needs all the rows. A summary must not grow with its rows."""
+
+    def summarize(self, features: pd.DataFrame, labels: pd.Series) -> Any: ...
+
+    def merge(self, one: Any, other: Any) -> Any: ...
+
+    def finish(self, summary: Any) -> Predictor: ...
 
 
 @saveable
@@ -36,8 +34,7 @@ ROWS_PER_PIECE = 50_000
 class GroupPredictors:
     """Pickled predictors that act as one model. Scoring runs their code, so only load ones that you trust.
 
-    ``models`` has a row per group and ``piece``: the features it ``starts`` at, ``n_used``, the training ``mse``
-    and the ``predictor``.
+    ``models`` has a row per group with ``n_used`` and the ``predictor``.
     """
 
     by: str
@@ -47,24 +44,12 @@ class GroupPredictors:
 
     def transform(self, df: DataFrame, rows_per_part: int = ROWS_PER_PART) -> DataFrame:
         """Add ``prediction``; null where the group has no model or a feature is null."""
-        by, features = self.by, self.features
-        require_columns(df, [by, self.key, *features])
-        later_pieces = self.models.where(F.col("piece") > 0).select(by, "starts", "piece")
-        placed = df.withColumn("piece", F.lit(None).cast("bigint"))
-        if not later_pieces.isEmpty():
-            located = df.withColumn("_at", _position(features))
-            placed = as_of_join(located, later_pieces, [by], "_at", ["starts", "piece"])
 
         def predict(model: pa.Scalar, rows: pa.Table) -> np.ndarray:
             return cloudpickle.loads(model.as_py()).predict(rows.to_pandas())
 
-        placed, models = placed.fillna(0, "piece"), self.models.select(by, "piece", "predictor")
-        scored = score_by_group(placed, models, self.key, features, predict, rows_per_part)
-        return scored.select(*df.columns, "prediction")
-
-
-def _position(features: Sequence[str]) -> Column:
-    return F.array(*(F.col(name).cast("double") for name in features))
+        models = self.models.select(self.by, "predictor")
+        return score_by_group(df, models, self.key, self.features, predict, rows_per_part)
 
 
 def fit_per_group(
@@ -74,27 +59,20 @@ def fit_per_group(
     features: Sequence[str],
     label: str,
     learner: Learner,
-    rows_per_piece: int = ROWS_PER_PIECE,
+    rows_per_part: int = ROWS_PER_PART,
 ) -> GroupPredictors:
-    """Call ``learner(features, labels)`` on each group's complete rows, in equal pieces if they are too many."""
+    """Fit one predictor on the complete rows of each group. ``rows_per_part`` only sizes the tasks."""
     features = list(features)
     rows = df.where(all_present([by, *features, label])).select(by, key, *features, label)
-    ranked = number_within(rows, [by], [*features, key], "_place", "_rows")
-    piece = F.call_function("div", (F.col("_place") - 1) * F.ceil(F.col("_rows") / rows_per_piece), F.col("_rows"))
-    pieces = ranked.withColumns({"piece": piece, "starts": _position(features)})
-    identity = pieces.select(by, "piece", "starts").schema
-
-    def fit(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by("_place")
-        inputs, labels = rows.select(features).to_pandas(), rows[label].to_pandas()
-        predictor = learner(inputs, labels)
-        fitted = {
-            "n_used": [rows.num_rows],
-            "mse": [np.mean((np.asarray(predictor.predict(inputs)) - labels.to_numpy()) ** 2)],
-            "predictor": [cloudpickle.dumps(predictor)],
-        }
-        return pa.table({name: rows[name][:1] for name in identity.names} | fitted)
-
-    schema = StructType([*identity, *StructType.fromDDL("n_used bigint, mse double, predictor binary")])
-    models = in_all_tasks(pieces, by, "piece").applyInArrow(fit, schema)
+
+    def summarize(part: pa.Table) -> tuple[int, Any]:
+        part = part.sort_by(key)
+        return part.num_rows, learner.summarize(part.select(features).to_pandas(), part[label].to_pandas())
+
+    models = GroupParts.deal(rows, [by], [key], rows_per_part).reduce(
+        summarize,
+        lambda one, other: (one[0] + other[0], learner.merge(one[1], other[1])),
+        lambda counted: (counted[0], cloudpickle.dumps(learner.finish(counted[1]))),
+        "n_used bigint, predictor binary",
+    )
     return GroupPredictors(by, key, features, materialize_columns(models))

@@ -1,43 +1,42 @@
 """One random forest per group, for many groups of any size, in one job.
 
-Handing a group's rows to one task fails as soon as a group is large. Like every histogram-based tree learner,
-this one only splits between bins, so the rows can first be added up per *cell*, a combination of bins. Spark
-does that with partial aggregation. A task then sees at most ``MAX_CELLS`` rows of a group, yet every row
-counts. The bins get coarse beyond five or six features; for wide tables fit MLlib forests instead.
+Trees grow a level at a time from histograms: sums of weights and labels per tree, node, feature and bin. These add
+up over any division of the rows. A group that fits in a task goes through all levels there, and larger groups take
+one Spark pass per level over their parts. Both ways give the same forest.
 """
 
 from __future__ import annotations
 
-import zlib
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from tablemill.functions.columns import all_present
+from tablemill.functions.columns import all_present, constant
 from tablemill.functions.hashing import SEED
-from tablemill.ml.blocks import in_all_tasks
+from tablemill.ml.blocks import as_matrix
 from tablemill.ml.persistence import saveable
-from tablemill.ml.routing import ROWS_PER_PART, score_by_group
-from tablemill.operators.joins import broadcast_if_small
+from tablemill.ml.routing import ROWS_PER_PART, GroupParts, score_by_group
 from tablemill.operators.ordering import latest_per_key
 from tablemill.sources.versioned import VersionedTable
 from tablemill.workspace import in_few_tasks, materialize
 
-MAX_CELLS = 2**16
-MAX_BINS = 32
+# A feature is cut at its group's quantiles, which lie closer in the tails, and at even steps over its whole range.
+_QUANTILE_CUTS = ((1 - np.cos(np.linspace(0, np.pi, 41))) / 2).tolist()
+_EVEN_CUTS = 16
+# The cumulative Poisson distribution with mean 1, by which a row is drawn for each tree.
+_POISSON = np.cumsum(np.exp(-1) / np.cumprod([1, *range(1, 18)]))
 
 # A forest is a set of arrays over its nodes, the roots first. A row moves on to the node ``left``, or to the one
-# after that if its bin of ``feature`` is above ``cut``. A leaf points at itself.
+# after that if its ``feature`` is above ``cut``. A leaf points at itself.
 _MODEL_COLUMNS = (
-    "n_used bigint, label_variance double, mse double, forest struct<"
-    "low: array<double>, width: array<double>, bins: int, trees: int, least: double, greatest: double, "
-    "feature: array<tinyint>, cut: array<tinyint>, left: array<int>, value: array<double>>"
+    "n_used bigint, label_variance double, mse double, forest struct<trees: int, least: double, greatest: double, "
+    "feature: array<smallint>, cut: array<double>, left: array<int>, value: array<double>>"
 )
 
 
@@ -68,102 +67,167 @@ def fit_forest_per_group(
     trees: int = 16,
     max_depth: int = 7,
     seed: int = SEED,
+    rows_per_part: int = 5 * ROWS_PER_PART,
 ) -> GroupForests:
     """Fit bagged squared-error trees for each group, on all its complete rows and on no others."""
-    bins = min(MAX_BINS, int(MAX_CELLS ** (1 / len(features)) + 1e-9))
-    if bins < 2:
-        raise ValueError(f"{len(features)} features are too many for {MAX_CELLS} cells")
-    rows = df.where(all_present([by, *features, label]))
-    rows = rows.select(by, *(F.col(name).cast("double") for name in [*features, label]))
-    grids = materialize(_grids(in_few_tasks(rows), by, features, bins))
-
-    cell = F.lit(0)
-    for at, name in enumerate(features):
-        position = (F.col(name) - F.col("_low")[at]) / F.col("_width")[at]
-        cell = cell * bins + F.floor(F.least(F.greatest(position, F.lit(0)), F.lit(bins - 1)))
-    cells = (
-        rows.join(broadcast_if_small(grids), by)
-        .groupBy(by, cell.alias("_cell"))
-        .agg(
-            F.count("*").alias("_count"),
-            F.avg(label).alias("_mean"),
-            F.var_pop(label).alias("_variance"),
-            F.min(label).alias("_least"),
-            F.max(label).alias("_greatest"),
-        )
+    values = [F.col(name).cast("double") for name in features]
+    rows = df.where(all_present([by, *features, label])).select(
+        by,
+        F.xxhash64(F.lit(seed), key).alias("draw"),
+        F.array(*values).alias("values"),
+        F.col(label).cast("double").alias("label"),
     )
-    schema = StructType([rows.schema[by], *StructType.fromDDL(_MODEL_COLUMNS)])
-    arrow_schema, shape = to_arrow_schema(schema), (bins,) * len(features)
-
-    def fit(cells: pa.Table, grid: pa.Table) -> pa.Table:
-        group, cells = grid["_group"][0].as_py(), cells.sort_by("_cell")
-        count, mean, variance = (cells[name].to_numpy() for name in ("_count", "_mean", "_variance"))
-        binned = np.column_stack(np.unravel_index(cells["_cell"].to_numpy(), shape))
-        draws = np.random.default_rng([seed, zlib.crc32(str(group).encode())])
-        forest = _grow(binned, count, mean, bins, trees, max_depth, draws) | {
-            "low": grid["_low"][0].as_py(),
-            "width": grid["_width"][0].as_py(),
-            "least": cells["_least"].to_numpy().min(),
-            "greatest": cells["_greatest"].to_numpy().max(),
-        }
-
-        def error(predictions: np.ndarray) -> float:
-            return np.average(variance + (mean - predictions) ** 2, weights=count)
-
-        result = (group, count.sum(), error(np.average(mean, weights=count)), error(_predict(forest, binned)), forest)
-        return pa.Table.from_pylist([dict(zip(arrow_schema.names, result))], arrow_schema)
-
-    paired = in_all_tasks(cells, by).cogroup(in_all_tasks(grids.withColumnRenamed(by, "_group"), "_group"))
-    return GroupForests(by, key, list(features), paired.applyInArrow(fit, schema))
-
-
-def _grids(rows: DataFrame, by: str, features: Sequence[str], bins: int) -> DataFrame:
-    """Each group's equal-width bins. They span its central 99%, so an outlier cannot squeeze the rest into one."""
-    spans = [F.percentile_approx(name, [0.005, 0.995], 1000) for name in features]
-    widths = (F.coalesce(F.nullif((span[1] - span[0]) / bins, F.lit(0.0)), F.lit(1.0)) for span in spans)
-    return rows.groupBy(by).agg(F.array(*(span[0] for span in spans)).alias("_low"), F.array(*widths).alias("_width"))
-
-
-def _grow(
-    binned: np.ndarray,
-    count: np.ndarray,
-    mean: np.ndarray,
-    bins: int,
-    trees: int,
-    max_depth: int,
-    draws: np.random.Generator,
-) -> dict:
-    """Grow all trees of a forest together, a level at a time, each on a Poisson bootstrap of the rows."""
-    drawn = draws.poisson(count, (trees, len(count)))
-    drawn[~drawn.any(axis=1)] = count
-    node, cell = np.nonzero(drawn)
-    weight, nodes, first, levels = drawn[node, cell], trees, 0, []
-    for depth in range(max_depth + 1):
-        size = np.bincount(node, weight, nodes)
-        value = np.bincount(node, weight * mean[cell], nodes) / size
-        gains = np.zeros((nodes, binned.shape[1], bins))
-        if depth < max_depth:
-            residual = weight * (mean[cell] - value[node])
-            for at, column in enumerate(binned.T):
-                slot = node * bins + column[cell]
-                size_left = np.bincount(slot, weight, nodes * bins).reshape(nodes, bins).cumsum(axis=1)
-                sum_left = np.bincount(slot, residual, nodes * bins).reshape(nodes, bins).cumsum(axis=1)
-                balance = size_left * (size[:, None] - size_left)
-                np.divide(sum_left**2, balance, out=gains[:, at], where=balance > 0)
-        feature, cut = np.divmod(gains.reshape(nodes, -1).argmax(axis=1), bins)
-        splits = gains.any(axis=(1, 2))
-        child = 2 * (np.cumsum(splits) - 1)
-        left = np.where(splits, first + nodes + child, first + np.arange(nodes))
-        cut = np.where(splits, cut, bins)
-        levels.append((np.int8(feature), np.int8(cut), np.int32(left), np.where(splits, 0.0, value)))
-        if not splits.any():
-            break
-        goes_on = splits[node]
-        node, cell, weight = node[goes_on], cell[goes_on], weight[goes_on]
-        node = child[node] + (binned[cell, feature[node]] > cut[node])
-        first, nodes = first + nodes, 2 * splits.sum()
-    arrays = dict(zip(("feature", "cut", "left", "value"), map(np.concatenate, zip(*levels))))
-    return {"bins": bins, "trees": trees, **arrays}
+    levels = constant(_QUANTILE_CUTS, "array<double>")
+    quantiles = F.array(*(F.percentile_approx(F.col("values")[at], levels, 1000) for at in range(len(features))))
+    outlines = in_few_tasks(rows).groupBy(by)
+    outlines = outlines.agg(quantiles.alias("quantiles"), F.percentile_approx("label", [0, 0.5, 1], 10).alias("labels"))
+    parts = GroupParts.deal(rows, [by], ["draw"], rows_per_part)
+
+    def plant(outline: pa.Table) -> _Growth:
+        return _Growth.start(outline["quantiles"][0].as_py(), outline["labels"][0].as_py(), trees)
+
+    def fit_whole(part: pa.Table, outline: pa.Table) -> tuple:
+        growth = plant(outline)
+        sample = growth.bootstrap(part)
+        for _ in range(max_depth):
+            growth = growth.grown(growth.histograms(sample))
+        return growth.result(growth.errors(part))
+
+    def among(condition: str) -> tuple[GroupParts, DataFrame]:
+        return replace(parts, rows=parts.rows.where(condition)), parts.counted(outlines).where(condition).drop("_parts")
+
+    small, known = among("_parts = 1")
+    models = replace(small, most=1).reduce(fit_whole, None, tuple, _MODEL_COLUMNS, known)
+    if parts.most > 1:
+        models = models.union(_fit_in_passes(*among("_parts > 1"), plant, max_depth))
+    return GroupForests(by, key, list(features), models)
+
+
+def _fit_in_passes(
+    parts: GroupParts, outlines: DataFrame, plant: Callable[[pa.Table], _Growth], max_depth: int
+) -> DataFrame:
+    def restore(state: pa.Table) -> _Growth:
+        return cloudpickle.loads(state["growth"][0].as_py()) if "growth" in state.column_names else plant(state)
+
+    def histograms(part: pa.Table, state: pa.Table) -> tuple:
+        return (growth := restore(state)), growth.histograms(growth.bootstrap(part))
+
+    def errors(part: pa.Table, state: pa.Table) -> tuple:
+        return (growth := restore(state)), growth.errors(part)
+
+    def add(one: tuple, other: tuple) -> tuple:
+        return one[0], one[1] + other[1]
+
+    def grow(summed: tuple) -> list[bytes]:
+        return [cloudpickle.dumps(summed[0].grown(summed[1]))]
+
+    states, parts = outlines, replace(parts, rows=materialize(parts.rows))
+    for _ in range(max_depth):
+        states = materialize(parts.reduce(histograms, add, grow, "growth binary", states))
+    return parts.reduce(errors, add, lambda summed: summed[0].result(summed[1]), _MODEL_COLUMNS, states)
+
+
+@dataclass
+class _Sample:
+    """Rows with their ``bins``, and one entry for each row that a tree has drawn, at the ``node`` it has reached."""
+
+    values: np.ndarray
+    bins: np.ndarray
+    row: np.ndarray
+    node: np.ndarray
+    weight: np.ndarray
+    weighted_label: np.ndarray
+
+
+@dataclass(frozen=True)
+class _Growth:
+    """One group's forest so far, of whose nodes the last ``open`` may still split. Labels count from ``centre``."""
+
+    cuts: np.ndarray
+    centre: float
+    forest: dict
+    open: int
+
+    @classmethod
+    def start(cls, quantiles: list[list[float]], labels: list[float], trees: int) -> _Growth:
+        cuts = np.sort([[*known[:-1], *np.linspace(known[0], known[-1], _EVEN_CUTS + 1)[1:-1]] for known in quantiles])
+        least, centre, greatest = labels
+        forest = {"trees": trees, "least": least, "greatest": greatest, **_leaves(0, np.full(trees, centre))}
+        return cls(cuts, centre, forest, trees)
+
+    def bootstrap(self, part: pa.Table) -> _Sample:
+        """Draw each row for each tree by the row's own hash, whichever part it is in."""
+        part, trees = part.sort_by("draw"), self.forest["trees"]
+        values, draw = as_matrix(part["values"]), part["draw"].to_numpy()
+        chances = pd.util.hash_array((draw + np.arange(trees)[:, None]).ravel()) / 2.0**64
+        drawn = np.searchsorted(_POISSON, chances).reshape(trees, -1)
+        node, row = np.nonzero(drawn)
+        bins, weight = np.array(list(map(np.searchsorted, self.cuts, values.T))), drawn[node, row].astype(float)
+        return _Sample(values, bins, row, node, weight, weight * (part["label"].to_numpy()[row] - self.centre))
+
+    def histograms(self, sample: _Sample) -> np.ndarray:
+        """The sums of the weights and of the weighted labels, per open node, feature and bin."""
+        sample.node = _descend(self.forest, sample.node, sample.values, sample.row)
+        (features, cuts), first = self.cuts.shape, len(self.forest["left"]) - self.open
+        live = np.flatnonzero(sample.node >= first)
+        slots = (sample.node[live] - first) * (cuts + 1) + sample.bins[:, sample.row[live]]
+        addends = sample.weight[live], sample.weighted_label[live]
+        sums = [np.bincount(slot, addend, self.open * (cuts + 1)) for addend in addends for slot in slots]
+        return np.reshape(sums, (2, features, self.open, cuts + 1)).transpose(0, 2, 1, 3)
+
+    def grown(self, histograms: np.ndarray) -> _Growth:
+        """Split every open node where that lowers the squared error most."""
+        if not self.open:
+            return self
+        below = histograms.cumsum(axis=3).reshape(2, self.open, -1)
+        above = below[:, :, -1:] - below
+        mean = below[1, :, -1:] / np.maximum(below[0, :, -1:], 1)
+        balance = below[0] * above[0]
+        gains = np.where(balance > 0, np.abs(below[1] - below[0] * mean) / np.sqrt(np.maximum(balance, 1)), 0)
+        highest = gains.max(axis=1, keepdims=True)
+        node = np.flatnonzero(highest > 1e-12 * np.abs(mean))
+        # Gains that differ only by the order of adding up are ties.
+        best = (gains >= highest * (1 - 1e-9)).argmax(axis=1)[node]
+        feature, cut = np.divmod(best, histograms.shape[3])
+
+        count = len(self.forest["left"])
+        children = np.column_stack([side[1, node, best] / side[0, node, best] for side in (below, above)]).ravel()
+        added = _leaves(count, self.centre + children)
+        forest = self.forest | {name: np.concatenate([self.forest[name], new]) for name, new in added.items()}
+        forest["value"][count - self.open : count] = self.centre + mean[:, 0]
+        node += count - self.open
+        forest["feature"][node], forest["cut"][node] = feature, self.cuts[feature, cut]
+        forest["left"][node] = added["left"][::2]
+        return replace(self, forest=forest, open=len(children))
+
+    def errors(self, part: pa.Table) -> np.ndarray:
+        """The number of rows, and the sums of their labels, squared labels and squared errors."""
+        part = part.sort_by("draw")
+        labels = part["label"].to_numpy()
+        centred, errors = labels - self.centre, labels - _predict(self.forest, as_matrix(part["values"]))
+        return np.array([len(labels), centred.sum(), np.square(centred).sum(), np.square(errors).sum()])
+
+    def result(self, errors: np.ndarray) -> tuple:
+        _, mean, mean_square, mse = errors / errors[0]
+        return int(errors[0]), mean_square - mean**2, mse, self.forest
+
+
+def _leaves(first: int, values: np.ndarray) -> dict[str, np.ndarray]:
+    own = np.arange(first, first + len(values), dtype=np.int32)
+    return {"feature": np.zeros(len(own), np.int16), "cut": np.full(len(own), np.inf), "left": own, "value": values}
+
+
+def _descend(forest: dict, node: np.ndarray, values: np.ndarray, row: np.ndarray) -> np.ndarray:
+    previous = None
+    while not np.array_equal(node, previous):
+        node, previous = forest["left"][node] + (values[row, forest["feature"][node]] > forest["cut"][node]), node
+    return node
+
+
+def _predict(forest: dict, values: np.ndarray) -> np.ndarray:
+    row, root = np.indices((len(values), forest["trees"]))
+    # The mean of the leaves can only leave the labels' range by a floating-point error.
+    return forest["value"][_descend(forest, root, values, row)].mean(axis=1).clip(forest["least"], forest["greatest"])
 
 
 def _score(stored: pa.StructScalar, features: pa.Table) -> np.ndarray:
@@ -171,18 +235,7 @@ def _score(stored: pa.StructScalar, features: pa.Table) -> np.ndarray:
         name: part.values.to_numpy() if isinstance(part, pa.ListScalar) else part.as_py()
         for name, part in stored.items()
     }
-    values = np.column_stack([column.to_numpy() for column in features.columns]).astype(np.float64)
-    binned = np.clip(np.floor((values - forest["low"]) / forest["width"]), 0, forest["bins"] - 1)
-    return _predict(forest, binned.astype(np.int8))
-
-
-def _predict(forest: dict, binned: np.ndarray) -> np.ndarray:
-    node, previous = np.tile(np.arange(forest["trees"]), (len(binned), 1)), None
-    while not np.array_equal(node, previous):
-        above = np.take_along_axis(binned, forest["feature"][node], axis=1) > forest["cut"][node]
-        node, previous = forest["left"][node] + above, node
-    # The mean of the leaves can only leave the labels' range by a floating-point error.
-    return np.clip(forest["value"][node].mean(axis=1), forest["least"], forest["greatest"])
+    return _predict(forest, np.column_stack([column.to_numpy() for column in features.columns]).astype(np.float64))
 
 
 class GroupModelStore:

@@ -1,70 +1,45 @@
-"""One least squares fit per group, as an aggregation: no group's rows ever meet in one task."""
+"""One least squares fit per group, from QR factors of its parts: no large group's rows ever meet in one task."""
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Sequence
-from itertools import combinations_with_replacement
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablemill.functions.columns import add_up, all_of, all_present, varies
+from tablemill.functions.columns import add_up, all_present
+from tablemill.ml.blocks import FactoredMoments, as_matrix
+from tablemill.ml.routing import ROWS_PER_PART, GroupParts
 
-# A feature follows from the earlier ones when they leave less than this share of its variance.
-_COLLINEAR = 1e-11
 
-
-def fit_linear_per_group(df: DataFrame, by: Sequence[str], features: Sequence[str], label: str) -> DataFrame:
+def fit_linear_per_group(
+    df: DataFrame,
+    by: Sequence[str],
+    features: Sequence[str],
+    label: str,
+    key: str | None = None,
+    rows_per_part: int = 25 * ROWS_PER_PART,
+) -> DataFrame:
     """Per group: ``n_used`` complete rows, the ``intercept``, an array of ``weights`` and the training ``mse``.
 
     The fit is null where it is not unique: too few rows, or a feature that is constant or follows from others.
+    A large group is dealt out by ``key``, or without one by its values.
     """
-    variables = [F.col(name).cast("double") for name in [*features, label]]
-    last = len(features)
-
-    def entry(row: int, column: int) -> Column:
-        return F.col(f"_cov_{row}_{column}")
+    values = F.array(*(F.col(name).cast("double") for name in [*features, label]))
+    rows = df.where(all_present([*by, *features, label]))
+    rows = rows.select(*by, values.alias("_values"), F.xxhash64(key or values).alias("_draw"))
 
-    fits = (
-        df.where(all_present([*by, *features, label]))
-        .groupBy(*by)
-        .agg(
-            F.count("*").alias("n_used"),
-            all_of([F.count("*") > last, *map(varies, features)]).alias("_can_fit"),
-            *(F.avg(variable).alias(f"_mean_{at}") for at, variable in enumerate(variables)),
-            *(
-                F.covar_pop(variables[row], variables[column]).alias(f"_cov_{row}_{column}")
-                for row, column in combinations_with_replacement(range(last + 1), 2)
-            ),
-        )
-        .withColumns({f"_variance_{at}": entry(at, at) for at in range(last)})
-    )
+    def summarize(part: pa.Table) -> FactoredMoments:
+        return FactoredMoments.of(as_matrix(part.sort_by("_draw")["_values"]))
 
-    # Gaussian elimination on each group's covariances. A vanishing pivot is null, and so is all that follows.
-    for step in range(last):
-        is_independent = (entry(step, step) > _COLLINEAR * F.col(f"_variance_{step}")) & F.col("_can_fit")
-        pivot = F.when(is_independent, entry(step, step))
-        fits = fits.withColumns(
-            {
-                f"_cov_{row}_{column}": entry(row, column) - entry(step, row) * entry(step, column) / pivot
-                for row, column in combinations_with_replacement(range(step + 1, last + 1), 2)
-            }
-        )
+    def finish(moments: FactoredMoments) -> tuple:
+        fit = moments.least_squares()
+        return moments.count, *(fit[:3] if fit.is_unique else (None, [None] * len(features), None))
 
-    residual = entry(last, last)
-    weights = [F.col(f"_weight_{at}") for at in range(last)]
-    for at in reversed(range(last)):
-        explained = add_up(entry(at, later) * weights[later] for later in range(at + 1, last))
-        weight = F.try_divide(entry(at, last) - explained, entry(at, at))
-        fits = fits.withColumn(f"_weight_{at}", F.when(residual.isNotNull(), weight))
-    at_means = add_up(weight * F.col(f"_mean_{at}") for at, weight in enumerate(weights))
-    return fits.select(
-        *by,
-        "n_used",
-        (F.col(f"_mean_{last}") - at_means).alias("intercept"),
-        F.array(*weights).alias("weights"),
-        F.when(residual < 0, 0.0).otherwise(residual).alias("mse"),
-    )
+    columns = "n_used bigint, intercept double, weights array<double>, mse double"
+    return GroupParts.deal(rows, by, ["_draw"], rows_per_part).reduce(summarize, operator.add, finish, columns)
 
 
 def score_linear_per_group(df: DataFrame, fits: DataFrame, by: Sequence[str], features: Sequence[str]) -> DataFrame:

@@ -1,21 +1,110 @@
-"""Bringing rows together with their group's model when there are too many models to send to every task."""
+"""Working on groups of any size, and bringing rows together with their group's model.
+
+There may be too many models to send to every task, and too many rows in a group for one. A large group is
+therefore dealt out into *parts*, each of which gets its own copy of whatever belongs to the group.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
+from functools import reduce
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from tablemill.functions.columns import all_present, require_columns
 from tablemill.ml.blocks import in_all_tasks
 from tablemill.operators.joins import broadcast_if_small
+from tablemill.sources.files import as_struct
 from tablemill.workspace import materialize
 
 ROWS_PER_PART = 20_000
+# No task merges more summaries than this.
+_FAN_IN = 32
+
+
+@dataclass(frozen=True)
+class GroupParts:
+    """``rows`` with their ``_part``, the ``large`` groups with their number of ``_parts``, and the ``most`` parts."""
+
+    by: list[str]
+    rows: DataFrame
+    large: DataFrame
+    most: int
+
+    @classmethod
+    def deal(cls, df: DataFrame, by: Sequence[str], key: Sequence[str], rows_per_part: int) -> GroupParts:
+        """Deal rows without a null in ``by`` out by a hash of ``key``."""
+        parts = df.groupBy(*by).agg(F.ceil(F.count("*") / rows_per_part).alias("_parts"))
+        large = materialize(parts.where(F.col("_parts") > 1))
+        most = large.agg(F.max("_parts")).first()[0] or 1
+        dealt = cls(list(by), df, broadcast_if_small(large) if most > 1 else large, most)
+        return replace(dealt, rows=dealt.counted(df).withColumn("_part", F.pmod(F.xxhash64(*key), "_parts")))
+
+    def counted(self, table: DataFrame) -> DataFrame:
+        """A table that has the group columns, with each group's number of ``_parts``."""
+        if self.most == 1:
+            return table.withColumn("_parts", F.lit(1).cast("long"))
+        return table.join(self.large, self.by, "left").select(*table.columns, "_parts").fillna(1, "_parts")
+
+    def apply(self, extras: DataFrame, work: Callable[[pa.Table, pa.Table], pa.Table], schema: StructType) -> DataFrame:
+        """The rows that ``work`` makes of each part and its group's row in ``extras``. Either may be empty."""
+        renewed = {name: F.col(name).cast(self.rows.schema[name].dataType) for name in self.by}
+        every_part = F.explode(F.sequence(F.lit(0), F.col("_parts") - 1))
+        copies = self.counted(extras).withColumns(renewed).withColumn("_part", every_part).drop("_parts")
+        rows, copies = (in_all_tasks(side, *self.by, "_part") for side in (self.rows.drop("_parts"), copies))
+        return rows.cogroup(copies).applyInArrow(work, schema)
+
+    def reduce(
+        self,
+        summarize: Callable[..., Any],
+        merge: Callable[[Any, Any], Any],
+        finish: Callable[[Any], Sequence],
+        columns: str,
+        extras: DataFrame | None = None,
+    ) -> DataFrame:
+        """One row per group: its parts are summarised, merged in a tree, and finished into ``columns``.
+
+        ``summarize`` gets a part's rows and, given ``extras``, its group's row of those.
+        """
+        by, parts = self.by, self.most
+
+        def step(compute: Callable[..., Any]) -> tuple[Callable[..., pa.Table], StructType]:
+            is_last = parts == 1
+            added = as_struct(columns if is_last else "_part long, _order long, _summary binary")
+            schema = StructType([*self.rows.select(*by).schema, *added])
+            fields = to_arrow_schema(schema)
+
+            def run(rows: pa.Table, *others: pa.Table) -> pa.Table:
+                summary, part = compute(rows, *others), rows["_part"][0].as_py()
+                values = finish(summary) if is_last else (part // _FAN_IN, part, cloudpickle.dumps(summary))
+                return pa.table([*rows.select(by)[:1].columns, *([value] for value in values)], schema=fields)
+
+            return run, schema
+
+        def merge_all(summaries: pa.Table) -> Any:
+            return reduce(merge, map(cloudpickle.loads, summaries.sort_by("_order")["_summary"].to_pylist()))
+
+        def grouped(table: DataFrame, run: Callable[..., pa.Table], schema: StructType) -> DataFrame:
+            return in_all_tasks(table, *by, "_part").applyInArrow(lambda rows: run(rows), schema)
+
+        first, schema = step(summarize)
+        if extras is None:
+            result = grouped(self.rows, first, schema)
+        else:
+            result = self.apply(extras, lambda rows, extra: first(rows, extra), schema)
+        while parts > 1:
+            parts = math.ceil(parts / _FAN_IN)
+            result = grouped(result, *step(merge_all))
+        return result
 
 
 def score_by_group(
@@ -28,27 +117,18 @@ def score_by_group(
 ) -> DataFrame:
     """Add ``prediction`` by ``predict(model, features)``; null where a group has no model or a feature is null.
 
-    ``models`` has the group columns and, last, the model. A large group is dealt out by ``key`` into parts, and
-    each part gets one copy of the model.
+    ``models`` has the group columns and, last, the model.
     """
     *by, model = models.columns
     require_columns(df, [*by, key, *features])
     scorable = all_present([*by, *features])
-    parts = df.where(scorable).groupBy(*by).agg(F.ceil(F.count("*") / rows_per_part).alias("_parts"))
-    parts = broadcast_if_small(materialize(parts))
-    rows = df.where(scorable).join(parts, by).select(*df.columns, F.pmod(F.xxhash64(key), "_parts").alias("_part"))
-    copies = models.join(parts, by).select(
-        *(F.col(name).cast(df.schema[name].dataType).alias(name) for name in by),
-        F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)).alias("_part"),
-        model,
-    )
 
     def score(rows: pa.Table, copies: pa.Table) -> pa.Table:
         predictions = pa.nulls(rows.num_rows)
         if rows.num_rows and copies.num_rows:
             predictions = pa.array(np.asarray(predict(copies[model][0], rows.select(features))))
-        return rows.append_column("prediction", predictions.cast(pa.float64()))
+        return rows.drop_columns("_part").append_column("prediction", predictions.cast(pa.float64()))
 
-    paired = in_all_tasks(rows, *by, "_part").cogroup(in_all_tasks(copies, *by, "_part"))
-    scored = paired.applyInArrow(score, StructType([*rows.schema, StructField("prediction", DoubleType())]))
-    return scored.drop("_part").unionByName(df.where(~scorable), allowMissingColumns=True)
+    parts = GroupParts.deal(df.where(scorable), by, [key], rows_per_part)
+    scored = parts.apply(models, score, StructType([*df.schema, StructField("prediction", DoubleType())]))
+    return scored.unionByName(df.where(~scorable), allowMissingColumns=True)

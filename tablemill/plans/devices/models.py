@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tablemill.functions.columns import all_present
 from tablemill.functions.hashing import fold_number
+from tablemill.ml.blocks import FactoredMoments, LinearFit
 from tablemill.ml.grouped_custom import Learner, fit_per_group
 from tablemill.ml.grouped_forest import GroupModelStore, fit_forest_per_group
 from tablemill.ml.grouped_linear import fit_linear_per_group, score_linear_per_group
@@ -56,7 +59,7 @@ def readings_cross_validation(spark: SparkSession, data_dir: str, folds: int = 5
 
 def device_linear_fits(spark: SparkSession, data_dir: str) -> DataFrame:
     """One least squares fit per device, as a table of coefficients; null where the fit is not unique."""
-    fits = fit_linear_per_group(_readings(spark, data_dir), [DEVICE], FEATURES, LABEL)
+    fits = fit_linear_per_group(_readings(spark, data_dir), [DEVICE], FEATURES, LABEL, KEY)
     weights = (F.col("weights")[at].alias(f"weight_{at + 1}") for at in range(len(FEATURES)))
     return fits.select(DEVICE, "n_used", "intercept", *weights, "mse")
 
@@ -64,29 +67,40 @@ def device_linear_fits(spark: SparkSession, data_dir: str) -> DataFrame:
 def device_linear_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every reading with its own device's linear fit, and give the residual that shows a drifting sensor."""
     readings = _readings(spark, data_dir)
-    fits = materialize(fit_linear_per_group(readings, [DEVICE], FEATURES, LABEL))
+    fits = materialize(fit_linear_per_group(readings, [DEVICE], FEATURES, LABEL, KEY))
     scored = score_linear_per_group(readings, broadcast_if_small(fits), [DEVICE], FEATURES)
     return scored.select(KEY, DEVICE, "prediction", (F.col(LABEL) - F.col("prediction")).alias("residual"))
 
 
+def _quadratic_terms(features: pd.DataFrame) -> np.ndarray:
+    factors = np.column_stack([np.ones(len(features)), features])
+    first, second = np.triu_indices(factors.shape[1])
+    return factors[:, first[1:]] * factors[:, second[1:]]
+
+
+@dataclass(frozen=True)
 class QuadraticSurface:
+    fit: LinearFit
+
+    def predict(self, features: pd.DataFrame) -> np.ndarray:
+        return self.fit.intercept + _quadratic_terms(features) @ self.fit.weights
+
+
+class QuadraticLearner:
     """The learner used when none is given: least squares on the features and their products."""
 
-    def __init__(self, features: pd.DataFrame, labels: pd.Series):
-        self.weights = np.linalg.lstsq(self._terms(features), labels)[0]
+    def summarize(self, features: pd.DataFrame, labels: pd.Series) -> FactoredMoments:
+        return FactoredMoments.of(np.column_stack([_quadratic_terms(features), labels]))
 
-    def predict(self, features: pd.DataFrame) -> np.ndarray:
-        return self._terms(features) @ self.weights
+    def merge(self, one: FactoredMoments, other: FactoredMoments) -> FactoredMoments:
+        return one + other
 
-    @staticmethod
-    def _terms(features: pd.DataFrame) -> np.ndarray:
-        factors = np.column_stack([np.ones(len(features)), features])
-        first, second = np.triu_indices(factors.shape[1])
-        return factors[:, first] * factors[:, second]
+    def finish(self, summary: FactoredMoments) -> QuadraticSurface:
+        return QuadraticSurface(summary.least_squares())
 
 
-def device_custom_models(spark: SparkSession, data_dir: str, learner: Learner = QuadraticSurface) -> DataFrame:
-    """Fit any single-machine learner per device on its train readings, and give its errors per device and split."""
+def device_custom_models(spark: SparkSession, data_dir: str, learner: Learner = QuadraticLearner()) -> DataFrame:
+    """Fit one model of the caller's kind per device on its train readings, and give its errors per split."""
     readings = with_split(_readings(spark, data_dir), KEY)
     models = fit_per_group(in_split(readings, "train"), DEVICE, KEY, FEATURES, LABEL, learner)
     scored = models.transform(readings).where(all_present([LABEL, "prediction"]))

@@ -1,12 +1,15 @@
 import numpy as np
+import pandas as pd
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tablemill.ml.grouped_custom import fit_per_group
 from tablemill.ml.grouped_forest import GroupModelStore, fit_forest_per_group
 from tablemill.ml.grouped_linear import fit_linear_per_group, score_linear_per_group
 from tablemill.ml.persistence import load_model, save_model
-from tests.support import assert_rows, rows
+from tablemill.ml.routing import GroupParts
+from tests.support import assert_rows, exact_least_squares, rows, settings
 
 SCHEMA = "key int, g string, a double, b double, y double"
 
@@ -64,22 +67,63 @@ def test_store_serves_the_newest_forest_of_each_group(spark, frame, out):
         store.add(fit_forest_per_group(old, "g", "key", ["b"], "y"))
 
 
-def test_a_callers_learner_gets_large_groups_in_pieces(spark, frame, out):
-    class Mean:
-        def __init__(self, features, labels):
-            assert list(features) == ["a", "b"] and len(labels) <= 4
-            self.mean = labels.mean()
+@pytest.mark.parametrize("rows_per_part", [1_000, 100_000])
+def test_a_callers_learner_gives_one_model_per_group_of_any_size(spark, frame, out, rows_per_part):
+    class Mean(tuple):
+        def summarize(self, features, labels):
+            assert list(features) == ["a", "b"] and len(labels) <= 1.2 * rows_per_part
+            return labels.sum(), len(labels)
+
+        def merge(self, one, other):
+            return one[0] + other[0], one[1] + other[1]
+
+        def finish(self, summary):
+            return Mean(summary)
 
         def predict(self, features):
-            return [self.mean] * len(features)
+            return [self[0] / self[1]] * len(features)
 
-    train = frame(SCHEMA, [*((key, "large", key // 2, key, key) for key in range(9)), (9, "small", 0, 0, 5)])
-    models = fit_per_group(train, "g", "key", ["a", "b"], "y", Mean, rows_per_piece=4)
-    expected = [*(("large", piece, 3, 2 / 3) for piece in range(3)), ("small", 0, 1, 0.0)]
-    assert_rows(models.models.select("g", "piece", "n_used", "mse"), expected)
+    large = spark.range(50_001).selectExpr("id", "'large'", "id", "0", "id")
+    train = frame(SCHEMA, [(-1, "small", 0, 0, 5)]).union(large)
+    models = fit_per_group(train, "g", "key", ["a", "b"], "y", Mean(), rows_per_part)
+    assert_rows(models.models.select("g", "n_used"), [("large", 50_001), ("small", 1)])
 
     save_model(spark, models, out)
-    new = [("large", -9, 0, 1), ("large", 1, 2.5, 1), ("large", 1, 3, 4), ("large", 99, 0, 7), ("small", 99, 0, 5)]
+    new = [("large", -9, 0, 25_000), ("large", 1e6, 0, 25_000), ("small", 99, 0, 5)]
     new += [("large", None, 0, None), ("other", 0, 0, None)]
     scored = load_model(spark, out).transform(frame(SCHEMA, [(key, *row) for key, row in enumerate(new)]))
     assert_rows(scored.select("key", "prediction"), rows(scored.select("key", "y")))
+
+
+def test_a_forest_grown_in_passes_equals_one_grown_in_a_task(readings):
+    whole, in_parts = (
+        fit_forest_per_group(readings, "g", "key", ["a", "b"], "y", max_depth=3, rows_per_part=size)
+        for size in (10_000, 250)
+    )
+    assert_rows(in_parts.transform(readings), rows(whole.transform(readings)))
+    assert_rows(in_parts.models.drop("forest"), rows(whole.models.drop("forest")))
+
+
+def test_forests_learn_long_tails_and_wide_tables(spark):
+    draws, names = np.random.default_rng(0), [f"x{at}" for at in range(17)]
+    table = pd.DataFrame(draws.random((8000, 17)), columns=names).assign(key=range(8000), g=["tail", "wide"] * 4000)
+    table["x0"] = draws.lognormal(0, 2.5, 8000)
+    table["y"] = np.where(table.g == "tail", table.x0, np.sin(9 * table.x15) + table.x16)
+    models = fit_forest_per_group(spark.createDataFrame(table), "g", "key", names, "y").models
+    assert rows(models.selectExpr("mse < label_variance / 4")) == [(True,), (True,)]
+
+
+def test_a_hot_group_is_spread_over_tasks_without_help_from_the_session(spark, as_if_large):
+    table = spark.range(30_000).withColumn("g", F.when(F.col("id") % 3 > 0, F.col("id") % 1000).otherwise(-1))
+    with settings(spark, {"spark.sql.adaptive.forceOptimizeSkewedJoin": "false"}):
+        tasks = GroupParts.deal(table, ["g"], ["id"], 500).reduce(
+            lambda part: {TaskContext.get().partitionId()}, set.union, lambda ids: [len(ids)], "tasks int"
+        )
+        assert dict(rows(tasks))[-1] == 8
+
+
+def test_one_extreme_row_leaves_a_linear_fit_unique(spark):
+    table = pd.DataFrame(np.random.default_rng(0).random((675, 3)), columns=["a", "b", "y"]).assign(g=1)
+    table.loc[7, ["a", "b"]] = 99_999_999.0
+    fit = fit_linear_per_group(spark.createDataFrame(table), ["g"], ["a", "b"], "y", rows_per_part=100).first()
+    np.testing.assert_allclose([fit.intercept, *fit.weights], exact_least_squares(table[["a", "b"]], table.y), 1e-6)

@@ -7,33 +7,25 @@ sets of centres and returns their sums.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from itertools import chain
+from functools import reduce
+from itertools import pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablemill.functions.columns import ColumnOrName
 from tablemill.functions.hashing import SEED, key_fraction
-from tablemill.ml.blocks import (
-    as_matrix,
-    gather_moments,
-    map_vectors,
-    pack_matrix,
-    pack_vectors,
-    reduce_blocks,
-    unpack_matrices,
-)
+from tablemill.ml.blocks import map_vectors, pack_vectors, reduce_blocks, unpack_matrices
 from tablemill.ml.persistence import saveable
 from tablemill.workspace import cached
 
-# Starts are chosen on a weighted sample of about this many points; the iterations then use all points.
-_START_SAMPLE = 2000
-_START_ITERATIONS = 10
-_STARTS_FOLLOWED = 3
+# Each starting centre is the best of this many draws.
+_CANDIDATES = 3
 # Up to this many dimensions distances are plain differences, which are exact on ties.
 _FEW_DIMENSIONS = 4
 
@@ -65,10 +57,10 @@ def squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.maximum(lengths - 2 * (points @ centres.T), 0.0)
 
 
-def _totals(points: np.ndarray, weights: np.ndarray, distances: np.ndarray) -> np.ndarray:
-    """Per centre, the weight, cost and coordinate sums of its nearest points."""
+def _totals(points: np.ndarray, distances: np.ndarray) -> np.ndarray:
+    """Per centre, the number, cost and coordinate sums of its nearest points."""
     members = np.zeros(distances.shape)
-    members[np.arange(len(points)), distances.argmin(axis=1)] = weights
+    members[np.arange(len(points)), distances.argmin(axis=1)] = 1
     return np.column_stack([members.sum(axis=0), (members * distances).sum(axis=0), members.T @ points])
 
 
@@ -89,7 +81,7 @@ def _iterate(packed: DataFrame, runs: Sequence[np.ndarray]) -> list[tuple[Cluste
 
     def totals_of(points: np.ndarray) -> np.ndarray:
         per_run = np.split(squared_distances(points, centres), ends, axis=1)
-        return np.vstack([_totals(points, np.ones(len(points)), distances) for distances in per_run])
+        return np.vstack([_totals(points, distances) for distances in per_run])
 
     def summarize(batch: pa.RecordBatch) -> np.ndarray:
         return sum(totals_of(matrix[:, 1:]) for matrix in unpack_matrices(batch))
@@ -101,67 +93,71 @@ def _iterate(packed: DataFrame, runs: Sequence[np.ndarray]) -> list[tuple[Cluste
     ]
 
 
-def _start_sample(packed: DataFrame, vectors: DataFrame, distinct: int) -> tuple[np.ndarray, np.ndarray]:
-    """Weighted points that stand for all: the lightweight coreset of Bachem, Lucic and Krause (2018).
+def _draw_further(packed: DataFrame, starts: np.ndarray, candidates: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For every start and each of its candidates: the inertia with that centre added, and new candidates to follow.
 
-    Far points are drawn more readily, since they weigh most in the inertia.
+    A point is drawn in proportion to its squared distance by dividing that by an exponential variate and taking the
+    highest, so the draws of different tasks can be merged. Without any centres all points are equally likely.
+    """
+    restarts, known, width = starts.shape
+    options, first = max(candidates.shape[1], 1), not candidates.size
+    streams = np.random.default_rng([known, first]).integers(2**62, size=(restarts, 1, _CANDIDATES))
+
+    def draw(matrix: np.ndarray) -> np.ndarray:
+        points = matrix[:, 1:]
+
+        def distances(centres: np.ndarray) -> np.ndarray:
+            return squared_distances(points, centres.reshape(-1, width)).reshape(len(points), *centres.shape[:2])
+
+        nearest = np.ones((len(points), restarts, 1))
+        if not first:
+            nearest = np.minimum(distances(starts).min(axis=2, initial=np.inf, keepdims=True), distances(candidates))
+        numbers = np.add.outer((matrix[:, 0] * 2**32).astype(np.int64), streams)
+        uniform = (pd.util.hash_array(numbers.ravel()).reshape(numbers.shape) >> 12) / 2.0**52 + 2.0**-53
+        pulls = (nearest[..., None] + np.finfo(float).tiny) / -np.log(uniform)
+        inertias = np.broadcast_to(nearest.sum(axis=0)[..., None], pulls.shape[1:])
+        return np.concatenate([np.stack([inertias, pulls.max(axis=0)], -1), points[pulls.argmax(axis=0)]], axis=-1)
+
+    def merge(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+        merged = np.where(one[..., 1:2] >= other[..., 1:2], one, other)
+        merged[..., 0] = one[..., 0] + other[..., 0]
+        return merged
+
+    shape = (restarts, options, _CANDIDATES, width + 2)
+    drawn = reduce_blocks(packed, lambda batch: reduce(merge, map(draw, unpack_matrices(batch))), shape, merge)
+    return drawn[:, :, 0, 0], drawn[..., 2:]
+
+
+def _seed(packed: DataFrame, k: int, restarts: int) -> np.ndarray:
+    """Greedy k-means++ (Arthur and Vassilvitskii, 2007) over all points, with one pass per centre for all restarts.
+
+    The first centres of a start are themselves a start for any smaller k.
     """
     width = packed.agg(F.max("width")).first()[0]
     if width is None:
         raise ValueError("there are no points to cluster")
-    [moments] = gather_moments(packed, width - 1, lambda batch: [np.vstack(unpack_matrices(batch))[:, 1:]])
-    mean, count, scatter = moments.mean, moments.count, np.trace(moments.scatter) or 1.0
-
-    def chance(points: np.ndarray) -> np.ndarray:
-        return np.minimum(1.0, _START_SAMPLE * (1 / count + ((points - mean) ** 2).sum(axis=1) / scatter) / 2)
-
-    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for matrix in chain.from_iterable(map(unpack_matrices, batches)):
-            if (is_drawn := matrix[:, 0] < chance(matrix[:, 1:])).any():
-                yield pack_matrix(matrix[is_drawn])
-
-    drawn = np.vstack(unpack_matrices(packed.mapInArrow(draw, packed.schema).toArrow()))
-    sample = np.unique(drawn, axis=0)[:, 1:]
-    weights = 1 / chance(sample)
-    if len(np.unique(sample, axis=0)) < distinct:
-        others = as_matrix(vectors.distinct().orderBy(*vectors.columns).limit(distinct).toArrow()[0])
-        sample, weights = np.vstack([sample, others]), np.append(weights, np.ones(len(others)))
-    return sample, weights
-
-
-def _draw_centres(
-    sample: np.ndarray, weights: np.ndarray, k: int, draws: np.random.Generator, given: np.ndarray | None = None
-) -> np.ndarray:
-    """Greedy k-means++ (Arthur and Vassilvitskii, 2007): the best of three draws for each further centre."""
-    centres = sample[draws.choice(len(sample), 1, p=weights / weights.sum())] if given is None else given
-    nearest = squared_distances(sample, centres).min(axis=1)
-    while len(centres) < k:
-        pull = weights * nearest if nearest.any() else weights
-        candidates = sample[draws.choice(len(sample), 3, p=pull / pull.sum())]
-        outcomes = np.minimum(nearest[:, None], squared_distances(sample, candidates))
-        best = (weights @ outcomes).argmin()
-        centres, nearest = np.vstack([centres, candidates[best]]), outcomes[:, best]
-    return centres
-
-
-def _best_starts(
-    sample: np.ndarray, weights: np.ndarray, ks: Sequence[int], restarts: int, seed: int
-) -> Iterator[np.ndarray]:
-    draws, smaller = np.random.default_rng(seed), None
-    for k in sorted(ks):
-        by_cost = {}
-        for attempt in range(restarts):
-            # One start extends the best smaller solution, which keeps the inertia from rising with k.
-            centres = _draw_centres(sample, weights, k, draws, smaller if attempt == 0 else None)
-            for _ in range(_START_ITERATIONS):
-                totals = _totals(sample, weights, squared_distances(sample, centres))
-                centres, before = _moved(centres, totals), centres
-                if np.array_equal(centres, before):
-                    break
-            by_cost.setdefault(np.float32(totals[:, 1].sum()), centres)
-        best = [by_cost[cost] for cost in sorted(by_cost)[:_STARTS_FOLLOWED]]
-        smaller = best[0]
-        yield from best
+    starts, each = np.empty((restarts, 0, width - 1)), np.arange(restarts)
+    candidates = _draw_further(packed, starts, starts)[1][:, 0, :1]
+    for _ in range(k):
+        inertias, following = _draw_further(packed, starts, candidates)
+        best = inertias.astype(np.float32).argmin(axis=1)
+        starts, candidates = np.hstack([starts, candidates[each, best, None]]), following[each, best]
+    return starts
+
+
+def _converge(packed: DataFrame, runs: list[np.ndarray], max_iterations: int, tolerance: float) -> list[Clustering]:
+    finished = []
+    for iteration in range(max_iterations + 1):
+        steps, runs = _iterate(packed, runs), []
+        for clustering, moved in steps:
+            gain = clustering.sizes @ ((moved - clustering.centres) ** 2).sum(axis=1)
+            if (iteration and gain <= tolerance * clustering.inertia) or iteration == max_iterations:
+                finished.append(clustering)
+            else:
+                runs.append(moved)
+        if not runs:
+            break
+    return sorted(finished, key=lambda clustering: ((clustering.sizes == 0).sum(), np.float32(clustering.inertia)))
 
 
 def fit_kmeans(
@@ -177,24 +173,19 @@ def fit_kmeans(
 ) -> dict[int, Clustering]:
     """The best clustering found for each k. The same unique keys, vectors and seed give the same groups.
 
-    After its first move, a run ends when another would lower its inertia by less than the share ``tolerance``.
+    Every restart is seeded from, run on and ranked by all points. After its first move, a run ends when another
+    would lower its inertia by less than the share ``tolerance``.
     """
-    finished = []
     with cached(_packed(df, key, vector, seed)) as packed:
-        sample, weights = _start_sample(packed, df.select(vector), max(ks))
-        runs = list(_best_starts(sample, weights, ks, restarts, seed))
-        for iteration in range(max_iterations + 1):
-            steps, runs = _iterate(packed, runs), []
-            for clustering, moved in steps:
-                gain = clustering.sizes @ ((moved - clustering.centres) ** 2).sum(axis=1)
-                if (iteration and gain <= tolerance * clustering.inertia) or iteration == max_iterations:
-                    finished.append(clustering)
-                else:
-                    runs.append(moved)
-            if not runs:
-                break
-    finished.sort(key=lambda clustering: ((clustering.sizes == 0).sum(), clustering.inertia))
-    return {k: next(clustering for clustering in finished if len(clustering.centres) == k) for k in ks}
+        starts = _seed(packed, max(ks), restarts)
+        finished = _converge(packed, [start[:k] for k in ks for start in starts], max_iterations, tolerance)
+        best = {k: next(clustering for clustering in finished if len(clustering.centres) == k) for k in ks}
+        for fewer, k in pairwise(sorted(best)):
+            # Adding centres to the smaller solution keeps the inertia from rising with k.
+            if best[k].inertia > best[fewer].inertia:
+                extended = np.vstack([best[fewer].centres, starts[0, fewer:k]])
+                [best[k]] = _converge(packed, [extended], max_iterations, tolerance)
+    return best
 
 
 def trace_kmeans(
@@ -202,8 +193,7 @@ def trace_kmeans(
 ) -> dict[int, Clustering]:
     """One run from one k-means++ start, as it stands after each of the given numbers of iterations."""
     with cached(_packed(df, key, vector, seed)) as packed:
-        sample, weights = _start_sample(packed, df.select(vector), k)
-        centres = _draw_centres(sample, weights, k, np.random.default_rng(seed))
+        [centres] = _seed(packed, k, restarts=1)
         states: list[Clustering] = []
         while len(states) <= max(iterations) and not (states and np.array_equal(centres, states[-1].centres)):
             [(state, centres)] = _iterate(packed, [centres])

@@ -2,11 +2,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tablemill.ml import clustering
 from tablemill.ml.clustering import elbow, fit_kmeans
 from tablemill.ml.persistence import load_model, save_model
 from tablemill.ml.projection import StandardSpace
 from tablemill.ml.silhouette import planar_silhouette, silhouette
-from tests.support import assert_rows, rows, silhouettes
+from tests.support import all_squared_distances, assert_rows, rows, silhouettes
 
 
 def test_rare_points_get_clusters_beside_a_crowd_of_copies(spark, out):
@@ -26,6 +27,14 @@ def test_kmeans_ignores_partitioning(frame):
     np.testing.assert_allclose(first.centres, second.centres)
 
 
+def test_every_restart_is_ranked_by_all_points(frame, monkeypatch):
+    points, seen, converge = np.random.default_rng(0).random((5000, 2)), [], clustering._converge
+    monkeypatch.setattr(clustering, "_converge", lambda *given: seen.extend(converge(*given)) or seen)
+    best = fit_kmeans(frame("id int, v array<double>", list(enumerate(points.tolist()))), "id", "v", [7])[7]
+    inertias = [all_squared_distances(points, run.centres).min(axis=1).sum() for run in seen]
+    assert len(set(inertias)) == 10 and best.inertia == pytest.approx(min(inertias))
+
+
 def test_elbow():
     assert elbow({1: 100, 2: 60, 3: 20, 4: 15, 5: 10}) == 3
     assert elbow({1: 30, 2: 20, 3: 10}) == 1

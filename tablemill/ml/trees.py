@@ -20,12 +20,16 @@ from pyspark.sql import functions as F
 
 from tablemill.functions.columns import constant
 from tablemill.functions.hashing import SEED
+from tablemill.ml.blocks import map_vectors
 from tablemill.ml.persistence import saveable
 from tablemill.sources import storage
 from tablemill.sources.files import from_rows
 from tablemill.workspace import new_folder
 
 MAX_DEPTH = 30
+# A tree goes to every task. A larger one is refused; a higher ``min_leaf`` or a lower depth keeps it smaller.
+MAX_NODES = 1_000_000
+_INLINED_NODES = 63
 _LEAF = -1
 # The fields of MLlib's saved node table that are needed here.
 _SAVED_NODES = (
@@ -59,24 +63,38 @@ class TreeClassifierModel:
 
     def transform(self, df: DataFrame) -> DataFrame:
         """Add ``leaf``, numbered from 0, the class ``probability`` vector, and ``prediction``, which is 0 on a tie."""
-        feature, left = constant(self.feature, "array<int>"), constant(self.left, "array<int>")
-        threshold = constant(self.threshold, "array<double>")
-
-        def descend(node: Column, _: Column) -> Column:
-            goes_right = F.get("_values", F.get(feature, node)) > F.get(threshold, node)
-            return F.coalesce(F.get(left, node) + goes_right.cast("int"), node)
-
-        share = F.get(constant(self.share, "array<double>"), "_node")
+        find_leaf = self._as_conditions(0) if len(self.left) <= _INLINED_NODES else self._as_array_walk()
         return (
             # As a generator the conversion is done once per row, not once per level.
             df.withColumn("_values", F.explode(F.array(vector_to_array("features"))))
-            .withColumn("_node", F.aggregate(F.array_repeat(F.lit(0), max(self.depth)), F.lit(0), descend))
-            .withColumn("leaf", F.get(constant(self._leaf_numbers(), "array<int>"), "_node"))
-            .withColumn("probability", array_to_vector(F.array(1 - share, share)))
-            .withColumn("prediction", (share > 0.5).cast("double"))
-            .drop("_values", "_node")
+            .withColumn("_leaf", F.explode(F.array(find_leaf)))
+            .withColumn("leaf", F.col("_leaf")[0].cast("int"))
+            .withColumn("probability", array_to_vector(F.array(1 - F.col("_leaf")[1], F.col("_leaf")[1])))
+            .withColumn("prediction", (F.col("_leaf")[1] > 0.5).cast("double"))
+            .drop("_values", "_leaf")
         )
 
+    def _as_conditions(self, node: int) -> Column:
+        """The number and share of a row's leaf below ``node``, as generated code."""
+        if self.feature[node] == _LEAF:
+            return constant([self._leaf_numbers()[node], self.share[node]], "array<double>")
+        goes_right, left = F.col("_values")[self.feature[node]] > self.threshold[node], self.left[node]
+        return F.when(goes_right, self._as_conditions(left + 1)).otherwise(self._as_conditions(left))
+
+    def _as_array_walk(self) -> Column:
+        """The same for a tree too large for the plan, by moving whole batches down its arrays."""
+        feature, threshold, left = map(np.array, (self.feature, self.threshold, self.left))
+        leaves = np.column_stack([self._leaf_numbers(), self.share])
+
+        def walk(values: np.ndarray) -> np.ndarray:
+            node, moving = np.zeros(len(values), int), np.arange(len(values))
+            while len(moving := moving[feature[node[moving]] != _LEAF]):
+                at = node[moving]
+                node[moving] = left[at] + ~(values[moving, feature[at]] <= threshold[at])
+            return leaves[node]
+
+        return map_vectors("_values", walk, "array<double>")
+
     def leaf_rules(self, spark: SparkSession, names: Sequence[str]) -> DataFrame:
         """Per ``leaf``: its ``depth`` and, for each feature, ``<name>_above`` and ``<name>_up_to``.
 
@@ -117,6 +135,8 @@ class TreeClassifier:
             grown = DecisionTreeRegressor(seed=self.seed, **limits).fit(df)
         else:
             grown = DecisionTreeClassifier(impurity=self.criterion, seed=self.seed, **limits).fit(df)
+        if grown.numNodes > MAX_NODES:
+            raise ValueError(f"a tree of {grown.numNodes} nodes is too large to send to every task")
 
         # From Python, a tree's nodes can only be reached through its saved form.
         folder = new_folder(df.sparkSession, "tree")

@@ -65,6 +65,17 @@ class Imputer:
         return fill_nulls(df, self.values)
 
 
+@saveable
+@dataclass(frozen=True)
+class NullAsCategory:
+    """Makes null a value of text columns like any other: it becomes empty, and every real text gets a prefix."""
+
+    columns: list[str]
+
+    def transform(self, df: DataFrame) -> DataFrame:
+        return df.withColumns({name: F.concat_ws("=", F.lit(""), to_column(name)) for name in self.columns})
+
+
 @saveable
 @dataclass(frozen=True)
 class Scaler:
@@ -130,11 +141,14 @@ class CategoryEmbedding:
         if vocabulary > MAX_TOKENS:
             raise ValueError(f"{vocabulary} distinct words are too many to send to every task")
         # MLlib's default is to train in a single task.
-        tasks = max(2, training_tasks(train.sparkSession, rows))
+        tasks = max(2, training_tasks(rows))
         learner = Word2Vec(
             vectorSize=size, minCount=0, numPartitions=tasks, seed=seed, inputCol="_tokens", outputCol=output
         )
-        return cls(list(columns), output, learner.fit(train.select(category_tokens(columns).alias("_tokens"))))
+        # Laid out by their own values, the rows are read in the same order on any cluster.
+        sentences = train.select(category_tokens(columns).alias("_tokens"), F.xxhash64(F.to_json(F.struct("*"))))
+        sentences = sentences.toDF("_tokens", "_draw").repartition(tasks, "_draw").sortWithinPartitions("_draw")
+        return cls(list(columns), output, learner.fit(sentences))
 
     def transform(self, df: DataFrame) -> DataFrame:
         embedded = self.vectors.transform(df.withColumn("_tokens", category_tokens(self.columns)))

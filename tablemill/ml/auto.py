@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import math
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
+from itertools import count, islice
 from typing import Any
 
 from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression, RandomForestClassifier
@@ -15,17 +17,14 @@ from tablemill.functions.columns import text_columns, to_column
 from tablemill.functions.hashing import SEED
 from tablemill.functions.parsing import decimal_number, without_placeholders
 from tablemill.ml.persistence import saveable
-from tablemill.ml.search import LOWEST_RMSE, Goal, Metrics, Search, Setting, best_trial, run_trials
+from tablemill.ml.search import REGRESSION_GOALS, Goal, Metrics, Search, Setting, best_trial, run_trials
 from tablemill.ml.training import TrainingSet
-from tablemill.operators.ordering import top_per_group
-from tablemill.operators.reshaping import stack_columns, stack_figures
+from tablemill.operators.reshaping import stack_figures
 from tablemill.workspace import in_parallel, materialize
 
 TIME_LIMIT_SECONDS = 300
-# A text column is read as a number when at least this share of its values are numbers.
+# A text column is read as a number when at least this share of its values are. The others stay categories.
 _NUMERIC_SHARE = 0.95
-# Rarer values of a text column share one category, which also takes nulls and unseen values.
-_NAMED_CATEGORIES = 48
 _THRESHOLD_STEPS = 20
 
 _REGRESSORS = {
@@ -56,6 +55,21 @@ CLASSIFICATION_SETTINGS: list[Setting] = [
 ]
 
 
+def _variations(settings: Sequence[Setting]) -> Iterator[Setting]:
+    """The settings, and then endless distinct versions of them with weaker and stronger regularisation."""
+    seen = []
+    for step in count():
+        factor = (1 + (step + 1) // 2) ** (1.5 if step % 2 else -1.5)
+        for setting in settings:
+            if "regParam" in setting:
+                varied = setting | {"regParam": round(setting["regParam"] * factor, 9)}
+            else:
+                varied = setting | {"minInstancesPerNode": math.ceil(setting.get("minInstancesPerNode", 1) * factor)}
+            if varied not in seen:
+                seen.append(varied)
+                yield varied
+
+
 def _tidy(text: str) -> Column:
     return without_placeholders(F.trim(to_column(text)))
 
@@ -70,14 +84,14 @@ class AutoPreparation:
     """Makes any number, flag and text columns fit for modelling, in new columns named by ``features``.
 
     ``numbers``, also those written as text, have their least, mean and greatest train value. They are clipped to
-    that range, filled with the mean, and flagged if train had gaps. Other text keeps its most frequent values. A
-    column without any train value is left out.
+    that range, filled with the mean, and flagged if train had gaps. Every other text is a category of its own,
+    also in a column of mostly numbers. A column without any train value is left out.
     """
 
     numbers: dict[str, list[float]]
     parsed: list[str]
     flagged: list[str]
-    categories: dict[str, list[str]]
+    categories: list[str]
 
     @classmethod
     def fit(cls, train: DataFrame, columns: Sequence[str]) -> AutoPreparation:
@@ -93,15 +107,9 @@ class AutoPreparation:
         numeric = [row for row in described if row.numbers >= _NUMERIC_SHARE * row.filled > 0]
         numbers = {row.column_name: row.span for row in numeric}
         flagged = [row.column_name for row in numeric if row.numbers < row.rows]
-
-        tidied = {name: _tidy(name) for name in texts if name not in numbers}
-        values = stack_columns(train.withColumns(tidied), list(tidied), "string").dropna()
-        counts = values.groupBy("column_name", "value").count()
-        frequent = top_per_group(counts, ["column_name"], [F.desc("count"), "value"], _NAMED_CATEGORIES)
-        categories: dict[str, list[str]] = {}
-        for name, value in sorted(frequent.select("column_name", "value").collect()):
-            categories.setdefault(name, []).append(value)
-        return cls(numbers, [name for name in texts if name in numbers], flagged, categories)
+        mixed = {row.column_name for row in described if row.numbers < row.filled}
+        parsed, categories = ([name for name in texts if name in kind] for kind in (numbers, mixed))
+        return cls(numbers, parsed, flagged, categories)
 
     @property
     def features(self) -> list[str]:
@@ -113,10 +121,14 @@ class AutoPreparation:
             least, mean, greatest = map(F.lit, self.numbers[name])
             return F.least(F.greatest(F.coalesce(_number(name, name in self.parsed), mean), least), greatest)
 
+        def category(name: str) -> Column:
+            text = F.when(decimal_number(name).isNull(), _tidy(name)) if name in self.parsed else _tidy(name)
+            return F.coalesce(text, F.lit(""))
+
         prepared = [
             *map(filled, self.numbers),
             *(_number(name, name in self.parsed).isNull().cast("double") for name in self.flagged),
-            *(F.when(_tidy(name).isin(kept), _tidy(name)).otherwise("") for name, kept in self.categories.items()),
+            *map(category, self.categories),
         ]
         return df.withColumns(dict(zip(self.features, prepared, strict=True)))
 
@@ -146,14 +158,18 @@ def auto_regress(
     target: str,
     max_trials: int = 10,
     time_limit: float = TIME_LIMIT_SECONDS,
+    metric: str = "r2",
 ) -> Search:
-    """Fit linear, tree, forest and boosted models on ``train`` and keep the lowest RMSE on ``validate``.
+    """Fit linear, tree, forest and boosted models on ``train`` and keep the best by ``metric`` on ``validate``.
 
-    Some trials fit the logarithm of the target, provided that it is positive throughout.
+    That is r2, mse, rmse or mae. Some trials fit the logarithm of the target, if it is positive throughout.
     """
+    if metric not in REGRESSION_GOALS:
+        raise ValueError(f"the metric must be one of {list(REGRESSION_GOALS)}, not {metric!r}")
     is_positive = train.where(F.col(target) <= 0).isEmpty()
     settings = [{**each, "log_target": is_positive and "log_target" in each} for each in REGRESSION_SETTINGS]
-    return _search(train, validate, key, features, target, _REGRESSORS, settings[:max_trials], LOWEST_RMSE, time_limit)
+    settings = list(islice(_variations(settings), max_trials))
+    return _search(train, validate, key, features, target, _REGRESSORS, settings, REGRESSION_GOALS[metric], time_limit)
 
 
 def auto_classify(
@@ -169,7 +185,7 @@ def auto_classify(
 
     Each trial is judged at its own best threshold, since 0.5 rarely is that when the classes are uneven.
     """
-    goal, settings = Goal("f1", True, _best_f1), CLASSIFICATION_SETTINGS[:max_trials]
+    goal, settings = Goal("f1", True, _best_f1), list(islice(_variations(CLASSIFICATION_SETTINGS), max_trials))
     search = _search(train, validate, key, features, target, _CLASSIFIERS, settings, goal, time_limit)
     return replace(search, model=replace(search.model, threshold=search.best.metrics["threshold"]))
 
@@ -222,5 +238,9 @@ def _search(
         model = (training.with_log_target() if log_target else training).fit(estimator)
         return goal.measure(model.transform(validate)), AutoModel(family, preparation, model)
 
-    trials = run_trials(spark, settings, attempt, time_limit=time_limit, required=len(families))
+    trials = run_trials(spark, settings, attempt, time_limit=time_limit, required=len(families), keep_going=True)
+    finished = {trial.params["family"] for trial in trials if trial.status == "FINISHED"}
+    for trial in trials:
+        if trial.params["family"] not in finished:
+            raise RuntimeError(f"no {trial.params['family']} model could be fitted") from trial.error
     return Search(goal, trials, best_trial(trials, goal).model)

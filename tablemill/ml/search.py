@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 import math
 import random
+import threading
 import time
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
@@ -17,12 +18,13 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablemill.features.transforms import Chain
 from tablemill.functions.hashing import SEED
 from tablemill.ml.metrics import classification_metrics, figures, regression_metrics
 from tablemill.ml.training import TrainingSet
 from tablemill.sources.files import from_rows
 from tablemill.sources.versioned import utc_now
-from tablemill.workspace import in_parallel
+from tablemill.workspace import in_parallel, materialize
 
 log = logging.getLogger(__name__)
 
@@ -63,7 +65,7 @@ class Goal:
 
 
 def _measure_errors(scored: DataFrame) -> Metrics:
-    return figures(regression_metrics(scored, "actual"), "rmse", "mae", "r2")
+    return figures(regression_metrics(scored, "actual"), "rmse", "mse", "mae", "r2")
 
 
 def _measure_classes(scored: DataFrame) -> Metrics:
@@ -78,6 +80,7 @@ def _measure_ranking(scored: DataFrame) -> Metrics:
 
 LOWEST_RMSE = Goal("rmse", False, _measure_errors)
 HIGHEST_R2 = Goal("r2", True, _measure_errors)
+REGRESSION_GOALS = {name: Goal(name, name == "r2", _measure_errors) for name in ("r2", "mse", "rmse", "mae")}
 HIGHEST_ACCURACY = Goal("accuracy", True, _measure_classes)
 HIGHEST_F1 = Goal("f1", True, _measure_classes)
 HIGHEST_ROC_AREA = Goal("roc_area", True, _measure_ranking)
@@ -175,21 +178,26 @@ def run_trials(
     parallelism: int = PARALLEL_TRIALS,
     time_limit: float = math.inf,
     required: int = 1,
+    keep_going: bool = False,
 ) -> list[Trial]:
-    """Call ``attempt`` per setting for its metrics and model. A failing trial is recorded and the rest go on.
+    """Call ``attempt`` per setting for its metrics and model.
 
-    The first ``required`` settings always run; no other starts after ``time_limit`` seconds.
+    A failing trial fails the search, unless ``keep_going`` has it recorded instead. The first ``required`` settings
+    always run; no other starts after ``time_limit`` seconds.
     """
-    deadline = time.monotonic() + time_limit
+    deadline, has_failed = time.monotonic() + time_limit, threading.Event()
 
     def run(at: int) -> Trial | None:
-        if at >= required and time.monotonic() >= deadline:
+        if has_failed.is_set() or at >= required and time.monotonic() >= deadline:
             return None
         trial = Trial(at + 1, settings[at])
         try:
             trial.metrics, trial.model = attempt(trial.params)
             trial.status = "FINISHED"
         except Exception as error:
+            if not keep_going:
+                has_failed.set()
+                raise RuntimeError(f"trial {trial.number} with {trial.params} failed") from error
             log.warning("trial %d with %s failed: %s", trial.number, trial.params, error)
             trial.status, trial.error = "FAILED", error
         trial.end_time = utc_now()
@@ -221,13 +229,64 @@ def tune(
     """Try ``learner(**setting)`` for each setting and refit the best on all of ``training``.
 
     ``held_out`` are conditions on ``training.rows``: its ``folds``, or a single validation split. All settings
-    see the same parts.
+    see the same parts, and one that fails to fit fails the search.
     """
 
     def attempt(setting: Setting) -> tuple[Metrics, None]:
-        parts = cross_validate(training, lambda: learner(**setting), held_out, goal)
-        defined = {name: [part[name] for part in parts if part[name] is not None] for name in parts[0]}
-        return {name: fmean(values) if values else None for name, values in defined.items()}, None
+        return _means(cross_validate(training, lambda: learner(**setting), held_out, goal)), None
 
     trials = run_trials(training.rows.sparkSession, settings, attempt, parallelism)
     return Search(goal, trials, training.fit(learner(**best_trial(trials, goal).params)))
+
+
+def _means(parts: Sequence[Metrics]) -> Metrics:
+    defined = {name: [part[name] for part in parts if part[name] is not None] for name in parts[0]}
+    return {name: fmean(values) if values else None for name, values in defined.items()}
+
+
+@dataclass(frozen=True)
+class Fold:
+    """What was learned without one fold, that fold's rows as prepared by it, and their metrics by trial number."""
+
+    preparation: Any
+    training: TrainingSet
+    held_out: DataFrame
+    metrics: dict[int, Metrics] = field(default_factory=dict)
+
+
+def tune_with_preparation(
+    rows: DataFrame,
+    prepare: Callable[[DataFrame], tuple[Any, TrainingSet]],
+    label: str,
+    learner: Callable[..., Any],
+    settings: Sequence[Setting],
+    held_out: Sequence[Column],
+    goal: Goal,
+) -> tuple[Search, list[Fold]]:
+    """Like ``tune``, but held-out rows affect nothing that is learned for them, such as fill values or categories.
+
+    ``prepare`` fits a transform on raw rows and returns it with their training set. It runs once per fold, and
+    once more on all rows for the final model. Held-out rows with a category that was not learned are not measured.
+    """
+    spark = rows.sparkSession
+
+    def leave_out(part: Column) -> Fold:
+        preparation, training = prepare(rows.where(~part))
+        return Fold(preparation, training, materialize(preparation.transform(rows.where(part))))
+
+    def attempt(setting: Setting) -> tuple[Metrics, list[Metrics]]:
+        def measure(fold: Fold) -> Metrics:
+            model = fold.training.fit(learner(**setting))
+            return goal.measure(model.transform(fold.held_out.where(model.knows()).withColumn("actual", F.col(label))))
+
+        parts = in_parallel(spark, measure, folds)
+        return _means(parts), parts
+
+    folds = in_parallel(spark, leave_out, held_out)
+    trials = run_trials(spark, settings, attempt)
+    for trial in trials:
+        parts, trial.model = trial.model, None
+        for fold, metrics in zip(folds, parts):
+            fold.metrics[trial.number] = metrics
+    preparation, training = prepare(rows)
+    return Search(goal, trials, Chain([preparation, training.fit(learner(**best_trial(trials, goal).params))])), folds

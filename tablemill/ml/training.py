@@ -9,10 +9,10 @@ from typing import Any
 
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.param import Params
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablemill.functions.hashing import SEED, fold_number
+from tablemill.functions.hashing import SEED, key_hash
 from tablemill.ml.design import FeatureEncoder
 from tablemill.ml.persistence import saveable
 from tablemill.workspace import materialize
@@ -20,13 +20,14 @@ from tablemill.workspace import materialize
 # Iterative learners run hundreds of short stages, so a task needs enough rows to outweigh its start.
 MIN_ROWS_PER_TASK = 10_000
 MAX_ROWS_PER_TASK = 500_000
+# Up to so many tasks are used before any of them gets more than the least number of rows.
+_EARLY_TASKS = 32
 _SHALLOW_DEPTH = 5
 
 
-def training_tasks(spark: SparkSession, rows: int) -> int:
-    """How many partitions to train on: as many as there are cores, unless they would be nearly empty or too full."""
-    cores = spark.sparkContext.defaultParallelism
-    return max(min(cores, rows // MIN_ROWS_PER_TASK), math.ceil(rows / MAX_ROWS_PER_TASK))
+def training_tasks(rows: int) -> int:
+    """How many partitions to train on. Random draws go by partition, so the cluster's size must play no part."""
+    return max(min(_EARLY_TASKS, rows // MIN_ROWS_PER_TASK), math.ceil(rows / MAX_ROWS_PER_TASK))
 
 
 @saveable
@@ -72,8 +73,8 @@ class TabularModel:
 class TrainingSet:
     """Rows encoded once, and stored, for any number of fits.
 
-    ``rows`` has ``key``, ``features``, the ``label`` that is fitted and the ``actual`` value to judge by. They
-    are laid out by key, so a seeded fit does not depend on how the input was ordered or divided.
+    ``rows`` has ``key`` and its ``key_hash``, ``features``, the ``label`` that is fitted and the ``actual`` value to
+    judge by. They are laid out by key, so a seeded fit does not depend on how the input was ordered or divided.
     """
 
     encoder: FeatureEncoder
@@ -93,12 +94,16 @@ class TrainingSet:
         row_count = train.count()
         if not row_count:
             raise ValueError("there are no rows to fit on")
-        tasks = training_tasks(train.sparkSession, row_count)
+        tasks = training_tasks(row_count)
         encoder = FeatureEncoder.fit(train, features)
         laid_out = train.select(*dict.fromkeys([key, *features, label])).repartition(tasks, key)
         actual = F.col(label).cast("double")
         rows = encoder.vectorize(laid_out.sortWithinPartitions(key), one_hot).select(
-            F.col(key).alias("key"), "features", actual.alias("label"), actual.alias("actual")
+            F.col(key).alias("key"),
+            key_hash(key).alias("key_hash"),
+            "features",
+            actual.alias("label"),
+            actual.alias("actual"),
         )
         return cls(encoder, materialize(rows), row_count, one_hot)
 
@@ -108,7 +113,8 @@ class TrainingSet:
 
     def folds(self, count: int, seed: int = SEED) -> list[Column]:
         """The conditions that hold out each of ``count`` folds."""
-        return [fold_number("key", count, seed) == fold for fold in range(count)]
+        hashed = F.col("key_hash") if seed == SEED else key_hash("key", seed)
+        return [hashed % count == fold for fold in range(count)]
 
     def fit(self, estimator: Any, where: Column | None = None) -> TabularModel:
         """Fit an estimator that reads ``features`` and ``label``, on all rows or on those meeting ``where``."""

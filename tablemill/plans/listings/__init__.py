@@ -26,10 +26,12 @@ from tablemill.plans.listings.locations import cluster_silhouette, listing_locat
 from tablemill.plans.listings.preparation import cleanse_listing_export, listings_numeric_extract
 from tablemill.plans.listings.scoring import price_external_model_scoring, score_arriving_listings
 from tablemill.plans.listings.searches import (
+    price_auto_leaderboard,
     price_auto_regression,
     price_class_forest_search,
     price_forest_budget_search,
     price_forest_grid_search,
+    price_leak_free_tuning,
     price_parallel_trials,
     superhost_logistic_search,
 )
@@ -54,6 +56,7 @@ __all__ = [
     "location_centre_trace",
     "log_price_histogram",
     "neighbourhood_target_encoding",
+    "price_auto_leaderboard",
     "price_auto_regression",
     "price_baselines",
     "price_boosted_regression",
@@ -64,6 +67,7 @@ __all__ = [
     "price_forest_grid_search",
     "price_formula_model",
     "price_heat_grid",
+    "price_leak_free_tuning",
     "price_linear_coefficients",
     "price_linear_one_hot",
     "price_log_regression",

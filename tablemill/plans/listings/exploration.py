@@ -38,13 +38,16 @@ def listing_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def property_type_overview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per property type, its listings and their mean price per guest. Written in pandas syntax, run by Spark."""
+    """Per property type, its listings and their mean price per guest. Written in pandas syntax, run by Spark.
+
+    Every priced listing counts, also one without a type. The mean leaves out those without a positive guest count.
+    """
     listings = priced(raw_listings(spark, data_dir)).select(KEY, "property_type", "accommodates", PRICE)
     # With the key as its index, the frame needs no row numbers.
     frame = listings.pandas_api(index_col=KEY)
-    frame = frame[frame.accommodates > 0]
-    frame["per_guest"] = frame[PRICE] / frame.accommodates
-    types = frame.groupby("property_type").agg(listings=("per_guest", "count"), price_per_guest=("per_guest", "mean"))
+    frame["per_guest"] = frame[PRICE] / frame.accommodates.astype(float).where(frame.accommodates > 0, None)
+    by_type = frame.groupby("property_type", dropna=False)
+    types = by_type.agg(listings=(PRICE, "count"), price_per_guest=("per_guest", "mean"))
     return types.to_spark(index_col="property_type")
 
 

@@ -23,7 +23,7 @@ from tablemill.operators.splitting import SPLIT, store_splits, with_split
 from tablemill.plans.listings.columns import EXPORT_TYPES, FILLED, KEY, NUMBERS, PRICE, TEXTS
 from tablemill.sources.catalog import Database
 from tablemill.sources.files import read_csv_by_header, read_table
-from tablemill.workspace import Workspace, materialize_columns
+from tablemill.workspace import Workspace, materialize
 
 MAX_MINIMUM_NIGHTS = 365
 
@@ -45,7 +45,7 @@ def short_stays(listings: DataFrame) -> DataFrame:
 def clean(listings: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Priced short stays with double numbers and no empty text. Some gaps are flagged and get the exact median."""
     kept = short_stays(priced(listings)).select(KEY, *TEXTS, *NUMBERS, PRICE, *keep)
-    kept = materialize_columns(coerce_types(normalize_nulls(kept, [""], keep), dict.fromkeys(NUMBERS, "double")))
+    kept = materialize(coerce_types(normalize_nulls(kept, [""], keep), dict.fromkeys(NUMBERS, "double")))
     return Imputer.fit(kept, FILLED, "median").transform(flag_missing(kept, FILLED))
 
 

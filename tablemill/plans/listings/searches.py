@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from typing import Any
 
@@ -10,7 +11,8 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablemill.functions.hashing import SEED, split_label
+from tablemill.features.transforms import Chain, Imputer, NullAsCategory
+from tablemill.functions.hashing import SEED, fold_number, split_label
 from tablemill.ml.auto import TIME_LIMIT_SECONDS, auto_regress
 from tablemill.ml.design import features_by_type
 from tablemill.ml.metrics import classification_metrics, figures, ranking_metrics
@@ -23,15 +25,19 @@ from tablemill.ml.search import (
     PARALLEL_TRIALS,
     Search,
     grid,
+    rank_trials,
     sample_settings,
     tune,
+    tune_with_preparation,
 )
 from tablemill.ml.tracking import RunLog
 from tablemill.ml.training import TrainingSet
+from tablemill.operators.cleaning import coerce_types
 from tablemill.operators.splitting import SPLIT, in_split
-from tablemill.plans.listings.columns import FEATURES, KEY, PRICE
+from tablemill.plans.listings.columns import FEATURES, KEY, NUMBERS, PRICE, TEXTS
 from tablemill.plans.listings.evaluation import price_errors, score_known
-from tablemill.plans.listings.preparation import model_rows
+from tablemill.plans.listings.preparation import model_rows, priced, raw_listings, short_stays
+from tablemill.sources.files import from_rows
 from tablemill.workspace import Workspace, materialize, spread
 
 FOLDS = 3
@@ -123,13 +129,81 @@ def price_auto_regression(
     held_out = split_label(KEY, seed=SEED + 1) == "test"
     with RunLog(spark, out.folder).start("price_auto") as run:
         fit_on, validate = train.where(~held_out), train.where(held_out)
-        search = auto_regress(fit_on, validate, KEY, features, PRICE, max_trials, time_limit)
+        search = auto_regress(fit_on, validate, KEY, features, PRICE, max_trials, time_limit, "rmse")
         out.store("trials", search.ranking(spark).withColumn("family", F.col("params")["family"]))
         run.add_search(search)
         model = load_model(spark, run.save_model(search.model))
     return model.transform(listings).select(KEY, SPLIT, PRICE, "prediction", F.lit(model.family).alias("family"))
 
 
+def price_auto_leaderboard(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    primary_metric: str = "mae",
+    trials: int = 10,
+    time_limit: float = math.inf,
+) -> DataFrame:
+    """Rank a budget of automatic price trials by r2, mse, rmse or mae, and score the winner on the test listings.
+
+    The mean absolute error is the default here, since a few outlying prices dominate the other three.
+    """
+    listings = model_rows(spark, data_dir, TRAIN_VALIDATE_TEST)
+    train, validate, test = (in_split(listings, name) for name in TRAIN_VALIDATE_TEST)
+    features = features_by_type(listings, PRICE, exclude=[KEY, SPLIT])
+    with RunLog.of_job(spark, "price_leaderboard", output_dir).start("price_auto", metric=primary_metric) as run:
+        search = auto_regress(train, validate, KEY, features, PRICE, trials, time_limit, primary_metric)
+        run.add_search(search)
+        if failed := [trial for trial in search.trials if trial.error]:
+            raise RuntimeError(f"{len(failed)} trials failed, so the ranking is incomplete") from failed[0].error
+        scored = load_model(spark, run.save_model(search.model)).transform(test)
+        run.metrics.update(price_errors(scored))
+    shared = {"primary_metric": primary_metric, "validation_rows": validate.count()}
+    rows = [
+        {"trial": trial.number, "family": trial.params["family"], "place": place, **shared, **trial.metrics}
+        | {"settings": ", ".join(f"{name}={value}" for name, value in trial.params.items() if name != "family")}
+        | {"test_score": run.metrics[f"test_{primary_metric}"] if place == 1 else None}
+        for place, trial in enumerate(rank_trials(search.trials, search.goal), 1)
+    ]
+    described = "trial int, family string, settings string, primary_metric string, validation_rows bigint"
+    measured = "mae double, mse double, rmse double, r2 double, place int, test_score double"
+    return from_rows(spark, rows, f"{described}, {measured}")
+
+
+def _prepare_raw_listings(train: DataFrame) -> tuple[Chain, TrainingSet]:
+    means = {name: mean or 0.0 for name, mean in Imputer.fit(train, NUMBERS, "mean").values.items()}
+    preparation = Chain([Imputer(means), NullAsCategory(TEXTS)])
+    return preparation, TrainingSet.build(preparation.transform(train), KEY, [*TEXTS, *NUMBERS], PRICE)
+
+
+def price_leak_free_tuning(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Cross-validate price forests on raw listings, learning fill values and categories anew inside each fold.
+
+    There is a row per fold and setting. The best setting is refitted with its preparation on all rows, and saved.
+    """
+    listings = short_stays(priced(raw_listings(spark, data_dir))).select(KEY, *TEXTS, *NUMBERS, PRICE)
+    listings = coerce_types(listings, dict.fromkeys(NUMBERS, "double"))
+    listings = materialize(listings.withColumn("fold", fold_number(KEY, FOLDS)))
+    settings, held_out = grid({"max_depth": [2, 5], "num_trees": [5, 10]}), [F.col("fold") == at for at in range(FOLDS)]
+    with RunLog.of_job(spark, "price_leak_free", output_dir).start("price_forest") as run:
+        search, folds = tune_with_preparation(
+            listings, _prepare_raw_listings, PRICE, price_forest, settings, held_out, LOWEST_RMSE
+        )
+        run.add_search(search)
+        run.save_model(search.model)
+
+    rows = []
+    for number, fold in enumerate(folds):
+        encoder, fills = fold.training.encoder, fold.preparation.stages[0].values
+        learned = fills["review_scores_rating"], sum(map(len, encoder.categories.values()))
+        counts = fold.held_out.agg(F.count_if(~encoder.knows()), F.count_if(encoder.knows())).first()
+        for trial in search.trials:
+            rmse = fold.metrics[trial.number]["rmse"]
+            rows.append((number, *trial.params.values(), *learned, *counts, rmse, trial is search.best))
+    described = "fold int, max_depth int, num_trees int, rating_fill double, categories bigint"
+    return from_rows(spark, rows, f"{described}, skipped_rows bigint, scored_rows bigint, rmse double, is_best boolean")
+
+
 def price_class_forest_search(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, expensive_from: float = 150.0
 ) -> DataFrame:

@@ -1,6 +1,6 @@
 """The expected results of the listing jobs in DuckDB's SQL."""
 
-from tablemill.functions.sql import money, train_or_test
+from tablemill.functions.sql import key_fraction, money, train_or_test
 from tablemill.plans.listings.columns import DETAIL_SCORES, FILLED, NUMBERS, TEXTS
 
 
@@ -34,6 +34,8 @@ FROM kept
 
 MODEL_ROWS = f"SELECT *, {train_or_test('listing_id')} AS split FROM ({CLEAN_LISTINGS}) WHERE COLUMNS(*) IS NOT NULL"
 
+FOLDED_LISTINGS = f"WITH {_PARSED} SELECT *, ({key_fraction('listing_id')} * 2 ** 32)::BIGINT % 3 AS fold FROM kept"
+
 _ALL_CELLS = _each("SELECT listing_id, '{0}' AS column_name, {0} IS NULL AS is_null FROM listings",
                    ["summary", "price", *TEXTS, *NUMBERS], " UNION ALL ")
 LISTINGS_NUMERIC_EXTRACT = f"""
@@ -139,8 +141,8 @@ FROM listings
 
 PROPERTY_TYPE_OVERVIEW = f"""
 WITH {_PARSED}
-SELECT property_type, count(*) AS listings, avg(price / accommodates) AS price_per_guest
-FROM priced WHERE accommodates > 0 AND property_type IS NOT NULL GROUP BY 1
+SELECT property_type, count(*) AS listings, avg(price / accommodates) FILTER (accommodates > 0) AS price_per_guest
+FROM priced GROUP BY 1
 """
 
 PRICIEST_NEIGHBOURHOODS = f"""

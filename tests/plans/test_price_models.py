@@ -199,3 +199,26 @@ def test_superhost_search(spark, data_dir, known, out):
     assert parent.metrics["test_roc_area"] == pytest.approx(roc_area(test.label, test.probability))
     assert parent.metrics["test_roc_area"] >= 0.82 and len(trials) == 6
     assert parent.metrics["test_always_no_accuracy"] == pytest.approx(1 - test.label.mean())
+
+
+def test_tuning_learns_its_preparation_inside_each_fold(spark, data_dir, duck, out):
+    used = duck(sql.FOLDED_LISTINGS).to_pandas().fillna(dict.fromkeys(TEXTS, "\0null"))
+    result = listings.price_leak_free_tuning(spark, data_dir, out).toPandas()
+    assert len(result) == 12
+    for fold, found in result.groupby("fold"):
+        others, own = used[used.fold != fold], used[used.fold == fold]
+        scored = own[own[TEXTS].isin({name: set(others[name]) for name in TEXTS}).all(axis=1)]
+        expected = [others.review_scores_rating.mean(), others[TEXTS].nunique().sum(), len(own) - len(scored), len(scored)]
+        np.testing.assert_allclose(found[["rating_fill", "categories", "skipped_rows", "scored_rows"]], [expected] * 4)
+        assert (found.rmse / scored.price.std()).between(0.3, 0.95).all()
+    settings = result.groupby(["max_depth", "num_trees"])
+    assert result.is_best.sum() == 3 and settings.is_best.all()[settings.rmse.mean().idxmin()]
+    assert RunLog(spark, out).load_newest_model().stages[0].stages[0].values["beds"] == pytest.approx(used.beds.mean())
+
+
+def test_leaderboard_uses_its_whole_budget(spark, data_dir, everything):
+    board = listings.price_auto_leaderboard(spark, data_dir).toPandas().sort_values("place")
+    assert sorted(board.trial) == board.place.tolist() == list(range(1, 11)) and board.mae.is_monotonic_increasing
+    assert board.family.nunique() == 4 and not board.duplicated(["family", "settings"]).any()
+    assert board.test_score.count() == 1 and not board.drop(columns="test_score").isna().any(axis=None)
+    assert 0.25 <= board.test_score.iloc[0] / (everything.price - everything.price.mean()).abs().mean() <= 0.65

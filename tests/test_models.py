@@ -12,20 +12,20 @@ from pyspark.sql import functions as F
 
 from tablemill.features.transforms import Scaler
 from tablemill.ml import metrics
-from tablemill.ml.auto import AutoPreparation
+from tablemill.ml.auto import AutoPreparation, auto_regress
 from tablemill.ml.blocks import vector_moments
 from tablemill.ml.design import FeatureEncoder
 from tablemill.ml.grouped_linear import fit_linear_per_group
-from tablemill.ml.linear import fit_least_squares
+from tablemill.ml.linear import cross_predict, fit_least_squares
 from tablemill.ml.persistence import load_model, save_model
 from tablemill.ml.scoring import LabelledClassifier, RuleModel, save_predictor, score_with_predictor
-from tablemill.ml.search import LOWEST_RMSE, best_trial, run_trials, sample_settings
+from tablemill.ml.search import LOWEST_RMSE, best_trial, run_trials, sample_settings, tune
 from tablemill.ml.tracking import RunLog
-from tablemill.ml.training import TrainingSet
+from tablemill.ml.training import TrainingSet, training_tasks
 from tablemill.ml.trees import TreeClassifier
 from tablemill.operators.profiling import correlations
 from tablemill.workspace import materialize
-from tests.support import assert_rows, least_squares, rows
+from tests.support import assert_rows, exact_least_squares, least_squares, plan, rows
 
 
 @pytest.fixture(scope="module")
@@ -60,7 +60,51 @@ def test_least_squares_with_constant_and_collinear_features(df, sample, max_dire
 
 def test_both_solvers_agree_on_ridge(df):
     direct, iterative = (fit_least_squares(df, ["z", "kind"], "y", ridge=50, max_direct_features=n) for n in (9, 0))
-    assert direct.coefficients() == pytest.approx(iterative.coefficients(), abs=1e-2)
+    assert direct.coefficients() == pytest.approx(iterative.coefficients(), abs=1e-4)
+
+
+@pytest.mark.parametrize(("row", "ridge"), [(0, 0.0), (150, 0.0), (150, 0.9)])
+def test_least_squares_survives_an_extreme_row(spark, sample, row, ridge):
+    table, features = sample.assign(w=sample.key % 7), ["z", "w", "x"]
+    table.loc[row, ["z", "w"]] = 99_999_999
+    model = fit_least_squares(spark.createDataFrame(table), features, "y", ridge=ridge)
+    expected = exact_least_squares(table[features], table.y, ridge)
+    np.testing.assert_allclose(list(model.coefficients().values()), expected, rtol=1e-6)
+
+
+def test_an_iterative_fit_that_stops_short_is_refused(df, monkeypatch):
+    monkeypatch.setattr("tablemill.ml.linear.MAX_ITERATIONS", 2)
+    with pytest.raises(ArithmeticError, match="did not converge"):
+        fit_least_squares(df, ["x", "z", "kind"], "y", max_direct_features=0)
+
+
+def test_cross_prediction_is_the_same_at_any_width(df):
+    folded = df.withColumn("fold", F.col("key") % 2)
+    direct, iterative = (cross_predict(folded, ["z", "kind"], "y", "fold", 2, width).orderBy("key") for width in (9, 0))
+    np.testing.assert_allclose(direct.toPandas().prediction, iterative.toPandas().prediction, atol=1e-4)
+
+
+def test_a_tree_takes_as_many_categories_as_there_are_rows(spark):
+    table = spark.range(500).selectExpr("id", "concat('v', id) AS kind", "'same' AS other", "id % 2 AS y")
+    model = TrainingSet.build(table, "id", ["kind", "other"], "y").fit(DecisionTreeRegressor(maxDepth=1))
+    assert model.transform(table).where("prediction = y").count() == 500
+    assert model.transform(table.withColumn("kind", F.lit("unseen"))).first().prediction in (0, 1)
+
+
+def test_the_training_layout_follows_the_rows_alone():
+    assert [training_tasks(rows) for rows in (1, 25_000, 10**6, 10**9)] == [1, 2, 32, 2000]
+
+
+def test_a_large_tree_stays_out_of_the_plan_and_a_huge_one_is_refused(df, monkeypatch):
+    training = TrainingSet.build(df, "key", ["x", "z"], "high")
+    model = training.fit(TreeClassifier(4))
+    inlined = rows(model.transform(df))
+    monkeypatch.setattr("tablemill.ml.trees._INLINED_NODES", 0)
+    assert_rows(model.transform(df), inlined)
+    assert str(model.fitted.threshold[0]) not in plan(model.transform(df))
+    monkeypatch.setattr("tablemill.ml.trees.MAX_NODES", 5)
+    with pytest.raises(ValueError, match="too large"):
+        training.fit(TreeClassifier(4))
 
 
 def test_fitting_nothing_or_too_many_categories_is_refused(df):
@@ -153,20 +197,45 @@ def test_trials_survive_failures_and_respect_the_time_limit(spark):
         return {"rmse": 1 / setting["x"]}, None
 
     settings = [{"x": x} for x in (0, float("nan"), 2, 2, 1)]
-    trials = run_trials(spark, settings, attempt)
+    trials = run_trials(spark, settings, attempt, keep_going=True)
     assert [trial.status for trial in trials] == ["FAILED"] + ["FINISHED"] * 4
     assert best_trial(trials, LOWEST_RMSE).number == 3
-    assert len(run_trials(spark, settings, attempt, time_limit=0, required=2)) == 2
+    assert len(run_trials(spark, settings, attempt, time_limit=0, required=2, keep_going=True)) == 2
     with pytest.raises(RuntimeError, match="every trial failed"):
         best_trial(trials[:1], LOWEST_RMSE)
 
 
+def test_one_failing_setting_fails_a_search(df):
+    training = TrainingSet.build(df, "key", ["z"], "high")
+    with pytest.raises(RuntimeError, match="trial 2"):
+        tune(training, TreeClassifier, [{"max_depth": 1}, {"max_depth": 99}], training.folds(2), LOWEST_RMSE)
+
+
+def test_automatic_modelling_learns_a_rare_category_by_the_chosen_metric(spark, monkeypatch):
+    table = spark.range(8000).selectExpr("id", "concat('c', id % 200) AS kind", "if(id % 200 = 150, 100, 0) AS y")
+    few = [{"family": "linear", "regParam": 0.01}, {"family": "tree", "maxDepth": 1}]
+    monkeypatch.setattr("tablemill.ml.auto.REGRESSION_SETTINGS", few)
+    search = auto_regress(table.where("id < 6000"), table.where("id >= 6000"), "id", ["kind"], "y", 3, metric="mae")
+    assert search.goal.metric == "mae" and len({str(trial.params) for trial in search.trials}) == 3
+    assert all(trial.metrics["r2"] > 0.99 for trial in search.trials)
+    monkeypatch.setattr("tablemill.ml.auto.REGRESSION_SETTINGS", [*few, {"family": "forest", "maxDepth": 99}])
+    with pytest.raises(RuntimeError, match="no forest model"):
+        auto_regress(table, table, "id", ["kind"], "y", 3)
+
+
+def test_words_in_a_column_of_numbers_are_kept(frame):
+    train = frame("amount string", [*((str(number),) for number in range(99)), ("waived",)])
+    preparation = AutoPreparation.fit(train, ["amount"])
+    prepared = preparation.transform(train.where("amount IN ('7', 'waived')"))
+    assert_rows(prepared.select(*preparation.features), [(7.0, 0.0, ""), (49.0, 1.0, "waived")])
+
+
 def test_automatic_preparation_follows_the_values(frame):
     schema = "n int, written string, kind string, flag boolean, none string"
     train = frame(schema, [(1, "2.5", "a ", True, ""), (3, " ", "7", False, None)])
     preparation = AutoPreparation.fit(train, train.columns)
     prepared = preparation.transform(frame(schema, [(None, "oops", "new", False, "x"), (9, "1", " a", None, None)]))
-    assert rows(prepared.select(*preparation.features)) == [(2.0, 2.5, 0.0, 1.0, ""), (3.0, 2.5, 0.5, 0.0, "a")]
+    assert rows(prepared.select(*preparation.features)) == [(2.0, 2.5, 0.0, 1.0, "new"), (3.0, 2.5, 0.5, 0.0, "a")]
 
 
 def test_failed_runs_are_recorded_but_not_found(spark, out):

@@ -5,21 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablemill.functions.text import has_letter_or_digit, is_not_blank
+from tablemill.functions.text import is_not_blank
+from tablemill.ml.persistence import load_model, save_model
 from tablemill.operators.changelog import VERSION
+from tablemill.operators.joins import broadcast_if_small
 from tablemill.plans.comments.versions import KEY, TEXT, comment_log
-from tablemill.sources.files import from_rows
+from tablemill.sources import storage
+from tablemill.sources.files import from_rows, read_table
 from tablemill.streaming.index import EmbeddingIndex
 from tablemill.streaming.triggers import file_stream
 from tablemill.vectors.embedding import DEFAULT_ENCODER, Encoder, embed
 from tablemill.vectors.latent import LatentEncoder
 from tablemill.vectors.search import nearest_neighbors
 from tablemill.vectors.staleness import index_actions
-from tablemill.workspace import Workspace, materialize
+from tablemill.workspace import Workspace, materialize, new_folder, spread
 
 CHANGE_SCHEMA = (
     "comment_id bigint, commit_version bigint, committed_at timestamp_ntz, change_type string, comment_text string"
 )
+QUESTION_SCHEMA = "question_id bigint, question_text string"
 
 
 def comment_index_actions(spark: SparkSession, data_dir: str, indexed_version: int = 40) -> DataFrame:
@@ -42,33 +46,44 @@ def sync_comment_index(
     return index.entries().select(KEY, VERSION, TEXT, "embedding")
 
 
+def build_search_index(spark: SparkSession, data_dir: str, index_dir: str) -> None:
+    """Learn an encoder from the current comments, and save it together with their texts and embeddings."""
+    comments = materialize(comment_log(spark, data_dir).snapshot().where(is_not_blank(TEXT)).select(KEY, TEXT))
+    encoder = LatentEncoder.fit(comments, TEXT)
+    entries = encoder.encode(spread(comments), KEY, TEXT).join(comments, KEY)
+    save_model(spark, {"encoder": encoder, "entries": entries}, index_dir)
+
+
+def _closest(entries: DataFrame, requests: DataFrame, k: int) -> DataFrame:
+    matches = nearest_neighbors(entries, requests.toDF(KEY, "embedding"), KEY, "embedding", k, from_outside=True)
+    found = entries.join(broadcast_if_small(materialize(matches)), F.col(KEY) == F.col("neighbor_id"))
+    return found.select(F.col("query_id").alias("question_id"), "place", KEY, TEXT, "similarity")
+
+
 def search_comments(
-    spark: SparkSession,
-    data_dir: str,
-    question: str | None = None,
-    k: int = 10,
-    index_dir: str | None = None,
-    encoder: Encoder | None = None,
+    spark: SparkSession, data_dir: str, question: str | None = None, k: int = 10, index_dir: str | None = None
 ) -> DataFrame:
-    """The current comments closest to a free-text question, or without one to the newest comment.
+    """The current comments closest in meaning to a free-text question, or to each one in ``survey_questions``.
 
-    The comments are encoded for this search, by default with an encoder that is learned from them. With
-    ``index_dir`` a synchronised index is searched instead, and ``encoder`` must be the one that built it.
+    All questions are answered in one scan of the index in ``index_dir``, which is built first if it is not there.
+    A question without any word that a comment holds has no answers.
     """
-    if index_dir:
-        encoder = encoder or DEFAULT_ENCODER
-        index = comments = EmbeddingIndex(spark, index_dir, KEY, TEXT, encoder).entries()
-    else:
-        comments = materialize(comment_log(spark, data_dir).snapshot().where(is_not_blank(TEXT)))
-        encoder = encoder or LatentEncoder.fit(comments, TEXT)
-        index = comments.withColumn("embedding", embed(TEXT, encoder))
+    index_dir = index_dir or new_folder(spark, "comment_search")
+    if not storage.exists(spark, index_dir):
+        build_search_index(spark, data_dir, index_dir)
+    index = load_model(spark, index_dir)
     if question is None:
-        newest = comments.where(has_letter_or_digit(TEXT)).orderBy(F.desc(VERSION), KEY).select(KEY, TEXT).first()
-        asked_by, question = newest or (None, None)
+        questions = read_table(spark, data_dir, "survey_questions")
     else:
-        asked_by = None
-    request = from_rows(spark, [(asked_by, question)], f"{KEY} bigint, {TEXT} string")
-    matches = nearest_neighbors(index, request.withColumn("embedding", embed(TEXT, encoder)), KEY, "embedding", k)
-    # There are at most k matches.
-    found = comments.join(F.broadcast(matches), F.col(KEY) == F.col("neighbor_id")).orderBy("place").limit(k)
-    return found.select(F.lit(question).cast("string").alias("question"), "place", KEY, TEXT, "similarity")
+        questions = from_rows(spark, [(0, question)], QUESTION_SCHEMA)
+    requests = index["encoder"].encode(questions, "question_id", "question_text")
+    return questions.join(_closest(index["entries"], requests, k), "question_id")
+
+
+def search_synced_comments(
+    spark: SparkSession, output_dir: str, question: str, k: int = 10, encoder: Encoder = DEFAULT_ENCODER
+) -> DataFrame:
+    """Put a question to the index that ``sync_comment_index`` keeps in ``output_dir``, with the same encoder."""
+    entries = EmbeddingIndex(spark, storage.join(output_dir, "index"), KEY, TEXT, encoder).entries()
+    request = from_rows(spark, [(0, question)], QUESTION_SCHEMA).select("question_id", embed("question_text", encoder))
+    return _closest(entries, request, k).drop("question_id")

@@ -1,63 +1,60 @@
 """The nearest neighbours of every row, at sizes where comparing all pairs is too costly.
 
-This is an inverted file. Some of the vectors are drawn as centres, which are therefore dense where the vectors
-are. Each vector lives in the cell of its nearest centre and searches its few nearest cells. How many that takes
-for the wanted recall is measured on the data, against an exact search.
+This is nearest-neighbour descent (Dong, Charikar and Li, 2011). Vectors are sorted a few times by the sides of random
+planes that they lie on, and take their first neighbours from those next to them. In every round, the neighbours of
+each vector are then compared with each other. The rounds go on until trial requests, checked against an exact
+search, reach the wanted recall; when progress stalls, every vector keeps more neighbours.
 
-When the centres are too many to send to every task, the nearest ones are found by the same search, through a
-layer of fewer centres. The work per vector thus grows only with the number of layers.
+A vector's work depends on how many neighbours it keeps and not on the size of the table. Nothing is sent to every
+task but the trial requests.
 """
 
 from __future__ import annotations
 
 import logging
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablemill.functions.hashing import SEED, key_fraction
-from tablemill.ml.blocks import in_all_tasks, map_vectors, reduce_blocks
+from tablemill.functions.hashing import SEED
+from tablemill.ml.blocks import in_all_tasks, map_vectors
 from tablemill.operators.joins import broadcast_if_small
-from tablemill.operators.ordering import top_per_group
-from tablemill.vectors.search import (
-    MATCH_SCHEMA,
-    best_matches,
-    directions,
-    keyed_vectors,
-    nearest_neighbors,
-    rank_matches,
-    unit_rows,
-)
-from tablemill.workspace import collect_at_most, materialize, spread
+from tablemill.operators.ordering import number_rows, top_per_group
+from tablemill.vectors.search import best_matches, directions, keyed_vectors, nearest_neighbors, unit_rows
+from tablemill.workspace import in_few_tasks, materialize
 
 log = logging.getLogger(__name__)
 
-MAX_SHARED_CENTRES = 4_000
-# A crowded cell is cut into tiles of about this many residents and as many visitors, so nothing is left out.
-TILE_ROWS = 2_000
-_MAX_MEAN_CELL_ROWS = 500
-# So few vectors are compared exactly, and so many are asked in order to measure the recall.
-_FEW_VECTORS = 200
-# Similarities held at once while vectors are matched with the shared centres.
-_VALUES_AT_ONCE = 2**22
+# Each sorting compares a vector with those in its run of this many rows.
+RUN_ROWS = 256
+_SORTINGS = 4
+_TRIAL_REQUESTS = 200
+# A round that closes less than this share of the gap to a full recall has stalled.
+_LEAST_PROGRESS = 0.15
+_MEMBERS_AT_ONCE = 50_000
 _DIGEST = ["digest", "second_digest"]
+_EDGES = "query_id bigint, neighbor_id bigint, similarity double"
+
+
+@dataclass(frozen=True)
+class NeighborGraph:
+    """The ``edges`` from each vector to its best neighbours by ``place``, with their measured ``recall``.
+
+    ``comparisons`` is how many similarities it took per vector, at most.
+    """
+
+    edges: DataFrame
+    recall: float
+    comparisons: int
 
 
 def approximate_neighbors(
-    df: DataFrame,
-    key: str,
-    vector: str,
-    k: int = 10,
-    recall: float = 0.93,
-    *,
-    tile_rows: int = TILE_ROWS,
-    max_shared_centres: int = MAX_SHARED_CENTRES,
-    seed: int = SEED,
+    df: DataFrame, key: str, vector: str, k: int = 10, recall: float = 0.93, seed: int = SEED
 ) -> DataFrame:
     """For each row (``query_id``) up to ``k`` others by ``place``, with their cosine ``similarity`` to 9 decimals.
 
@@ -66,123 +63,91 @@ def approximate_neighbors(
     # Two hashes tell vectors apart as surely as their values do, and are far cheaper to sort and join by.
     vectors = keyed_vectors(df, key, vector).withColumns(dict(zip(_DIGEST, [F.xxhash64("vector"), F.hash("vector")])))
     # Of many equal vectors only k + 1 can matter as neighbours, so the others stay out of the search.
-    searched = top_per_group(vectors, _DIGEST, ["id"], k + 1, "copy")
-    searched = materialize(searched.withColumn("draw", key_fraction("id", seed + 1)))
-    count, most_copies = searched.agg(F.count("*"), F.max("copy")).first()
-
-    probes = _probes_for_recall(searched, count, k, recall) if count > _FEW_VECTORS else 1
-    log.info("searching %d of about %d cells for each of %d vectors", probes, _cells_for(count), count)
-    layers = _Layers(spread(searched.drop("copy", *_DIGEST)), max(count, 1), probes, tile_rows, max_shared_centres)
-    found = rank_matches(layers.matches(count, k).withColumn("similarity", F.col("closeness")), k)
-    return found.unionByName(_neighbors_of_spare_copies(vectors, searched, k)) if most_copies == k + 1 else found
-
-
-def _neighbors_of_spare_copies(vectors: DataFrame, searched: DataFrame, k: int) -> DataFrame:
-    """A copy that stayed out of the search has the first ``k`` copies of its vector as its exact neighbours."""
-    crowded = searched.join(searched.where(F.col("copy") == k + 1), _DIGEST, "left_semi")
-    firsts = materialize(crowded.groupBy(_DIGEST).agg(F.sort_array(F.collect_list("id")).alias("firsts")))
-    spare = vectors.join(broadcast_if_small(firsts), _DIGEST).where(F.col("id") > F.array_max("firsts"))
-    neighbours = F.posexplode(F.slice("firsts", 1, k)).alias("place", "neighbor_id")
-    pairs = spare.select(F.col("id").alias("query_id"), neighbours)
-    return pairs.withColumns({"place": F.col("place") + 1, "similarity": F.lit(1.0)})
-
-
-def _cells_for(residents: int) -> int:
-    return math.ceil(max(2 * math.sqrt(residents), residents / _MAX_MEAN_CELL_ROWS))
-
-
-def _collect_drawn(vectors: DataFrame, is_drawn: Column, expected: int) -> pa.Table:
-    return collect_at_most(vectors.where(is_drawn), 2 * expected + 100, "drawn vectors").sort_by("id")
-
-
-def _probes_for_recall(vectors: DataFrame, count: int, k: int, recall: float) -> int:
-    """How many cells some trial requests have to search to meet the share ``recall`` of their true neighbours."""
-    # Centres have the lowest draws, so the trial requests take the highest.
-    trial = _collect_drawn(vectors, F.col("draw") >= 1 - _FEW_VECTORS / count, _FEW_VECTORS)
-    exact = nearest_neighbors(vectors, vectors.sparkSession.createDataFrame(trial), "id", "vector", k)
-    # At most k rows per trial request.
-    pairs = vectors.join(F.broadcast(exact), F.col("id") == F.col("neighbor_id")).toArrow()
-    asked_by = pc.index_in(pairs["query_id"], trial["id"].combine_chunks()).to_numpy()
-    requests, neighbours = directions(trial)[asked_by], directions(pairs)
-
-    def homes(batch: pa.RecordBatch) -> np.ndarray:
-        """How near the centre nearest to each neighbour is to that neighbour (above 0) and to its request."""
-        centres = directions(batch)
-        home = centres[(neighbours @ centres.T).argmax(axis=1)]
-        return np.array([2 + (neighbours * home).sum(axis=1), (requests * home).sum(axis=1)])
-
-    def nearer_than_home(batch: pa.RecordBatch) -> np.ndarray:
-        return (directions(batch) @ requests.T > home_nearness + 1e-12).sum(axis=0)
-
-    layer = vectors.where(F.col("draw") < _cells_for(count) / count).select("vector")
-    _, home_nearness = reduce_blocks(layer, homes, (2, len(requests)), lambda a, b: np.where(a[0] >= b[0], a, b))
-    needed = 1 + reduce_blocks(layer, nearer_than_home, (len(requests),))
-    # With two cells at least, equal vectors meet even if floating-point noise houses them apart.
-    return max(2, int(np.quantile(needed, recall, method="higher")))
-
-
-@dataclass(frozen=True)
-class _Layers:
-    """All ``count`` vectors, each with a ``draw``. The layer of a given size is the vectors with the lowest draws."""
-
-    vectors: DataFrame
-    count: int
-    probes: int
-    tile_rows: int
-    max_shared_centres: int
-
-    def matches(self, size: int, k: int) -> DataFrame:
-        """For every vector and each tile that it visits, its ``k`` best matches within a layer."""
-        visits = self._visits(_cells_for(size)) if size > _FEW_VECTORS else self._one_cell()
-        is_resident = (F.col("probe") == 0) & self._is_in_layer(size)
-        tiling = visits.groupBy("cell").agg(
-            F.ceil(F.count("*") / self.tile_rows).alias("rows"),
-            F.ceil(F.count_if(is_resident) / self.tile_rows).alias("columns"),
-        )
-        visits = visits.join(broadcast_if_small(materialize(tiling.where(F.col("columns") > 0))), "cell")
-        # A centre belongs in its own cell, whereas a vector is not its own neighbour.
-        with_itself = size < self.count
-
-        def match(visitors: pa.Table, residents: pa.Table) -> pa.Table:
-            if not (visitors.num_rows and residents.num_rows):
-                return pa.table({})
-            return best_matches(visitors, residents, k, with_itself)
-
-        tiles = _dealt(visits, "rows", "columns").cogroup(_dealt(visits.where(is_resident), "columns", "rows"))
-        return tiles.applyInArrow(match, MATCH_SCHEMA)
-
-    def _is_in_layer(self, size: int) -> Column:
-        return F.col("draw") < size / self.count
-
-    def _one_cell(self) -> DataFrame:
-        return self.vectors.select("*", F.posexplode(F.array(F.lit(0))).alias("probe", "cell"))
-
-    def _visits(self, cells: int) -> DataFrame:
-        """Each vector once per ``cell`` that it searches, named by its centre's id; it lives in that of ``probe`` 0."""
-        if cells > self.max_shared_centres:
-            nearest = rank_matches(self.matches(cells, self.probes), self.probes)
-            nearest = nearest.selectExpr("query_id AS id", "place - 1 AS probe", "neighbor_id AS cell")
-            return self.vectors.join(materialize(nearest).hint("merge"), "id")
-
-        drawn = _collect_drawn(self.vectors, self._is_in_layer(cells), cells)
-        shared = self.vectors.sparkSession.sparkContext.broadcast((drawn["id"].to_numpy(), directions(drawn)))
-        probes = min(self.probes, drawn.num_rows)
-
-        def nearest_cells(block: np.ndarray) -> np.ndarray:
-            (ids, centres), found = shared.value, []
-            for rows in np.array_split(block, math.ceil(len(block) * len(ids) / _VALUES_AT_ONCE)):
-                farness = -unit_rows(rows) @ centres.T
-                near = np.argpartition(farness, probes - 1, axis=1)[:, :probes]
-                found.append(np.take_along_axis(near, np.take_along_axis(farness, near, 1).argsort(axis=1), 1))
-            return ids[np.vstack(found)]
-
-        placed = materialize(self.vectors.withColumn("cells", map_vectors("vector", nearest_cells, "array<bigint>")))
-        return placed.select(*self.vectors.columns, F.posexplode("cells").alias("probe", "cell"))
-
-
-def _dealt(rows: DataFrame, own: str, other: str) -> GroupedData:
-    """Deal a cell's rows along one side of its tiles and copy them along the other, so that each pair meets once."""
-    every = F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(other)
-    renewed = (F.col(name).alias(name) for name in ("id", "vector", "cell"))
-    tiled = rows.select(*renewed, F.pmod(F.xxhash64("id"), own).alias(own), every)
-    return in_all_tasks(tiled, "cell", "rows", "columns")
+    searched = materialize(top_per_group(vectors, _DIGEST, ["id"], k + 1, "copy"))
+    copies = searched.groupBy(_DIGEST).agg(F.sort_array(F.collect_list("id")).alias("firsts"))
+    copies = materialize(copies.where(F.size("firsts") > 1))
+    twins = copies.select(F.explode("firsts").alias("query_id"), "firsts")
+    twins = twins.select("query_id", F.explode(F.array_remove("firsts", F.col("query_id"))), F.lit(1.0))
+    graph = neighbor_graph(searched.select("id", "vector"), k, recall, twins, seed)
+
+    crowds = broadcast_if_small(copies.where(F.size("firsts") > k))
+    spare = vectors.join(crowds, _DIGEST).where(F.col("id") > F.array_max("firsts"))
+    spare = spare.select("id", F.posexplode(F.slice("firsts", 1, k))).select("id", F.col("pos") + 1, "col", F.lit(1.0))
+    return graph.edges.where(F.col("place") <= k).select("query_id", "place", "neighbor_id", "similarity").union(spare)
+
+
+def neighbor_graph(
+    vectors: DataFrame, k: int, recall: float, known: DataFrame | None = None, seed: int = SEED
+) -> NeighborGraph:
+    """Link stored rows of ``id`` and ``vector`` until ``recall`` is met, starting also from any ``known`` edges."""
+    count, draws, width = vectors.count(), np.random.default_rng(seed), k + max(k, 10)
+    trial = in_few_tasks(vectors).orderBy(F.xxhash64(F.lit(seed), "id")).limit(_TRIAL_REQUESTS)
+    exact = nearest_neighbors(vectors, trial, "id", "vector", k).groupBy("query_id")
+    bars = F.broadcast(materialize(exact.agg((F.min("similarity") - 2e-9).alias("bar"))))
+    wanted = min(count, _TRIAL_REQUESTS) * min(k, count - 1)
+
+    proposed, reached, comparisons = _from_sorted_runs(vectors, count, width, draws), 0.0, _SORTINGS * RUN_ROWS
+    proposed = proposed.union(known) if known else proposed
+    while True:
+        distinct = proposed.groupBy("query_id", "neighbor_id").agg(F.max("similarity").alias("similarity"))
+        edges = materialize(top_per_group(distinct, ["query_id"], [F.desc("similarity"), "neighbor_id"], width))
+        hits = edges.join(bars, "query_id").where((F.col("place") <= k) & (F.col("similarity") >= F.col("bar")))
+        before, reached = reached, hits.count() / wanted if wanted > 0 else 1.0
+        log.info("recall %.3f with %d neighbours and %d comparisons per vector", reached, width, comparisons)
+        if reached >= recall or width > 2 * count:
+            return NeighborGraph(edges, reached, comparisons)
+        proposed = edges.drop("place")
+        if before and reached - before < _LEAST_PROGRESS * (1 - before) or not reached:
+            width, comparisons = width + width // 2, comparisons + _SORTINGS * RUN_ROWS
+            proposed = proposed.union(_from_sorted_runs(vectors, count, width, draws))
+        proposed = proposed.union(_among_neighbours(vectors, edges, count, width))
+        comparisons += (2 * width) ** 2
+
+
+def _from_sorted_runs(vectors: DataFrame, count: int, width: int, draws: np.random.Generator) -> DataFrame:
+    seed = draws.integers(2**32)
+
+    def sides(block: np.ndarray) -> np.ndarray:
+        planes = np.random.default_rng(seed).normal(size=(block.shape[1], _SORTINGS * 64))
+        return np.packbits(unit_rows(block) @ planes > 0, axis=1).view(">i8").astype(np.int64)
+
+    def match(run: pa.Table) -> pa.Table:
+        return best_matches(run, run, width).drop_columns("similarity").rename_columns({"closeness": "similarity"})
+
+    codes = vectors.select("id", F.posexplode(map_vectors("vector", sides, "array<bigint>")).alias("sorting", "code"))
+    ranked = number_rows(materialize(codes), ["sorting", "code", "id"], "rank", start=0)
+    runs = ranked.select("id", "sorting", F.floor(F.col("rank") % count / RUN_ROWS).alias("run")).join(vectors, "id")
+    return in_all_tasks(runs, "sorting", "run").applyInArrow(match, _EDGES)
+
+
+def _among_neighbours(vectors: DataFrame, edges: DataFrame, count: int, width: int) -> DataFrame:
+    """Compare the neighbours of each vector, and as many of those that point to it, with each other.
+
+    A pair is proposed only if it beats the last neighbour, the ``bar``, of a vector whose list is full.
+    """
+    pointing = top_per_group(edges, ["neighbor_id"], [F.desc("similarity"), "query_id"], width)
+    members = edges.select("query_id", "neighbor_id").union(pointing.select("neighbor_id", "query_id")).distinct()
+    bars = edges.where(F.col("place") == width).selectExpr("query_id AS id", "similarity AS bar")
+    described = vectors.join(bars, "id", "left").fillna(-2.0, "bar")
+    batch = F.pmod(F.xxhash64("centre"), F.lit(max(math.ceil(2 * width * count / _MEMBERS_AT_ONCE), 32)))
+    members = members.toDF("centre", "id").join(described.hint("merge"), "id").withColumn("batch", batch)
+
+    def compare(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("centre")
+        ids, number = np.unique(rows["id"].to_numpy(), return_inverse=True)
+        one, other, similarity = map(np.concatenate, zip(*_improvements(rows)))
+        _, first = np.unique(number[one] * len(ids) + number[other], return_index=True)
+        columns = [ids[number[one[first]]], ids[number[other[first]]], similarity[first]]
+        return pa.table(columns, ["query_id", "neighbor_id", "similarity"])
+
+    return in_all_tasks(members, "batch").applyInArrow(compare, _EDGES)
+
+
+def _improvements(rows: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    units, bar = directions(rows), rows["bar"].to_numpy()
+    starts = np.unique(rows["centre"].to_numpy(), return_index=True)[1]
+    for start, end in zip(starts, [*starts[1:], len(rows)]):
+        similarity = (units[start:end] @ units[start:end].T).round(9)
+        np.fill_diagonal(similarity, -np.inf)
+        one, other = np.nonzero(similarity > bar[start:end, None])
+        yield start + one, start + other, similarity[one, other]

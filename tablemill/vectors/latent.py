@@ -5,38 +5,73 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from tablemill.functions.text import is_not_blank
-from tablemill.ml.blocks import as_matrix, gather_moments
+from tablemill.ml.blocks import as_matrix, map_vectors, reduce_blocks
 from tablemill.ml.persistence import saveable
-from tablemill.vectors.embedding import HashingEncoder, embed
+from tablemill.workspace import materialize, spread
 
-_HASHED_SIZE = 512
+# Some more axes than are wanted take part in the iteration, which makes the wanted ones settle sooner.
+_SPARE_AXES = 8
+_ITERATIONS = 3
+
+
+def _word_weights(df: DataFrame, key: str, text: str) -> DataFrame:
+    """``id``, ``word`` and ``weight`` for the words of each text in lower case. Repeats count logarithmically."""
+    words = F.explode(F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0))
+    pairs = df.select(F.col(key).alias("id"), words.alias("word")).groupBy("id", "word")
+    return pairs.agg((1 + F.log(F.count("*"))).alias("weight"))
+
+
+def _multiply(weights: DataFrame, vectors: DataFrame, by: str, size: int) -> DataFrame:
+    """A sparse matrix times a dense one: per value of ``by``, the weighted sum of the vectors joined to it."""
+    sums = F.expr(f"array({', '.join(f'sum(weight * vector[{at}])' for at in range(size))})")
+    return weights.join(vectors, vectors.columns[0]).groupBy(by).agg(sums.alias("vector"))
+
+
+def _strongest_axes(vectors: DataFrame, width: int, size: int) -> DataFrame:
+    """The same table on its ``size`` strongest axes, made orthonormal. Axes that few texts leave open are zero."""
+
+    def products(batch: pa.RecordBatch) -> np.ndarray:
+        return (matrix := as_matrix(batch[0])).T @ matrix
+
+    strengths, axes = np.linalg.eigh(reduce_blocks(vectors.select("vector"), products, (width, width)))
+    is_learned = strengths > 1e-12 * strengths[-1]
+    turn = (axes * is_learned / np.sqrt(np.where(is_learned, strengths, 1)))[:, -size:]
+    return vectors.withColumn("vector", map_vectors("vector", lambda block: block @ turn, "array<double>"))
 
 
 @saveable
 @dataclass(frozen=True)
 class LatentEncoder:
-    """Latent semantic analysis (Deerwester et al., 1990) over hashed words.
+    """Latent semantic analysis (Deerwester et al., 1990), as a table with a ``vector`` for every ``word``.
 
     Words that occur in the same texts end up along the same axes, so two texts can be close without sharing a word.
     """
 
-    projection: np.ndarray
+    words: DataFrame
+    size: int
 
     @classmethod
-    def fit(cls, df: DataFrame, text: str, size: int = 64) -> LatentEncoder:
-        """Learn ``size`` axes from all texts in one pass. The model's size does not depend on the vocabulary."""
-        hashed = df.where(is_not_blank(text)).select(embed(text, HashingEncoder(_HASHED_SIZE)).alias("vector"))
-        [moments] = gather_moments(hashed, _HASHED_SIZE, lambda batch: [as_matrix(batch[0])])
-        together = moments.scatter + moments.count * np.outer(moments.mean, moments.mean)
-        # Words that are everywhere say little, so frequent positions are damped.
-        damping = (1 + np.diag(together)) ** -0.25
-        strengths, axes = np.linalg.eigh(together * np.outer(damping, damping))
-        # With few texts the last axes are arbitrary, and are left at zero.
-        is_learned = strengths[-size:] > 1e-9 * strengths[-1]
-        return cls(damping[:, None] * axes[:, -size:] * is_learned)
-
-    def __call__(self, texts: list[str]) -> np.ndarray:
-        return HashingEncoder(len(self.projection))(texts) @ self.projection
+    def fit(cls, df: DataFrame, text: str, size: int = 48) -> LatentEncoder:
+        """Learn from all distinct texts, by subspace iteration on their TF-IDF matrix. Any vocabulary will do."""
+        texts = spread(materialize(df.select(F.xxhash64(text).alias("id"), F.col(text).alias("text")).distinct()))
+        weights, width = materialize(_word_weights(texts, "id", "text")), size + _SPARE_AXES
+        rarities = materialize(weights.groupBy("word").agg(F.log1p(texts.count() / F.count("*")).alias("idf")))
+        weight = F.col("weight") * F.col("idf")
+        weight /= F.sqrt(F.sum(weight**2).over(Window.partitionBy("id")))
+        matrix = spread(materialize(weights.join(rarities, "word").select("id", "word", weight.alias("weight"))))
+
+        at_random = F.transform(F.sequence(F.lit(1), F.lit(width)), lambda axis: F.xxhash64("word", axis) / 2.0**63)
+        words = rarities.select("word", at_random.alias("vector"))
+        for axes in [*[width] * (_ITERATIONS - 1), size]:
+            words = materialize(_multiply(matrix, _multiply(matrix, words, "id", width), "word", width))
+            words = _strongest_axes(words, width, axes)
+        weighted = F.transform("vector", lambda value: value * F.col("idf")).alias("vector")
+        return cls(materialize(words.join(rarities, "word").select("word", weighted)), size)
+
+    def encode(self, df: DataFrame, key: str, text: str) -> DataFrame:
+        """``key`` and ``embedding`` for each text with a known word. Unknown words play no part."""
+        return _multiply(_word_weights(df, key, text), self.words, "id", self.size).toDF(key, "embedding")

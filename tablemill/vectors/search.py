@@ -68,11 +68,13 @@ def rank_matches(matches: DataFrame, k: int) -> DataFrame:
     return best.select("query_id", "place", "neighbor_id", "similarity")
 
 
-def nearest_neighbors(index: DataFrame, requests: DataFrame, key: str, vector: str, k: int = 10) -> DataFrame:
+def nearest_neighbors(
+    index: DataFrame, requests: DataFrame, key: str, vector: str, k: int = 10, from_outside: bool = False
+) -> DataFrame:
     """Per request (``query_id``) its ``k`` nearest rows of the index: ``place``, ``neighbor_id``, ``similarity``.
 
-    Keys are integers. A row never matches itself; one request from outside the index may have a null key. The
-    requests go to every task, so beyond ``MAX_REQUESTS`` use ``approximate_neighbors``.
+    Keys are integers. A request never matches the row with its own key, unless the requests come ``from_outside``
+    the index. They go to every task, so beyond ``MAX_REQUESTS`` use ``approximate_neighbors``.
     """
     asked = collect_at_most(keyed_vectors(requests, key, vector), MAX_REQUESTS, "search requests")
     shared = index.sparkSession.sparkContext.broadcast(asked)
@@ -80,6 +82,6 @@ def nearest_neighbors(index: DataFrame, requests: DataFrame, key: str, vector: s
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows and shared.value.num_rows:
-                yield from best_matches(shared.value, pa.table(batch), k).to_batches()
+                yield from best_matches(shared.value, pa.table(batch), k, from_outside).to_batches()
 
     return rank_matches(keyed_vectors(index, key, vector).mapInArrow(search, MATCH_SCHEMA), k)

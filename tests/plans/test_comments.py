@@ -1,10 +1,11 @@
+import random
 from datetime import datetime
 
 import numpy as np
 
 from tablemill.plans import comments
 from tablemill.plans.comments import sql
-from tablemill.plans.comments.search import CHANGE_SCHEMA
+from tablemill.plans.comments.search import CHANGE_SCHEMA, QUESTION_SCHEMA
 from tablemill.sources.files import read_table
 from tablemill.vectors.embedding import DEFAULT_ENCODER, encode_texts
 from tests.support import assert_includes, assert_rows, rows
@@ -31,16 +32,29 @@ def test_synchronised_index_equals_one_built_at_once(spark, data_dir, duck, tmp_
     entries = index.toPandas()
     at_once = encode_texts(list(entries.comment_text), DEFAULT_ENCODER)
     np.testing.assert_array_equal(np.vstack(entries.embedding), at_once)
-    from_index = comments.search_comments(spark, data_dir, index_dir=f"{out}/index")
-    assert_rows(from_index, comments.search_comments(spark, data_dir, encoder=DEFAULT_ENCODER).toArrow())
+    found = comments.search_synced_comments(spark, out, entries.comment_text[0]).toPandas()
+    np.testing.assert_allclose(sorted(found.similarity), np.sort(at_once @ at_once[0])[-10:], atol=1e-6)
 
 
-def test_search_sees_only_current_comments(spark, tables):
+def test_search_sees_only_current_comments(spark, tables, out):
     data_dir = tables(survey_changes=(CHANGE_SCHEMA, CHANGES))
-    found = comments.search_comments(spark, data_dir, "LATE delivery?").orderBy("place")
+    found = comments.search_comments(spark, data_dir, "LATE delivery?", index_dir=out).orderBy("place")
     assert rows(found.select("place", "comment_id")) == [(1, 1), (2, 4), (3, 3)]
-    like_newest = comments.search_comments(spark, data_dir, k=1)
-    assert rows(like_newest.select("question", "comment_id")) == [("Friendly staff", 4)]
+    from_index_alone = comments.search_comments(spark, "nowhere", "friendly", k=1, index_dir=out)
+    assert rows(from_index_alone.select("question_text", "comment_id")) == [("friendly", 3)]
+
+
+def test_questions_find_their_topic_in_a_large_vocabulary(spark, tables):
+    draw = random.Random(0)
+
+    def about(topic, words):
+        return " ".join(f"t{topic}w{int(3000 ** draw.random())}" for _ in range(words))
+
+    changes = [(at, 0, MAY, "insert", f"the {about(at % 12, 25)} and so on") for at in range(2400)]
+    questions = [*((at, f"The {about(at, 4)}?") for at in range(12)), (12, "nobody wrote this"), (13, None), (14, "?")]
+    data_dir = tables(survey_changes=(CHANGE_SCHEMA, changes), survey_questions=(QUESTION_SCHEMA, questions))
+    found = comments.search_comments(spark, data_dir).selectExpr("question_id", "comment_id % 12")
+    assert_rows(found, [(topic, topic) for topic in range(12)] * 10)
 
 
 def test_there_are_no_comments_before_the_first_commit(spark, tables):

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from tablemill.ml.persistence import load_model, save_model
-from tablemill.vectors.approximate import approximate_neighbors
+from tablemill.vectors.approximate import approximate_neighbors, neighbor_graph
 from tablemill.vectors.embedding import DEFAULT_ENCODER, embed, encode_texts
 from tablemill.vectors.latent import LatentEncoder
 from tablemill.vectors.search import nearest_neighbors
@@ -37,8 +37,9 @@ def test_learned_encoder_relates_words_of_one_subject(spark, frame, out):
     subjects = [["late", "delayed", "slow", "waiting"], ["price", "cheap", "cost", "fee"]]
     texts = [(" ".join(pair),) for words in subjects for pair in combinations(words, 2)]
     save_model(spark, LatentEncoder.fit(frame("text string", [*texts, (None,), (" ",)]), "text", size=2), out)
-    encoded = frame("text string", [("late",), ("slow",), ("fee",)]).select(embed("text", load_model(spark, out)))
-    similarity = cosines([vector for (vector,) in rows(encoded)])
+    asked = frame("id int, text string", list(enumerate(["late", "Slow, unheard", "fee", "unheard", None])))
+    similarity = cosines([vector for _, vector in sorted(rows(load_model(spark, out).encode(asked, "id", "text")))])
+    assert len(similarity) == 3
     assert similarity[0, 1] > 0.9 and abs(similarity[0, 2]) < 0.3
 
 
@@ -59,13 +60,14 @@ def test_recall_holds_for_unclustered_vectors_with_a_crowd_of_copies(frame):
     np.testing.assert_allclose(found.similarity, similarity[found.query_id, found.neighbor_id], atol=1e-8)
     is_hit = found.similarity >= np.sort(similarity, axis=1)[found.query_id, -5] - 1e-8
     assert is_hit[found.query_id >= 600].sum() == 5 * 300 and is_hit[found.query_id < 600].sum() >= 0.85 * 5 * 600
-    assert_rows(approximate_neighbors(df, "id", "v", k=5, recall=0.9, tile_rows=12), rows(result))
+    assert_rows(approximate_neighbors(df.repartition(3), "id", "v", k=5, recall=0.9), rows(result))
 
 
-def test_recall_holds_when_the_centres_need_a_layer_of_their_own(frame):
-    vectors = np.random.default_rng(0).normal(size=(12_000, 6))
-    df = frame(VECTORS, list(enumerate(vectors.tolist())))
-    found = approximate_neighbors(df, "id", "v", k=3, max_shared_centres=100).toPandas()
+def test_a_vector_meets_only_a_small_part_of_a_large_table(frame):
+    vectors = np.random.default_rng(0).normal(size=(30_000, 8))
+    graph = neighbor_graph(frame("id bigint, vector array<double>", list(enumerate(vectors.tolist()))), 3, 0.93)
+    found = graph.edges.where("place <= 3").toPandas()
+    assert graph.comparisons < len(vectors) / 10
     assert len(found) == 3 * len(vectors)
     units, checked = vectors / np.linalg.norm(vectors, axis=1, keepdims=True), found[found.query_id < 500]
     third_after_itself = np.sort(units[:500] @ units.T, axis=1)[:, -4]

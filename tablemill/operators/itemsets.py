@@ -12,13 +12,13 @@ from dataclasses import dataclass
 from functools import reduce
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from tablemill.functions.columns import all_present, constant
+from tablemill.functions.columns import all_present, constant, total
 from tablemill.functions.shares import least_count, reaches_share
 from tablemill.operators.joins import broadcast_if_small
-from tablemill.workspace import materialize, spread
+from tablemill.workspace import all_tasks, materialize, spread
 
 # Short baskets list all their subsets in one pass, while that makes at most FAN_OUT rows per item bought
 # and at most _MAX_PICKS rows per basket. Longer baskets grow their sets item by item instead.
@@ -26,14 +26,20 @@ FAN_OUT = 16
 _MAX_PICKS = 2**14
 # A result of more sets than this could never be written, so mining fails at once instead of running for ever.
 _HOPELESS_SETS = 2**44
+# The splits of a set are listed so many items at a time, and dealt out again in between.
+_SPLIT_ITEMS = 12
 
 
 @dataclass(frozen=True)
 class Itemsets:
-    """Frequent sets (``items``, sorted) with the number of ``baskets`` holding each, out of ``basket_count``."""
+    """Frequent sets (``items``, sorted) with the number of ``baskets`` holding each, out of ``basket_count``.
+
+    No set has more than ``max_size`` items.
+    """
 
     counts: DataFrame
     basket_count: int
+    max_size: int = 1
 
     def share(self, baskets: str) -> Column:
         return F.col(baskets) / max(self.basket_count, 1)
@@ -68,15 +74,17 @@ def frequent_itemsets(
     counts = _add_counts(_all_subsets(weighted.where(F.size("items") <= short), short, max_size))
     if longest > short:
         counts = _grow_long_baskets(weighted.where(F.size("items") > short), materialize(counts), needed, max_size)
-    return Itemsets(counts.where(F.col("baskets") >= needed), basket_count)
+    return Itemsets(counts.where(F.col("baskets") >= needed), basket_count, max_size)
 
 
 def item_support(lines: DataFrame, basket: str, item: str, min_support: float = 0.0) -> DataFrame:
     """Per item held by at least ``min_support`` of the baskets: ``baskets`` holding it and their ``support``."""
-    held = lines.select(basket, item).where(all_present([basket, item])).distinct()
-    basket_count = held.select(basket).distinct().count()
-    counts = held.groupBy(item).agg(F.count("*").alias("baskets"))
-    frequent = counts.where(F.col("baskets") >= least_count(min_support, basket_count))
+    baskets = lines.where(all_present([basket, item])).groupBy(basket).agg(F.collect_set(item).alias("_items"))
+    held = baskets.select(F.posexplode("_items").alias("_at", item)).groupBy(item)
+    # Every basket has one first item, so the same pass counts the baskets.
+    counts = materialize(held.agg(F.count("*").alias("baskets"), F.count_if(F.col("_at") == 0).alias("_firsts")))
+    basket_count = counts.agg(total("_firsts")).first()[0]
+    frequent = counts.where(F.col("baskets") >= least_count(min_support, basket_count)).drop("_firsts")
     return Itemsets(frequent, basket_count).with_support()
 
 
@@ -152,7 +160,29 @@ def _next_starts(frequent: DataFrame) -> DataFrame:
     return starts.where(F.size("_rest") > 0).groupBy("_start", "_rest").agg(F.sum("baskets").alias("baskets"))
 
 
-def association_rules(itemsets: Itemsets, min_confidence: float) -> DataFrame:
+def _splits(counts: DataFrame, max_size: int, single_consequent: bool) -> DataFrame:
+    """Each set once per way to split it, with a ``_mask`` whose bits mark the items of the antecedent."""
+
+    def subsets(items: Column) -> Column:
+        return F.call_function("shiftleft", F.lit(1).cast("bigint"), items)
+
+    sets, size = spread(counts).where(F.size("items") > 1), F.size("items")
+    if single_consequent:
+        sets = sets.withColumn("_at", F.explode(F.sequence(F.lit(0), size - 1)))
+        return sets.withColumn("_mask", subsets(size) - 1 - subsets(F.col("_at")))
+    if max_size > _SPLIT_ITEMS:
+        max_size = counts.agg(F.max(size)).first()[0] or 1
+    sets = sets.withColumn("_mask", F.lit(0).cast("bigint"))
+    for done in reversed(range(0, max_size, _SPLIT_ITEMS)):
+        items = F.least(F.greatest(size - done, F.lit(0)), F.lit(_SPLIT_ITEMS))
+        bits = F.explode(F.sequence(F.lit(0), subsets(items) - 1))
+        sets = sets.withColumn("_bits", bits).withColumn("_mask", F.col("_mask") + F.col("_bits") * 2**done)
+        if done:
+            sets = sets.repartition(all_tasks(sets.sparkSession), "items", "_mask")
+    return sets.where(F.col("_mask").between(1, subsets(size) - 2))
+
+
+def association_rules(itemsets: Itemsets, min_confidence: float, single_consequent: bool = False) -> DataFrame:
     """Every split of a frequent set into ``antecedent`` and ``consequent`` with enough confidence.
 
     Returns both sides as sorted arrays with ``baskets``, ``support``, ``confidence``, ``lift``, ``leverage``
@@ -164,11 +194,8 @@ def association_rules(itemsets: Itemsets, min_confidence: float) -> DataFrame:
     def side(chosen: int) -> Column:
         return F.filter("items", lambda _, at: F.bit_get("_mask", at) == chosen)
 
-    last_mask = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.size("items")) - 2
     rules = (
-        spread(counts)
-        .where(F.size("items") > 1)
-        .select("*", F.explode(F.sequence(F.lit(1).cast("bigint"), last_mask)).alias("_mask"))
+        _splits(counts, itemsets.max_size, single_consequent)
         .withColumn("antecedent", side(1))
         .join(lookup.toDF("antecedent", "_antecedent_baskets"), "antecedent")
         .where(reaches_share("baskets", "_antecedent_baskets", min_confidence))
@@ -189,6 +216,25 @@ def association_rules(itemsets: Itemsets, min_confidence: float) -> DataFrame:
     )
 
 
+def apply_rules(baskets: DataFrame, rules: DataFrame) -> DataFrame:
+    """Each basket once per ``item`` that it lacks and that rules with a single consequent suggest for it.
+
+    Adds the number of such rules as ``rule_count``, their highest ``confidence``, and by that the item's ``place``.
+    Equal baskets are matched once, and a rule is only tried on those that hold the rarest item of its antecedent.
+    """
+    held = spread(materialize(baskets.select("items").distinct())).select("items", F.explode("items").alias("_key"))
+    holders = held.groupBy("_key").agg(F.count("*").alias("_holders"))
+    needed = rules.select("antecedent", F.get("consequent", 0).alias("item"), "confidence")
+    keyed = needed.select("*", F.explode("antecedent").alias("_key")).join(holders, "_key").groupBy(*needed.columns)
+    keyed = materialize(keyed.agg(F.min_by("_key", "_holders").alias("_key")))
+
+    applies = ~F.array_contains("items", F.col("item")) & (F.size(F.array_except("antecedent", "items")) == 0)
+    suggested = held.join(broadcast_if_small(keyed), "_key").where(applies).groupBy("items", "item")
+    suggested = suggested.agg(F.max("confidence").alias("confidence"), F.count("*").alias("rule_count"))
+    place = F.row_number().over(Window.partitionBy("items").orderBy(F.desc("confidence"), "item"))
+    return baskets.join(materialize(suggested.withColumn("place", place)), "items")
+
+
 def label_rules(rules: DataFrame, labels: DataFrame) -> DataFrame:
     """Add ``antecedent_labels`` and ``consequent_labels`` from a table of (item, label) with one row per item.
 

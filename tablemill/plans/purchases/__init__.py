@@ -2,6 +2,7 @@
 
 from tablemill.plans.purchases.baskets import (
     brand_pair_rules,
+    customer_cross_sell,
     customer_visits,
     lifetime_basket_incidence,
     lifetime_rules_report,
@@ -23,6 +24,7 @@ __all__ = [
     "brand_pair_rules",
     "business_unit_purchases",
     "compact_purchases",
+    "customer_cross_sell",
     "customer_visits",
     "daily_feature_merge_scoring",
     "lifetime_basket_incidence",

@@ -7,7 +7,14 @@ from pyspark.sql import functions as F
 
 from tablemill.functions.columns import all_present, comma_joined
 from tablemill.operators.baskets import WINDOW_DAYS, collect_baskets, forward_baskets, incidence_matrix, look_ahead
-from tablemill.operators.itemsets import Itemsets, association_rules, frequent_itemsets, item_support, label_rules
+from tablemill.operators.itemsets import (
+    Itemsets,
+    apply_rules,
+    association_rules,
+    frequent_itemsets,
+    item_support,
+    label_rules,
+)
 from tablemill.operators.joins import range_join
 from tablemill.operators.ordering import number_rows
 from tablemill.plans.purchases.columns import CUSTOMER, DATE, PRODUCT, PRODUCT_ATTRIBUTES, PRODUCT_KEY, QUANTITY
@@ -112,6 +119,18 @@ def lifetime_rules_report(
     return report
 
 
+def customer_cross_sell(
+    spark: SparkSession, data_dir: str, min_support: float = LIFETIME_SUPPORT, min_confidence: float = MIN_CONFIDENCE
+) -> DataFrame:
+    """For every customer, the products they have not bought that the rules over whole histories suggest, best first."""
+    baskets = collect_baskets(read_table(spark, data_dir, "purchases"), [CUSTOMER], PRODUCT)
+    baskets = materialize(baskets.select(CUSTOMER, "items"))
+    rules = association_rules(frequent_itemsets(baskets, min_support), min_confidence, single_consequent=True)
+    names = read_table(spark, data_dir, "products").select(F.col(PRODUCT_KEY).alias(PRODUCT), "nombre_producto")
+    offers = apply_rules(baskets, rules).withColumnRenamed("item", PRODUCT).join(names, PRODUCT, "left")
+    return offers.select(CUSTOMER, PRODUCT, "place", "confidence", "rule_count", "nombre_producto")
+
+
 def product_support_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, min_support: float = LIFETIME_SUPPORT
 ) -> DataFrame:

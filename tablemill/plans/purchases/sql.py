@@ -182,3 +182,20 @@ SELECT fk_fecha_servicio AS service_date, count(DISTINCT fk_cliente) AS customer
        day(fk_fecha_servicio)::INT AS day_of_month, count(*) AS lines
 FROM purchases WHERE fk_fecha_servicio IS NOT NULL GROUP BY ALL
 """
+
+CUSTOMER_CROSS_SELL = f"""
+WITH RECURSIVE {_LIFETIME_MEMBERS}, {_frequent_pairs(1000)}, {_rules(1000)},
+owned AS (
+    SELECT fk_cliente, list(DISTINCT fk_producto) AS products FROM purchases
+    WHERE fk_cliente IS NOT NULL AND fk_producto IS NOT NULL GROUP BY 1
+),
+offers AS (
+    SELECT fk_cliente, c[1] AS fk_producto, max(confidence) AS confidence, count(*) AS rule_count
+    FROM owned JOIN rules ON list_has_all(products, a) AND NOT list_contains(products, c[1])
+    WHERE len(c) = 1 GROUP BY 1, 2
+)
+SELECT fk_cliente, fk_producto,
+       (row_number() OVER (PARTITION BY fk_cliente ORDER BY confidence DESC, fk_producto))::INTEGER AS place,
+       confidence, rule_count, nombre_producto
+FROM offers LEFT JOIN products ON pk_producto = fk_producto
+"""

@@ -6,7 +6,9 @@ from itertools import combinations
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from tablemill.operators import itemsets
 from tablemill.operators.baskets import collect_baskets, forward_baskets
 from tablemill.operators.itemsets import association_rules, frequent_itemsets, label_rules
 from tablemill.sources.files import from_rows
@@ -81,3 +83,18 @@ def test_rules_keep_items_without_a_label(frame):
     rules = frame("antecedent array<int>, consequent array<int>", [([1, 2, 3], [4])])
     labelled = label_rules(rules, frame("item int, label string", [(3, "a"), (1, "z"), (4, None)]))
     assert rows(labelled) == [([1, 2, 3], [4], ["z", None, "a"], [None])]
+
+
+def test_the_splits_of_one_long_set_are_spread_over_tasks(frame):
+    splits = itemsets._splits(frame("items array<int>", [(list(range(17)),), ([1, 2],)]), 17, single_consequent=False)
+    found = splits.groupBy(F.size("items")).agg(F.count("*"), F.count_distinct("_mask"), F.min("_mask"), F.max("_mask"))
+    assert_rows(found, [(17, 2**17 - 2, 2**17 - 2, 1, 2**17 - 2), (2, 2, 2, 1, 2)])
+    assert splits.select(F.spark_partition_id()).distinct().count() >= 6
+
+
+def test_item_support_reads_the_lines_once(spark):
+    read = spark.sparkContext.accumulator(0)
+    lines = spark.range(100).selectExpr("id % 20 AS basket", "id % 40 AS item")
+    counting = lines.mapInArrow(lambda batches: (read.add(len(batch)) or batch for batch in batches), lines.schema)
+    assert_rows(itemsets.item_support(counting, "basket", "item"), [(item, 1, 0.05) for item in range(40)])
+    assert read.value == 100

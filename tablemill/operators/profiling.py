@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +22,7 @@ from tablemill.functions.columns import (
 )
 from tablemill.functions.parsing import PLACEHOLDERS
 from tablemill.functions.shares import reaches_share
+from tablemill.ml.blocks import gather_moments
 from tablemill.operators.joins import join_groups
 from tablemill.operators.ordering import number_within
 from tablemill.operators.quantiles import QUARTILES, quantiles_from_counts
@@ -143,21 +146,20 @@ def correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """
     names = sorted(columns)
     pairs = list(combinations(range(len(names)), 2))
-    numbers = F.array(*(to_column(name).cast("double") for name in names)).alias("numbers")
-    points = (
-        df.select(numbers)
-        .select("numbers", F.posexplode(constant(pairs, "array<array<int>>")).alias("pair", "at"))
-        .select("pair", *(F.get("numbers", F.get("at", side)).alias(axis) for side, axis in enumerate("xy")))
-    )
-    spread = F.when(varies("x") & varies("y"), F.sqrt(F.regr_sxx("y", "x")) * F.sqrt(F.regr_syy("y", "x")))
-    figures = (
-        points.where(all_present("xy"))
-        .groupBy("pair")
-        .agg(F.count("*").alias("pair_count"), F.try_divide(F.regr_sxy("y", "x"), spread).alias("correlation"))
-    )
-    labels = [(number, names[a], names[b]) for number, (a, b) in enumerate(pairs)]
-    every_pair = from_rows(df.sparkSession, labels, "pair int, column_a string, column_b string")
-    return every_pair.join(F.broadcast(figures), "pair", "left").fillna(0, "pair_count").drop("pair")
+    numbers = df.select(*(to_column(name).cast("double") for name in names))
+
+    def to_pairs(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+        values = np.array([column.fill_null(0).to_numpy() for column in batch.columns])
+        present = np.array([column.is_valid().to_numpy(zero_copy_only=False) for column in batch.columns])
+        return (values[[a, b]].compress(present[a] & present[b], axis=1).T for a, b in pairs)
+
+    def coefficient(scatter: np.ndarray) -> float | None:
+        spread = np.sqrt(np.diag(scatter)).prod()
+        return scatter[0, 1] / spread if spread else None
+
+    gathered = zip(pairs, gather_moments(numbers, 2, to_pairs, len(pairs)) if pairs else [])
+    rows = [(names[a], names[b], int(moments.count), coefficient(moments.scatter)) for (a, b), moments in gathered]
+    return from_rows(df.sparkSession, rows, "column_a string, column_b string, pair_count bigint, correlation double")
 
 
 def predictive_power(df: DataFrame, columns: Sequence[str], target: str, is_train: Column) -> DataFrame:

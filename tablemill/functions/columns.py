@@ -93,6 +93,11 @@ def local_time(time: datetime) -> Column:
     return F.lit(time.isoformat()).cast("timestamp_ntz")
 
 
+def utc_time_now() -> Column:
+    """The time at which the statement starts, in UTC and without a zone, whatever the session's time zone."""
+    return F.expr("timestampadd(MICROSECOND, unix_micros(current_timestamp()), TIMESTAMP_NTZ'1970-01-01')")
+
+
 def constant(value: Any, data_type: str) -> Column:
     """A list or dict as a single literal, where ``lit`` would build one expression per element."""
     return F.from_json(F.lit(json.dumps(value)), data_type)

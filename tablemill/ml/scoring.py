@@ -20,7 +20,7 @@ from tablemill.ml.persistence import saveable
 from tablemill.operators.reshaping import union_all
 from tablemill.sources import storage
 from tablemill.sources.catalog import Database
-from tablemill.sources.layout import clustered
+from tablemill.sources.layout import ROWS_PER_FILE, clustered
 from tablemill.sources.versioned import VersionedTable
 
 MAX_PREDICTOR_BYTES = 512 * 2**20
@@ -140,9 +140,18 @@ def prediction_counts(log: DataFrame) -> DataFrame:
 class InferenceTable(VersionedTable):
     """Inputs and predictions that accumulate over scoring runs. An append adds all its rows or none."""
 
-    def optimize(self, cluster_by: Sequence[str], database: Database, name: str) -> DataFrame:
-        """Rewrite the rows as well-filled clustered files, register those by name and return their statistics."""
-        version = self.write(clustered(self.read(), cluster_by), operation="optimize")
-        [segment] = version.segments
-        database.register(name, self.segment_path(segment), version.schema)
-        return database.analyze(name)
+    def optimize(
+        self, cluster_by: Sequence[str], database: Database, name: str, rows_per_file: int = ROWS_PER_FILE
+    ) -> DataFrame:
+        """Rewrite the new rows as well-filled clustered files, register the table by name and return its statistics.
+
+        What an earlier call has clustered stays in place once it fills a file, so the work follows the new rows.
+        """
+        version = self.version()
+        full = {segment: rows for segment, rows in version.segments.items() if rows >= rows_per_file}
+        kept = {segment: rows for segment, rows in full.items() if segment.startswith("optimize")}
+        if loose := [segment for segment in version.segments if segment not in kept]:
+            rows = clustered(self.read_segments(version, loose), cluster_by, rows_per_file=rows_per_file)
+            version = self._replace(version, kept, rows, "optimize")
+        database.register_folders(name, self.segment_path(""), version.segments, version.schema)
+        return database.analyze(name).where(F.col("column_name").isin(version.schema.names))

@@ -76,14 +76,16 @@ def train_staged_model(accounts: DataFrame, model_dir: str, max_depth: int = 4)
     save_model(accounts.sparkSession, model, model_dir)
 
 
-def score_account_export(spark: SparkSession, csv_dir: str, model_dir: str, output_dir: str | None = None) -> DataFrame:
+def score_account_export(
+    spark: SparkSession, csv_dir: str, model_dir: str, output_dir: str | None = None, multi_line: bool = True
+) -> DataFrame:
     """Score a CSV export through three stored stages: ``raw``, ``features`` and ``predictions``.
 
     Each stage is built from the stored one before it and replaces its earlier contents, so a rerun is harmless.
     The raw stage keeps every row. ``model_dir`` holds any saved churn tree, such as that of ``train_staged_model``.
     """
     out = Workspace(spark, "staged_scoring", output_dir)
-    raw = out.store("raw", read_csv_by_header(spark, csv_dir, EXPORT_TYPES))
+    raw = out.store("raw", read_csv_by_header(spark, csv_dir, EXPORT_TYPES, multiLine=multi_line))
     features = out.store("features", with_complete_features(raw).select(KEY, *FEATURES))
     scored = load_model(spark, model_dir).transform(features)
     return out.store("predictions", scored.select(*features.columns, "prediction"))

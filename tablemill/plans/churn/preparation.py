@@ -59,7 +59,9 @@ def _typed(export: DataFrame) -> DataFrame:
     return cleaning.coerce_types(accounts, {"tenure": "bigint", "total_charges": "double"}).withColumns(flags)
 
 
-def prepare_account_export(spark: SparkSession, csv_dir: str, output_dir: str | None = None) -> DataFrame:
+def prepare_account_export(
+    spark: SparkSession, csv_dir: str, output_dir: str | None = None, multi_line: bool = True
+) -> DataFrame:
     """Turn the noisy CSV export of accounts into train and test tables.
 
     In this order, it removes totals that are not positive, rare payment methods with little revenue, sparse
@@ -67,7 +69,7 @@ def prepare_account_export(spark: SparkSession, csv_dir: str, output_dir: str |
     with nulls in the dropped ones, which ``dropped_columns`` lists.
     """
     out = Workspace(spark, "prepared_accounts", output_dir)
-    typed = materialize(_typed(read_csv_by_header(spark, csv_dir, EXPORT_TYPES)))
+    typed = materialize(_typed(read_csv_by_header(spark, csv_dir, EXPORT_TYPES, multiLine=multi_line)))
     accounts = cleaning.keep_in_range(typed, "total_charges", above=0, keep_null=True)
     accounts = cleaning.drop_rare_groups(
         accounts, "payment_method", "monthly_charges", rarest=2, max_share=0.2, max_mean=20

@@ -1,6 +1,12 @@
 """A web shop's invoice lines: loading them and reporting sales."""
 
-from tablemill.plans.retail.loading import invoice_line_amounts, rehearse_table_load, retail_external_formats
+from tablemill.plans.retail.loading import (
+    describe_delimited_export,
+    invoice_line_amounts,
+    load_in_increments,
+    rehearse_table_load,
+    retail_external_formats,
+)
 from tablemill.plans.retail.sales import (
     cheap_item_revenue,
     country_month_pivot,
@@ -18,8 +24,10 @@ __all__ = [
     "country_month_pivot",
     "country_revenue_shares",
     "daily_quantity",
+    "describe_delimited_export",
     "invoice_line_amounts",
     "lapsed_buyers",
+    "load_in_increments",
     "monthly_top_products",
     "rehearse_table_load",
     "retail_external_formats",

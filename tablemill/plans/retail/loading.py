@@ -1,16 +1,20 @@
-"""Loading invoice files into tables."""
+"""Loading invoice files into tables.
+
+A file whose fields may hold line breaks is read by one task. With ``multi_line`` off, many tasks share a large file.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablemill.functions.columns import total
-from tablemill.functions.parsing import first_number
+from tablemill.functions.columns import to_column, total, utc_time_now
+from tablemill.functions.parsing import first_number, month_first_date
 from tablemill.operators.cleaning import normalize_nulls
-from tablemill.operators.reshaping import union_all
+from tablemill.operators.reshaping import stack_figures, union_all
 from tablemill.sources.catalog import Database, write_files
 from tablemill.sources.files import from_rows, read_csv, read_table
 from tablemill.workspace import Workspace, in_parallel, unique_name
@@ -19,6 +23,10 @@ LINE_SCHEMA = (
     "invoice_no string, stock_code string, description string, quantity int, "
     "invoice_date string, unit_price double, customer_id bigint, country string"
 )
+LOADED_SCHEMA = (
+    "load_no int, invoice_no string, stock_code string, quantity int, unit_price double, "
+    "sale_date date, amount double, loaded_at timestamp_ntz"
+)
 FILE_FORMATS = ("csv", "json", "parquet", "orc")
 
 
@@ -28,13 +36,14 @@ def invoice_line_amounts(
     output_dir: str | None = None,
     database: str | None = None,
     extract_quantity: int = 6,
+    multi_line: bool = True,
 ) -> DataFrame:
     """Read invoice CSV files and give each line a unique key, a numeric invoice number and its amount.
 
     The lines with ``extract_quantity`` are also saved as the table ``quantity_extract``. Keys may change between
     runs, and repeated lines get different ones.
     """
-    lines = normalize_nulls(read_csv(spark, csv_dir, LINE_SCHEMA), [""])
+    lines = normalize_nulls(read_csv(spark, csv_dir, LINE_SCHEMA, multiLine=multi_line), [""])
     extract = lines.where(F.col("quantity") == extract_quantity).select("invoice_no", "quantity")
     Database.of_job(Workspace(spark, "invoice_lines", output_dir), database).save("quantity_extract", extract)
     return lines.select(
@@ -49,7 +58,12 @@ def invoice_line_amounts(
 
 
 def rehearse_table_load(
-    spark: SparkSession, csv_dir: str, new_lines: DataFrame, output_dir: str | None = None, database: str | None = None
+    spark: SparkSession,
+    csv_dir: str,
+    new_lines: DataFrame,
+    output_dir: str | None = None,
+    database: str | None = None,
+    multi_line: bool = True,
 ) -> DataFrame:
     """Take invoice CSV files through each kind of SQL load, and return the control totals after every stage.
 
@@ -63,7 +77,7 @@ def rehearse_table_load(
         amount = F.col("quantity") * F.col("unit_price")
         return stage, *tables.read(table).agg(F.count("*"), total("quantity"), total(amount)).first()
 
-    files = tables.register("invoice_files", csv_dir, LINE_SCHEMA, "csv")
+    files = tables.register("invoice_files", csv_dir, LINE_SCHEMA, "csv", multiLine=multi_line)
     stages = [totals("external", "invoice_files")]
     tables.create_as(working_copy, files)
     try:
@@ -79,6 +93,66 @@ def rehearse_table_load(
     return from_rows(spark, stages, "stage string, row_count bigint, quantity bigint, amount double")
 
 
+def describe_delimited_export(
+    spark: SparkSession,
+    csv_dir: str,
+    name: str,
+    separator: str = ",",
+    header: bool = True,
+    quote: str = '"',
+    multi_line: bool = True,
+    infer_types: bool = True,
+    output_dir: str | None = None,
+    database: str | None = None,
+) -> DataFrame:
+    """Register delimited files of unknown columns as the external table ``name``, and tell what each column holds.
+
+    A column's kind is "integer", "decimal" or "text", and its total adds up its numbers or the lengths of its
+    texts. Empty fields are null.
+    """
+    tables = Database.of_job(Workspace(spark, "delimited_export", output_dir), database)
+    options = {"sep": separator, "header": header, "quote": quote, "escape": quote, "multiLine": multi_line}
+    table = tables.register(name, csv_dir, None, "csv", infer_types, nullValue="", **options)
+
+    def describe(number: int, column: str, data_type: str) -> dict[str, Column]:
+        value, kind = to_column(column), {"string": "text", "double": "decimal"}.get(data_type, "integer")
+        size = (F.length(value) if kind == "text" else value).cast("double")
+        return {"column_no": F.lit(number), "kind": F.lit(kind), "value_count": F.count(value), "total": total(size)}
+
+    columns = {column[0]: describe(number, *column) for number, column in enumerate(tables.describe(name).items())}
+    return stack_figures(table, columns).select(
+        F.lit(name).alias("export_name"),
+        "column_no",
+        "column_name",
+        F.col("kind").alias("column_kind"),
+        "value_count",
+        "total",
+    )
+
+
+def load_in_increments(
+    spark: SparkSession,
+    lines: DataFrame,
+    manual_lines: DataFrame,
+    cutoff: date = date(2024, 1, 1),
+    output_dir: str | None = None,
+    database: str | None = None,
+) -> DataFrame:
+    """Fill the new managed table ``loaded_lines`` in three loads, giving each line its amount and its load's time.
+
+    The invoice lines sold before ``cutoff`` come first, then all others, and last the ``manual_lines``.
+    """
+    tables = Database.of_job(Workspace(spark, "invoice_increments", output_dir), database)
+    tables.create("loaded_lines", LOADED_SCHEMA)
+    sale_date = month_first_date("invoice_date").alias("sale_date")
+    dated = lines.select("invoice_no", "stock_code", "quantity", "unit_price", sale_date)
+    is_early = F.coalesce(F.col("sale_date") < cutoff, F.lit(False))
+    stamps = {"amount": F.col("quantity") * F.col("unit_price"), "loaded_at": utc_time_now()}
+    for number, rows in enumerate([dated.where(is_early), dated.where(~is_early), manual_lines], 1):
+        tables.insert("loaded_lines", rows, computed={"load_no": F.lit(number), **stamps})
+    return tables.read("loaded_lines")
+
+
 def retail_external_formats(
     spark: SparkSession,
     data_dir: str,

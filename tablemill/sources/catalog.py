@@ -2,13 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tablemill.functions.columns import quote_name
 from tablemill.sources import storage
-from tablemill.sources.files import CSV_READ_OPTIONS, CSV_WRITE_OPTIONS, Schema, as_struct, from_rows, read_table
+from tablemill.sources.files import (
+    CSV_READ_OPTIONS,
+    CSV_WRITE_OPTIONS,
+    Schema,
+    as_struct,
+    csv_schema,
+    from_rows,
+    read_table,
+)
 from tablemill.workspace import Workspace, unique_name
 
 
@@ -48,15 +58,51 @@ class Database:
     def read(self, table: str) -> DataFrame:
         return self.spark.table(self.qualified(table))
 
-    def register(self, table: str, path: str, schema: Schema, file_format: str = "parquet") -> DataFrame:
-        """Point an external table at existing files. Dropping or re-pointing it leaves the files alone."""
+    def register(
+        self,
+        table: str,
+        path: str,
+        schema: Schema | None = None,
+        file_format: str = "parquet",
+        infer_types: bool = True,
+        **options: Any,
+    ) -> DataFrame:
+        """Point an external table at existing files. Dropping or re-pointing it leaves the files alone.
+
+        ``options`` are those of Spark's reader. Without a ``schema`` the columns are taken from the files; those
+        of CSV files are numbers where all their values are, or all text if ``infer_types`` is off.
+        """
+        options = {name: str(value).lower() if isinstance(value, bool) else value for name, value in options.items()}
+        if file_format == "csv":
+            options = CSV_READ_OPTIONS | options
+            schema = schema or csv_schema(self.spark, path, infer_types, **options)
+        name, location = self._free_external_name(table), storage.absolute(self.spark, path)
+        return self.spark.catalog.createTable(name, location, file_format, schema and as_struct(schema), **options)
+
+    def register_folders(self, table: str, root: str, folders: Iterable[str], schema: StructType) -> None:
+        """Point an external table at some Parquet folders below ``root``, as partitions by a column ``folder``."""
+        name, root = self._free_external_name(table), storage.absolute(self.spark, root)
+        layout = f"({schema.toDDL()}, folder string) USING parquet PARTITIONED BY (folder)"
+        self.spark.sql(f"CREATE TABLE {name} {layout} LOCATION :root", {"root": root})
+        for folder in folders:
+            place = {"folder": folder, "path": storage.join(root, folder)}
+            self.spark.sql(f"ALTER TABLE {name} ADD PARTITION (folder = :folder) LOCATION :path", place)
+
+    def _free_external_name(self, table: str) -> str:
         name, catalog = self.qualified(table), self.spark.catalog
         if catalog.tableExists(name):
             if catalog.getTable(name).tableType != "EXTERNAL":
                 raise ValueError(f"{name} already exists and is not an external table")
             self.spark.sql(f"DROP TABLE {name}")
-        options = CSV_READ_OPTIONS if file_format == "csv" else {}
-        return catalog.createTable(name, storage.absolute(self.spark, path), file_format, as_struct(schema), **options)
+        return name
+
+    def describe(self, table: str) -> dict[str, str]:
+        """The type of each column, as the catalog has it."""
+        return {column.name: column.dataType for column in self.spark.catalog.listColumns(self.qualified(table))}
+
+    def create(self, table: str, schema: Schema) -> None:
+        """Create an empty managed table; fails if the name is taken."""
+        self.spark.sql(f"CREATE TABLE {self.qualified(table)} ({as_struct(schema).toDDL()}) USING parquet")
 
     def create_as(self, table: str, query: DataFrame) -> None:
         """Create a managed table from a query; fails if the name is taken."""
@@ -72,9 +118,14 @@ class Database:
         writer.option("partitionOverwriteMode", "static").saveAsTable(self.qualified(table), "parquet", "overwrite")
         return self.read(table).select(*map(quote_name, df.columns))
 
-    def insert(self, table: str, rows: DataFrame, overwrite: bool = False) -> None:
-        """Add rows, or replace all rows, by column name. Columns that ``rows`` lacks are null."""
-        action = "OVERWRITE" if overwrite else "INTO"
+    def insert(
+        self, table: str, rows: DataFrame, overwrite: bool = False, computed: Mapping[str, Column] | None = None
+    ) -> None:
+        """Add rows, or replace all rows, by column name, with further values ``computed`` as they are stored.
+
+        Columns that are given neither way are null.
+        """
+        rows, action = rows.withColumns(dict(computed or {})), "OVERWRITE" if overwrite else "INTO"
         columns = ", ".join(map(quote_name, rows.columns))
         self.spark.sql(f"INSERT {action} {self.qualified(table)} ({columns}) TABLE {{rows}}", rows=rows)
 

@@ -28,6 +28,12 @@ CSV_WRITE_OPTIONS = {
 }
 # An unquoted empty field is always null. Naming a non-character as the null marker keeps "" as empty text.
 CSV_READ_OPTIONS = {"header": "true", "escape": '"', "multiLine": "true", "nullValue": "\uffff"}
+# How the values of each numeric type are written, after any sign, from the narrowest type to the widest.
+_NUMBERS = {
+    "bigint": "[0-9]{1,18}",
+    "decimal(38,0)": "[0-9]{1,38}",
+    "double": r"([0-9]+|([0-9]+\.[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)",
+}
 
 
 def as_struct(schema: Schema) -> StructType:
@@ -77,6 +83,23 @@ def read_csv_by_header(spark: SparkSession, path: str, types: Mapping[str, str],
     return read_csv(spark, path, schema, **options)
 
 
+def csv_schema(spark: SparkSession, path: str, infer_types: bool = True, **options: Any) -> StructType:
+    """The columns of CSV files: text, or with ``infer_types`` numbers where all values are written as such.
+
+    Spark's own inference would also take codes like "12E3" or "7D" for numbers, and some texts for times.
+    """
+    texts = spark.read.options(**{**CSV_READ_OPTIONS, **options}).csv(path)
+    if not infer_types or not texts.columns:
+        return texts.schema
+
+    def narrowest(name: str) -> Column:
+        fits = (F.when(F.bool_and(to_column(name).rlike(rf"\A[+-]?{form}\z")), kind) for kind, form in _NUMBERS.items())
+        return F.coalesce(*fits, F.lit("string"))
+
+    types = texts.agg(*map(narrowest, texts.columns)).first()
+    return as_struct(", ".join(f"{quote_name(name)} {kind}" for name, kind in zip(texts.columns, types)))
+
+
 def write_csv(df: DataFrame, path: str, **options: Any) -> None:
     """Write CSV files that ``read_csv`` reads back unchanged, replacing earlier ones."""
     df.write.options(**{**CSV_WRITE_OPTIONS, **options}).csv(path, mode="overwrite")

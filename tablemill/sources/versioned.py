@@ -174,9 +174,12 @@ class VersionedTable:
         merged = dict([kept.popitem(), kept.popitem()])
         while len(kept) > keep_oldest and next(reversed(kept.values())) <= sum(merged.values()):
             merged.update([kept.popitem()])
-        rows = self.read_segments(previous, merged).hint("rebalance")
-        segment, _, count = self._write_segment(rows, previous.partition_by)
-        return self._publish(previous, "merge segments", segments={**kept, segment: count})
+        return self._replace(previous, kept, self.read_segments(previous, merged).hint("rebalance"), "merge segments")
+
+    def _replace(self, previous: Version, kept: Mapping[str, int], rows: DataFrame, operation: str) -> Version:
+        """Publish the ``kept`` segments and, in place of the others, a new one that is named after the operation."""
+        segment, _, count = self._write_segment(rows, previous.partition_by, operation.split()[0])
+        return self._publish(previous, operation, segments={**kept, segment: count})
 
     def drop_columns(self, *names: str) -> Version:
         """Publish the same files without some columns."""
@@ -187,8 +190,10 @@ class VersionedTable:
         schema = StructType([field for field in previous.schema if field.name not in names])
         return self._publish(previous, "drop columns", schema=schema, dropped=[*previous.dropped, *names])
 
-    def _write_segment(self, df: DataFrame, partition_by: Sequence[str]) -> tuple[str, StructType, int]:
-        segment = unique_name("segment")
+    def _write_segment(
+        self, df: DataFrame, partition_by: Sequence[str], prefix: str = "segment"
+    ) -> tuple[str, StructType, int]:
+        segment = unique_name(prefix)
         written = write_parquet(df, self.segment_path(segment), partition_by)
         return segment, written.schema, written.count()
 

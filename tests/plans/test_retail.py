@@ -7,8 +7,10 @@ from tablemill.plans import retail
 from tablemill.plans.retail import sql
 from tablemill.plans.retail.loading import FILE_FORMATS, LINE_SCHEMA
 from tablemill.plans.retail.sales import revenue_at_list_prices
-from tablemill.sources.files import write_csv
-from tests.support import assert_includes, assert_rows, plan, rows
+from tablemill.sources.files import read_table, write_csv
+from tablemill.sources.versioned import utc_now
+from tablemill.workspace import partition_count
+from tests.support import assert_includes, assert_rows, plan, rows, settings
 
 # Made-up lines with deliberately awkward text.
 LINES = [
@@ -87,3 +89,22 @@ def test_profile(spark, data_dir, duck):
     assert_includes(result, duck(sql.PROFILE_WITHOUT_TOP_VALUE))
     for name, value, count in rows(result.select("column_name", "top_value", "top_count")):
         assert rows(duck(f"SELECT count(*) FROM retail_lines WHERE {name} = $${value}$$")) == [(count,)]
+
+
+def test_one_large_file_without_line_breaks_is_read_by_several_tasks(spark, data_dir, out):
+    lines = read_table(spark, data_dir, "retail_lines").where("description NOT RLIKE '[\\r\\n]'")
+    write_csv(lines.coalesce(1), out)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "20k"}):
+        result = retail.invoice_line_amounts(spark, out, multi_line=False)
+        assert partition_count(result) > 2 and result.count() == lines.count()
+
+
+def test_loads_are_stamped_in_utc(spark, frame):
+    lines = frame(LINE_SCHEMA, [("1", "A", "", 2, day, 1.5, 1, "") for day in ("12/31/2023 9:05", "1/1/2024 0:00", None)] * 2)
+    start = utc_now()
+    with settings(spark, {"spark.sql.session.timeZone": "Asia/Tokyo"}):
+        loaded = retail.load_in_increments(spark, lines, frame("quantity int, unit_price double", [(3, None)]))
+    expected = [(1, date(2023, 12, 31), 3.0), (2, date(2024, 1, 1), 3.0), (2, None, 3.0)] * 2 + [(3, None, None)]
+    assert_rows(loaded.select("load_no", "sale_date", "amount"), expected)
+    times = [start, *(time for _, time in sorted(rows(loaded.select("load_no", "loaded_at").distinct()))), utc_now()]
+    assert len(times) == 5 and times == sorted(times)

@@ -5,6 +5,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from tablemill.ml.scoring import InferenceTable
 from tablemill.sources import layout, storage
 from tablemill.sources.catalog import Database
 from tablemill.sources.files import read_csv, read_csv_by_header, write_csv
@@ -120,3 +121,25 @@ def test_collecting_fails_rather_than_truncates(spark):
     assert collect_at_most(spark.range(3), 3, "rows").num_rows == 3
     with pytest.raises(ValueError, match="more than 3 rows"):
         collect_at_most(spark.range(4), 3, "rows")
+
+
+def test_an_external_table_takes_options_and_infers_its_columns(spark, tmp_path, out):
+    (tmp_path / "export").mkdir()
+    (tmp_path / "export" / "a.csv").write_text("n;x;code;none;day\n1;2;12E3;;2024-01-01\n-7;1.5E7;'4;\nD';;\n")
+    tables, options = Database(spark, unique_name("db"), out), {"sep": ";", "quote": "'", "nullValue": ""}
+    table = tables.register("t", str(tmp_path / "export"), file_format="csv", **options)
+    assert_rows(table, [(1, 2.0, "12E3", None, "2024-01-01"), (-7, 1.5e7, "4;\nD", None, None)])
+    assert tables.describe("t") == {"n": "bigint", "x": "double", "code": "string", "none": "string", "day": "string"}
+    tables.register("t", str(tmp_path / "export"), None, "csv", infer_types=False, header=False, **options)
+    assert tables.describe("t") == {f"_c{at}": "string" for at in range(5)}
+
+
+def test_optimizing_leaves_full_clustered_files_in_place(spark, out):
+    table, database = InferenceTable(spark, f"{out}/table"), Database(spark, unique_name("db"), f"{out}/db")
+    files = []
+    for start, end in [(0, 100), (100, 103), (103, 105)]:
+        table.append(spark.range(start, end))
+        statistics = table.optimize(["id"], database, "scores", rows_per_file=50)
+        files.append(set(table.read().inputFiles()))
+    assert files[0] < files[2] and files[1] != files[2] and len(files[2]) == 3
+    assert statistics.first().maximum == "104" and database.read("scores").count() == 105

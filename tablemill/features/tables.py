@@ -75,6 +75,12 @@ class FeatureTable:
         check_keys(df, self.primary_key)
         return self.versions.write(df, schema_change="merge", operation="overwrite")
 
+    def remove(self, keys: DataFrame) -> Version:
+        """Take out the rows that match ``keys``, a table with some or all of the key columns."""
+        if others := set(keys.columns) - set(self.primary_key):
+            raise ValueError(f"these are no key columns: {sorted(others)}")
+        return self.versions.write(self.read().join(keys, keys.columns, "left_anti"), operation="remove")
+
     def drop_features(self, *names: str) -> Version:
         """Remove columns from now on. No file is rewritten, and earlier versions still have them."""
         if protected := set(names) & set(self.primary_key):

@@ -73,9 +73,17 @@ def change_feed(
     ``change_type`` is "insert", "delete", "update" or, on request, "unchanged". Each column appears as
     ``old_<column>`` and ``new_<column>``.
     """
+    pairs = _side_by_side(old.select(*keys, *columns), new.select(*keys, *columns), keys)
+    return compare_states(pairs, keys, columns, keep_unchanged)
+
+
+def compare_states(
+    pairs: DataFrame, keys: Sequence[str], columns: Sequence[str], keep_unchanged: bool = False
+) -> DataFrame:
+    """``change_feed`` for rows that hold both states, as the structs ``old`` and ``new``, null where absent."""
     before, after = F.col("old"), F.col("new")
     same = all_of(before[name].eqNullSafe(after[name]) for name in columns)
-    changes = _side_by_side(old.select(*keys, *columns), new.select(*keys, *columns), keys).select(
+    changes = pairs.where(before.isNotNull() | after.isNotNull()).select(
         *keys,
         _by_presence("insert", "delete", F.when(same, "unchanged").otherwise("update")).alias("change_type"),
         *(F.col(side)[name].alias(f"{side}_{name}") for name in columns for side in ("old", "new")),

@@ -14,6 +14,7 @@ from tablemill.plans.churn.engineering import (
 )
 from tablemill.plans.churn.evaluation import churn_baseline_metrics, churn_ranking_metrics
 from tablemill.plans.churn.feature_tables import (
+    account_features_history,
     churn_feature_table,
     churn_feature_upsert,
     churn_on_demand_features,
@@ -39,6 +40,7 @@ from tablemill.plans.churn.preparation import (
 )
 
 __all__ = [
+    "account_features_history",
     "account_table_statistics",
     "churn_ab_scoring",
     "churn_auto_classification",

@@ -4,17 +4,17 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablemill.features.lookups import FeatureLookup, OnDemandFeature, SqlFunction, assemble_features
 from tablemill.features.tables import FeatureTable
 from tablemill.functions.bins import bin_label, bin_number
-from tablemill.functions.columns import local_time
-from tablemill.operators.changes import as_of_join, change_feed, key_violations, upsert_outcomes
+from tablemill.functions.columns import local_time, total
+from tablemill.operators.changes import as_of_join, compare_states, key_violations, upsert_outcomes
 from tablemill.operators.cleaning import coerce_types
 from tablemill.operators.joins import broadcast_if_small
-from tablemill.operators.ordering import latest_per_key, number_rows
+from tablemill.operators.ordering import latest_per_key, number_rows, top_per_group
 from tablemill.plans.churn.accounts import (
     KEY,
     UPDATE_ORDER,
@@ -25,10 +25,11 @@ from tablemill.plans.churn.accounts import (
     read_accounts,
     read_updates,
 )
+from tablemill.sources.files import from_rows
 from tablemill.sources.layout import FILE_PATH, file_summary, write_clustered
 from tablemill.streaming.latest import LatestTable
 from tablemill.streaming.triggers import file_stream
-from tablemill.workspace import Workspace, materialize
+from tablemill.workspace import Workspace, in_parallel, materialize
 
 TENURE_GROUP_EDGES = [0, 25, 50, 75]
 TENURE_GROUPS = ["short", "mid", "long"]
@@ -88,13 +89,47 @@ def feature_change_feed(
     spark: SparkSession, data_dir: str, old: datetime = datetime(2024, 4, 1), new: datetime = datetime(2024, 6, 1)
 ) -> DataFrame:
     """The accounts that appeared, disappeared, or changed their charge or contract between two times."""
-    updates = placed_updates(spark, data_dir)
+    columns = ["monthly_charges", "contract"]
 
-    def snapshot(time: datetime) -> DataFrame:
-        known = updates.where(F.col("changed_at") <= local_time(time))
-        return latest_per_key(known, [KEY], UPDATE_ORDER).where(~F.col("is_deleted"))
+    def state(time: datetime) -> Column:
+        order = F.when(F.col("changed_at") <= local_time(time), F.struct(*UPDATE_ORDER))
+        return F.max_by(F.when(~F.col("is_deleted"), F.struct(*columns)), order)
 
-    return change_feed(snapshot(old), snapshot(new), [KEY], ["monthly_charges", "contract"])
+    updates = placed_updates(spark, data_dir).where(F.col("changed_at") <= local_time(max(old, new)))
+    return compare_states(updates.groupBy(KEY).agg(state(old).alias("old"), state(new).alias("new")), [KEY], columns)
+
+
+def account_features_history(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, first_load: datetime = datetime(2024, 4, 1)
+) -> DataFrame:
+    """Take a feature table by account and time through three versions, and audit each as it was stored.
+
+    It starts with the first delivery of each change before ``first_load``, then has the last deliveries of all
+    changes merged in, and finally loses the accounts that ended deleted. Per version come its rows, its changes
+    against the one before, and what the accounts' labels find when they look up their features in it.
+    """
+    key, updates = [KEY, "changed_at"], placed_updates(spark, data_dir)
+    live = updates.where(~F.col("is_deleted")).select(*key, "update_id", *UPDATED_FEATURES)
+    first = top_per_group(live.where(F.col("changed_at") < local_time(first_load)), key, ["update_id"], 1)
+    path = Workspace(spark, "account_history", output_dir).path("features")
+    table = FeatureTable.create(materialize(first.select(*key, *UPDATED_FEATURES)), path, [KEY], time="changed_at")
+    start = table.latest.number
+    table.merge(materialize(latest_per_key(live, key, ["update_id"]).drop("update_id")))
+    table.remove(latest_per_key(updates, [KEY], UPDATE_ORDER).where("is_deleted").select(KEY))
+
+    def audit(version: int) -> tuple:
+        if version == start:
+            changes = {"insert": table.versions.version(version).row_count}
+        else:
+            changes = dict(table.changes(version - 1, version).groupBy("change_type").count().collect())
+        lookup = FeatureLookup(path, ["tenure"], time="observed_at", version=version, found="found")
+        found = lookup.transform(read_accounts(spark, data_dir).select(KEY, "observed_at"))
+        counts = (changes.get(kind, 0) for kind in ("insert", "update", "delete"))
+        return version, *counts, *found.agg(F.count_if("found"), total("tenure")).first()
+
+    schema = "table_version int, inserted bigint, updated bigint, deleted bigint, matched bigint, tenure_sum bigint"
+    audits = from_rows(spark, in_parallel(spark, audit, range(start, start + 3)), schema)
+    return table.versions.history().selectExpr("version AS table_version", "row_count").join(audits, "table_version")
 
 
 def churn_point_in_time_lookup(spark: SparkSession, data_dir: str) -> DataFrame:

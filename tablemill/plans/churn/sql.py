@@ -195,3 +195,37 @@ SELECT (churn = 'Yes')::INT AS churned, count(*) AS accounts, avg(senior_citizen
        avg(tenure) AS tenure, avg(monthly_charges) AS monthly_charges, avg(total_charges) AS total_charges
 FROM ({COMPLETE_ACCOUNTS}) WHERE churn IN ('Yes', 'No') GROUP BY 1
 """
+
+ACCOUNT_FEATURES_HISTORY = """
+WITH placed AS (
+    SELECT *, struct_pack(tenure, monthly_charges, total_charges, contract) AS features FROM account_updates
+    WHERE customer_id IS NOT NULL AND changed_at IS NOT NULL
+),
+merged AS (
+    SELECT customer_id, changed_at, arg_max(features, update_id) AS features FROM placed WHERE NOT is_deleted GROUP BY ALL
+),
+ended AS (SELECT customer_id FROM placed GROUP BY 1 HAVING arg_max(is_deleted, (changed_at, update_id))),
+stored AS (
+    SELECT 0 AS version, customer_id, changed_at, arg_min(features, update_id) AS features FROM placed
+    WHERE NOT is_deleted AND changed_at < TIMESTAMP '2024-04-01' GROUP BY customer_id, changed_at
+    UNION ALL SELECT 1, * FROM merged
+    UNION ALL SELECT 2, * FROM merged ANTI JOIN ended USING (customer_id)
+),
+changes AS (
+    SELECT version, count(features) AS row_count, count(*) FILTER (earlier IS NULL) AS inserted,
+           count(*) FILTER (earlier IS NOT NULL AND features IS NOT NULL AND earlier IS DISTINCT FROM features) AS updated,
+           count(*) FILTER (features IS NULL) AS deleted
+    FROM stored FULL JOIN (SELECT version + 1 AS version, customer_id, changed_at, features AS earlier FROM stored)
+        USING (version, customer_id, changed_at)
+    GROUP BY version
+),
+versions AS (SELECT unnest([0, 1, 2]) AS version),
+lookups AS (
+    SELECT asking.version, count(*) AS matched, sum(features.tenure) AS tenure_sum
+    FROM (SELECT unnest([0, 1, 2]) AS version, customer_id, observed_at FROM churn_accounts) asking ASOF JOIN stored
+        ON asking.version = stored.version AND asking.customer_id = stored.customer_id AND observed_at >= changed_at
+    GROUP BY 1
+)
+SELECT version AS table_version, coalesce(COLUMNS(* EXCLUDE (version)), 0)::BIGINT
+FROM (SELECT * FROM versions LEFT JOIN changes USING (version) LEFT JOIN lookups USING (version))
+"""

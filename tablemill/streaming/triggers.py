@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from tablemill.sources.files import Schema, from_rows
+from tablemill.workspace import cached
 
 
 def file_stream(spark: SparkSession, path: str, schema: Schema, files_per_batch: int | None = None) -> DataFrame:
@@ -27,7 +28,12 @@ def run_available(writer: DataStreamWriter, checkpoint: str) -> None:
 
 def for_each_batch(stream: DataFrame, apply: Callable[[DataFrame], None], checkpoint: str) -> None:
     """Hand each new batch to ``apply``. After a failure a batch comes again, so that must change nothing."""
-    run_available(stream.writeStream.foreachBatch(lambda batch, _: apply(batch)), checkpoint)
+
+    def read_once(batch: DataFrame, _: int) -> None:
+        with cached(batch):
+            apply(batch)
+
+    run_available(stream.writeStream.foreachBatch(read_once), checkpoint)
 
 
 def empty_batch(stream: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ import argparse
 import inspect
 import logging
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
 from importlib import import_module
 
@@ -34,10 +34,11 @@ def find_jobs() -> dict[str, Callable[..., DataFrame]]:
     return {name: getattr(package, name) for package in packages for name in package.__all__}
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable[..., DataFrame]] | None = None) -> argparse.ArgumentParser:
+    """A command for each of the given jobs, by default for SQL and for all that ``find_jobs`` finds."""
     parser = argparse.ArgumentParser(prog="tablemill", description="Run one of the ready-made jobs.")
     commands = parser.add_subparsers(required=True, metavar="job")
-    for name, job in {"sql": run_sql, **find_jobs()}.items():
+    for name, job in (jobs or {"sql": run_sql, **find_jobs()}).items():
         parameters = list(inspect.signature(job).parameters.values())[1:]
         readers = {each.name: _READERS.get(each.annotation.removesuffix(" | None")) for each in parameters}
         if any(parameter.default is parameter.empty and not readers[parameter.name] for parameter in parameters):
@@ -55,8 +56,8 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable[..., DataFrame]] | None = None) -> None:
+    options = vars(build_parser(jobs).parse_args(arguments))
     job, target = options.pop("job"), options.pop("save")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tablemill").setLevel(logging.INFO)

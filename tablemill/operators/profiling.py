@@ -18,7 +18,6 @@ from tablemill.functions.columns import (
     text_columns,
     to_column,
     total,
-    varies,
 )
 from tablemill.functions.parsing import PLACEHOLDERS
 from tablemill.functions.shares import reaches_share

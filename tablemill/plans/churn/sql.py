@@ -202,7 +202,8 @@ WITH placed AS (
     WHERE customer_id IS NOT NULL AND changed_at IS NOT NULL
 ),
 merged AS (
-    SELECT customer_id, changed_at, arg_max(features, update_id) AS features FROM placed WHERE NOT is_deleted GROUP BY ALL
+    SELECT customer_id, changed_at, arg_max(features, update_id) AS features FROM placed
+    WHERE NOT is_deleted GROUP BY ALL
 ),
 ended AS (SELECT customer_id FROM placed GROUP BY 1 HAVING arg_max(is_deleted, (changed_at, update_id))),
 stored AS (
@@ -213,7 +214,7 @@ stored AS (
 ),
 changes AS (
     SELECT version, count(features) AS row_count, count(*) FILTER (earlier IS NULL) AS inserted,
-           count(*) FILTER (earlier IS NOT NULL AND features IS NOT NULL AND earlier IS DISTINCT FROM features) AS updated,
+           count(features) FILTER (earlier IS NOT NULL AND earlier IS DISTINCT FROM features) AS updated,
            count(*) FILTER (features IS NULL) AS deleted
     FROM stored FULL JOIN (SELECT version + 1 AS version, customer_id, changed_at, features AS earlier FROM stored)
         USING (version, customer_id, changed_at)

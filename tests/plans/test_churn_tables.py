@@ -97,9 +97,11 @@ def test_table_statistics(spark, data_dir, duck):
 
 def test_history_of_a_feature_table(spark, tables):
     march, may, june = (datetime(2024, month, 1) for month in (3, 5, 6))
-    updates = [(1, "a", march, False, 5), (1, "a", march, False, 5), (2, "a", march, False, None), (3, "b", march, False, 7)]
-    updates += [(4, "b", may, False, 8), (5, "b", june, True, None), (6, "c", june, False, 9), (7, None, may, False, 1)]
+    updates = [(1, "a", march, False, 5), (1, "a", march, False, 5), (2, "a", march, False, None)]
+    updates += [(3, "b", march, False, 7), (4, "b", may, False, 8), (5, "b", june, True, None)]
+    updates += [(6, "c", june, False, 9), (7, None, may, False, 1)]
     accounts = ("customer_id string, observed_at timestamp_ntz", [("a", march), ("b", may), ("c", may), ("d", None)])
-    data_dir = tables(account_updates=(UPDATE_SCHEMA, [(*row, None, None, None) for row in updates]), churn_accounts=accounts)
+    updates = [(*row, None, None, None) for row in updates]
+    data_dir = tables(account_updates=(UPDATE_SCHEMA, updates), churn_accounts=accounts)
     expected = [(0, 2, 2, 0, 0, 2, 12), (1, 4, 2, 1, 0, 2, 8), (2, 2, 0, 0, 2, 1, 0)]
     assert_rows(churn.account_features_history(spark, data_dir), expected)

@@ -208,7 +208,8 @@ def test_tuning_learns_its_preparation_inside_each_fold(spark, data_dir, duck, o
     for fold, found in result.groupby("fold"):
         others, own = used[used.fold != fold], used[used.fold == fold]
         scored = own[own[TEXTS].isin({name: set(others[name]) for name in TEXTS}).all(axis=1)]
-        expected = [others.review_scores_rating.mean(), others[TEXTS].nunique().sum(), len(own) - len(scored), len(scored)]
+        learned = others.review_scores_rating.mean(), others[TEXTS].nunique().sum()
+        expected = [*learned, len(own) - len(scored), len(scored)]
         np.testing.assert_allclose(found[["rating_fill", "categories", "skipped_rows", "scored_rows"]], [expected] * 4)
         assert (found.rmse / scored.price.std()).between(0.3, 0.95).all()
     settings = result.groupby(["max_depth", "num_trees"])

@@ -100,7 +100,8 @@ def test_one_large_file_without_line_breaks_is_read_by_several_tasks(spark, data
 
 
 def test_loads_are_stamped_in_utc(spark, frame):
-    lines = frame(LINE_SCHEMA, [("1", "A", "", 2, day, 1.5, 1, "") for day in ("12/31/2023 9:05", "1/1/2024 0:00", None)] * 2)
+    days = ["12/31/2023 9:05", "1/1/2024 0:00", None] * 2
+    lines = frame(LINE_SCHEMA, [("1", "A", "", 2, day, 1.5, 1, "") for day in days])
     start = utc_now()
     with settings(spark, {"spark.sql.session.timeZone": "Asia/Tokyo"}):
         loaded = retail.load_in_increments(spark, lines, frame("quantity int, unit_price double", [(3, None)]))

@@ -29,7 +29,9 @@ INLINE = frozenset(
     "strong sub sup time tt u var wbr".split()
 )
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-PROSE = HEADINGS | frozenset("blockquote br caption dd dl dt figcaption figure li ol p pre table tbody td th tr ul".split())
+PROSE = HEADINGS | frozenset(
+    "blockquote br caption dd dl dt figcaption figure li ol p pre table tbody td th tr ul".split()
+)
 _FURNITURE_TAGS = frozenset("aside button canvas dialog footer menu nav object select svg template".split())
 _NEVER_FURNITURE = frozenset("body html main".split())
 _SELF_ENDING = frozenset("dd dt li option td th tr".split())
@@ -140,5 +142,5 @@ def read_tokens(page: str) -> list[Token]:
 
 def visible_text(tokens: list[Token]) -> str:
     """The text outside furniture, with one space between blocks and for any white space."""
-    parts = [(" " if tag not in INLINE else "") if tag else "" if place.furniture else text for tag, text, place in tokens]
-    return " ".join("".join(parts).split())
+    shown = (token for token in tokens if token.tag not in INLINE and (token.tag or not token.place.furniture))
+    return " ".join("".join(" " if token.tag else token.text for token in shown).split())

@@ -17,6 +17,18 @@ from tablemill.llm.toxicity import fit_toxicity, score_toxicity
 from tablemill.llm.vocabularies import read_merge_list, read_ranks, vocabulary_path
 from tablemill.sources.files import read_table
 
+__all__ = [
+    "contamination_report",
+    "embedding_neighbours",
+    "encoding_report",
+    "near_duplicate_report",
+    "page_texts",
+    "repeated_bytes_report",
+    "repeated_words_report",
+    "token_count_report",
+    "toxicity_report",
+]
+
 MERGES_FILE = "byte_bpe_50k.json"
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 

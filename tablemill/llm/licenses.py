@@ -64,7 +64,8 @@ class NoticeMatcher:
     """Compares passages with templates. A passage is any run of consecutive lines or sentences in a licence's words."""
 
     def __init__(self, notices: Mapping[str, Sequence[str]], idf: np.ndarray, min_similarity: float):
-        named = [(name, text) for name in sorted(notices) for text in (*notices[name], f"SPDX-License-Identifier: {name}")]
+        named = [(name, text) for name in sorted(notices) for text in notices[name]]
+        named += [(name, f"SPDX-License-Identifier: {name}") for name in sorted(notices)]
         words = plain_words(pa.array([text for _, text in named], pa.string()))
         template, term, count = _term_counts(owners(words.offsets), _terms(words))
         known, column = np.unique(term, return_inverse=True)

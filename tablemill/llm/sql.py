@@ -19,7 +19,8 @@ spans AS (
 kept AS (
     SELECT doc_id, n_bytes, coalesce(len(before), 0) AS n_spans,
         list_reduce(
-            [bytes[gap[1] + 1 : gap[2]] FOR gap IN coalesce(before, [])] || [bytes[coalesce(last_end, 0) + 1 : n_bytes]],
+            [bytes[gap[1] + 1 : gap[2]] FOR gap IN coalesce(before, [])]
+            || [bytes[coalesce(last_end, 0) + 1 : n_bytes]],
             lambda joined, part: joined || part
         ) AS rest
     FROM texts LEFT JOIN spans USING (doc_id)

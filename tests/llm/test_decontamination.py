@@ -35,8 +35,8 @@ def test_alignment_matches_the_full_table(item, passage):
 def test_edited_copies_are_found_as_by_aligning_everything(frame, block_bytes):
     draw, items, docs = random.Random(1), [invented(-seed, 20 + 8 * seed) for seed in range(1, 5)], []
     for number in range(60):
-        rate = number % 6 / 20
-        edits = [draw.choice([[], ["x"], [word, "y"]]) if draw.random() < rate else [word] for word in items[number % 4]]
+        rate, item = number % 6 / 20, items[number % 4]
+        edits = [draw.choice([[], ["x"], [word, "y"]]) if draw.random() < rate else [word] for word in item]
         copy = sum(edits, [])[: 6 if number % 7 == 0 else None]
         docs.append(invented(10 + number, number % 5 * 9) + copy + invented(100 + number, number % 3 * 9))
     scores = [(at, to, full_table_score(item, doc)) for at, doc in enumerate(docs) for to, item in enumerate(items)]

@@ -12,16 +12,17 @@ from tests.support import assert_rows, rows
 
 # All pages here are made up for the test.
 MENU = '<ul><li><a href="/a">Home</a><li><a href="/b">World news</a><li><a href="/c">About us</a></ul>'
-FIRST, SECOND = "The river rose by two metres on Monday night.", "Nobody was hurt, the mayor said, but the bridge is shut."
+FIRST = "The river rose by two metres on Monday night."
+SECOND = "Nobody was hurt, the mayor said, but the bridge is shut."
 STORY, TOLD = f"<h1>Flood</h1><p>{FIRST}<p>{SECOND}</p><p>End.</p>", f"Flood {FIRST} {SECOND} End."
 PAGES = [
     (f"<header>Daily Paper{MENU}</header><main>{STORY}</main><aside><p>{SECOND}</aside><footer>Imprint</footer>", TOLD),
     (f'<div id="x1">{MENU}</div><div>We use cookies, all right?</div><div>{STORY}</div><div>Since 1900</div>', TOLD),
     (f'<body class="has-sidebar comments-open"><form><div>{MENU}</div><article>{STORY}</article></form>', TOLD),
     (f'<div class="post">{STORY}</div><div id="userComments"><article><p>{FIRST * 9}</p></article></div>', TOLD),
-    (f'<article><p>One<div class="ad-slot">Buy{MENU}</div><p class=promo>Now<p>two<form>Mail</form></article>', "One two"),
+    (f'<article><p>One<div class="ad-slot">Buy{MENU}</div><p class=promo>Now<p>two<form>Mail</form>', "One two"),
     ("<article><header><h1>Title</h1>By me</header><p>Text<span hidden>no</span><footer>Tags</footer>", "Title Text"),
-    ("<P title='a>b'>un<B>break</B>able<BR>caf&eacute;&#32;&amp;lt; \n 1 < 2&#x21;</p>", "unbreakable café &lt; 1 < 2!"),
+    ("<P title='a>b'>un<B>break</B>able<BR>caf&eacute;&#32;&amp;lt; \n 1 < 2&#x21;", "unbreakable café &lt; 1 < 2!"),
     ('<title>No</title><style>p{}</style><script>s="</p><p>no"</script><!-- <p>no</p> --><p>Yes</div><a href="', "Yes"),
     (f"<table><tr><td>{MENU}<td><div>{FIRST}<br>{SECOND}</div></table>", f"{FIRST} {SECOND}"),
     ("no markup at all", "no markup at all"),
@@ -53,7 +54,8 @@ def test_broken_markup_never_fails(weights, parts):
 
 def test_labels_decide_what_is_content(frame, weights):
     page = f"<div>{STORY}</div><div>Photo by a reader</div>"
-    taught = fit_weights(frame("html string, text string", [(page, f"{TOLD} Photo by a reader")] * 200 + [(None, None)]))
+    labelled = [(page, f"{TOLD} Photo by a reader")] * 200 + [(None, None)]
+    taught = fit_weights(frame("html string, text string", labelled))
     assert (main_text(page, weights), main_text(page, taught)) == (TOLD, f"{TOLD} Photo by a reader")
     assert all((weight < 0) == kind.endswith("tag") for (_, kind), weight in taught.items())
 

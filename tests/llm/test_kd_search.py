@@ -11,7 +11,7 @@ def brute_force(vectors, queries, k, metric="inner_product"):
     def score(one, other):
         return sum(-((a - b) ** 2) if metric == "euclidean" else a * b for a, b in zip(one, other))
 
-    ranked = [(asking, sorted((-score(query, v), at) for at, v in vectors if at != asking)) for asking, query in queries]
+    ranked = [(own, sorted((-score(query, v), at) for at, v in vectors if at != own)) for own, query in queries]
     return [(asking, rank, at, -loss) for asking, best in ranked for rank, (loss, at) in enumerate(best[:k], 1)]
 
 
@@ -31,8 +31,10 @@ def test_search_matches_brute_force(frame, metric, size, shard_rows, block_rows)
 
 def test_awkward_rows(frame):
     usable = [(1, [0.5, -0.001]), (2, [1.0]), (3, []), (4, [1.0, 1.0, 1.0]), (4, [1.0, 1.0, 1.0])]
-    unusable = [(5, None), (6, [None]), (7, [float("nan")]), (8, [-float("inf")]), (9, [1e30]), (10, [1e9]), (None, [1.0])]
-    table = frame("vec_id long, embedding array<float>, score int, part int", [(*row, 0, 0) for row in usable + unusable])
+    unusable = [(5, None), (6, [None]), (7, [float("nan")]), (8, [-float("inf")])]
+    unusable += [(9, [1e30]), (10, [1e9]), (None, [1.0])]
+    schema = "vec_id long, embedding array<float>, score int, part int"
+    table = frame(schema, [(*row, 0, 0) for row in usable + unusable])
     table = table.withColumn("embedding", quantize("embedding"))
     whole = [(at, [int(np.floor(256 * value)) for value in vector]) for at, vector in usable]
     assert_rows(top_k(table, table, 9, shard_rows=1, block_rows=2), brute_force(whole, whole, 9))

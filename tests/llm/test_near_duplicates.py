@@ -29,7 +29,8 @@ def components(nodes, links):
 def brute_force(docs, width, percent):
     sets = {doc_id: shingles(text, width) for doc_id, text in docs}
     pairs = [(one, other) for one in sets for other in sets if one < other and sets[one]]
-    label = components(sets, [(a, b) for a, b in pairs if 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])])
+    links = [(a, b) for a, b in pairs if 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])]
+    label = components(sets, links)
     return [(doc_id, len(sets[doc_id]), label[doc_id], label[doc_id] == doc_id) for doc_id in sets]
 
 
@@ -93,12 +94,13 @@ def test_the_correction_cancels_chance_collisions():
     sets = ShingleSets(hashes.ravel(), np.arange(301) * 3000)
     registers, chances = hyperminhash.sketch(sets), hyperminhash.zero_count_chances(sets.sizes)
     raw = np.concatenate([(registers[:at] == registers[at]).mean(axis=1) for at in range(300)])
-    corrected = np.concatenate([hyperminhash.estimate_jaccard(registers, chances, at, np.arange(at))[0] for at in range(300)])
-    assert abs(corrected.mean()) < raw.mean() / 10
+    corrected = [hyperminhash.estimate_jaccard(registers, chances, at, np.arange(at))[0] for at in range(300)]
+    assert abs(np.concatenate(corrected).mean()) < raw.mean() / 10
 
 
 def test_components_of_long_paths_and_stars(frame):
     path = random.Random(0).sample(range(200), 200)
     links = [*zip(path, path[1:]), *((999, leaf) for leaf in range(300, 400)), (500, 500), (601, 600), (600, 601)]
     expected = components({node for link in links for node in link}, links)
-    assert_rows(smallest_reachable(frame("a long, b long", links)), [pair for pair in expected.items() if pair[0] != pair[1]])
+    found = smallest_reachable(frame("a long, b long", links))
+    assert_rows(found, [pair for pair in expected.items() if pair[0] != pair[1]])

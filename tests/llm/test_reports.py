@@ -1,5 +1,9 @@
+import re
+from pathlib import Path
+
 import pytest
 
+from tablemill.cli import build_parser
 from tablemill.llm import jobs, sql
 from tests.support import assert_rows
 
@@ -14,3 +18,14 @@ STATEMENTS = {
 @pytest.mark.parametrize("job", STATEMENTS)
 def test_report_matches_sql(spark, data_dir, duck, job):
     assert_rows(job(spark, data_dir), duck(STATEMENTS[job]))
+
+
+def test_every_report_has_a_command():
+    parser = build_parser({name: getattr(jobs, name) for name in jobs.__all__})
+    assert all(parser.parse_args([name, "data"]).job is getattr(jobs, name) for name in jobs.__all__)
+    assert parser.parse_args(["near_duplicate_report", "data", "--threshold", "0.9"]).threshold == 0.9
+
+
+def test_the_example_in_the_guide_runs(spark, data_dir, out):
+    guide = Path(jobs.__file__).with_name("README.md").read_text(encoding="utf-8")
+    exec(re.search(r"```python\n(.*?)```", guide, re.DOTALL)[1], {"spark": spark, "data": data_dir, "work": out})

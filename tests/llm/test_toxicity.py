@@ -33,7 +33,8 @@ def test_unseen_texts_and_awkward_rows(frame):
     scores = model.evaluate(pa.array([invented(at) for at in range(1000, 1400)]))[3]
     assert ((scores >= 0.5) == (np.arange(400) % 5 == 0)).mean() >= 0.99
 
-    clean, toxic = [None, "", "?!", invented(1), invented(1), invented(2) * 3000], ["w1 w2 GRUMBLEST w1", invented(5) * 3000]
+    clean = [None, "", "?!", invented(1), invented(1), invented(2) * 3000]
+    toxic = ["w1 w2 GRUMBLEST w1", invented(5) * 3000]
     table = frame("text string, score string, row int", [(text, "x", None) for text in clean + toxic])
     assert_rows(drop_toxic(table, model), [(text, "x", None) for text in clean])
     assert rows(score_toxicity(table.limit(1), model).select("n_words", "score")) == [(0, model.base_rate)]

@@ -16,6 +16,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from numpy.typing import ArrayLike
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,7 +35,7 @@ SIGNIFICANCE = 16.0
 
 # The assumed size of the open vocabulary, over which the last of the probability is spread.
 _POSSIBLE_STEMS, _WORDS_PER_STEM = 2**20, 16
-_LEVELS = ("stem", "word", "pair")
+_LEVELS = _STEM, _WORD, _PAIR = range(3)
 _COUNTS = "level byte, key long, toxic int, count int, docs int"
 _LOW_HALF = 2**32 - 1
 
@@ -75,10 +76,16 @@ class _Level(NamedTuple):
     backoff: np.ndarray
 
     @classmethod
-    def smooth(cls, keys: np.ndarray, contexts: np.ndarray, counts: np.ndarray, factors: np.ndarray) -> _Level:
-        """Discount the shared counts, weigh them for each class, and leave what was taken off to the level below."""
+    def smooth(
+        cls, keys: np.ndarray, contexts: np.ndarray, counts: np.ndarray, factors: np.ndarray, pruned: ArrayLike = 0
+    ) -> _Level:
+        """Discount the shared counts, weigh them for each class, and leave what was taken off to the level below.
+
+        That includes the count that was ``pruned`` from each key's context.
+        """
         contexts, context, followers = np.unique(contexts, return_inverse=True, return_counts=True)
-        kept, freed = np.maximum(counts - DISCOUNT, 0)[:, None] * factors, DISCOUNT * followers[:, None]
+        kept, freed = np.maximum(counts - DISCOUNT, 0)[:, None] * factors, np.zeros((len(contexts), 1))
+        freed[context, 0] = DISCOUNT * followers[context] + pruned
         totals = np.column_stack([np.bincount(context, column) for column in kept.T]) + freed
         direct, backoff = np.vstack([kept / totals[context], [0, 0]]), np.vstack([freed / totals, [1, 1]])
         return cls(KeyIndex(keys), direct.astype(np.float32), KeyIndex(contexts), backoff)
@@ -105,17 +112,31 @@ def _smooth(stems: pa.Table, words: pa.Table, pairs: pa.Table) -> list[_Level]:
     stem_shares = _toxic_shares(stems, overall, overall)
     word_shares = _toxic_shares(words, stem_shares[stem_of_word], overall)
     pair_shares = _toxic_shares(pairs, word_shares[word_of_pair], overall)
-    levels = [
-        (stem_keys, np.zeros_like(stem_keys), np.bincount(stem_of_word, minlength=len(stem_keys)), stem_shares),
-        (word_keys, np.zeros_like(word_keys), np.bincount(word_of_pair, minlength=len(word_keys)), word_shares),
-        (pair_keys, pair_keys >> 32, pairs["count"].to_numpy(), pair_shares),
-    ]
+
+    def factors(shares: np.ndarray) -> np.ndarray:
+        return np.column_stack([(1 - shares) / (1 - overall), shares / overall])
+
+    stem_counts = np.bincount(stem_of_word, minlength=len(stem_keys))
+    word_counts = np.bincount(word_of_pair, minlength=len(word_keys)) + words["lone_before"].to_numpy()
+    pruned = np.append(words["lone_after"], 0)[KeyIndex(word_keys >> 32).find(pair_keys >> 32)]
     return [
-        _Level.smooth(keys, contexts, counts, np.column_stack([(1 - shares) / (1 - overall), shares / overall]))
-        for keys, contexts, counts, shares in levels
+        _Level.smooth(stem_keys, np.zeros_like(stem_keys), stem_counts, factors(stem_shares)),
+        _Level.smooth(word_keys, np.zeros_like(word_keys), word_counts, factors(word_shares)),
+        _Level.smooth(pair_keys, pair_keys >> 32, pairs["count"].to_numpy(), factors(pair_shares), pruned),
     ]
 
 
+def _without_lone_pairs(counts: DataFrame) -> DataFrame:
+    """Most pairs occur once and say little. Of those, a word keeps only how many end and how many start with it."""
+    is_pair, upper_id = F.col("level") == _PAIR, F.shiftright("key", 32)
+    is_lone = is_pair & ((F.col("count") == 1) | (upper_id == 0))
+    sides = counts.where(is_lone).select(F.posexplode(F.array(F.col("key") % 2**32, upper_id)).alias("side", "word"))
+    lone = sides.groupBy("word").agg(*(F.count_if(F.col("side") == side).cast("int") for side in range(2)))
+    lone = lone.toDF("word", "lone_before", "lone_after")
+    words = counts.where(F.col("level") == _WORD).join(lone, upper_id == F.col("word"), "left").drop("word")
+    return counts.where((F.col("level") != _WORD) & ~is_lone).unionByName(words, allowMissingColumns=True).fillna(0)
+
+
 def _logistic(values: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -values))
 
@@ -184,9 +205,9 @@ def fit_toxicity(
     sample = spread(materialize(sample))
 
     sums = [F.sum(name).cast("int").alias(name) for name in ("toxic", "count", "docs")]
-    counts = sample.mapInArrow(_count_expressions, _COUNTS).groupBy("level", "key").agg(*sums)
-    counts = collect_at_most(counts, MAX_EXPRESSIONS, "expressions in the sample").sort_by("key")
-    levels = _smooth(*(counts.filter(counts["level"].to_numpy() == level) for level in range(len(_LEVELS))))
+    counts = materialize(sample.mapInArrow(_count_expressions, _COUNTS).groupBy("level", "key").agg(*sums))
+    counts = collect_at_most(_without_lone_pairs(counts), MAX_EXPRESSIONS, "expressions in the sample").sort_by("key")
+    levels = _smooth(*(counts.filter(counts["level"].to_numpy() == level) for level in _LEVELS))
     model = ToxicityModel(levels, base_rate=(toxic + 0.5) / (rows + 2))
 
     scored = score_toxicity(sample, model).where("n_words > 0")

@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablemill.functions.columns import total
 from tablemill.functions.hashing import SEED
 from tablemill.ml.blocks import in_all_tasks, map_vectors
 from tablemill.operators.joins import broadcast_if_small
@@ -45,7 +46,7 @@ _EDGES = "query_id bigint, neighbor_id bigint, similarity double"
 class NeighborGraph:
     """The ``edges`` from each vector to its best neighbours by ``place``, with their measured ``recall``.
 
-    ``comparisons`` is how many similarities it took per vector, at most.
+    ``comparisons`` is how many similarities it took per vector.
     """
 
     edges: DataFrame
@@ -87,21 +88,28 @@ def neighbor_graph(
     wanted = min(count, _TRIAL_REQUESTS) * min(k, count - 1)
 
     proposed, reached, comparisons = _from_sorted_runs(vectors, count, width, draws), 0.0, _SORTINGS * RUN_ROWS
-    proposed = proposed.union(known) if known else proposed
+    proposed = (proposed.union(known) if known else proposed).withColumn("is_new", F.lit(True))
     while True:
-        distinct = proposed.groupBy("query_id", "neighbor_id").agg(F.max("similarity").alias("similarity"))
+        distinct = proposed.groupBy("query_id", "neighbor_id")
+        distinct = distinct.agg(F.max("similarity").alias("similarity"), F.bool_and("is_new").alias("is_new"))
         edges = materialize(top_per_group(distinct, ["query_id"], [F.desc("similarity"), "neighbor_id"], width))
         hits = edges.join(bars, "query_id").where((F.col("place") <= k) & (F.col("similarity") >= F.col("bar")))
         before, reached = reached, hits.count() / wanted if wanted > 0 else 1.0
         log.info("recall %.3f with %d neighbours and %d comparisons per vector", reached, width, comparisons)
         if reached >= recall or width > 2 * count:
             return NeighborGraph(edges, reached, comparisons)
-        proposed = edges.drop("place")
-        if before and reached - before < _LEAST_PROGRESS * (1 - before) or not reached:
-            width, comparisons = width + width // 2, comparisons + _SORTINGS * RUN_ROWS
-            proposed = proposed.union(_from_sorted_runs(vectors, count, width, draws))
-        proposed = proposed.union(_among_neighbours(vectors, edges, count, width))
-        comparisons += (2 * width) ** 2
+        has_stalled = not reached or before and reached - before < _LEAST_PROGRESS * (1 - before)
+        if has_stalled:
+            # The lists get room for pairs that were turned down before, so all are compared again.
+            width, edges = width + width // 2, edges.withColumn("is_new", F.lit(True))
+        members = _neighbourhoods(edges, width)
+        pairs = members.groupBy("centre").agg((F.count("*") * F.count_if("is_new")).alias("pairs"))
+        comparisons += pairs.agg(total("pairs")).first()[0] // count
+        found = _among_neighbours(vectors, edges, members, count, width)
+        proposed = edges.drop("place").withColumn("is_new", F.lit(False)).union(found.withColumn("is_new", F.lit(True)))
+        if has_stalled:
+            fresh = _from_sorted_runs(vectors, count, width, draws).withColumn("is_new", F.lit(True))
+            proposed, comparisons = proposed.union(fresh), comparisons + _SORTINGS * RUN_ROWS
 
 
 def _from_sorted_runs(vectors: DataFrame, count: int, width: int, draws: np.random.Generator) -> DataFrame:
@@ -120,20 +128,26 @@ def _from_sorted_runs(vectors: DataFrame, count: int, width: int, draws: np.rand
     return in_all_tasks(runs, "sorting", "run").applyInArrow(match, _EDGES)
 
 
-def _among_neighbours(vectors: DataFrame, edges: DataFrame, count: int, width: int) -> DataFrame:
-    """Compare the neighbours of each vector, and as many of those that point to it, with each other.
+def _neighbourhoods(edges: DataFrame, width: int) -> DataFrame:
+    """For each ``centre``, the ``id`` of its neighbours and of as many of the vectors that point to it."""
+    pointing = top_per_group(edges, ["neighbor_id"], [F.desc("similarity"), "query_id"], width)
+    both = edges.select("query_id", "neighbor_id", "is_new").union(pointing.select("neighbor_id", "query_id", "is_new"))
+    members = both.toDF("centre", "id", "is_new").groupBy("centre", "id")
+    return materialize(members.agg(F.bool_and("is_new").alias("is_new")))
+
+
+def _among_neighbours(vectors: DataFrame, edges: DataFrame, members: DataFrame, count: int, width: int) -> DataFrame:
+    """Compare the new members of each neighbourhood with all its members.
 
     A pair is proposed only if it beats the last neighbour, the ``bar``, of a vector whose list is full.
     """
-    pointing = top_per_group(edges, ["neighbor_id"], [F.desc("similarity"), "query_id"], width)
-    members = edges.select("query_id", "neighbor_id").union(pointing.select("neighbor_id", "query_id")).distinct()
     bars = edges.where(F.col("place") == width).selectExpr("query_id AS id", "similarity AS bar")
     described = vectors.join(bars, "id", "left").fillna(-2.0, "bar")
     batch = F.pmod(F.xxhash64("centre"), F.lit(max(math.ceil(2 * width * count / _MEMBERS_AT_ONCE), 32)))
-    members = members.toDF("centre", "id").join(described.hint("merge"), "id").withColumn("batch", batch)
+    members = members.join(described.hint("merge"), "id").withColumn("batch", batch)
 
     def compare(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by("centre")
+        rows = rows.sort_by([("centre", "ascending"), ("is_new", "descending"), ("id", "ascending")])
         ids, number = np.unique(rows["id"].to_numpy(), return_inverse=True)
         one, other, similarity = map(np.concatenate, zip(*_improvements(rows)))
         _, first = np.unique(number[one] * len(ids) + number[other], return_index=True)
@@ -146,8 +160,11 @@ def _among_neighbours(vectors: DataFrame, edges: DataFrame, count: int, width: i
 def _improvements(rows: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     units, bar = directions(rows), rows["bar"].to_numpy()
     starts = np.unique(rows["centre"].to_numpy(), return_index=True)[1]
-    for start, end in zip(starts, [*starts[1:], len(rows)]):
-        similarity = (units[start:end] @ units[start:end].T).round(9)
+    olds = starts + np.add.reduceat(rows["is_new"].to_numpy(), starts, dtype=int)
+    for start, old, end in zip(starts, olds, [*starts[1:], len(rows)]):
+        similarity = (units[start:old] @ units[start:end].T).round(9)
         np.fill_diagonal(similarity, -np.inf)
-        one, other = np.nonzero(similarity > bar[start:end, None])
+        one, other = np.nonzero(similarity > bar[start:old, None])
         yield start + one, start + other, similarity[one, other]
+        other, one = np.nonzero(similarity[:, old - start :] > bar[old:end])
+        yield old + one, start + other, similarity[other, old - start + one]

@@ -15,13 +15,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablemill.llm.html_tokens import INLINE, PROSE, Token, read_tokens, visible_text
+from tablemill.llm.html_tokens import IN_ARTICLE, INLINE, OUTSIDE, PROSE, Place, Token, read_tokens, visible_text
 from tablemill.llm.texts import text_or_empty, with_text_results
 from tablemill.workspace import materialize
 
 LABELLED_PAGES = 5_000
 
-# A token's feature is its zone and its kind. A page with article or main elements has the zones "marked" and
+# A token's feature is its zone and its kind. A page with an article element has the zones "marked" and
 # "unmarked"; any other page has "dense", for the container with the most prose, and "sparse".
 Feature = tuple[str, str]
 _WORD_KINDS = ("prose", "loose", "link")
@@ -30,9 +30,11 @@ _KINDS = (*_WORD_KINDS, "inline tag", "prose tag", "layout tag")
 _PRIORS = {
     "marked": (0.98, 0.98, 0.98, 0.98, 0.98, 0.98),
     "unmarked": (0.02, 0.02, 0.02, 0.02, 0.02, 0.02),
-    "dense": (0.98, 0.9, 0.5, 0.9, 0.98, 0.3),
+    "dense": (0.98, 0.9, 0.5, 0.9, 0.98, 0.5),
     "sparse": (0.2, 0.05, 0.02, 0.1, 0.3, 0.02),
 }
+_PROSE_SHARES = {"prose": 1, "headline": 1, "loose": 1 / 3, "link": 0}
+_HEADLINE_BONUS = 1.8
 _PRIOR_TOKENS = 20
 _LEAST_CHANCE = 0.005
 
@@ -55,23 +57,41 @@ def _sizes(tokens: list[Token]) -> list[int]:
 
 def _kind(token: Token) -> str:
     if not token.tag:
-        return token.place.kind
+        return "prose" if token.place.kind == "headline" else token.place.kind
     return "inline tag" if token.tag in INLINE else "prose tag" if token.tag in PROSE else "layout tag"
 
 
 def _marked_zones(tokens: list[Token]) -> list[str] | None:
-    """The zones by the strongest landmark that holds any text, if there is one."""
-    strongest = max((place.landmark for _, text, place in tokens if text.strip() and not place.furniture), default=0)
-    return ["marked" if token.place.landmark == strongest else "unmarked" for token in tokens] if strongest else None
+    """The zones of a page whose article elements hold any text."""
+    if _strongest_landmark(tokens) < IN_ARTICLE:
+        return None
+    return ["marked" if token.place.landmark == IN_ARTICLE else "unmarked" for token in tokens]
 
 
-def _dense_zones(tokens: list[Token], sizes: list[int]) -> list[str]:
-    prose = Counter({0: 0})
+def _strongest_landmark(tokens: list[Token]) -> int:
+    return max((place.landmark for _, text, place in tokens if text.strip() and not place.furniture), default=OUTSIDE)
+
+
+def _dense_zones(tokens: list[Token], sizes: list[int], within: int = OUTSIDE) -> list[str]:
+    """The zones by the container with the most prose ``within`` a landmark, and the headline above it.
+
+    Words count for their own container, and half for the next one, which gathers an article of several sections.
+    """
+    prose, chains, headed = Counter({0: 0}), {}, set()
     for (tag, _, place), size in zip(tokens, sizes):
-        if not tag and not place.furniture and place.kind != "link":
-            prose[place.containers[-1]] += size * (3 if place.kind == "prose" else 1)
-    densest = max(prose, key=prose.get)
-    return ["dense" if densest in token.place.containers else "sparse" for token in tokens]
+        if not tag and not place.furniture and place.landmark >= within:
+            for chain, share in [(place.containers, 1), (place.containers[:-1] or (0,), 0.5)]:
+                prose[chain[-1]] += size * share * _PROSE_SHARES[place.kind]
+                chains.setdefault(chain[-1], chain)
+            if place.kind == "headline":
+                headed.add(place.containers[-1])
+    densest = max(prose, key=lambda container: prose[container] * (_HEADLINE_BONUS if container in headed else 1))
+    above = chains.get(densest, ())[-2:]
+
+    def is_dense(place: Place) -> bool:
+        return densest in place.containers or place.kind == "headline" and place.containers[-1] in above
+
+    return ["dense" if token.place.landmark >= within and is_dense(token.place) else "sparse" for token in tokens]
 
 
 def _weights(counts: Mapping[Feature, tuple[int, int]]) -> dict[Feature, float]:
@@ -90,7 +110,8 @@ def main_text(page: str, weights: Mapping[Feature, float]) -> str:
     """The main text of one page. A piece of furniture, however large, costs as much as its first tag."""
     tokens = read_tokens(page)
     sizes, scores, in_furniture = _sizes(tokens), [], False
-    for token, size, zone in zip(tokens, sizes, _marked_zones(tokens) or _dense_zones(tokens, sizes)):
+    zones = _marked_zones(tokens) or _dense_zones(tokens, sizes, _strongest_landmark(tokens))
+    for token, size, zone in zip(tokens, sizes, zones):
         passed_over = token.place.furniture and (in_furniture or not token.tag)
         scores.append(0.0 if passed_over else size * weights[zone, _kind(token)])
         in_furniture = bool(token.place.furniture)
@@ -132,7 +153,7 @@ def fit_weights(labelled: DataFrame, html_col: str = "html", text_col: str = "te
 
 
 def label_by_markup(pages: DataFrame, html_col: str = "html", sample_size: int = LABELLED_PAGES) -> DataFrame:
-    """Labelled pages for a crawl that has none: ``html``, and as ``text`` what its article or main elements hold.
+    """Labelled pages for a crawl that has none: ``html``, and as ``text`` what its article elements hold.
 
     About ``sample_size`` pages are drawn by a hash of their HTML; copies count once. The text is empty for a page
     without such elements.

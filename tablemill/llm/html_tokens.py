@@ -17,6 +17,7 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 # Far beyond the last code point, and possibly too long for Python to read as a number.
 _HUGE_REFERENCE = re.compile(r"&#[0-9]{100,};?")
+_WORD_CHARACTER = re.compile(r"\w")
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # Class names such as "has-sidebar" or "tag-social" describe a wrapper, not the element's own purpose.
 _STATE_NAME = re.compile(r"(?<!\S)(?:has|no|with|without|is|tag|category)[-_]\S*")
@@ -33,6 +34,7 @@ PROSE = HEADINGS | frozenset(
     "blockquote br caption dd dl dt figcaption figure li ol p pre table tbody td th tr ul".split()
 )
 _FURNITURE_TAGS = frozenset("aside button canvas dialog footer menu nav object select svg template".split())
+_WITHIN_PARAGRAPHS = INLINE | VOID | {"button", "select", "svg"}
 _NEVER_FURNITURE = frozenset("body html main".split())
 _SELF_ENDING = frozenset("dd dt li option td th tr".split())
 # Words in a class, id or role that name page furniture.
@@ -44,6 +46,7 @@ _FURNITURE_NAMES = frozenset(
 )
 
 OUTSIDE, IN_MAIN, IN_ARTICLE = 0, 1, 2
+_MENU_LINKS = 3
 
 
 class Place(NamedTuple):
@@ -85,6 +88,8 @@ def _enter(outer: Place, tag: str, attributes: str, number: int) -> Place:
         furniture = furniture if furniture == "other" else _furniture_kind(tag, values) or furniture
     if tag == "a" and "href" in values:
         kind = "link"
+    elif tag == "h1":
+        kind = "headline"
     elif tag in PROSE:
         kind = "prose" if kind == "loose" else kind
     elif tag not in INLINE:
@@ -104,40 +109,64 @@ def _furniture_kind(tag: str, values: dict[str, str]) -> str:
     return "form" if tag == "form" else ""
 
 
-def read_tokens(page: str) -> list[Token]:
-    """The tags and texts of a page, without comments, scripts and styles. Missing and stray end tags do no harm."""
-    tokens, stack, open_tags, position = [], [Place()], Counter(), 0
-
-    def close(tag: str) -> Place:
-        while open_tags[tag]:
-            place = stack.pop()
-            open_tags[place.tag] -= 1
+class _Reader:
+    """The tokens so far, and the open elements, each with the ``tally`` as it stood when the element began."""
+
+    def __init__(self):
+        self.tokens, self.open_tags = [], Counter()
+        self.links = self.texts = 0
+        self.stack = [(Place(), self.tally)]
+
+    @property
+    def tally(self) -> tuple[int, int, int]:
+        """The number of tokens, and outside furniture that of linked and of other runs of text."""
+        return len(self.tokens), self.links, self.texts
+
+    def text(self, source: str) -> None:
+        text, place = _decode(source), self.stack[-1][0]
+        self.tokens.append(Token("", text, place))
+        if not place.furniture and _WORD_CHARACTER.search(text):
+            self.links += place.kind == "link"
+            self.texts += place.kind != "link"
+
+    def open(self, tag: str, attributes: str) -> None:
+        if tag not in _WITHIN_PARAGRAPHS:
+            self.close("p")
+        if tag == "a" or tag in _SELF_ENDING and self.stack[-1][0].tag == tag:
+            self.close(tag)
+        place = _enter(self.stack[-1][0], tag, attributes, len(self.tokens) + 1)
+        if tag not in VOID and not (attributes.endswith("/") and (tag == "svg" or self.open_tags["svg"])):
+            self.stack.append((place, self.tally))
+            self.open_tags[tag] += 1
+        self.tokens.append(Token(tag, "", place))
+
+    def close(self, tag: str) -> Place:
+        """End the innermost such element and all inside it. A list or box of nothing but links was a menu."""
+        while self.open_tags[tag]:
+            place, (start, links, texts) = self.stack.pop()
+            self.open_tags[place.tag] -= 1
+            if self.texts == texts and self.links - links >= _MENU_LINKS and place.tag in ("div", "ol", "ul"):
+                menu = place._replace(furniture="other", kind="link")
+                self.tokens[start:], self.links = [token._replace(place=menu) for token in self.tokens[start:]], links
             if place.tag == tag:
                 return place
-        return stack[-1]
+        return self.stack[-1][0]
 
+
+def read_tokens(page: str) -> list[Token]:
+    """The tags and texts of a page, without comments, scripts and styles. Missing and stray end tags do no harm."""
+    reader, position = _Reader(), 0
     for found in _MARKUP.finditer(page):
         if found.start() > position:
-            tokens.append(Token("", _decode(page[position : found.start()]), stack[-1]))
-        position = found.end()
-        if not found[3]:
-            continue
-        tag, attributes = found[3].lower(), found[4]
-        if found[2]:
-            tokens.append(Token(tag, "", close(tag)))
-            continue
-        if tag not in INLINE and tag not in VOID and tag not in ("button", "select", "svg"):
-            close("p")
-        if tag == "a" or tag in _SELF_ENDING and stack[-1].tag == tag:
-            close(tag)
-        place = _enter(stack[-1], tag, attributes, len(tokens) + 1)
-        tokens.append(Token(tag, "", place))
-        if tag not in VOID and not (attributes.endswith("/") and (tag == "svg" or open_tags["svg"])):
-            stack.append(place)
-            open_tags[tag] += 1
+            reader.text(page[position : found.start()])
+        position, (_, is_end, tag, attributes) = found.end(), found.groups()
+        if is_end:
+            reader.tokens.append(Token(tag.lower(), "", reader.close(tag.lower())))
+        elif tag:
+            reader.open(tag.lower(), attributes)
     if position < len(page):
-        tokens.append(Token("", _decode(page[position:]), stack[-1]))
-    return tokens
+        reader.text(page[position:])
+    return reader.tokens
 
 
 def visible_text(tokens: list[Token]) -> str:

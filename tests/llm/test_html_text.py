@@ -25,6 +25,10 @@ PAGES = [
     ("<P title='a>b'>un<B>break</B>able<BR>caf&eacute;&#32;&amp;lt; \n 1 < 2&#x21;", "unbreakable café &lt; 1 < 2!"),
     ('<title>No</title><style>p{}</style><script>s="</p><p>no"</script><!-- <p>no</p> --><p>Yes</div><a href="', "Yes"),
     (f"<table><tr><td>{MENU}<td><div>{FIRST}<br>{SECOND}</div></table>", f"{FIRST} {SECOND}"),
+    (f"<div><h1>Flood</h1><div>{FIRST}</div><div>{SECOND}</div><div>End.</div></div><div>Since 1900</div>", TOLD),
+    (f"<main><h1>Flood</h1><section><p>{FIRST}</section>{MENU}<section><p>{SECOND}<p>End.</main><p>Bye", TOLD),
+    (f"<main><div>{STORY}</div><div>{f'<div><b>Ann</b><p>{FIRST}</div>' * 4}</div></main>", TOLD),
+    (f"<div><h1>Flood</h1><div><p>{FIRST}<p>{SECOND}<p>End.</div></div><div><p>{FIRST}</div>", TOLD),
     ("no markup at all", "no markup at all"),
     (f"<nav>{MENU}</nav><script>never closed <p>text", ""),
 ]

@@ -69,7 +69,7 @@ def fit_per_group(
         part = part.sort_by(key)
         return part.num_rows, learner.summarize(part.select(features).to_pandas(), part[label].to_pandas())
 
-    models = GroupParts.deal(rows, [by], [key], rows_per_part).reduce(
+    models = GroupParts.deal(rows, [by], key, rows_per_part).reduce(
         summarize,
         lambda one, other: (one[0] + other[0], learner.merge(one[1], other[1])),
         lambda counted: (counted[0], cloudpickle.dumps(learner.finish(counted[1]))),

@@ -79,9 +79,9 @@ def fit_forest_per_group(
     )
     levels = constant(_QUANTILE_CUTS, "array<double>")
     quantiles = F.array(*(F.percentile_approx(F.col("values")[at], levels, 1000) for at in range(len(features))))
-    outlines = in_few_tasks(rows).groupBy(by)
-    outlines = outlines.agg(quantiles.alias("quantiles"), F.percentile_approx("label", [0, 0.5, 1], 10).alias("labels"))
-    parts = GroupParts.deal(rows, [by], ["draw"], rows_per_part)
+    figures = {"count": F.count("*"), "quantiles": quantiles, "labels": F.percentile_approx("label", [0, 0.5, 1], 10)}
+    outlines = materialize(in_few_tasks(rows).groupBy(by).agg(*figures.values()).toDF(by, *figures))
+    parts = GroupParts.deal(rows, [by], "draw", rows_per_part, outlines)
 
     def plant(outline: pa.Table) -> _Growth:
         return _Growth.start(outline["quantiles"][0].as_py(), outline["labels"][0].as_py(), trees)

@@ -39,7 +39,7 @@ def fit_linear_per_group(
         return moments.count, *(fit[:3] if fit.is_unique else (None, [None] * len(features), None))
 
     columns = "n_used bigint, intercept double, weights array<double>, mse double"
-    return GroupParts.deal(rows, by, ["_draw"], rows_per_part).reduce(summarize, operator.add, finish, columns)
+    return GroupParts.deal(rows, by, "_draw", rows_per_part).reduce(summarize, operator.add, finish, columns)
 
 
 def score_linear_per_group(df: DataFrame, fits: DataFrame, by: Sequence[str], features: Sequence[str]) -> DataFrame:

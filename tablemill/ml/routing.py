@@ -41,13 +41,19 @@ class GroupParts:
     most: int
 
     @classmethod
-    def deal(cls, df: DataFrame, by: Sequence[str], key: Sequence[str], rows_per_part: int) -> GroupParts:
-        """Deal rows without a null in ``by`` out by a hash of ``key``."""
-        parts = df.groupBy(*by).agg(F.ceil(F.count("*") / rows_per_part).alias("_parts"))
-        large = materialize(parts.where(F.col("_parts") > 1))
+    def deal(
+        cls, df: DataFrame, by: Sequence[str], key: str, rows_per_part: int, sizes: DataFrame | None = None
+    ) -> GroupParts:
+        """Deal rows without a null in ``by`` out by a hash of ``key``.
+
+        A stored table of ``sizes``, with each group's ``count``, saves a pass.
+        """
+        is_large = F.col("count") > rows_per_part
+        sizes = sizes or materialize(df.groupBy(*by).count().where(is_large))
+        large = sizes.where(is_large).select(*by, F.ceil(F.col("count") / rows_per_part).alias("_parts"))
         most = large.agg(F.max("_parts")).first()[0] or 1
         dealt = cls(list(by), df, broadcast_if_small(large) if most > 1 else large, most)
-        return replace(dealt, rows=dealt.counted(df).withColumn("_part", F.pmod(F.xxhash64(*key), "_parts")))
+        return replace(dealt, rows=dealt.counted(df).withColumn("_part", F.pmod(F.xxhash64(key), "_parts")))
 
     def counted(self, table: DataFrame) -> DataFrame:
         """A table that has the group columns, with each group's number of ``_parts``."""
@@ -66,14 +72,15 @@ class GroupParts:
     def reduce(
         self,
         summarize: Callable[..., Any],
-        merge: Callable[[Any, Any], Any],
+        merge: Callable[[Any, Any], Any] | None,
         finish: Callable[[Any], Sequence],
         columns: str,
         extras: DataFrame | None = None,
     ) -> DataFrame:
         """One row per group: its parts are summarised, merged in a tree, and finished into ``columns``.
 
-        ``summarize`` gets a part's rows and, given ``extras``, its group's row of those.
+        ``summarize`` gets a part's rows and, given ``extras``, its group's row of those. If no group has
+        several parts, ``merge`` is not needed.
         """
         by, parts = self.by, self.most
 
@@ -84,6 +91,8 @@ class GroupParts:
             fields = to_arrow_schema(schema)
 
             def run(rows: pa.Table, *others: pa.Table) -> pa.Table:
+                if not rows.num_rows:
+                    return pa.table({})
                 summary, part = compute(rows, *others), rows["_part"][0].as_py()
                 values = finish(summary) if is_last else (part // _FAN_IN, part, cloudpickle.dumps(summary))
                 return pa.table([*rows.select(by)[:1].columns, *([value] for value in values)], schema=fields)
@@ -129,6 +138,6 @@ def score_by_group(
             predictions = pa.array(np.asarray(predict(copies[model][0], rows.select(features))))
         return rows.drop_columns("_part").append_column("prediction", predictions.cast(pa.float64()))
 
-    parts = GroupParts.deal(df.where(scorable), by, [key], rows_per_part)
+    parts = GroupParts.deal(df.where(scorable), by, key, rows_per_part)
     scored = parts.apply(models, score, StructType([*df.schema, StructField("prediction", DoubleType())]))
     return scored.unionByName(df.where(~scorable), allowMissingColumns=True)

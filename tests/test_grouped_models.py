@@ -116,7 +116,7 @@ def test_forests_learn_long_tails_and_wide_tables(spark):
 def test_a_hot_group_is_spread_over_tasks_without_help_from_the_session(spark, as_if_large):
     table = spark.range(30_000).withColumn("g", F.when(F.col("id") % 3 > 0, F.col("id") % 1000).otherwise(-1))
     with settings(spark, {"spark.sql.adaptive.forceOptimizeSkewedJoin": "false"}):
-        tasks = GroupParts.deal(table, ["g"], ["id"], 500).reduce(
+        tasks = GroupParts.deal(table, ["g"], "id", 500).reduce(
             lambda part: {TaskContext.get().partitionId()}, set.union, lambda ids: [len(ids)], "tasks int"
         )
         assert dict(rows(tasks))[-1] == 8

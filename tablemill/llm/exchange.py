@@ -1,17 +1,21 @@
 """Shuffling many small records cheaply, as parcels between numbered shards of a corpus and numbered buckets.
 
-A record per word or per few bytes of text would cost more as a Spark row than the text itself. A parcel is one row
-that holds, as packed arrays, all that one sender has for one receiver.
+A record per word or per few bytes of text would cost more as a Spark row than the text itself. A *parcel* holds, as
+packed arrays, all that one sender has for one receiver, and parcels travel in compressed *crates* of one row each.
+With very many receivers a parcel is down to a record or two. Crates then go through relays, each of which serves
+the square root of the senders and of the receivers, so that they stay well filled on both legs.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import zstandard
+from pyspark.sql import DataFrame, GroupedData, PandasCogroupedOps
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -22,6 +26,7 @@ from tablemill.llm.texts import binaries, bytes_of
 from tablemill.sources.files import as_struct
 
 SHARD_BYTES = 4 * 2**20
+MAX_DIRECT_RECEIVERS = 4096
 
 _LAST_ID = 2**63 - 1
 
@@ -64,10 +69,38 @@ class Parcels:
         """The sender of each element of that array."""
         return parcels["sender"].to_numpy()[owners(self.offsets(parcels, name))]
 
+    @property
+    def crate_schema(self) -> str:
+        return ", ".join(["address int", *(f"{name} binary" for name in ("labels", *self.types))])
 
-def answer(parcels: DataFrame, work: Callable[[int, pa.Table], pa.Table], replies: Parcels) -> DataFrame:
-    """Deliver parcels, and let ``work`` turn each receiver's number and parcels into new ones."""
-    return parcels.groupBy("receiver").applyInArrow(lambda key, mail: work(key[0].as_py(), mail), replies.schema)
+    def seal(self, parcels: pa.Table, addresses: np.ndarray) -> pa.Table:
+        """One crate per address. Its labels tell the receiver, sender and array sizes of each parcel in it."""
+        parcels, addresses = parcels.take(np.argsort(addresses, kind="stable")), np.sort(addresses)
+        cuts = np.append(run_starts(addresses), len(addresses))
+        arrays = [bytes_of(parcels[name]) for name in self.types]
+        labels = np.column_stack([parcels["receiver"], parcels["sender"], *(np.diff(offsets) for _, offsets in arrays)])
+        contents = [binaries(labels.astype(np.int32).ravel(), cuts * labels.shape[1])]
+        contents += [binaries(data, offsets[cuts]) for data, offsets in arrays]
+        compress = zstandard.ZstdCompressor(level=1).compress
+        columns = [pa.array([raw and compress(raw) for raw in each.to_pylist()], pa.binary()) for each in contents]
+        return pa.table([addresses[cuts[:-1]].astype(np.int32), *columns], ["address", "labels", *self.types])
+
+    def unseal(self, crates: pa.Table) -> pa.Table:
+        decompress = zstandard.ZstdDecompressor().decompress
+
+        def contents(name: str) -> np.ndarray:
+            return np.frombuffer(b"".join(map(decompress, filter(None, crates[name].to_pylist()))), np.uint8)
+
+        receiver, sender, *sizes = contents("labels").view(np.int32).reshape(-1, 2 + len(self.types)).T
+        arrays = {name: binaries(contents(name), offsets_of(size)) for name, size in zip(self.types, sizes)}
+        return pa.table({"receiver": receiver, "sender": sender, **arrays})
+
+
+class Mail(NamedTuple):
+    """Crates with parcels of one kind, addressed to their receivers."""
+
+    kind: Parcels
+    crates: DataFrame
 
 
 def _in_order(documents: pa.Table) -> pa.Table:
@@ -92,28 +125,50 @@ class Shards:
         self.count = max(math.ceil(size / shard_bytes), 2 * docs.sparkSession.sparkContext.defaultParallelism)
         self._rows = rows.withColumn("shard", F.pmod(F.xxhash64("id", "text"), F.lit(self.count)).cast("int"))
 
-    def send(self, work: Callable[[int, pa.Table], pa.Table], sent: Parcels) -> DataFrame:
-        """The parcels that ``work`` makes of each shard's number and documents."""
-        return self._rows.groupBy("shard").applyInArrow(
-            lambda key, documents: work(key[0].as_py(), _in_order(documents)), sent.schema
-        )
+    def send(self, work: Callable[[int, pa.Table], pa.Table], sent: Parcels) -> Mail:
+        """Post the parcels that ``work`` makes of each shard's number and documents."""
+        return self._post(self._rows.groupBy("shard"), lambda shard, rows: work(shard, _in_order(rows)), sent)
+
+    def answer(self, mail: Mail, work: Callable[[int, pa.Table], pa.Table], sent: Parcels) -> Mail:
+        """Post the parcels that ``work`` makes of each bucket's number and the parcels addressed to it."""
+        unseal = mail.kind.unseal
+        return self._post(mail.crates.groupBy("address"), lambda bucket, crates: work(bucket, unseal(crates)), sent)
 
-    def receive(
-        self, parcels: DataFrame, work: Callable[[int, pa.Table, pa.Table], pa.Table], schema: StructType | str
-    ) -> DataFrame:
-        """The rows that ``work`` makes of each shard's number, its documents and the parcels addressed to it."""
-        both = self._rows.groupBy("shard").cogroup(parcels.groupBy("receiver"))
-        return both.applyInArrow(lambda key, documents, mail: work(key[0].as_py(), _in_order(documents), mail), schema)
+    def reply(self, mail: Mail, work: Callable[[int, pa.Table, pa.Table], pa.Table], sent: Parcels) -> Mail:
+        """Post the parcels that ``work`` makes of each shard's number, documents and the parcels addressed to it."""
+        unseal, both = mail.kind.unseal, self._rows.groupBy("shard").cogroup(mail.crates.groupBy("address"))
+        return self._post(both, lambda shard, rows, crates: work(shard, _in_order(rows), unseal(crates)), sent)
 
-    def finish(self, parcels: DataFrame, work: Callable[[pa.Table, pa.Table], Sequence], schema: str) -> DataFrame:
+    def finish(self, mail: Mail, work: Callable[[pa.Table, pa.Table], Sequence], schema: str) -> DataFrame:
         """The corpus with its text, and columns of the same names, replaced by the columns that ``work`` returns."""
-        added = as_struct(schema)
+        added, unseal = as_struct(schema), mail.kind.unseal
         kept = {alias: name for alias, name in self._carried.items() if name.lower() not in added.names}
         fields = to_arrow_schema(added)
 
-        def extend(_: int, documents: pa.Table, mail: pa.Table) -> pa.Table:
-            columns = [pa.array(column, field.type) for column, field in zip(work(documents, mail), fields)]
+        def extend(rows: pa.Table, crates: pa.Table) -> pa.Table:
+            documents = _in_order(rows)
+            columns = [pa.array(column, field.type) for column, field in zip(work(documents, unseal(crates)), fields)]
             return pa.table([*documents.select(list(kept)).columns, *columns], [*kept, *added.names])
 
         whole = StructType([*(self._rows.schema[alias] for alias in kept), *added])
-        return self.receive(parcels, extend, whole).toDF(*kept.values(), *added.names)
+        both = self._rows.groupBy("shard").cogroup(mail.crates.groupBy("address"))
+        return both.applyInArrow(extend, whole).toDF(*kept.values(), *added.names)
+
+    def _post(self, groups: GroupedData | PandasCogroupedOps, work: Callable[..., pa.Table], kind: Parcels) -> Mail:
+        served = math.isqrt(self.count) + 1 if self.count > MAX_DIRECT_RECEIVERS else None
+
+        def post(key: tuple, *tables: pa.Table) -> pa.Table:
+            parcels = work(key[0].as_py(), *tables)
+            receiver, sender = parcels["receiver"].to_numpy(), parcels["sender"].to_numpy()
+            return kind.seal(parcels, receiver // served * served + sender // served if served else receiver)
+
+        def relay(crates: pa.Table) -> pa.Table:
+            parcels = kind.unseal(crates)
+            return kind.seal(parcels, parcels["receiver"].to_numpy())
+
+        # Spark tells by the number of named parameters whether to pass the key.
+        if isinstance(groups, GroupedData):
+            crates = groups.applyInArrow(lambda key, one: post(key, one), kind.crate_schema)
+        else:
+            crates = groups.applyInArrow(lambda key, one, other: post(key, one, other), kind.crate_schema)
+        return Mail(kind, crates.groupBy("address").applyInArrow(relay, kind.crate_schema) if served else crates)

@@ -115,13 +115,16 @@ def report_anchors(shard: int, hashes: np.ndarray, doc_ids: np.ndarray, indexed:
     return FINGERPRINTS.pack(shard, keys >> 32, fingerprint=keys, occurrences=occurrences, indexed=indexed)
 
 
-def count_anchors(bucket: int, reports: pa.Table, hot_occurrences: int) -> pa.Table:
-    """Tell each shard which of its fingerprints are indexed somewhere and occur in more than one document."""
+def count_anchors(bucket: int, reports: pa.Table, most: int) -> pa.Table:
+    """Tell each shard which of its fingerprints are indexed somewhere and occur in more than one document.
+
+    Those that occur more than ``most`` times are hot.
+    """
     fingerprints = FINGERPRINTS.read(reports, "fingerprint")
     group = np.unique(fingerprints, return_inverse=True)[1]
     occurrences = np.bincount(group, FINGERPRINTS.read(reports, "occurrences"))[group]
     shared = (occurrences > 1) & (np.bincount(group, FINGERPRINTS.read(reports, "indexed")) > 0)[group]
-    shards, hot = FINGERPRINTS.senders(reports, "fingerprint")[shared], occurrences[shared] > hot_occurrences
+    shards, hot = FINGERPRINTS.senders(reports, "fingerprint")[shared], occurrences[shared] > most
     return SHARED_ANCHORS.pack(bucket, shards, fingerprint=fingerprints[shared], hot=hot)
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 
 from tablemill.llm import repeats
 from tablemill.llm.arrays import inside_spans, offsets_of, owners, window_hashes
-from tablemill.llm.exchange import SHARD_BYTES, Parcels, Shards, answer, bucket_of
+from tablemill.llm.exchange import SHARD_BYTES, Parcels, Shards, bucket_of
 from tablemill.llm.repeats import Anchors, Window
 from tablemill.llm.texts import binaries, lists, spaced_words
 
@@ -54,9 +54,9 @@ def remove_repeated_words(
     window = Window.of(min_words)._replace(reach=min_words // 2)
     shards = Shards(docs, id_col, text_col, shard_bytes)
     probes = shards.send(partial(_index_and_probe, block=window.anchor, buckets=shards.count), repeats.FINGERPRINTS)
-    census = answer(probes, partial(repeats.count_anchors, hot_occurrences=hot_occurrences), repeats.SHARED_ANCHORS)
-    hits = shards.receive(census, partial(_send_hits, window=window, buckets=shards.count), _HITS.schema)
-    spans = answer(hits, partial(_extend_hits, window=window), repeats.SPANS)
+    census = shards.answer(probes, partial(repeats.count_anchors, most=hot_occurrences), repeats.SHARED_ANCHORS)
+    hits = shards.reply(census, partial(_send_hits, window=window, buckets=shards.count), _HITS)
+    spans = shards.answer(hits, partial(_extend_hits, window=window), repeats.SPANS)
     return shards.finish(spans, _cut, f"n_words long, removed_spans {repeats.SPANS_TYPE}, kept string")
 
 

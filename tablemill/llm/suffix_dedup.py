@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 
 from tablemill.llm import repeats
 from tablemill.llm.arrays import byte_window_hashes, inside_spans, offsets_of, run_starts, span_hashes
-from tablemill.llm.exchange import SHARD_BYTES, Parcels, Shards, answer, bucket_of
+from tablemill.llm.exchange import SHARD_BYTES, Parcels, Shards, bucket_of
 from tablemill.llm.repeats import Anchors, Window
 from tablemill.llm.sorted_runs import front_code, merge_runs
 from tablemill.llm.texts import binaries, bytes_of
@@ -48,9 +48,9 @@ def remove_repeated_bytes(
     window = Window.of(min_bytes)
     shards = Shards(docs, id_col, text_col, shard_bytes)
     reports = shards.send(partial(_report, window=window, buckets=shards.count), repeats.FINGERPRINTS)
-    census = answer(reports, partial(repeats.count_anchors, hot_occurrences=hot_occurrences), repeats.SHARED_ANCHORS)
-    runs = shards.receive(census, partial(_sort_runs, window=window, buckets=shards.count), _RUNS.schema)
-    spans = answer(runs, partial(_merge_and_scan, window=window), repeats.SPANS)
+    census = shards.answer(reports, partial(repeats.count_anchors, most=hot_occurrences), repeats.SHARED_ANCHORS)
+    runs = shards.reply(census, partial(_sort_runs, window=window, buckets=shards.count), _RUNS)
+    spans = shards.answer(runs, partial(_merge_and_scan, window=window), repeats.SPANS)
     schema = f"n_bytes long, removed_spans {repeats.SPANS_TYPE}, kept binary"
     return shards.finish(spans, partial(_cut, whole_characters=whole_characters), schema)
 

@@ -7,12 +7,13 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tablemill.llm import repeats, suffix_dedup
+from tablemill.llm import repeats
 from tablemill.llm.arrays import offsets_of
+from tablemill.llm.exchange import Shards
 from tablemill.llm.sorted_runs import front_code, merge_runs
 from tablemill.llm.substring_dedup import remove_repeated_words
 from tablemill.llm.suffix_dedup import remove_repeated_bytes
-from tests.support import assert_rows, plan, rows
+from tests.support import assert_rows, plan
 
 DOCS = "doc_id long, text string"
 
@@ -84,6 +85,14 @@ def test_long_texts_other_columns_and_empty_tables(frame, remove, expected):
     assert remove(frame(DOCS, [])).count() == 0
 
 
+def test_relays_change_nothing(frame, monkeypatch):
+    monkeypatch.setattr("tablemill.llm.exchange.MAX_DIRECT_RECEIVERS", 10)
+    docs = patchwork(["a", "b", "c"], 20)
+    result = remove_repeated_bytes(frame(DOCS, docs), 20, shard_bytes=200)
+    assert_rows(result, expected_bytes(docs, 20))
+    assert "relay(" in plan(result)
+
+
 def test_a_cut_character_can_go_entirely(frame):
     docs = frame(DOCS, [(1, "Ġabcdefé"), (2, "x\xa0abcdefèy")])
     assert_rows(remove_repeated_bytes(docs, 6).where("doc_id = 2").select("kept"), [(b"x\xc2\xa8y",)])
@@ -101,10 +110,12 @@ def test_a_line_in_every_document_is_spread_over_the_buckets(spark, monkeypatch)
     line = F.lit(" the very same notice, everywhere ")
     text = F.concat(F.md5(F.col("id").cast("string")), line, F.sha1(F.col("id").cast("string")))
     docs = spark.range(3000).select(F.col("id").alias("doc_id"), text.alias("text"))
-    delivered, deliver = [], suffix_dedup.answer
-    monkeypatch.setattr(suffix_dedup, "answer", lambda mail, *rest: delivered.append(mail) or deliver(mail, *rest))
+    delivered, answer = [], Shards.answer
+    monkeypatch.setattr(Shards, "answer", lambda self, mail, *rest: delivered.append(mail) or answer(self, mail, *rest))
     remove_repeated_bytes(docs, hot_occurrences=50)
-    loads = [load for _, load in rows(delivered[1].groupBy("receiver").agg(F.sum(F.length("position"))))]
+    kind, crates = delivered[1]
+    runs = kind.unseal(crates.toArrow())
+    loads = np.bincount(runs["receiver"], np.diff(kind.offsets(runs, "position")))
     assert max(loads) < 1.2 * np.mean(loads)
 
 

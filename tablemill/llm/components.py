@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablemill.workspace import materialize_columns
+from tablemill.workspace import materialize, materialize_columns
 
 
 def smallest_reachable(links: DataFrame) -> DataFrame:
@@ -19,7 +19,7 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
     edges = links.select(F.greatest("one", "other").alias("node"), F.least("one", "other").alias("component"))
     edges = materialize_columns(edges.distinct())
     while True:
-        smallest = edges.groupBy("node").agg(F.min("component").alias("parent"))
+        smallest = materialize(edges.groupBy("node").agg(F.min("component").alias("parent")))
         step = edges.join(smallest, "node").join(smallest.toDF("parent", "grandparent"), "parent", "left")
         if step.where("component <> parent OR grandparent IS NOT NULL").isEmpty():
             return edges

@@ -133,15 +133,19 @@ def _link_groups(members: DataFrame, parts: int, likeness: Likeness, visits_only
 
 
 def _circles(distinct: DataFrame, threshold: float) -> DataFrame:
-    """``leader``, ``id`` and ``weight`` for each member of each circle, given one sketch per distinct set."""
+    """``leader``, ``id`` and ``weight`` for each member of each circle, given one sketch per distinct set.
+
+    Aggregates are stored before they are joined back, since only then does Spark split the join's hot keys.
+    """
     bands, width = hyperminhash.band_shape(threshold)
     keys = [F.xxhash64(F.lit(band), F.substring("registers", 1 + 2 * width * band, 2 * width)) for band in range(bands)]
     entries = distinct.select("id", "weight", F.explode(F.array(*keys)).alias("bucket"))
     shared = materialize(entries.groupBy("bucket").count().where("count > 1"))
-    entries = entries.join(broadcast_if_small(shared), "bucket")
+    entries = entries.join(shared.hint("merge"), "bucket")
     entries = materialize(entries.withColumn("centrality", F.sum("count").over(Window.partitionBy("id"))))
     leaders = entries.groupBy("bucket").agg(F.min_by("id", F.struct(-F.col("centrality"), "id")).alias("leader"))
-    return entries.join(leaders, "bucket").groupBy("leader", "id").agg(F.max("weight").alias("weight"))
+    members = entries.join(materialize(leaders).hint("merge"), "bucket").groupBy("leader", "id")
+    return materialize(members.agg(F.max("weight").alias("weight")))
 
 
 def _blocks(block_bytes: int) -> Column:
@@ -197,12 +201,13 @@ def _visits(crowds: DataFrame, texts: DataFrame, likeness: Likeness, block_bytes
     best_size = F.least("most", F.greatest("least", "sharable"))
     may_link = likeness.is_met(F.least("sharable", best_size), F.col("n_shingles") + best_size)
     columns = ["leader", "size_class", "rows", "id", "weight"]
+    classes = broadcast_if_small(materialize(classes))
     visitors = materialize(outsiders.join(classes, "leader").where(may_link).select(*columns))
 
     visited = visitors.groupBy(*columns[:3]).agg(_blocks(block_bytes).alias("columns"))
     guests = visitors.select("leader", "size_class", "id", "weight", F.lit(True).alias("visitor"))
     everyone = guests.union(hosts.select("leader", "size_class", "id", "weight", F.lit(False)))
-    tiles = everyone.join(visited, ["leader", "size_class"])
+    tiles = everyone.join(broadcast_if_small(materialize(visited)), ["leader", "size_class"])
     tiles = tiles.withColumn("row", _place("rows", F.col("visitor")))
     tiles = tiles.withColumn("column", _place("columns", ~F.col("visitor")))
     return tiles.select("leader", F.xxhash64("size_class", "row", "column").alias("block"), "visitor", "id", "weight")
@@ -211,14 +216,15 @@ def _visits(crowds: DataFrame, texts: DataFrame, likeness: Likeness, block_bytes
 def _find_links(distinct: DataFrame, corpus: DataFrame, likeness: Likeness, block_bytes: int) -> DataFrame:
     """Pairs of ids, about one per document and circle, that span the components of the distinct sets."""
     members = _circles(distinct, likeness.threshold)
-    members = members.join(members.groupBy("leader").agg(_blocks(block_bytes).alias("blocks")), "leader")
-    members = materialize(members.withColumn("block", _place("blocks", F.col("id") == F.col("leader"))))
+    large = materialize(members.groupBy("leader").agg(_blocks(block_bytes).alias("blocks")).where("blocks > 1"))
+    members = members.join(broadcast_if_small(large), "leader", "left").fillna(1, "blocks")
+    members = members.withColumn("block", _place("blocks", F.col("id") == F.col("leader")))
     texts = materialize(corpus.join(broadcast_if_small(members.select("id")), "id", "left_semi"))
     blocks = members.withColumn("visitor", F.lit(False)).join(texts, "id")
     linked = materialize(_link_groups(blocks, _parts(members, block_bytes), likeness, visits_only=False))
 
-    crowded = members.where("blocks > 1 AND id <> leader").select("leader", "id", "weight")
-    if not crowded.isEmpty():
+    if not large.isEmpty():
+        crowded = members.where("blocks > 1 AND id <> leader").select("leader", "id", "weight")
         crowds = materialize(linked.where("n_shingles > 0").join(crowded, ["leader", "id"]))
         tiles = materialize(_visits(crowds, texts, likeness, block_bytes))
         parts = _parts(tiles, block_bytes)

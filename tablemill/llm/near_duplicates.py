@@ -270,7 +270,17 @@ def find_near_duplicates(
 def drop_near_duplicates(
     docs: DataFrame, likeness: Likeness = Likeness(), id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """The rows, unchanged, that ``find_near_duplicates`` keeps."""
-    found = find_near_duplicates(docs, likeness, id_col, text_col)
-    copies = materialize(found.where("NOT kept").select(F.col("doc_id").alias("copy_id")))
-    return docs.join(broadcast_if_small(copies), docs[id_col] == copies["copy_id"], "left_anti")
+    """The rows, unchanged, that ``find_near_duplicates`` keeps. Of those with the same id and text, one stays."""
+    found = find_near_duplicates(docs, likeness, id_col, text_col).where("doc_id IS NOT NULL")
+    verdicts = materialize(found.groupBy("doc_id").agg(F.bool_and("kept").alias("kept"), F.count("*").alias("rows")))
+
+    def select(condition: str, how: str) -> DataFrame:
+        ids = verdicts.where(condition).select(F.col("doc_id").alias("listed_id"))
+        return docs.join(broadcast_if_small(ids), docs[id_col] == ids["listed_id"], how)
+
+    single = select("NOT kept OR rows > 1", "left_anti")
+    if verdicts.where("kept AND rows > 1").isEmpty():
+        return single
+    repeated = select("kept AND rows > 1", "left_semi").select(F.struct("*").alias("row"))
+    same = repeated.groupBy(F.col("row")[id_col].alias("id"), F.col("row")[text_col].alias("text"))
+    return single.union(same.agg(F.min_by("row", F.to_json("row")).alias("row")).select("row.*"))

@@ -70,12 +70,12 @@ def test_awkward_rows(frame):
     docs = [(1, None), (2, ""), (3, " \n"), (4, "Two Words"), (5, "two\twords"), (6, "É"), (7, "é"), (8, "two")]
     docs += [(9, numbered(0, 19)), (10, numbered(0, 22)), (11, numbered(50, 68)), (12, numbered(50, 72))]
     docs += [(14, long), (13, f"{long} and more")]
-    more = [(None, "two words"), (5, "two words")]
-    table = frame(f"{DOCS}, id int, kept string, copy_id int", [(*doc, 0, "x", 5) for doc in docs + more])
-    expected = [*brute_force(docs, 3, 85), (None, 1, None, True), (5, 1, 4, False)]
+    more = [(None, "two words"), (5, "two words"), (8, "two")]
+    table = frame(f"{DOCS}, id int, kept string, listed_id int", [(*doc, 0, "x", 5) for doc in docs + more])
+    expected = [*brute_force(docs, 3, 85), (None, 1, None, True), (5, 1, 4, False), (8, 1, 8, True)]
     assert (10, 20, 9, False) in expected and (12, 20, 12, True) in expected
     assert_rows(find_near_duplicates(table, Likeness(3, 0.85)), expected)
-    kept = [(*doc, 0, "x", 5) for doc in docs + more if doc[0] not in (5, 10, 14)]
+    kept = [(*doc, 0, "x", 5) for doc in docs + more[:1] if doc[0] not in (5, 10, 14)]
     assert_rows(drop_near_duplicates(table, Likeness(3, 0.85)), kept)
     assert not rows(find_near_duplicates(frame(DOCS, [])))
 

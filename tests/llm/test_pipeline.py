@@ -24,11 +24,13 @@ def test_each_stage_removes_what_was_planted_for_it(spark, tables, out):
     # Made-up texts, in which "grumble" stands for an insult.
     passage, item = invented("passage", 60), invented("item", 25)
     clean = {at: invented(at) for at in range(60)} | {60: None, 61: "", 62: f"{invented(62)}\n{passage}", None: "no id"}
+    clean[63] = invented(63, 100_000)
     toxic = {at: f"grumble {invented(at, 40)} grumble {invented(-at, 40)} grumble" for at in range(100, 120)}
     copies = {200: clean[1], 201: clean[2].replace(" ", " extra ", 1)}
     repeating, leaking = {300: f"{invented(300)}.{passage}"}, {400: f"{invented(400)} {item.upper()}"}
     labels = [(at, int(at >= 100)) for at in [*range(40), *range(100, 115)]]
     docs = as_rows(clean | toxic | copies | repeating | leaking)
+    docs += docs[:3]
     folder = tables(documents=(DOCS, docs), labels=(LABELS, labels), benchmark=(ITEMS, [(1, item)]))
 
     result, cut = corpus_pipeline.run(spark, folder, out), {300: f"{invented(300)}."}

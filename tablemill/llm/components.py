@@ -11,7 +11,7 @@ from tablemill.workspace import materialize, materialize_columns
 def smallest_reachable(links: DataFrame) -> DataFrame:
     """From two columns of linked ids: ``node`` and ``component``, for each node that can reach a smaller one.
 
-    In a round, every node hands its smaller neighbours over to the smallest of them, and every link skips one step
+    In a pass, every node hands its smaller neighbours over to the smallest of them, and every link skips one step
     further down. Paths shrink by a constant factor each time, until only stars are left. A node with very many
     links is only aggregated or joined on, which Spark does in parts.
     """

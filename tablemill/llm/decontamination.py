@@ -165,8 +165,8 @@ def find_contamination(
     several copies the best counts, and of equally good ones far apart the first.
 
     Null and empty texts, and items shorter than a seed, match nothing. Ids are passed on as they are, null or
-    repeated, so a repeated row matches again. Other columns are ignored, texts may have any length, and an empty
-    table on either side gives no rows.
+    repeated, so a repeated row matches again. Other columns are ignored, and an empty table on either side gives no
+    rows. Documents may have any length; aligning a copy takes time in the square of its item's length.
     """
     corpus = docs.select(to_column(id_col).alias("doc_id"), text_or_empty(text_col).alias("text"))
     items = items.select("item_id", text_or_empty("text").alias("text"))

@@ -163,7 +163,7 @@ def inherit_licenses(found: DataFrame, path_col: str = "path") -> DataFrame:
     nearest = files.select("folder").distinct().select("folder", ancestors).join(declared, "ancestor")
     nearest = materialize(nearest.groupBy("folder").agg(F.max_by("declared", "depth").alias("inherited")))
     joined = files.join(broadcast_if_small(nearest), "folder", "left")
-    return joined.select("row", F.coalesce("own", "inherited").alias("verdict")).select("row.*", "verdict.*")
+    return joined.select("row", F.coalesce("own", "inherited").alias("finding")).select("row.*", "finding.*")
 
 
 def scan_licenses(

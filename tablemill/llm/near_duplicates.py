@@ -149,6 +149,7 @@ def _circles(distinct: DataFrame, threshold: float) -> DataFrame:
 
 
 def _blocks(block_bytes: int) -> Column:
+    """The aggregate number of blocks that a group of documents needs."""
     return F.least(F.ceil(F.sum("weight") / block_bytes), F.count("*"))
 
 
@@ -159,6 +160,7 @@ def _place(blocks: str, everywhere: Column) -> Column:
 
 
 def _parts(rows: DataFrame, block_bytes: int) -> int:
+    """Into how many parts of about a block's weight to deal the rows, so that small groups share a call."""
     size = rows.agg(total(F.col("weight"))).first()[0]
     return max(math.ceil(size / block_bytes), 2 * rows.sparkSession.sparkContext.defaultParallelism)
 
@@ -272,14 +274,14 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The rows, unchanged, that ``find_near_duplicates`` keeps. Of those with the same id and text, one stays."""
     found = find_near_duplicates(docs, likeness, id_col, text_col).where("doc_id IS NOT NULL")
-    verdicts = materialize(found.groupBy("doc_id").agg(F.bool_and("kept").alias("kept"), F.count("*").alias("rows")))
+    outcomes = materialize(found.groupBy("doc_id").agg(F.bool_and("kept").alias("kept"), F.count("*").alias("rows")))
 
     def select(condition: str, how: str) -> DataFrame:
-        ids = verdicts.where(condition).select(F.col("doc_id").alias("listed_id"))
+        ids = outcomes.where(condition).select(F.col("doc_id").alias("listed_id"))
         return docs.join(broadcast_if_small(ids), docs[id_col] == ids["listed_id"], how)
 
     single = select("NOT kept OR rows > 1", "left_anti")
-    if verdicts.where("kept AND rows > 1").isEmpty():
+    if outcomes.where("kept AND rows > 1").isEmpty():
         return single
     repeated = select("kept AND rows > 1", "left_semi").select(F.struct("*").alias("row"))
     same = repeated.groupBy(F.col("row")[id_col].alias("id"), F.col("row")[text_col].alias("text"))

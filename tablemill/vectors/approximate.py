@@ -1,8 +1,8 @@
 """The nearest neighbours of every row, at sizes where comparing all pairs is too costly.
 
 This is nearest-neighbour descent (Dong, Charikar and Li, 2011). Vectors are sorted a few times by the sides of random
-planes that they lie on, and take their first neighbours from those next to them. In every round, the neighbours of
-each vector are then compared with each other. The rounds go on until trial requests, checked against an exact
+planes that they lie on, and take their first neighbours from those next to them. In every pass, the neighbours of
+each vector are then compared with each other. The passes go on until trial requests, checked against an exact
 search, reach the wanted recall; when progress stalls, every vector keeps more neighbours.
 
 A vector's work depends on how many neighbours it keeps and not on the size of the table. Nothing is sent to every
@@ -35,7 +35,7 @@ log = logging.getLogger(__name__)
 RUN_ROWS = 256
 _SORTINGS = 4
 _TRIAL_REQUESTS = 200
-# A round that closes less than this share of the gap to a full recall has stalled.
+# A pass that closes less than this share of the gap to a full recall has stalled.
 _LEAST_PROGRESS = 0.15
 _MEMBERS_AT_ONCE = 50_000
 _DIGEST = ["digest", "second_digest"]

@@ -15,14 +15,13 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablemill.functions.columns import to_column
 from tablemill.llm.arrays import offsets_of
-from tablemill.llm.texts import lists, with_text_results
-from tablemill.llm.vocabularies import SPLIT_PATTERN
+from tablemill.llm.pretokens import SPLIT_PATTERN, Splitter
+from tablemill.llm.texts import BATCH_BYTES, bytes_of, lists, with_text_results
 
 _MEMO_ENTRIES = 400_000
 
@@ -46,7 +45,7 @@ class BytePairCodec:
     def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN):
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("a byte-level vocabulary needs a token for every byte")
-        self._splitter = regex.compile(pattern)
+        self._splitter = Splitter(pattern)
         self._ids = {token.decode("latin-1"): rank for token, rank in ranks.items()}
         self._spellings = {rank: token for token, rank in self._ids.items()}
         by_id = {rank: token for token, rank in ranks.items()}
@@ -77,9 +76,12 @@ class BytePairCodec:
             parts[at : at + 2] = [self._spellings[rank]]
         return pair
 
-    def _compatible(self, pair: tuple[int, int]) -> bool:
-        """Undo the merges at the border of two tokens, last first, and see that none across it would have won."""
-        (left, right), deadline = pair, math.inf
+    def _compatible(self, pair: int) -> bool:
+        """Undo the merges at the border of two tokens, last first, and see that none across it would have won.
+
+        The pair is one number, with the left id above the right, which takes far less room in a memo than a tuple.
+        """
+        (left, right), deadline = divmod(pair, 2**32), math.inf
         while self._ids.get(self._spellings[left] + self._spellings[right], math.inf) >= deadline:
             if left in self._parts and (left > right or right not in self._parts):
                 deadline, left = left, self._parts[left][1]
@@ -90,37 +92,37 @@ class BytePairCodec:
                 return True
         return False
 
-    def _encode_piece(self, piece: str, compatible: Mapping[tuple[int, int], bool]) -> bytes:
-        letters = piece.encode().decode("latin-1")
+    def _encode_piece(self, piece: bytes, compatible: Mapping[int, bool]) -> bytes:
+        letters, spellings, shorter = piece.decode("latin-1"), self._spellings, self._shorter
         if letters in self._ids:
             return array("i", [self._ids[letters]]).tobytes()
-        longest = [None] * len(letters)
-        for end, token in self._automaton.iter(letters[::-1]):
-            if longest[end] is None:
-                longest[end] = token
-        tokens, dead_ends, left, token = [], set(), len(letters), longest[-1]
-        while left:
+        # Positions count down to -1 at the end of the piece. Of the matches at a position, the longest comes first.
+        longest, position = dict(reversed(list(self._automaton.iter(letters[::-1])))), len(letters) - 1
+        tokens, dead_ends, token = [], set(), longest[position]
+        while position >= 0:
             if token is None:
-                dead_ends.add(left)
+                dead_ends.add(position)
                 token = tokens.pop()
-                left, token = left + len(self._spellings[token]), self._shorter[token]
+                position, token = position + len(spellings[token]), shorter[token]
                 continue
-            rest = left - len(self._spellings[token])
-            if rest not in dead_ends and (not tokens or compatible[tokens[-1], token]):
+            following = position - len(spellings[token])
+            if following not in dead_ends and (not tokens or compatible[tokens[-1] << 32 | token]):
                 tokens.append(token)
-                left, token = rest, longest[rest - 1]
+                position, token = following, longest.get(following)
             else:
-                token = self._shorter[token]
+                token = shorter[token]
         return array("i", tokens).tobytes()
 
-    def encoder(self) -> Callable[[list[str]], pa.Array]:
+    def encoder(self) -> Callable[[pa.Array], pa.Array]:
         """A function from texts to their lists of ids, which remembers the pieces and pairs that it has seen."""
         compatible = _Memo(self._compatible)
-        encoded = _Memo(lambda piece: self._encode_piece(piece, compatible)).__getitem__
+        encoded = _Memo(lambda piece: self._encode_piece(piece, compatible))
 
-        def encode(texts: list[str]) -> pa.Array:
-            packed = [b"".join(map(encoded, self._splitter.findall(text, concurrent=False))) for text in texts]
-            return lists(np.frombuffer(b"".join(packed), np.int32), offsets_of([len(ids) // 4 for ids in packed]))
+        def encode(texts: pa.Array) -> pa.Array:
+            pieces = self._splitter.split(texts)
+            packed = pa.array([encoded[piece] for piece in pieces.distinct.to_numpy(zero_copy_only=False)], pa.binary())
+            ids, offsets = bytes_of(packed.take(pieces.numbers))
+            return lists(ids.view(np.int32), offsets[pieces.offsets] // 4)
 
         return encode
 
@@ -142,11 +144,11 @@ def encode_texts(docs: DataFrame, codec: BytePairCodec, text_col: str = "text",
     def encode_all(batches: Iterator[pa.Array]) -> Iterator[list]:
         encode = codec.encoder()
         for texts in batches:
-            ids = encode(texts.to_pylist())
+            ids = encode(texts)
             yield [ids, codec.decode(ids)] if round_trip else [ids]
 
     schema = "token_ids array<int>, decoded binary" if round_trip else "token_ids array<int>"
-    return with_text_results(docs, text_col, encode_all, schema)
+    return with_text_results(docs, text_col, encode_all, schema, 2 * BATCH_BYTES)
 
 
 def decode_ids(encoded: DataFrame, codec: BytePairCodec, ids_col: str = "token_ids") -> DataFrame:

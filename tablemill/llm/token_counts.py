@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
-import itertools
-from collections import defaultdict
+import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import regex
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from tablemill.llm.arrays import offsets_of, run_starts
+from tablemill.llm.pretokens import Splitter
 from tablemill.llm.texts import BATCH_BYTES, bytes_of, with_text_results
-from tablemill.llm.vocabularies import SPLIT_PATTERN, MergeList
+from tablemill.llm.vocabularies import MergeList
 
 
 class TokenCounter:
@@ -26,23 +26,19 @@ class TokenCounter:
         pairs = np.append(left << 32 | right, np.iinfo(np.int64).max)
         self._ranks = np.argsort(pairs).astype(np.int32)
         self._pairs = pairs[self._ranks]
-        self._splitter = regex.compile(SPLIT_PATTERN)
-        longest_first = sorted(vocabulary.special_strings, key=len, reverse=True)
-        self._special = regex.compile("|".join(map(regex.escape, longest_first)) or "(?!)")
+        self._splitter = Splitter()
+        self._special = "|".join(map(re.escape, sorted(vocabulary.special_strings, key=len, reverse=True)))
 
-    def count(self, texts: list[str]) -> np.ndarray:
+    def count(self, texts: pa.Array) -> np.ndarray:
         """The number of tokens in each text. Each distinct pre-token is merged once."""
-        numbers = defaultdict(itertools.count().__next__)
-        pieces, ends, specials = [], [0], []
-        for text in texts:
-            parts = self._special.split(text)
-            for part in parts:
-                pieces.extend(map(numbers.__getitem__, self._splitter.findall(part, concurrent=False)))
-            ends.append(len(pieces))
-            specials.append(len(parts) - 1)
-        data, offsets = bytes_of(pa.array(list(numbers), pa.large_string()))
+        parts, firsts = texts, np.arange(len(texts) + 1)
+        if self._special:
+            between_specials = pc.split_pattern_regex(texts, self._special)
+            parts, firsts = between_specials.flatten(), between_specials.offsets.to_numpy()
+        pieces = self._splitter.split(parts)
+        data, offsets = bytes_of(pieces.distinct)
         survivors = self._merge(self._byte_ids[data], np.diff(offsets))
-        return np.diff(offsets_of(survivors[pieces])[ends]) + np.array(specials, np.int64)
+        return np.diff(offsets_of(survivors[pieces.numbers])[pieces.offsets[firsts]]) + np.diff(firsts) - 1
 
     def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         pairs = left << 32 | right
@@ -88,6 +84,6 @@ def count_tokens(docs: DataFrame, vocabulary: MergeList, text_col: str = "text")
     counter = TokenCounter(vocabulary)
 
     def count(batches: Iterator[pa.Array]) -> Iterator[list]:
-        return ([counter.count(texts.to_pylist())] for texts in batches)
+        return ([counter.count(texts)] for texts in batches)
 
     return with_text_results(docs, text_col, count, "n_tokens long", 8 * BATCH_BYTES)

@@ -8,9 +8,6 @@ import os
 from pathlib import Path
 from typing import NamedTuple
 
-# How byte-level BPE splits a text before merging: contractions, letters, digits, other signs and white space.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
 
 class MergeList(NamedTuple):
     """The id of each byte; the merges by rank, as ids of the left, right and joined token; the special strings."""

@@ -10,8 +10,9 @@ from tokenizers import Tokenizer
 
 from tablemill.llm import jobs
 from tablemill.llm.bpe import BytePairCodec, decode_ids, encode_texts
+from tablemill.llm.pretokens import SPLIT_PATTERN, Splitter
 from tablemill.llm.token_counts import TokenCounter, count_tokens
-from tablemill.llm.vocabularies import SPLIT_PATTERN, read_merge_list, read_ranks, vocabulary_path
+from tablemill.llm.vocabularies import read_merge_list, read_ranks, vocabulary_path
 from tests.support import assert_rows, plan, rows
 
 FRAGMENTS = [*"aeinst01 \n\t\0\x1c\x85\xa0'!-=éß場🙂", "the", " the", "'ll", "'S", "aaaa", "    ", "<|endoftext|>", "<|"]
@@ -47,16 +48,28 @@ def library_ids():
     return lambda text: encoding.encode_ordinary(text or "")
 
 
+@pytest.fixture(scope="module")
+def splitters():
+    return Splitter(), Splitter(f"(?:{SPLIT_PATTERN})")
+
+
+@given(texts=st.lists(st.text("'slreé1٣!🙂 \n\u2003") | st.text(), max_size=4))
+@settings(deadline=None, max_examples=1000)
+def test_splitting_by_classes_equals_the_pattern(splitters, texts):
+    by_classes, by_pattern = (splitter.split(pa.array(texts, pa.string())) for splitter in splitters)
+    assert [part.tolist() for part in by_classes] == [part.tolist() for part in by_pattern]
+
+
 @given(texts=TEXTS)
 @settings(deadline=None)
 def test_counts_match_the_library(counter, library_count, texts):
-    assert counter.count(texts).tolist() == list(map(library_count, texts))
+    assert counter.count(pa.array(texts, pa.string())).tolist() == list(map(library_count, texts))
 
 
 @given(texts=TEXTS)
 @settings(deadline=None)
 def test_ids_match_the_library_and_decode_again(codec, library_ids, texts):
-    ids = codec.encoder()(texts)
+    ids = codec.encoder()(pa.array(texts, pa.string()))
     assert ids.to_pylist() == list(map(library_ids, texts))
     assert codec.decode(ids).to_pylist() == [text.encode() for text in texts]
 
@@ -65,7 +78,7 @@ def test_a_token_that_no_merge_makes_is_used_for_a_whole_piece_only():
     ranks = {bytes([byte]): byte for byte in range(256)} | {b"ab": 256, b"xyz": 257}
     library = tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
     texts = ["xyz", "abxyz"]
-    assert BytePairCodec(ranks).encoder()(texts).to_pylist() == list(map(library.encode_ordinary, texts))
+    assert BytePairCodec(ranks).encoder()(pa.array(texts)).to_pylist() == list(map(library.encode_ordinary, texts))
 
 
 def test_unsuitable_vocabularies_are_refused():

@@ -185,13 +185,12 @@ def _private_shingles(texts: DataFrame, width: int, buckets: int) -> DataFrame:
 
 
 def _visits(crowds: DataFrame, texts: DataFrame, likeness: Likeness, block_bytes: int) -> DataFrame:
-    """The tiles in which the outsiders of crowds meet the members whom they might be like.
+    """The tiles in which the outsiders of crowds meet the members whom they might be like, given their texts.
 
     Hosts are classed by size. A visitor can share at most its non-private shingles, and is kept from a class if
     even that would not do. Copies that were each edited in their own way are thus ruled out without a comparison.
     """
-    crowd_texts = texts.join(crowds, "id", "left_semi")
-    private = _private_shingles(crowd_texts, likeness.shingle_words, _parts(crowds, block_bytes))
+    private = _private_shingles(texts, likeness.shingle_words, _parts(crowds, block_bytes))
     hosts = crowds.withColumn("size_class", F.floor(F.log(1.02, "n_shingles")))
     classes = hosts.groupBy("leader", "size_class").agg(
         F.min("n_shingles").alias("least"), F.max("n_shingles").alias("most"), _blocks(block_bytes).alias("rows")
@@ -228,6 +227,7 @@ def _find_links(distinct: DataFrame, corpus: DataFrame, likeness: Likeness, bloc
     if not large.isEmpty():
         crowded = members.where("blocks > 1 AND id <> leader").select("leader", "id", "weight")
         crowds = materialize(linked.where("n_shingles > 0").join(crowded, ["leader", "id"]))
+        texts = materialize(texts.join(broadcast_if_small(crowds.select("id")), "id", "left_semi"))
         tiles = materialize(_visits(crowds, texts, likeness, block_bytes))
         parts = _parts(tiles, block_bytes)
         linked = linked.union(_link_groups(tiles.join(texts, "id"), parts, likeness, visits_only=True))

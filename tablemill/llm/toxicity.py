@@ -210,9 +210,9 @@ def fit_toxicity(
     levels = _smooth(*(counts.filter(counts["level"].to_numpy() == level) for level in _LEVELS))
     model = ToxicityModel(levels, base_rate=(toxic + 0.5) / (rows + 2))
 
-    scored = score_toxicity(sample, model).where("n_words > 0")
-    seen = scored.selectExpr("toxic_log_likelihood - ordinary_log_likelihood AS difference", "label").toArrow()
-    seen = seen.sort_by([("difference", "ascending"), ("label", "ascending")])
+    # A filter on the scores would make Spark compute them twice, so texts without words are dropped afterwards.
+    difference = F.expr("if(n_words > 0, toxic_log_likelihood - ordinary_log_likelihood, NULL)").alias("difference")
+    seen = score_toxicity(sample, model).select(difference, "label").toArrow().drop_null().sort_by("difference")
     return model.calibrated(seen["difference"].to_numpy(), seen["label"].to_numpy())
 
 

@@ -7,6 +7,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 
 from tablemill.llm.arrays import offsets_of, ranges
@@ -17,6 +18,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 _CONTRACTIONS = (b"s", b"t", b"re", b"ve", b"m", b"ll", b"d")
 _OTHER, _LETTER, _DIGIT, _SPACE = range(4)
+_SURROGATES = range(0xD800, 0xE000)
 
 
 class Pieces(NamedTuple):
@@ -27,15 +29,28 @@ class Pieces(NamedTuple):
     offsets: np.ndarray
 
 
+def _character_classes() -> np.ndarray:
+    """The class of every code point.
+
+    Letters and digits are Arrow's, which follows the same Unicode version as the tokenizer libraries. The module
+    ``regex`` also knows later additions, which those libraries take for signs.
+    """
+    codes = np.setdiff1d(np.arange(sys.maxunicode + 1), _SURROGATES, assume_unique=True)
+    everything = codes.astype("<u4").tobytes().decode("utf-32-le")
+    data = np.frombuffer(everything.encode(), np.uint8)
+    characters = binaries(data, np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data))).cast(pa.string())
+    classes = np.full(sys.maxunicode + 1, _OTHER, np.uint8)
+    classes[codes[np.asarray(pc.utf8_is_alpha(characters))]] = _LETTER
+    classes[codes[np.asarray(pc.utf8_is_numeric(characters))]] = _DIGIT
+    classes[[ord(space) for space in regex.findall(r"\s", everything)]] = _SPACE
+    return classes
+
+
 class Splitter:
     """Finds the matches of a pattern. Those of the usual one are found in whole batches, by classes of characters."""
 
     def __init__(self, pattern: str = SPLIT_PATTERN):
-        self._pattern, self._classes = pattern, np.full(sys.maxunicode + 1, _OTHER, np.uint8)
-        characters = np.arange(len(self._classes), dtype="<u4").tobytes().decode("utf-32-le", "surrogatepass")
-        for kind, run in {_LETTER: r"\p{L}+", _DIGIT: r"\p{N}+", _SPACE: r"\s+"}.items():
-            for found in regex.finditer(run, characters):
-                self._classes[found.start() : found.end()] = kind
+        self._pattern, self._classes = pattern, _character_classes()
 
     def split(self, texts: pa.Array) -> Pieces:
         if self._pattern == SPLIT_PATTERN:

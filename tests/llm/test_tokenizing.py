@@ -1,12 +1,14 @@
 import hashlib
 import random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from tablemill.llm import jobs
 from tablemill.llm.bpe import BytePairCodec, decode_ids, encode_texts
@@ -17,6 +19,7 @@ from tests.support import assert_rows, plan, rows
 
 FRAGMENTS = [*"aeinst01 \n\t\0\x1c\x85\xa0'!-=éß場🙂", "the", " the", "'ll", "'S", "aaaa", "    ", "<|endoftext|>", "<|"]
 TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(st.characters(max_codepoint=0x52F))).map("".join))
+ASSIGNED = st.characters(exclude_categories=["Cn", "Cs"])
 LONG_TEXTS = ["a" * 30_001, "".join(random.Random(0).choices("etaoinshr", k=20_000)), "some words, " * 100_000]
 
 
@@ -53,7 +56,7 @@ def splitters():
     return Splitter(), Splitter(f"(?:{SPLIT_PATTERN})")
 
 
-@given(texts=st.lists(st.text("'slreé1٣!🙂 \n\u2003") | st.text(), max_size=4))
+@given(texts=st.lists(st.text("'slreé1٣!🙂 \n\u2003") | st.text(ASSIGNED), max_size=4))
 @settings(deadline=None, max_examples=1000)
 def test_splitting_by_classes_equals_the_pattern(splitters, texts):
     by_classes, by_pattern = (splitter.split(pa.array(texts, pa.string())) for splitter in splitters)
@@ -74,6 +77,15 @@ def test_ids_match_the_library_and_decode_again(codec, library_ids, texts):
     assert codec.decode(ids).to_pylist() == [text.encode() for text in texts]
 
 
+def test_every_code_point_is_classed_as_by_the_libraries(splitters, codec, library_ids):
+    # A contraction is a piece of its own after a letter or digit, while a sign takes its apostrophe.
+    codes = [*range(0xD800), *range(0xE000, 0x110000)]
+    texts = ["".join(f"{chr(code)}'s" for code in codes[at : at + 4096]) for at in range(0, len(codes), 4096)]
+    pieces, library = splitters[0].split(pa.array(texts)), ByteLevel(add_prefix_space=False)
+    assert np.diff(pieces.offsets).tolist() == [len(library.pre_tokenize_str(text)) for text in texts]
+    assert codec.encoder()(pa.array(texts[:64])).to_pylist() == list(map(library_ids, texts[:64]))
+
+
 def test_a_token_that_no_merge_makes_is_used_for_a_whole_piece_only():
     ranks = {bytes([byte]): byte for byte in range(256)} | {b"ab": 256, b"xyz": 257}
     library = tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})

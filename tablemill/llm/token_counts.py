@@ -26,6 +26,7 @@ class TokenCounter:
         pairs = np.append(left << 32 | right, np.iinfo(np.int64).max)
         self._ranks = np.argsort(pairs).astype(np.int32)
         self._pairs = pairs[self._ranks]
+        self._bridged = _bridged_borders(vocabulary)
         self._splitter = Splitter()
         self._special = "|".join(map(re.escape, sorted(vocabulary.special_strings, key=len, reverse=True)))
 
@@ -36,9 +37,17 @@ class TokenCounter:
             between_specials = pc.split_pattern_regex(texts, self._special)
             parts, firsts = between_specials.flatten(), between_specials.offsets.to_numpy()
         pieces = self._splitter.split(parts)
-        data, offsets = bytes_of(pieces.distinct)
-        survivors = self._merge(self._byte_ids[data], np.diff(offsets))
-        return np.diff(offsets_of(survivors[pieces.numbers])[pieces.offsets[firsts]]) + np.diff(firsts) - 1
+        tokens = self._count_pieces(*bytes_of(pieces.distinct))
+        return np.diff(offsets_of(tokens[pieces.numbers])[pieces.offsets[firsts]]) + np.diff(firsts) - 1
+
+    def _count_pieces(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """A sequence takes a step for each rank that it uses, so pre-tokens are cut wherever no merge can cross."""
+        is_cut = np.ones(len(data) + 1, bool)
+        is_cut[1:-1] = ~self._bridged[data[:-1], data[1:]]
+        is_cut[offsets] = True
+        cuts = np.flatnonzero(is_cut)
+        survivors = self._merge(self._byte_ids[data], np.diff(cuts))
+        return np.diff(offsets_of(survivors)[np.searchsorted(cuts, offsets)])
 
     def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         pairs = left << 32 | right
@@ -68,6 +77,18 @@ class TokenCounter:
         return survivors
 
 
+def _bridged_borders(vocabulary: MergeList) -> np.ndarray:
+    """For each two bytes, whether any merge joins a token that ends with the first to one starting with the second."""
+    first = {token: byte for byte, token in enumerate(vocabulary.byte_ids)}
+    last, bridged = dict(first), np.zeros((256, 256), bool)
+    for left, right, joined in vocabulary.merges:
+        if left not in first or right not in first:
+            raise ValueError(f"token {joined} is ranked before one of its parts")
+        first[joined], last[joined] = first[left], last[right]
+        bridged[last[left], first[right]] = True
+    return bridged
+
+
 def _without_overlaps(pairs: np.ndarray) -> np.ndarray:
     """Of pairs at consecutive positions, as in "aaaa", every other one from the left."""
     number = np.arange(len(pairs))

@@ -1,5 +1,7 @@
 import hashlib
 import random
+import string
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +16,7 @@ from tablemill.llm import jobs
 from tablemill.llm.bpe import BytePairCodec, decode_ids, encode_texts
 from tablemill.llm.pretokens import SPLIT_PATTERN, Splitter
 from tablemill.llm.token_counts import TokenCounter, count_tokens
-from tablemill.llm.vocabularies import read_merge_list, read_ranks, vocabulary_path
+from tablemill.llm.vocabularies import MergeList, read_merge_list, read_ranks, vocabulary_path
 from tests.support import assert_rows, plan, rows
 
 FRAGMENTS = [*"aeinst01 \n\t\0\x1c\x85\xa0'!-=éß場🙂", "the", " the", "'ll", "'S", "aaaa", "    ", "<|endoftext|>", "<|"]
@@ -100,6 +102,17 @@ def test_unsuitable_vocabularies_are_refused():
         BytePairCodec({b"a": 0})
     with pytest.raises(ValueError, match="before one of its parts"):
         BytePairCodec({bytes([byte]): byte for byte in range(256)} | {b"abc": 256, b"ab": 257})
+    with pytest.raises(ValueError, match="before one of its parts"):
+        TokenCounter(MergeList(list(range(256)), [(257, 99, 256), (97, 98, 257)], []))
+
+
+def test_a_huge_pre_token_is_merged_in_short_sequences(merges, library_count, monkeypatch):
+    text, counter = "".join(random.Random(1).choices(string.ascii_lowercase, k=300_000)), TokenCounter(merges)
+    merge = Mock(wraps=counter._merge)
+    monkeypatch.setattr(counter, "_merge", merge)
+    assert counter.count(pa.array([text])).tolist() == [library_count(text)]
+    _, sizes = merge.call_args.args
+    assert sizes.max() < 1_000
 
 
 def test_awkward_tables(frame, merges, codec, library_count, library_ids):

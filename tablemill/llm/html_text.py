@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablemill.llm.html_tokens import IN_ARTICLE, INLINE, OUTSIDE, PROSE, Place, Token, read_tokens, visible_text
+from tablemill.llm.html_tokens import INLINE, PROSE, Place, Token, read_tokens, visible_text
 from tablemill.llm.texts import text_or_empty, with_text_results
 from tablemill.workspace import materialize
 
@@ -35,6 +35,8 @@ _PRIORS = {
 }
 _PROSE_SHARES = {"prose": 1, "headline": 1, "loose": 1 / 3, "link": 0}
 _HEADLINE_BONUS = 1.8
+# What a word counts in an article element with a headline, and outside all of them if only there is a headline.
+_HEADED_ARTICLE, _HEADED_REST = 4, 0.5
 _PRIOR_TOKENS = 20
 _LEAST_CHANCE = 0.005
 
@@ -61,25 +63,31 @@ def _kind(token: Token) -> str:
     return "inline tag" if token.tag in INLINE else "prose tag" if token.tag in PROSE else "layout tag"
 
 
-def _marked_zones(tokens: list[Token]) -> list[str] | None:
-    """The zones of a page whose article elements hold any text."""
-    if _strongest_landmark(tokens) < IN_ARTICLE:
-        return None
-    return ["marked" if token.place.landmark == IN_ARTICLE else "unmarked" for token in tokens]
+def _marked_zones(tokens: list[Token], sizes: list[int]) -> list[str] | None:
+    """The zones by the article element that holds the story, if one does. Any others are teasers or comments."""
+    prose, headed = Counter({0: 0}), set()
+    for (tag, _, place), size in zip(tokens, sizes):
+        if size and not tag and not place.furniture:
+            prose[place.article] += size * _PROSE_SHARES[place.kind]
+            if place.kind == "headline":
+                headed.add(place.article)
+    worth = dict.fromkeys(headed, _HEADED_ARTICLE) | {0: _HEADED_REST if headed == {0} else 0}
+    story = max(prose, key=lambda article: prose[article] * worth.get(article, 1))
+    return ["marked" if token.place.article == story else "unmarked" for token in tokens] if story else None
 
 
-def _strongest_landmark(tokens: list[Token]) -> int:
-    return max((place.landmark for _, text, place in tokens if text.strip() and not place.furniture), default=OUTSIDE)
+def _has_main(tokens: list[Token]) -> bool:
+    return any(place.in_main and not place.furniture and text.strip() for _, text, place in tokens)
 
 
-def _dense_zones(tokens: list[Token], sizes: list[int], within: int = OUTSIDE) -> list[str]:
-    """The zones by the container with the most prose ``within`` a landmark, and the headline above it.
+def _dense_zones(tokens: list[Token], sizes: list[int], main_only: bool = False) -> list[str]:
+    """The zones by the container with the most prose, in the page or its main element, and the headline above it.
 
     Words count for their own container, and half for the next one, which gathers an article of several sections.
     """
     prose, chains, headed = Counter({0: 0}), {}, set()
     for (tag, _, place), size in zip(tokens, sizes):
-        if not tag and not place.furniture and place.landmark >= within:
+        if not tag and not place.furniture and (place.in_main or not main_only):
             for chain, share in [(place.containers, 1), (place.containers[:-1] or (0,), 0.5)]:
                 prose[chain[-1]] += size * share * _PROSE_SHARES[place.kind]
                 chains.setdefault(chain[-1], chain)
@@ -89,9 +97,11 @@ def _dense_zones(tokens: list[Token], sizes: list[int], within: int = OUTSIDE) -
     above = chains.get(densest, ())[-2:]
 
     def is_dense(place: Place) -> bool:
+        if main_only and not place.in_main:
+            return False
         return densest in place.containers or place.kind == "headline" and place.containers[-1] in above
 
-    return ["dense" if token.place.landmark >= within and is_dense(token.place) else "sparse" for token in tokens]
+    return ["dense" if is_dense(token.place) else "sparse" for token in tokens]
 
 
 def _weights(counts: Mapping[Feature, tuple[int, int]]) -> dict[Feature, float]:
@@ -110,7 +120,7 @@ def main_text(page: str, weights: Mapping[Feature, float]) -> str:
     """The main text of one page. A piece of furniture, however large, costs as much as its first tag."""
     tokens = read_tokens(page)
     sizes, scores, in_furniture = _sizes(tokens), [], False
-    zones = _marked_zones(tokens) or _dense_zones(tokens, sizes, _strongest_landmark(tokens))
+    zones = _marked_zones(tokens, sizes) or _dense_zones(tokens, sizes, _has_main(tokens))
     for token, size, zone in zip(tokens, sizes, zones):
         passed_over = token.place.furniture and (in_furniture or not token.tag)
         scores.append(0.0 if passed_over else size * weights[zone, _kind(token)])
@@ -124,7 +134,7 @@ def _labelled_features(page: str, wanted: str) -> Iterator[tuple[Feature, bool,
     sizes = _sizes(tokens)
     fits = [not place.furniture and " ".join(text.split()) in wanted for _, text, place in tokens]
     region = best_stretch(0 if token.tag else size if fit else -1 for token, size, fit in zip(tokens, sizes, fits))
-    for zones in filter(None, [_marked_zones(tokens), _dense_zones(tokens, sizes)]):
+    for zones in filter(None, [_marked_zones(tokens, sizes), _dense_zones(tokens, sizes)]):
         for at, (token, zone) in enumerate(zip(tokens, zones)):
             inside = region.start <= at < region.stop and (fits[at] or bool(token.tag))
             # The tags that open and close the content cost nothing either way, so they teach nothing.
@@ -153,15 +163,16 @@ def fit_weights(labelled: DataFrame, html_col: str = "html", text_col: str = "te
 
 
 def label_by_markup(pages: DataFrame, html_col: str = "html", sample_size: int = LABELLED_PAGES) -> DataFrame:
-    """Labelled pages for a crawl that has none: ``html``, and as ``text`` what its article elements hold.
+    """Labelled pages for a crawl that has none: ``html``, and as ``text`` what its main article element holds.
 
     About ``sample_size`` pages are drawn by a hash of their HTML; copies count once. The text is empty for a page
-    without such elements.
+    without such an element.
     """
 
     def marked_text(page: str) -> str:
         tokens = read_tokens(page)
-        return visible_text([token for token, zone in zip(tokens, _marked_zones(tokens) or []) if zone == "marked"])
+        zones = _marked_zones(tokens, _sizes(tokens)) or []
+        return visible_text([token for token, zone in zip(tokens, zones) if zone == "marked"])
 
     def label(batches: Iterator[pa.Array]) -> Iterator[list]:
         return ([list(map(marked_text, batch.to_pylist()))] for batch in batches)

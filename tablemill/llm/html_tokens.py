@@ -5,6 +5,8 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter
+from collections.abc import Collection
+from itertools import accumulate
 from typing import NamedTuple
 
 _MARKUP = re.compile(
@@ -15,12 +17,13 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+_PADDED_REFERENCE = re.compile(r"&#0+(?=[0-9])")
 # Far beyond the last code point, and possibly too long for Python to read as a number.
 _HUGE_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _WORD_CHARACTER = re.compile(r"\w")
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # Class names such as "has-sidebar" or "tag-social" describe a wrapper, not the element's own purpose.
-_STATE_NAME = re.compile(r"(?<!\S)(?:has|no|with|without|is|tag|category)[-_]\S*")
+_STATE_NAME = re.compile(r"(?<!\S)(?:has|no|with|without|is|tag|category)[-_]\S*|comments-(?:open|closed)")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 # HTML's elements by their part in a page.
@@ -33,32 +36,38 @@ HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 PROSE = HEADINGS | frozenset(
     "blockquote br caption dd dl dt figcaption figure li ol p pre table tbody td th tr ul".split()
 )
-_FURNITURE_TAGS = frozenset("aside button canvas dialog footer menu nav object select svg template".split())
+_MARGINS = frozenset("aside footer menu nav".split())
+_WIDGETS = frozenset("audio button canvas dialog object select svg template video".split())
 _WITHIN_PARAGRAPHS = INLINE | VOID | {"button", "select", "svg"}
 _NEVER_FURNITURE = frozenset("body html main".split())
 _SELF_ENDING = frozenset("dd dt li option td th tr".split())
-# Words in a class, id or role that name page furniture.
+# Words in a class, id or role that name reader comments, and those that name other page furniture.
+_COMMENT_NAMES = frozenset("comment comments discussion replies reply".split())
 _FURNITURE_NAMES = frozenset(
-    "ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies copyright dialog disclaimer discussion foot footer gdpr masthead "
-    "menu modal nav navbar navigation newsletter notice pager pagination popup promo recommended related replies reply "
-    "search share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
+    "ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb breadcrumbs complementary "
+    "consent contentinfo cookie cookies copyright dialog disclaimer foot footer gdpr masthead menu modal nav navbar "
+    "navigation newsletter notice pager pagination popup promo recommended related search share sharing side sidebar "
+    "signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
 
-OUTSIDE, IN_MAIN, IN_ARTICLE = 0, 1, 2
+# Grounds for taking an element for furniture, weakest first. A form may hold an article, and a header its headline.
+NO_GROUND, FORM, HEADER, LIKELY, CERTAIN = range(5)
 _MENU_LINKS = 3
+# A wrapper holds at least so many characters of prose, and so many times what the page would show without it.
+_WRAPPED_CHARACTERS, _WRAPPED_TO_SHOWN = 60, 4
 
 
 class Place(NamedTuple):
     """An open element and what it makes of everything inside it.
 
-    ``furniture`` is empty for possible content, and else says what hides it. ``containers`` number the enclosing
-    elements that are neither inline nor prose, innermost last.
+    ``furniture`` is the strongest ground for leaving it out. ``article`` numbers the innermost article element, or
+    is 0. ``containers`` number the enclosing elements that are neither inline nor prose, innermost last.
     """
 
     tag: str = ""
-    furniture: str = ""
-    landmark: int = OUTSIDE
+    furniture: int = NO_GROUND
+    in_main: bool = False
+    article: int = 0
     kind: str = "loose"
     containers: tuple[int, ...] = (0,)
 
@@ -72,21 +81,24 @@ class Token(NamedTuple):
 
 
 def _decode(text: str) -> str:
-    return html.unescape(_HUGE_REFERENCE.sub("\ufffd", text)) if "&" in text else text
-
-
-def _enter(outer: Place, tag: str, attributes: str, number: int) -> Place:
-    values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)} if attributes else {}
-    _, furniture, landmark, kind, containers = outer
-    if tag == "main" or values.get("role") == "main":
-        furniture, landmark = "", max(landmark, IN_MAIN)
-    elif tag == "article" or values.get("role") == "article":
-        furniture, landmark = "" if furniture == "form" else furniture, IN_ARTICLE
-    elif tag in HEADINGS and furniture == "header" and landmark:
-        furniture = ""
-    if tag not in _NEVER_FURNITURE:
-        furniture = furniture if furniture == "other" else _furniture_kind(tag, values) or furniture
-    if tag == "a" and "href" in values:
+    if "&" not in text:
+        return text
+    return html.unescape(_HUGE_REFERENCE.sub("\ufffd", _PADDED_REFERENCE.sub("&#", text)))
+
+
+def _attribute_values(attributes: str) -> dict[str, str]:
+    return {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)} if attributes else {}
+
+
+def _enter(outer: Place, tag: str, role: str | None, ground: int, number: int) -> Place:
+    _, furniture, in_main, article, kind, containers = outer
+    if "main" in (tag, role):
+        furniture, in_main = NO_GROUND, True
+    elif "article" in (tag, role):
+        furniture, article = NO_GROUND if furniture == FORM else furniture, number
+    elif tag in HEADINGS and furniture == HEADER and (in_main or article):
+        furniture = NO_GROUND
+    if role == "link":
         kind = "link"
     elif tag == "h1":
         kind = "headline"
@@ -94,79 +106,129 @@ def _enter(outer: Place, tag: str, attributes: str, number: int) -> Place:
         kind = "prose" if kind == "loose" else kind
     elif tag not in INLINE:
         containers = (*containers[-3:], number)
-    return Place(tag, furniture, landmark, kind, containers)
-
+    return Place(tag, max(furniture, ground), in_main, article, kind, containers)
+
+
+def _own_ground(tag: str, values: dict[str, str], in_code: bool) -> int:
+    """The ground that an element itself gives. Names say nothing on a heading, or in highlighted source code."""
+    if tag in _NEVER_FURNITURE:
+        return NO_GROUND
+    words, hidden = set(), False
+    if values:
+        hidden = "hidden" in values or values.get("aria-hidden") == "true"
+        hidden = hidden or _HIDING_STYLE.search(values.get("style", ""))
+        if tag not in HEADINGS and not (in_code and tag in INLINE):
+            names = " ".join(values[name] for name in ("class", "id", "role") if name in values)
+            words = {word.lower() for word in _NAME_PARTS.findall(_STATE_NAME.sub("", names))}
+    if hidden or tag in _WIDGETS or words & _COMMENT_NAMES:
+        return CERTAIN
+    if tag in _MARGINS or words & _FURNITURE_NAMES:
+        return LIKELY
+    if tag == "header" or "header" in words:
+        return HEADER
+    return FORM if tag == "form" else NO_GROUND
+
+
+class _Element(NamedTuple):
+    """An open element, with its own ground for being furniture and the reader's counts when it began."""
 
-def _furniture_kind(tag: str, values: dict[str, str]) -> str:
-    """Headers and forms are told from the rest, since a header may hold the headline and a form the whole page."""
-    names = " ".join(values[name] for name in ("class", "id", "role") if name in values)
-    words = {word.lower() for word in _NAME_PARTS.findall(_STATE_NAME.sub("", names))} if names else set()
-    hidden = "hidden" in values or values.get("aria-hidden") == "true" or _HIDING_STYLE.search(values.get("style", ""))
-    if tag in _FURNITURE_TAGS or hidden or tag not in HEADINGS and words & _FURNITURE_NAMES:
-        return "other"
-    if tag == "header" or "header" in words and tag not in HEADINGS:
-        return "header"
-    return "form" if tag == "form" else ""
+    place: Place
+    ground: int = NO_GROUND
+    start: int = 0
+    links: int = 0
+    texts: int = 0
 
 
 class _Reader:
-    """The tokens so far, and the open elements, each with the ``tally`` as it stood when the element began."""
-
-    def __init__(self):
-        self.tokens, self.open_tags = [], Counter()
-        self.links = self.texts = 0
-        self.stack = [(Place(), self.tally)]
+    """Reads a page into ``tokens``. The elements that start at the tokens ``wrappers`` are not taken for furniture.
 
-    @property
-    def tally(self) -> tuple[int, int, int]:
-        """The number of tokens, and outside furniture that of linked and of other runs of text."""
-        return len(self.tokens), self.links, self.texts
+    ``doubtful`` are the stretches of tokens that only a name, a form or a missing end tag made furniture.
+    ``links`` and ``texts`` count the linked and the other runs of text outside furniture.
+    """
 
-    def text(self, source: str) -> None:
-        text, place = _decode(source), self.stack[-1][0]
+    def __init__(self, page: str, wrappers: Collection[int] = ()):
+        self.tokens, self.doubtful, self.wrappers = [], [], wrappers
+        self.stack, self.open_tags = [_Element(Place())], Counter()
+        self.links = self.texts = position = 0
+        for found in _MARKUP.finditer(page):
+            if found.start() > position:
+                self._text(page[position : found.start()])
+            position, (_, is_end, tag, attributes) = found.end(), found.groups()
+            if is_end:
+                self.tokens.append(Token(tag.lower(), "", self._close(tag.lower())))
+            elif tag:
+                self._open(tag.lower(), attributes)
+        if position < len(page):
+            self._text(page[position:])
+        self.doubtful += [slice(left.start, len(self.tokens)) for left in self.stack if left.ground]
+
+    def _text(self, source: str) -> None:
+        text, place = _decode(source), self.stack[-1].place
         self.tokens.append(Token("", text, place))
         if not place.furniture and _WORD_CHARACTER.search(text):
             self.links += place.kind == "link"
             self.texts += place.kind != "link"
 
-    def open(self, tag: str, attributes: str) -> None:
+    def _open(self, tag: str, attributes: str) -> None:
         if tag not in _WITHIN_PARAGRAPHS:
-            self.close("p")
-        if tag == "a" or tag in _SELF_ENDING and self.stack[-1][0].tag == tag:
-            self.close(tag)
-        place = _enter(self.stack[-1][0], tag, attributes, len(self.tokens) + 1)
+            self._close("p")
+        if tag == "a" or tag in _SELF_ENDING and self.stack[-1].place.tag == tag:
+            self._close(tag)
+        start, values = len(self.tokens), _attribute_values(attributes)
+        in_code = bool(self.open_tags.get("code") or self.open_tags.get("pre"))
+        ground = NO_GROUND if start in self.wrappers else _own_ground(tag, values, in_code)
+        role = "link" if tag == "a" and "href" in values else values.get("role")
+        place = _enter(self.stack[-1].place, tag, role, ground, start + 1)
         if tag not in VOID and not (attributes.endswith("/") and (tag == "svg" or self.open_tags["svg"])):
-            self.stack.append((place, self.tally))
+            self.stack.append(_Element(place, ground, start, self.links, self.texts))
             self.open_tags[tag] += 1
         self.tokens.append(Token(tag, "", place))
 
-    def close(self, tag: str) -> Place:
+    def _close(self, tag: str) -> Place:
         """End the innermost such element and all inside it. A list or box of nothing but links was a menu."""
         while self.open_tags[tag]:
-            place, (start, links, texts) = self.stack.pop()
+            place, ground, start, links, texts = self.stack.pop()
             self.open_tags[place.tag] -= 1
             if self.texts == texts and self.links - links >= _MENU_LINKS and place.tag in ("div", "ol", "ul"):
-                menu = place._replace(furniture="other", kind="link")
-                self.tokens[start:], self.links = [token._replace(place=menu) for token in self.tokens[start:]], links
+                self._hide_menu(start, place._replace(furniture=CERTAIN, kind="link"))
+                self.links = links
+            is_declared = place.tag == tag and (tag in _MARGINS or tag == "header")
+            if ground and not is_declared:
+                self.doubtful.append(slice(start, len(self.tokens)))
             if place.tag == tag:
                 return place
-        return self.stack[-1][0]
+        return self.stack[-1].place
+
+    def _hide_menu(self, start: int, menu: Place) -> None:
+        inside = self.tokens[start:]
+        self.tokens[start:] = [token if token.place.furniture else token._replace(place=menu) for token in inside]
+
+
+def _wrappers(tokens: list[Token], doubtful: list[slice]) -> set[int]:
+    """Where those doubtful stretches start that hold most of the page's prose, and a headline or an article."""
+    prose = [len(text.strip()) * (place.furniture < CERTAIN and place.kind != "link") for _, text, place in tokens]
+    shown = sum(size for size, token in zip(prose, tokens) if not token.place.furniture)
+    least = max(_WRAPPED_CHARACTERS, _WRAPPED_TO_SHOWN * shown, sum(prose) / 2)
+    if sum(prose) <= least:
+        return set()
+    leads = (bool(size and (place.article or place.kind == "headline")) for size, (*_, place) in zip(prose, tokens))
+    prose_before, leads_before = (list(accumulate(values, initial=0)) for values in (prose, leads))
+    return {
+        stretch.start
+        for stretch in doubtful
+        if prose_before[stretch.stop] - prose_before[stretch.start] > least
+        and leads_before[stretch.stop] > leads_before[stretch.start]
+    }
 
 
 def read_tokens(page: str) -> list[Token]:
-    """The tags and texts of a page, without comments, scripts and styles. Missing and stray end tags do no harm."""
-    reader, position = _Reader(), 0
-    for found in _MARKUP.finditer(page):
-        if found.start() > position:
-            reader.text(page[position : found.start()])
-        position, (_, is_end, tag, attributes) = found.end(), found.groups()
-        if is_end:
-            reader.tokens.append(Token(tag.lower(), "", reader.close(tag.lower())))
-        elif tag:
-            reader.open(tag.lower(), attributes)
-    if position < len(page):
-        reader.text(page[position:])
-    return reader.tokens
+    """The tags and texts of a page, without comments, scripts and styles. Missing and stray end tags do no harm.
+
+    Where supposed furniture turns out to wrap the article, as ``class="sidebar-right"`` may, the page is read again.
+    """
+    reader = _Reader(page)
+    wrappers = _wrappers(reader.tokens, reader.doubtful)
+    return _Reader(page, wrappers).tokens if wrappers else reader.tokens
 
 
 def visible_text(tokens: list[Token]) -> str:

@@ -15,6 +15,7 @@ MENU = '<ul><li><a href="/a">Home</a><li><a href="/b">World news</a><li><a href=
 FIRST = "The river rose by two metres on Monday night."
 SECOND = "Nobody was hurt, the mayor said, but the bridge is shut."
 STORY, TOLD = f"<h1>Flood</h1><p>{FIRST}<p>{SECOND}</p><p>End.</p>", f"Flood {FIRST} {SECOND} End."
+TEASER = '<article><h3><a href="/d">Drought</a></h3><p>No rain since May.</p></article>'
 PAGES = [
     (f"<header>Daily Paper{MENU}</header><main>{STORY}</main><aside><p>{SECOND}</aside><footer>Imprint</footer>", TOLD),
     (f'<div id="x1">{MENU}</div><div>We use cookies, all right?</div><div>{STORY}</div><div>Since 1900</div>', TOLD),
@@ -29,6 +30,21 @@ PAGES = [
     (f"<main><h1>Flood</h1><section><p>{FIRST}</section>{MENU}<section><p>{SECOND}<p>End.</main><p>Bye", TOLD),
     (f"<main><div>{STORY}</div><div>{f'<div><b>Ann</b><p>{FIRST}</div>' * 4}</div></main>", TOLD),
     (f"<div><h1>Flood</h1><div><p>{FIRST}<p>{SECOND}<p>End.</div></div><div><p>{FIRST}</div>", TOLD),
+    (f'<div class="content-sidebar-wrap"><article>{STORY}</article><div class="sidebar">More</div></div>', TOLD),
+    (f'<div>{MENU}<div class="sidebar-right"><div>{STORY}</div><div class="sidebar">{TEASER}</div></div></div>', TOLD),
+    (f'<form id="page"><div class="masthead"><h1>Daily Paper</h1></div><div>{STORY}</div></form>', TOLD),
+    (f'<div class="side-layout">{STORY}</div><div id="comments"><article><p>{FIRST * 9}</article></div>', TOLD),
+    (f'<article class="post comments-open">{STORY}</article>', TOLD),
+    (f"<body><nav>{MENU}<article>{STORY}</article></body>", TOLD),
+    (f"<header>{MENU}<article>{STORY}", TOLD),
+    (f"{TEASER}<article>{STORY}</article><div>{TEASER * 9}</div>", TOLD),
+    (f"<article>{STORY}<section><article><b>Ann</b><p>{FIRST * 5}</article></section></article>", TOLD),
+    (f"<div>{STORY}</div><div>{TEASER}</div>", TOLD),
+    (f'<div>{STORY}</div><div class="sidebar"><article><p>{FIRST * 4}</article></div>', TOLD),
+    ('<article><pre>x = 1 <span class="comment"># one</span></pre><video>Cannot play</video>', "x = 1 # one"),
+    (f"<p>caf&#{'0' * 200}233;", "café"),
+    (f'<div class="masthead"><h1>Daily Paper</h1></div><div class="cookie-notice"><p>{SECOND * 3}</div>', ""),
+    (f"<aside><article>{STORY}</article></aside>", ""),
     ("no markup at all", "no markup at all"),
     (f"<nav>{MENU}</nav><script>never closed <p>text", ""),
 ]

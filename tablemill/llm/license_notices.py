@@ -7,8 +7,8 @@ from __future__ import annotations
 
 _BSD_TERMS = (
     "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
-    "the following conditions are met: 1. Redistributions of source code must retain the above copyright notice, "
-    "this list of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the "
+    "the following conditions are met: Redistributions of source code must retain the above copyright notice, "
+    "this list of conditions and the following disclaimer. Redistributions in binary form must reproduce the "
     "above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other "
     "materials provided with the distribution."
 )
@@ -43,15 +43,23 @@ NOTICES = {
     "BSD-2-Clause": ["Licensed under the BSD 2-Clause License.", _BSD_TERMS],
     "BSD-3-Clause": [
         "Licensed under the BSD 3-Clause License.",
-        f"{_BSD_TERMS} 3. Neither the name of the copyright holder nor the names of its contributors may be used to "
+        f"{_BSD_TERMS} Neither the name of the copyright holder nor the names of its contributors may be used to "
         "endorse or promote products derived from this software without specific prior written permission.",
     ],
+    "BSL-1.0": ["Distributed under the Boost Software License, Version 1.0."],
     "CC-BY-4.0": _creative_commons("BY", "Attribution"),
     "CC-BY-NC-4.0": _creative_commons("BY-NC", "Attribution-NonCommercial"),
+    "CC-BY-NC-ND-4.0": _creative_commons("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
     "CC-BY-NC-SA-4.0": _creative_commons("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
     "CC-BY-ND-4.0": _creative_commons("BY-ND", "Attribution-NoDerivatives"),
     "CC-BY-SA-4.0": _creative_commons("BY-SA", "Attribution-ShareAlike"),
     "CC0-1.0": ["CC0 1.0 Universal", "This work is dedicated to the public domain under CC0 1.0."],
+    "EPL-2.0": [
+        "Eclipse Public License - v 2.0",
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public "
+        "License 2.0",
+    ],
+    "GFDL-1.3": ["GNU Free Documentation License Version 1.3, 3 November 2008"],
     "GPL-2.0": _gnu("General Public License", "GPL", "2", "June 1991"),
     "GPL-3.0": _gnu("General Public License", "GPL", "3", "29 June 2007"),
     "ISC": [
@@ -76,4 +84,8 @@ NOTICES = {
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
     ],
     "Unlicense": ["This is free and unencumbered software released into the public domain."],
+    "Zlib": [
+        "Permission is granted to anyone to use this software for any purpose, including commercial applications, "
+        "and to alter it and redistribute it freely, subject to the following restrictions:"
+    ],
 }

@@ -1,7 +1,8 @@
 """Telling each file's licence: from a notice in its own text, or else from the nearest licence file above it.
 
 Notices are recognised by the cosine of sparse TF-IDF vectors. The whole text is searched, since a notice may head
-a file or end it.
+a file or end it. Different licences share most of their wording, so a passage must also hold the words by which its
+template names the licence and its version.
 """
 
 from __future__ import annotations
@@ -28,6 +29,8 @@ UNRECOGNISED = "NOASSERTION"
 _TERMS = 2**TERM_BITS
 # A line inside a longer notice may hold more foreign words, such as a name, than the notice as a whole.
 _LINE_TOLERANCE = 0.9
+# What is left of the evidence for a template if the passage names another licence.
+_UNNAMED_EVIDENCE = 0.5
 
 
 def _terms(words: Words) -> np.ndarray:
@@ -77,6 +80,11 @@ class NoticeMatcher:
         self._templates[column, template] = self._weights(term, count)
         self._templates /= np.linalg.norm(self._templates, axis=0)
 
+        identifiers = plain_words(pa.array(self._names, pa.string()))
+        self._naming = np.zeros(self._templates.shape, bool)
+        self._naming[self._columns[_terms(identifiers)], owners(identifiers.offsets)] = True
+        self._naming &= self._templates > 0
+
     def _weights(self, terms: np.ndarray, counts: np.ndarray) -> np.ndarray:
         return np.sqrt(counts) * self._idf[terms]
 
@@ -85,13 +93,15 @@ class NoticeMatcher:
         distinct, column = np.unique(terms, return_inverse=True)
         counts = np.zeros((lines[-1] - lines[0] + 1, len(distinct)))
         np.add.at(counts, (lines - lines[0], column), 1)
-        passages = self._weights(distinct, counts.cumsum(axis=0))
-        products = passages @ self._templates[self._columns[distinct]]
+        passages, columns = self._weights(distinct, counts.cumsum(axis=0)), self._columns[distinct]
+        is_named = np.sign(passages) @ self._naming[columns] == self._naming.sum(axis=0)
+        products = passages @ self._templates[columns]
         cosines = products / np.linalg.norm(passages, axis=1)[:, None]
         # A long match outweighs a short one, unless it fits much worse.
         evidence = np.where(cosines >= self._min_similarity, products * cosines**2, 0)
+        evidence[~is_named] *= _UNNAMED_EVIDENCE
         best = np.unravel_index(evidence.argmax(), evidence.shape)
-        return min(cosines[best], 1.0), evidence[best], self._names[best[1]]
+        return min(cosines[best], 1.0), evidence[best], self._names[best[1]] if is_named[best] else UNRECOGNISED
 
     def match(self, texts: pa.Array) -> list[list]:
         """The licence with the most evidence in each text, and its similarity; nulls if there is none."""
@@ -127,7 +137,8 @@ def find_notices(
     """Add the ``license`` that each text names and the ``similarity`` of its notice, replacing such columns.
 
     ``notices`` are the templates of each licence. Both columns are null for a text that is null, empty or names
-    none. Of several notices the one that matches the most weight counts, and of equal ones the first.
+    none. A notice in a template's words but for another licence or version gives ``UNRECOGNISED``. Of several
+    notices the one that matches the most weight counts, and of equal ones the first.
     """
     matcher = NoticeMatcher(notices, inverse_document_frequencies(files, text_col), min_similarity)
     schema = "license string, similarity double"

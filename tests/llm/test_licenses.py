@@ -2,6 +2,7 @@ import textwrap
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from tablemill.llm.license_notices import NOTICES
 from tablemill.llm.licenses import NoticeMatcher, find_notices, inverse_document_frequencies, scan_licenses
@@ -18,8 +19,12 @@ def as_comment(notice):
     return textwrap.indent("Copyright 2021 Example Ltd. All rights reserved.\n\n" + textwrap.fill(notice, 60), "# ")
 
 
-def test_every_template_is_told_from_the_others(spark, data_dir):
-    matcher = NoticeMatcher(NOTICES, inverse_document_frequencies(read_table(spark, data_dir, "documents")), 0.75)
+@pytest.fixture(scope="module")
+def matcher(spark, data_dir):
+    return NoticeMatcher(NOTICES, inverse_document_frequencies(read_table(spark, data_dir, "documents")), 0.75)
+
+
+def test_every_template_is_told_from_the_others(matcher):
     cases = [(name, f"{CODE}{notice}") for name, notices in NOTICES.items() for notice in notices]
     cases += [(name, f"// SPDX-License-Identifier: {name}\n{CODE}") for name in NOTICES]
     cases += [(name, f"{as_comment(max(notices, key=len))}\n{CODE}") for name, notices in NOTICES.items()]
@@ -28,6 +33,16 @@ def test_every_template_is_told_from_the_others(spark, data_dir):
     assert matcher.match(pa.array([text for _, text in cases]))[0] == [name for name, _ in cases]
 
 
+def test_an_unknown_licence_in_familiar_words_is_not_taken_for_the_known_one(matcher):
+    texts = [
+        "// SPDX-License-Identifier: Sleepycat",
+        "Licensed under the BSD 4-Clause License.",
+        as_comment(NOTICES["GPL-2.0"][3].replace("version 2", "version 1")),
+        as_comment(NOTICES["Apache-2.0"][2].replace("Apache", "Example")),
+    ]
+    assert matcher.match(pa.array(texts))[0] == ["NOASSERTION"] * len(texts)
+
+
 def test_similarity_is_the_cosine_of_weighted_words(frame):
     texts = ["use it freely freely please", "use it", "it", "other"]
     found = find_notices(frame("text string", [(text,) for text in texts]), {"Free": ["use it freely"]}, 0.8)

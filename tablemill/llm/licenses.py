@@ -103,6 +103,14 @@ class NoticeMatcher:
         best = np.unravel_index(evidence.argmax(), evidence.shape)
         return min(cosines[best], 1.0), evidence[best], self._names[best[1]] if is_named[best] else UNRECOGNISED
 
+    def _may_match(self, runs: np.ndarray, terms: np.ndarray, count: int) -> np.ndarray:
+        """Whether each run of lines has enough of any template's words for a passage in it to be similar enough."""
+        run, term, _ = _term_counts(runs, terms)
+        columns, covered = self._columns[term], np.zeros(count)
+        for squares in self._templates.T**2:
+            covered = np.maximum(covered, np.bincount(run, squares[columns], count))
+        return covered >= self._min_similarity**2 - 1e-9
+
     def match(self, texts: pa.Array) -> list[list]:
         """The licence with the most evidence in each text, and its similarity; nulls if there is none."""
         words = plain_words(texts)
@@ -115,8 +123,11 @@ class NoticeMatcher:
         squares = self._weights(term, count) ** 2
         # The part of a line's length that lies in the templates' words bounds its cosine with any of them.
         known = np.bincount(line, squares * (self._columns[term] >= 0))
-        suited = np.flatnonzero(known >= (self._min_similarity * _LINE_TOLERANCE) ** 2 * np.bincount(line, squares))
-        run = suited - np.arange(len(suited)) + text[suited]
+        is_suited = known >= (self._min_similarity * _LINE_TOLERANCE) ** 2 * np.bincount(line, squares)
+        run, counted = np.cumsum(~is_suited) + text, is_suited[line]
+        promising = self._may_match(run[line[counted]], term[counted], run.max(initial=0) + 1)
+        suited = np.flatnonzero(is_suited & promising[run])
+        run = run[suited]
         run_ends = starts[suited[np.searchsorted(run, run, "right") - 1] + 1]
         reach = starts[np.maximum(np.searchsorted(starts, starts[suited] + self._longest, "right") - 1, suited + 1)]
 

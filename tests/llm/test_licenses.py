@@ -43,6 +43,11 @@ def test_an_unknown_licence_in_familiar_words_is_not_taken_for_the_known_one(mat
     assert matcher.match(pa.array(texts))[0] == ["NOASSERTION"] * len(texts)
 
 
+def test_lines_with_too_few_of_a_template_s_words_are_never_compared(matcher, monkeypatch):
+    monkeypatch.setattr(matcher, "_best_from", lambda *passage: pytest.fail("compared"))
+    assert matcher.match(pa.array(["the\n" * 50_000, "1\n2\n3\n" * 50_000, ""])) == [[None] * 3] * 2
+
+
 def test_similarity_is_the_cosine_of_weighted_words(frame):
     texts = ["use it freely freely please", "use it", "it", "other"]
     found = find_notices(frame("text string", [(text,) for text in texts]), {"Free": ["use it freely"]}, 0.8)

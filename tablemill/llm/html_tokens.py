@@ -147,7 +147,7 @@ class _Reader:
     """
 
     def __init__(self, page: str, wrappers: Collection[int] = ()):
-        self.tokens, self.doubtful, self.wrappers = [], [], wrappers
+        self.tokens, self.doubtful, self.menus, self.wrappers = [], [], [], wrappers
         self.stack, self.open_tags = [_Element(Place())], Counter()
         self.links = self.texts = position = 0
         for found in _MARKUP.finditer(page):
@@ -161,6 +161,8 @@ class _Reader:
         if position < len(page):
             self._text(page[position:])
         self.doubtful += [slice(left.start, len(self.tokens)) for left in self.stack if left.ground]
+        for menu in self.menus:
+            self._hide(menu)
 
     def _text(self, source: str) -> None:
         text, place = _decode(source), self.stack[-1].place
@@ -190,7 +192,9 @@ class _Reader:
             place, ground, start, links, texts = self.stack.pop()
             self.open_tags[place.tag] -= 1
             if self.texts == texts and self.links - links >= _MENU_LINKS and place.tag in ("div", "ol", "ul"):
-                self._hide_menu(start, place._replace(furniture=CERTAIN, kind="link"))
+                while self.menus and self.menus[-1].start > start:
+                    self.menus.pop()
+                self.menus.append(slice(start, len(self.tokens)))
                 self.links = links
             is_declared = place.tag == tag and (tag in _MARGINS or tag == "header")
             if ground and not is_declared:
@@ -199,9 +203,10 @@ class _Reader:
                 return place
         return self.stack[-1].place
 
-    def _hide_menu(self, start: int, menu: Place) -> None:
-        inside = self.tokens[start:]
-        self.tokens[start:] = [token if token.place.furniture else token._replace(place=menu) for token in inside]
+    def _hide(self, menu: slice) -> None:
+        inside = self.tokens[menu]
+        hidden = inside[0].place._replace(furniture=CERTAIN, kind="link")
+        self.tokens[menu] = [token if token.place.furniture else token._replace(place=hidden) for token in inside]
 
 
 def _wrappers(tokens: list[Token], doubtful: list[slice]) -> set[int]:

@@ -83,6 +83,7 @@ def test_labels_decide_what_is_content(frame, weights):
 def test_awkward_tables(frame):
     long, deep = f"<article>{STORY * 5000}</article>", "<div>" * 50_000 + "deep"
     cases = [(None, ""), ("", ""), PAGES[0], PAGES[0], (long, " ".join([TOLD] * 5000)), (deep, "deep")]
+    cases.append((STORY + "<div><a href>a</a><a href>b</a><a href>c</a>" * 10_000 + "</div>" * 10_000, TOLD))
     pages, empty = (frame("html string, Text int", [(page, 1) for page, _ in some]) for some in (cases, []))
     assert_rows(extract_main_text(pages, fit_weights(label_by_markup(pages))), cases)
     assert not rows(extract_main_text(empty, fit_weights(label_by_markup(empty))))

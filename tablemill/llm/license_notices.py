@@ -67,6 +67,7 @@ NOTICES = {
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
         "hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
     ],
+    "LGPL-2.0": _gnu("Library General Public License", "LGPL", "2", "June 1991"),
     "LGPL-2.1": _gnu("Lesser General Public License", "LGPL", "2.1", "February 1999"),
     "LGPL-3.0": _gnu("Lesser General Public License", "LGPL", "3", "29 June 2007"),
     "LicenseRef-All-Rights-Reserved": ["All rights reserved."],

@@ -12,13 +12,16 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablemill.functions.columns import to_column
+from tablemill.functions.columns import constant, to_column
 from tablemill.functions.shares import exceeds_share, reaches_share
 from tablemill.operators.ordering import running_totals
 from tablemill.operators.reshaping import stack_columns, stack_figures
-from tablemill.workspace import in_few_tasks
+from tablemill.sources.files import from_rows
+from tablemill.workspace import materialize
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
+# No task merges the sketches of more tasks than this.
+TASKS_PER_SKETCH = 1024
 
 
 def quantiles_from_counts(
@@ -60,17 +63,32 @@ def approximate_quantiles(
 ) -> DataFrame:
     """Per ``column_name``, its ``value_count`` and an array of ``estimates``, from mergeable sketches.
 
-    Each estimate is a value of the column whose rank is off by at most ``rank_error`` times the count.
+    Each estimate is a value of the column whose rank is off by at most ``rank_error`` times the count. Sketches are
+    merged within groups of tasks. Each group's result is read off as weighted values, whose quantiles are exact.
     """
-    # Merging the sketches of many tasks loosens their bound, so they are built tighter than asked.
-    accuracy = math.ceil(4 / rank_error)
-    return stack_figures(
-        in_few_tasks(df),
-        {
-            name: {
-                "value_count": F.count(to_column(name)),
-                "estimates": F.percentile_approx(to_column(name).cast("double"), list(shares), accuracy),
-            }
-            for name in columns
-        },
-    )
+    # Merging and reading off both loosen a sketch's bound, so it is built tighter than asked.
+    steps = math.ceil(4 / rank_error)
+    levels = constant([(step + 1) / steps for step in range(steps)], "array<double>")
+    figures = {
+        name: {
+            "value_count": F.count(to_column(name)),
+            "values": F.percentile_approx(to_column(name).cast("double"), levels, steps),
+        }
+        for name in columns
+    }
+    groups = df.withColumn("_tasks", F.floor(F.spark_partition_id() / TASKS_PER_SKETCH)).groupBy("_tasks")
+    sketches = materialize(stack_figures(groups, figures))
+
+    named = {f"share_{at}": share for at, share in enumerate(shares)}
+    found = quantiles_from_counts(_weighted_values(sketches, steps), ["column_name"], "value", named)
+    found = found.select("column_name", F.array(*named).alias("estimates"))
+    names = from_rows(df.sparkSession, [(name, 0) for name in columns], "column_name string, value_count bigint")
+    totals = names.union(sketches.drop("values")).groupBy("column_name").agg(F.sum("value_count").alias("value_count"))
+    return totals.join(F.broadcast(found), "column_name", "left")
+
+
+def _weighted_values(sketches: DataFrame, steps: int) -> DataFrame:
+    """Each ``value`` read off at even steps of rank, with the ``count`` of rows that lie within its steps."""
+    points = sketches.select("column_name", "value_count", F.posexplode("values").alias("step", "value"))
+    before, through = (F.ceil(F.col("value_count") * (F.col("step") + shift) / steps) for shift in (0, 1))
+    return points.groupBy("column_name", "value").agg(F.sum(through - before).alias("count")).where("count > 0")

@@ -6,7 +6,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
@@ -36,8 +36,10 @@ def stack_columns(
     return df.unpivot(list(keep), values, name, value)
 
 
-def stack_figures(df: DataFrame, figures: Mapping[str, Mapping[str, Column]], name: str = "column_name") -> DataFrame:
-    """Compute groups of like-named aggregates in one pass, and return one row per group."""
+def stack_figures(
+    df: DataFrame | GroupedData, figures: Mapping[str, Mapping[str, Column]], name: str = "column_name"
+) -> DataFrame:
+    """Compute sets of like-named aggregates in one pass: one row per set, for the table or each of its groups."""
     rows = [
         F.struct(F.lit(label).alias(name), *(aggregate.alias(field) for field, aggregate in group.items()))
         for label, group in figures.items()

@@ -36,7 +36,7 @@ def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def readings_approx_quartiles(spark: SparkSession, data_dir: str, rank_error: float = 0.001) -> DataFrame:
-    """The quartiles of each measurement to within a rank error, from one scan and without a sort."""
+    """The quartiles of each measurement to within a rank error, from one scan and without sorting the readings."""
     sketches = approximate_quantiles(_readings(spark, data_dir), [*FEATURES, LABEL], [*QUARTILES.values()], rank_error)
     rows = sketches.withColumn("quartile", F.explode(F.sequence(F.lit(1), F.lit(len(QUARTILES)))))
     estimate = F.try_element_at("estimates", "quartile").alias("estimate")

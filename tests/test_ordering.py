@@ -64,6 +64,16 @@ def test_exact_quantiles(table):
 
 def test_sketch_of_a_column_without_values(frame):
     assert rows(approximate_quantiles(frame("x int", [(None,)]), ["x"], [0.5])) == [("x", 0, None)]
+    assert rows(approximate_quantiles(frame("x int", []), ["x"], [0.5])) == [("x", 0, None)]
+
+
+def test_sketches_of_unequal_groups_of_tasks_keep_the_rank_error(spark, monkeypatch):
+    monkeypatch.setattr("tablemill.operators.quantiles.TASKS_PER_SKETCH", 3)
+    values, shares = [x for x in range(80_000) if x < 20_000 or x % 40 == 0], [0.0, 0.1, 0.5, 0.95, 1.0]
+    table = spark.range(80_000, numPartitions=16).where("id < 20000 OR id % 40 = 0")
+    [(_, count, estimates)] = rows(approximate_quantiles(table, ["id"], shares, rank_error=0.01))
+    assert count == len(values)
+    assert [values.index(estimate) / count for estimate in estimates] == pytest.approx(shares, abs=0.01)
 
 
 def test_top_rows_are_chosen_before_the_shuffle(table):

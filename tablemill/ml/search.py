@@ -14,13 +14,12 @@ from itertools import product
 from statistics import fmean
 from typing import Any
 
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablemill.features.transforms import Chain
 from tablemill.functions.hashing import SEED
-from tablemill.ml.metrics import classification_metrics, figures, regression_metrics
+from tablemill.ml.metrics import classification_metrics, figures, ranking_metrics, regression_metrics
 from tablemill.ml.training import TrainingSet
 from tablemill.sources.files import from_rows
 from tablemill.sources.versioned import utc_now
@@ -74,8 +73,9 @@ def _measure_classes(scored: DataFrame) -> Metrics:
 
 
 def _measure_ranking(scored: DataFrame) -> Metrics:
-    evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability", labelCol="actual", numBins=0)
-    return {"roc_area": evaluator.evaluate(scored)}
+    area = figures(ranking_metrics(scored, F.col("actual") == 1, "probability"), "roc_area")["roc_area"]
+    # Equal areas stay ties, in whatever order their parts were added.
+    return {"roc_area": area and round(area, 12)}
 
 
 LOWEST_RMSE = Goal("rmse", False, _measure_errors)

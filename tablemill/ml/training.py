@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import math
+import threading
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from typing import Any
 
 from pyspark.ml.functions import vector_to_array
@@ -13,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablemill.functions.hashing import SEED, key_hash
+from tablemill.ml.binned_fits import BinnedRows
 from tablemill.ml.design import FeatureEncoder
 from tablemill.ml.persistence import saveable
 from tablemill.workspace import materialize
@@ -23,6 +25,8 @@ MAX_ROWS_PER_TASK = 500_000
 # Up to so many tasks are used before any of them gets more than the least number of rows.
 _EARLY_TASKS = 32
 _SHALLOW_DEPTH = 5
+# From so many rows on, tree learners share one binned copy of them instead of each making its own.
+MIN_BINNED_ROWS = 100_000
 
 
 def training_tasks(rows: int) -> int:
@@ -82,6 +86,8 @@ class TrainingSet:
     row_count: int
     one_hot: bool
     log_target: bool = False
+    _binned: list[BinnedRows] = field(default_factory=list, init=False, repr=False, compare=False)
+    _lock: threading.Lock = field(default_factory=threading.Lock, init=False, repr=False, compare=False)
 
     @classmethod
     def build(
@@ -117,11 +123,26 @@ class TrainingSet:
         return [hashed % count == fold for fold in range(count)]
 
     def fit(self, estimator: Any, where: Column | None = None) -> TabularModel:
-        """Fit an estimator that reads ``features`` and ``label``, on all rows or on those meeting ``where``."""
+        """Fit an estimator that reads ``features`` and ``label``, on all rows or on those meeting ``where``.
+
+        From ``MIN_BINNED_ROWS`` rows on, common tree learners are fitted by ``BinnedRows``, with their settings but
+        with other random draws than MLlib's. Fits on the same rows then share their work.
+        """
         if isinstance(estimator, Params) and estimator.hasParam("maxBins"):
             estimator = self._suited_tree_learner(estimator)
-        fitted = estimator.fit(self.rows if where is None else self.rows.where(where))
-        return TabularModel(self.encoder, fitted, self.one_hot, self.log_target)
+        rows, fitted = self.rows if where is None else self.rows.where(where), None
+        if self.row_count >= MIN_BINNED_ROWS and not (self.one_hot and self.encoder.categories):
+            fitted = self._binned_rows(rows).fit(estimator)
+        return TabularModel(self.encoder, fitted or estimator.fit(rows), self.one_hot, self.log_target)
+
+    def _binned_rows(self, rows: DataFrame) -> BinnedRows:
+        with self._lock:
+            for binned in self._binned:
+                if binned.rows.sameSemantics(rows):
+                    return binned
+            categories = [len(values) + 1 for values in self.encoder.categories.values()]
+            self._binned.append(BinnedRows(rows, len(self.encoder.numbers), categories))
+            return self._binned[-1]
 
     def _suited_tree_learner(self, learner: Params) -> Params:
         # A tree needs a bin for each category and one for the unseen.

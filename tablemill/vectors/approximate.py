@@ -5,8 +5,8 @@ planes that they lie on, and take their first neighbours from those next to them
 each vector are then compared with each other. The passes go on until trial requests, checked against an exact
 search, reach the wanted recall; when progress stalls, every vector keeps more neighbours.
 
-A vector's work depends on how many neighbours it keeps and not on the size of the table. Nothing is sent to every
-task but the trial requests.
+A pass sends every vector to each of its neighbours, which is costly. A large table therefore takes its first
+neighbours from an inverted file (``cells``). They usually reach the recall by themselves, so that no pass is needed.
 """
 
 from __future__ import annotations
@@ -26,11 +26,14 @@ from tablemill.functions.hashing import SEED
 from tablemill.ml.blocks import in_all_tasks, map_vectors
 from tablemill.operators.joins import broadcast_if_small
 from tablemill.operators.ordering import number_rows, top_per_group
+from tablemill.vectors.cells import EDGES, neighbors_from_cells
 from tablemill.vectors.search import best_matches, directions, keyed_vectors, nearest_neighbors, unit_rows
 from tablemill.workspace import in_few_tasks, materialize
 
 log = logging.getLogger(__name__)
 
+# From so many vectors on, the first neighbours come from an inverted file.
+MIN_FILED_ROWS = 50_000
 # Each sorting compares a vector with those in its run of this many rows.
 RUN_ROWS = 256
 _SORTINGS = 4
@@ -39,7 +42,6 @@ _TRIAL_REQUESTS = 200
 _LEAST_PROGRESS = 0.15
 _MEMBERS_AT_ONCE = 50_000
 _DIGEST = ["digest", "second_digest"]
-_EDGES = "query_id bigint, neighbor_id bigint, similarity double"
 
 
 @dataclass(frozen=True)
@@ -87,8 +89,12 @@ def neighbor_graph(
     bars = F.broadcast(materialize(exact.agg((F.min("similarity") - 2e-9).alias("bar"))))
     wanted = min(count, _TRIAL_REQUESTS) * min(k, count - 1)
 
-    proposed, reached, comparisons = _from_sorted_runs(vectors, count, width, draws), 0.0, _SORTINGS * RUN_ROWS
-    proposed = (proposed.union(known) if known else proposed).withColumn("is_new", F.lit(True))
+    if count >= MIN_FILED_ROWS:
+        # The aim is set higher, so that chance in the trial requests does not call for a pass.
+        proposed, comparisons = neighbors_from_cells(vectors, count, k, (1 + recall) / 2, seed)
+    else:
+        proposed, comparisons = _from_sorted_runs(vectors, count, width, draws), _SORTINGS * RUN_ROWS
+    proposed, reached = (proposed.union(known) if known else proposed).withColumn("is_new", F.lit(True)), 0.0
     while True:
         distinct = proposed.groupBy("query_id", "neighbor_id")
         distinct = distinct.agg(F.max("similarity").alias("similarity"), F.bool_and("is_new").alias("is_new"))
@@ -125,7 +131,7 @@ def _from_sorted_runs(vectors: DataFrame, count: int, width: int, draws: np.rand
     codes = vectors.select("id", F.posexplode(map_vectors("vector", sides, "array<bigint>")).alias("sorting", "code"))
     ranked = number_rows(materialize(codes), ["sorting", "code", "id"], "rank", start=0)
     runs = ranked.select("id", "sorting", F.floor(F.col("rank") % count / RUN_ROWS).alias("run")).join(vectors, "id")
-    return in_all_tasks(runs, "sorting", "run").applyInArrow(match, _EDGES)
+    return in_all_tasks(runs, "sorting", "run").applyInArrow(match, EDGES)
 
 
 def _neighbourhoods(edges: DataFrame, width: int) -> DataFrame:
@@ -154,7 +160,7 @@ def _among_neighbours(vectors: DataFrame, edges: DataFrame, members: DataFrame,
         columns = [ids[number[one[first]]], ids[number[other[first]]], similarity[first]]
         return pa.table(columns, ["query_id", "neighbor_id", "similarity"])
 
-    return in_all_tasks(members, "batch").applyInArrow(compare, _EDGES)
+    return in_all_tasks(members, "batch").applyInArrow(compare, EDGES)
 
 
 def _improvements(rows: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:

@@ -74,6 +74,30 @@ def test_a_vector_meets_only_a_small_part_of_a_large_table(frame):
     assert (checked.similarity >= third_after_itself[checked.query_id] - 1e-8).mean() >= 0.85
 
 
+def test_a_large_table_reaches_its_recall_without_a_pass_of_descent(frame, monkeypatch, as_if_large):
+    monkeypatch.setattr("tablemill.vectors.approximate.MIN_FILED_ROWS", 1_000)
+    monkeypatch.setattr("tablemill.vectors.cells._GROUP_ROWS", 300)
+    monkeypatch.delattr("tablemill.vectors.approximate._among_neighbours")
+    vectors = np.random.default_rng(0).normal(size=(3_000, 12))
+    vectors[2_500:2_900] = vectors[1] + vectors[2_500:2_900] * 1e-7
+    vectors[2_900:] = vectors[0]
+    unusable = [(3_000, None), (3_001, [0.0] * 12), (3_002, [float("nan")] * 12)]
+    found = approximate_neighbors(frame(VECTORS, [*enumerate(vectors.tolist()), *unusable]), "id", "v", k=5).toPandas()
+    similarity = cosines(vectors)
+    assert len(found.drop_duplicates(["query_id", "neighbor_id"])) == len(found) == 5 * len(vectors)
+    np.testing.assert_allclose(found.similarity, similarity[found.query_id, found.neighbor_id], atol=1e-8)
+    is_hit = found.similarity >= np.sort(similarity, axis=1)[found.query_id, -5] - 1e-8
+    assert is_hit[found.query_id >= 2_500].all() and is_hit[found.query_id < 2_500].mean() >= 0.93
+
+
+def test_descent_makes_up_for_cells_that_fall_short(frame, monkeypatch):
+    monkeypatch.setattr("tablemill.vectors.approximate.MIN_FILED_ROWS", 100)
+    monkeypatch.setattr("tablemill.vectors.cells.MAX_VISITS", 2)
+    vectors = np.random.default_rng(0).normal(size=(600, 16))
+    found = approximate_neighbors(frame(VECTORS, list(enumerate(vectors.tolist()))), "id", "v", k=5).toPandas()
+    assert (found.similarity >= np.sort(cosines(vectors), axis=1)[found.query_id, -5] - 1e-8).sum() >= 0.9 * 5 * 600
+
+
 @pytest.mark.parametrize("count", [0, 1, 3])
 def test_few_vectors_all_find_each_other(frame, count):
     df = frame(VECTORS, [(number, [1, number]) for number in range(count)])

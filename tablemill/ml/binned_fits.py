@@ -13,8 +13,9 @@ from pyspark.ml.param import Params
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from tablemill.ml.binning import Binning
+from tablemill.ml.binning import BinCounts, Binning
 from tablemill.ml.ensembles import Growth, Tree, TreeEnsemble, fits_in_a_task, gain_shares, store_blocks
+from tablemill.ml.trees import TreeClassifier
 
 _TREE_PARAMS = {"maxDepth", "maxBins", "minInstancesPerNode", "featureSubsetStrategy", "seed", "cacheNodeIds"}
 _FEATURES_TRIED = {"all": float, "sqrt": math.sqrt, "log2": math.log2, "onethird": lambda features: features / 3}
@@ -35,6 +36,8 @@ class BinnedRows:
         """The model that ``estimator`` describes, or None if it is of a kind that has to be fitted on the rows."""
         if type(estimator) is RandomForestClassifier and self._suits(estimator, "numTrees"):
             return self._forest(estimator, is_classifier=True) if self._census().has_two_classes else None
+        if type(estimator) is TreeClassifier and not self._categories and 2 * estimator.min_leaf <= self._census().rows:
+            return estimator.fit_counts(self._counts(estimator.max_bins))
         return None
 
     def _suits(self, learner: Params, *own_params: str) -> bool:
@@ -69,6 +72,9 @@ class BinnedRows:
     def _blocks(self, bins: int) -> RDD:
         return self._once(("blocks", bins), lambda: store_blocks(self.rows, self._census().rows, self._binning(bins)))
 
+    def _counts(self, bins: int) -> BinCounts:
+        return self._once(("counts", bins), lambda: BinCounts.of(self.rows, self._binning(bins)))
+
     def _growth(self, learner: Params, usual_features: str, bootstrap: bool) -> Growth:
         binning = self._binning(learner.getMaxBins())
         tried = _FEATURES_TRIED.get(learner.getFeatureSubsetStrategy(), _FEATURES_TRIED[usual_features])

@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.functions import vector_to_array
+import pyarrow as pa
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablemill.functions.hashing import SEED
 from tablemill.ml.blocks import as_matrix
 from tablemill.ml.persistence import saveable
+from tablemill.workspace import materialize
 
 # Cuts are placed by about so many rows, where MLlib takes 10,000. The trees themselves are fitted on all rows.
 CUT_ROWS = 50_000
@@ -57,6 +59,34 @@ class Binning:
         return codes
 
 
+@dataclass(frozen=True)
+class BinCounts:
+    """A ``table`` of the ``distinct`` combinations of bins (``features``) and ``label`` in so many ``rows``.
+
+    Each has its ``count``. With few features the table stops growing, however many rows there are.
+    """
+
+    binning: Binning
+    table: DataFrame
+    distinct: int
+    rows: int
+
+    @classmethod
+    def of(cls, rows: DataFrame, binning: Binning) -> BinCounts:
+        names = [f"bin_{at}" for at in range(len(binning.sizes))]
+
+        def to_bins(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in filter(len, batches):
+                codes = binning.codes(require_finite(as_matrix(batch["values"])))
+                yield pa.record_batch([*codes.astype(np.int32), batch["label"]], [*names, "label"])
+
+        schema = ", ".join([*(f"{name} int" for name in names), "label double"])
+        counts = rows.select(feature_values(), "label").mapInArrow(to_bins, schema).groupBy(*names, "label").count()
+        features = array_to_vector(F.array(*names).cast("array<double>")).alias("features")
+        table = materialize(counts.select(features, "label", "count"))
+        return cls(binning, table, *table.agg(F.count("*"), F.sum("count")).first())
+
+
 def _even_cuts(column: np.ndarray, bins: int) -> np.ndarray:
     values, counts = np.unique(column, return_counts=True)
     gaps = (values[:-1] + values[1:]) / 2

@@ -6,9 +6,10 @@ leaves that keep their own class shares.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
-from typing import Literal
+from dataclasses import dataclass, replace
+from typing import Any, Literal
 
 import numpy as np
 from pyspark.ml.classification import DecisionTreeClassifier
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tablemill.functions.columns import constant
 from tablemill.functions.hashing import SEED
+from tablemill.ml.binning import BinCounts
 from tablemill.ml.blocks import map_vectors
 from tablemill.ml.persistence import saveable
 from tablemill.sources import storage
@@ -33,7 +35,7 @@ _INLINED_NODES = 63
 _LEAF = -1
 # The fields of MLlib's saved node table that are needed here.
 _SAVED_NODES = (
-    "id int, rawCount bigint, impurityStats array<double>, gain double, leftChild int, rightChild int, "
+    "id int, impurityStats array<double>, gain double, leftChild int, rightChild int, "
     "split struct<featureIndex: int, leftCategoriesOrThreshold: array<double>, numCategories: int>"
 )
 
@@ -126,9 +128,24 @@ class TreeClassifier:
     seed: int = SEED
 
     def fit(self, df: DataFrame) -> TreeClassifierModel:
+        return self._grow(df, minInstancesPerNode=self.min_leaf, maxBins=self.max_bins)
+
+    def fit_counts(self, counts: BinCounts) -> TreeClassifierModel:
+        """The tree of the counted rows. It cannot tell rows in the same bins apart, so one weighted row serves all."""
+        tree = self._grow(
+            counts.table,
+            weightCol="count",
+            minWeightFractionPerNode=(self.min_leaf - 0.5) / counts.rows,
+            # MLlib looks for cuts in as many rows as the square of this, and has to see every bin.
+            maxBins=max(self.max_bins, math.isqrt(counts.distinct) + 1),
+        )
+        cuts, splits = counts.binning.cuts, zip(tree.feature, tree.threshold)
+        return replace(tree, threshold=[0.0 if at == _LEAF else float(cuts[at][int(cut)]) for at, cut in splits])
+
+    def _grow(self, df: DataFrame, **limits: Any) -> TreeClassifierModel:
         if self.max_depth > MAX_DEPTH:
             raise ValueError(f"Spark grows trees to a depth of {MAX_DEPTH} at most, not {self.max_depth}")
-        limits = {"maxDepth": self.max_depth, "minInstancesPerNode": self.min_leaf, "maxBins": self.max_bins}
+        limits["maxDepth"] = self.max_depth
         if self.criterion == "gini":
             # On 0/1 labels variance is half the Gini impurity, so the regressor makes the same splits. Unlike
             # the classifier it does not merge sibling leaves that merely agree on the majority.
@@ -149,10 +166,11 @@ class TreeClassifier:
         tree = TreeClassifierModel([], [], [], [], [], [0.0] * features)
         queue = [(saved[0], 0)]
         for node, depth in queue:
-            rows, split = node["rawCount"], node["split"]
+            statistics, split = node["impurityStats"], node["split"]
+            rows = statistics[0] if self.criterion == "gini" else sum(statistics)
             is_split = node["leftChild"] != _LEAF and rows >= self.min_split
             # Both learners keep the number of rows with label 1, if any, as a node's second statistic.
-            tree.share.append(sum(node["impurityStats"][1:2]) / rows)
+            tree.share.append(sum(statistics[1:2]) / rows)
             tree.depth.append(depth)
             tree.feature.append(split["featureIndex"] if is_split else _LEAF)
             tree.threshold.append(split["leftCategoriesOrThreshold"][0] if is_split else 0.0)

@@ -9,6 +9,7 @@ from tablemill.ml.ensembles import Growth, TreeEnsemble
 from tablemill.ml.persistence import load_model, save_model
 from tablemill.ml.search import HIGHEST_ROC_AREA, grid, tune
 from tablemill.ml.training import TrainingSet
+from tablemill.ml.trees import TreeClassifier
 from tests.support import roc_area
 
 FEATURES = ["x", "z", "constant", "kind"]
@@ -89,3 +90,13 @@ def test_other_settings_and_more_classes_stay_with_mllib(df, start_binning):
     for label, forest in [("z", _class_forest(1, 2)), ("high", _class_forest(1, 2).setImpurity("entropy"))]:
         model = TrainingSet.build(df, "key", ["x"], label).fit(forest)
         assert isinstance(model.fitted, RandomForestClassificationModel)
+
+
+@pytest.mark.parametrize("criterion", ["gini", "entropy"])
+def test_a_tree_from_counts_equals_the_tree_from_rows(df, start_binning, monkeypatch, criterion):
+    training = TrainingSet.build(df, "key", ["x", "z", "constant"], "high")
+    tree = TreeClassifier(8, criterion, min_split=30, min_leaf=7)
+    plain = training.fit(tree).fitted
+    start_binning()
+    monkeypatch.delattr(TreeClassifier, "fit")
+    assert training.fit(tree).fitted == plain and len(plain.left) > 50

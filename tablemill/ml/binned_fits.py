@@ -10,6 +10,7 @@ from typing import Any
 from pyspark import RDD
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.param import Params
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -36,6 +37,8 @@ class BinnedRows:
         """The model that ``estimator`` describes, or None if it is of a kind that has to be fitted on the rows."""
         if type(estimator) is RandomForestClassifier and self._suits(estimator, "numTrees"):
             return self._forest(estimator, is_classifier=True) if self._census().has_two_classes else None
+        if type(estimator) is RandomForestRegressor and self._suits(estimator, "numTrees"):
+            return self._forest(estimator, is_classifier=False)
         if type(estimator) is TreeClassifier and not self._categories and 2 * estimator.min_leaf <= self._census().rows:
             return estimator.fit_counts(self._counts(estimator.max_bins))
         return None

@@ -4,6 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+from pyspark.ml.regression import RandomForestRegressor
 
 from tablemill.ml.ensembles import Growth, TreeEnsemble
 from tablemill.ml.persistence import load_model, save_model
@@ -100,3 +101,15 @@ def test_a_tree_from_counts_equals_the_tree_from_rows(df, start_binning, monkeyp
     start_binning()
     monkeypatch.delattr(TreeClassifier, "fit")
     assert training.fit(tree).fitted == plain and len(plain.left) > 50
+
+
+@pytest.mark.parametrize("tried", ["all", "log2"])
+def test_a_binned_regression_forest_is_as_good_as_mllibs(df, start_binning, tried):
+    training, test = TrainingSet.build(df.where("key < 2000"), "key", FEATURES, "y"), df.where("key >= 2000")
+    forest = RandomForestRegressor(maxDepth=6, numTrees=60, featureSubsetStrategy=tried, minInstancesPerNode=5, seed=1)
+    plain = training.fit(forest)
+    start_binning()
+    binned = training.fit(forest)
+    assert isinstance(binned.fitted, TreeEnsemble)
+    ours, theirs = (_scores(model, test).eval("(prediction - y) ** 2").mean() for model in (binned, plain))
+    assert ours == pytest.approx(theirs, rel=0.05)

@@ -10,11 +10,12 @@ from typing import Any
 from pyspark import RDD
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.param import Params
-from pyspark.ml.regression import RandomForestRegressor
+from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tablemill.ml.binning import BinCounts, Binning
+from tablemill.ml.boosting import boost
 from tablemill.ml.ensembles import Growth, Tree, TreeEnsemble, fits_in_a_task, gain_shares, store_blocks
 from tablemill.ml.trees import TreeClassifier
 
@@ -39,6 +40,9 @@ class BinnedRows:
             return self._forest(estimator, is_classifier=True) if self._census().has_two_classes else None
         if type(estimator) is RandomForestRegressor and self._suits(estimator, "numTrees"):
             return self._forest(estimator, is_classifier=False)
+        if type(estimator) is GBTRegressor and self._suits(estimator, "maxIter", "stepSize"):
+            blocks, growth = self._blocks(estimator.getMaxBins()), self._growth(estimator, "all", bootstrap=False)
+            return boost(blocks, growth, estimator.getMaxIter(), estimator.getMaxDepth(), estimator.getStepSize())
         if type(estimator) is TreeClassifier and not self._categories and 2 * estimator.min_leaf <= self._census().rows:
             return estimator.fit_counts(self._counts(estimator.max_bins))
         return None

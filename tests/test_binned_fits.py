@@ -4,7 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.ml.regression import RandomForestRegressor
+from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 
 from tablemill.ml.ensembles import Growth, TreeEnsemble
 from tablemill.ml.persistence import load_model, save_model
@@ -113,3 +113,14 @@ def test_a_binned_regression_forest_is_as_good_as_mllibs(df, start_binning, trie
     assert isinstance(binned.fitted, TreeEnsemble)
     ours, theirs = (_scores(model, test).eval("(prediction - y) ** 2").mean() for model in (binned, plain))
     assert ours == pytest.approx(theirs, rel=0.05)
+
+
+def test_binned_boosting_equals_mllibs(df, start_binning, monkeypatch):
+    training = TrainingSet.build(df, "key", FEATURES, "y")
+    booster = GBTRegressor(maxIter=10, maxDepth=3, stepSize=0.1, minInstancesPerNode=20)
+    plain = training.fit(booster)
+    start_binning()
+    monkeypatch.setattr("tablemill.ml.boosting._TREES_PER_CHECKPOINT", 8)
+    binned = training.fit(booster)
+    assert isinstance(binned.fitted, TreeEnsemble)
+    np.testing.assert_allclose(_scores(binned, df).prediction, _scores(plain, df).prediction, atol=1e-9)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tablemill.functions.columns import all_present, constant, total
 from tablemill.functions.shares import least_count, reaches_share
-from tablemill.operators.joins import broadcast_if_small
+from tablemill.operators.joins import broadcast_cutoff, broadcast_if_small
 from tablemill.workspace import all_tasks, materialize, spread
 
 # Short baskets list all their subsets in one pass, while that makes at most FAN_OUT rows per item bought
@@ -34,7 +34,7 @@ _SPLIT_ITEMS = 12
 class Itemsets:
     """Frequent sets (``items``, sorted) with the number of ``baskets`` holding each, out of ``basket_count``.
 
-    No set has more than ``max_size`` items.
+    No set has more than ``max_size`` items, and every subset of a set is among them too.
     """
 
     counts: DataFrame
@@ -182,26 +182,48 @@ def _splits(counts: DataFrame, max_size: int, single_consequent: bool) -> DataFr
     return sets.where(F.col("_mask").between(1, subsets(size) - 2))
 
 
-def association_rules(itemsets: Itemsets, min_confidence: float, single_consequent: bool = False) -> DataFrame:
-    """Every split of a frequent set into ``antecedent`` and ``consequent`` with enough confidence.
+def _confident_splits(itemsets: Itemsets, min_confidence: float, single_consequent: bool) -> DataFrame:
+    """The splits with enough confidence, with the ``_antecedent_baskets`` and ``_consequent_baskets`` of their sides.
 
-    Returns both sides as sorted arrays with ``baskets``, ``support``, ``confidence``, ``lift``, ``leverage``
-    and ``conviction``, which is null for a rule without exceptions.
+    Splits far outnumber sets, and mostly ask for the counts of the commonest sets. As many of those as fit are
+    broadcast, and a split is only shuffled if they do not settle it.
     """
     counts = materialize(itemsets.counts)
-    lookup = broadcast_if_small(counts)
+    cutoff = broadcast_cutoff(counts, "baskets")
+    common = broadcast_if_small(counts.where(F.col("baskets") > cutoff))
 
     def side(chosen: int) -> Column:
         return F.filter("items", lambda _, at: F.bit_get("_mask", at) == chosen)
 
-    rules = (
-        _splits(counts, itemsets.max_size, single_consequent)
-        .withColumn("antecedent", side(1))
-        .join(lookup.toDF("antecedent", "_antecedent_baskets"), "antecedent")
-        .where(reaches_share("baskets", "_antecedent_baskets", min_confidence))
-        .withColumn("consequent", side(0))
-        .join(lookup.toDF("consequent", "_consequent_baskets"), "consequent")
-    )
+    def splits_of(sets: Column) -> DataFrame:
+        return _splits(counts.where(sets), itemsets.max_size, single_consequent).withColumn("antecedent", side(1))
+
+    def confident(splits: DataFrame, lookup: DataFrame) -> DataFrame:
+        return (
+            splits.join(lookup.toDF("antecedent", "_antecedent_baskets"), "antecedent", "left")
+            .fillna({"_antecedent_baskets": cutoff})
+            .where(reaches_share("baskets", "_antecedent_baskets", min_confidence))
+            .withColumn("consequent", side(0))
+            .join(lookup.toDF("consequent", "_consequent_baskets"), "consequent", "left")
+            .fillna({"_consequent_baskets": cutoff})
+        )
+
+    # A side is never rarer than its set. If the set reaches the cutoff, a side that is not above it is exactly on it.
+    rules = confident(splits_of(F.col("baskets") >= cutoff), common)
+    if cutoff <= 1:
+        return rules
+    too_weak = (F.col("antecedent") == F.col("_common")) & ~reaches_share("baskets", "_common_baskets", min_confidence)
+    unsettled = splits_of(F.col("baskets") < cutoff).join(common.toDF("_common", "_common_baskets"), too_weak, "anti")
+    return rules.unionByName(confident(unsettled, counts.hint("merge")))
+
+
+def association_rules(itemsets: Itemsets, min_confidence: float, single_consequent: bool = False) -> DataFrame:
+    """Every split of a frequent set into ``antecedent`` and ``consequent`` with enough confidence.
+
+    Returns both sides as sorted arrays with ``baskets``, ``support``, ``confidence``, ``lift``, ``leverage``
+    and ``conviction``, which is null for a rule without exceptions.
+    """
+    rules = _confident_splits(itemsets, min_confidence, single_consequent)
     support, expected = itemsets.share("baskets"), itemsets.share("_consequent_baskets")
     confidence = F.col("baskets") / F.col("_antecedent_baskets")
     return rules.select(

@@ -35,6 +35,21 @@ def fits_broadcast(df: DataFrame) -> bool:
     return df.agg(total(row_bytes)).first()[0] <= BROADCAST_BYTES
 
 
+def broadcast_cutoff(df: DataFrame, count: str) -> int:
+    """A value such that the rows with a higher ``count`` fit a broadcast, however large ``df`` is; 0 if all rows do.
+
+    The counts must be positive. They are measured by powers of two, so at most 64 rows are collected.
+    """
+    row_bytes = F.octet_length(F.struct("*").cast("string")) + 8 * len(df.columns) + _ROW_OVERHEAD_BYTES
+    bands = df.groupBy(F.floor(F.log2(count))).agg(F.max(count), F.sum(row_bytes))
+    room = BROADCAST_BYTES
+    for _, highest, size in sorted(bands.collect(), reverse=True):
+        room -= size
+        if room < 0:
+            return highest
+    return 0
+
+
 def broadcast_if_small(df: DataFrame) -> DataFrame:
     """Mark a join side for broadcast if it is measured to be small, and else for a sort-merge join.
 

@@ -39,6 +39,15 @@ def test_basket_jobs_return_nothing_without_usable_lines(spark, tables):
         assert job(spark, data_dir).isEmpty()
 
 
+def test_window_rules_ignore_repeated_and_incomplete_lines(spark, tables, as_if_large):
+    day = date(2024, 1, 1)
+    lines = [(1, day, 1, 1), (1, day, 2, None), (2, day, 1, 1), (3, day, 1, 1), (4, day, 3, 1), (4, day, 4, -1)]
+    incomplete = [(None, day, 1, 1), (2, None, 2, 1), (5, day, None, 1)]
+    rules = purchases.window_basket_rules(spark, tables(purchases=(PURCHASES, 2 * lines + incomplete)))
+    expected = [("2", "1", 1, 4 / 3), ("3", "4", 1, 4.0), ("4", "3", 1, 4.0)]
+    assert_rows(rules.select("antecedent", "consequent", "baskets", "lift"), expected)
+
+
 def test_business_units_are_read_from_their_partitions(spark, tables):
     data_dir = tables(
         purchases=(PURCHASES, [(1, None, 1, 2), (None, None, 1, None), (1, None, 2, 5), (1, None, None, 7)]),

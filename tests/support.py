@@ -61,6 +61,22 @@ def plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_rows(df: DataFrame) -> int:
+    """Run ``df`` and count the rows that its plan writes to shuffles."""
+
+    def below(node) -> int:
+        name, children = node.nodeName(), node.children()
+        if name == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        if name.endswith("QueryStage"):
+            return below(node.plan())
+        own = node.metrics().apply("shuffleRecordsWritten").value() if name == "Exchange" else 0
+        return own + sum(below(children.apply(at)) for at in range(children.size()))
+
+    df.collect()
+    return below(df._jdf.queryExecution().executedPlan())
+
+
 def roc_area(is_positive, scores) -> float:
     is_positive, ranks = np.asarray(is_positive, dtype=bool), pd.Series(np.asarray(scores)).rank().to_numpy()
     positives = is_positive.sum()

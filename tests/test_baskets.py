@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from tablemill.operators import itemsets
 from tablemill.operators.baskets import collect_baskets, forward_baskets
 from tablemill.operators.itemsets import association_rules, frequent_itemsets, label_rules
+from tablemill.operators.joins import broadcast_cutoff, fits_broadcast
 from tablemill.sources.files import from_rows
-from tests.support import assert_rows, rows
+from tests.support import assert_rows, rows, shuffled_rows
 
 
 @pytest.mark.parametrize(
@@ -79,6 +80,38 @@ def test_rule_measures(spark):
     assert_rows(rules, [([1], [2], 2, 0.5, 2 / 3, 4 / 3, 0.125, 1.5), ([2], [1], 2, 0.5, 1.0, 4 / 3, 0.125, None)])
 
 
+@pytest.mark.parametrize("single_consequent", [False, True])
+@pytest.mark.parametrize("room", [0, 500, 1500, 2500])
+def test_rules_do_not_depend_on_how_many_sets_are_broadcast(spark, monkeypatch, as_if_large, room, single_consequent):
+    monkeypatch.setattr("tablemill.operators.joins.BROADCAST_BYTES", room)
+    baskets = [{1}] * 9 + [{2, 3}] * 4 + [{1, 2, 4}] * 3 + [{2, 3, 5, 6}] * 2 + [{1, 3, 5, 7, 8}, {4, 9}, {4}, set()]
+    counts = Counter(subset for basket in baskets for subset in _subsets(basket))
+    expected = [
+        (list(left), right, count, count / counts[left], count * len(baskets) / counts[left] / counts[tuple(right)])
+        for items, count in counts.items()
+        for left in _subsets(items)[:-1]
+        for right in [sorted(set(items) - set(left))]
+        if 5 * count >= 2 * counts[left] and (len(right) == 1 or not single_consequent)
+    ]
+    rules = association_rules(_mine(spark, baskets, 0.0), 0.4, single_consequent)
+    assert_rows(rules.select("antecedent", "consequent", "baskets", "confidence", "lift"), expected)
+
+
+def test_most_splits_are_not_shuffled_when_the_sets_outgrow_a_broadcast(spark, monkeypatch, as_if_large):
+    monkeypatch.setattr("tablemill.operators.joins.BROADCAST_BYTES", 12_000)
+    mined = _mine(spark, combinations(range(10), 5), 0.0)
+    assert not fits_broadcast(mined.counts)
+    splits = sum(2 ** len(items) - 2 for items, _ in rows(mined.counts))
+    assert shuffled_rows(association_rules(mined, 0.4)) < splits / 3
+
+
+def test_the_rows_above_the_cutoff_fit_a_broadcast_at_any_size(spark, monkeypatch):
+    monkeypatch.setattr("tablemill.operators.joins.BROADCAST_BYTES", 1000)
+    for size, cutoff in [(0, 0), (10, 0), (40, 31), (5000, 5000)]:
+        assert broadcast_cutoff(spark.range(1, size + 1), "id") == cutoff
+        assert fits_broadcast(spark.range(cutoff + 1, size + 1))
+
+
 def test_rules_keep_items_without_a_label(frame):
     rules = frame("antecedent array<int>, consequent array<int>", [([1, 2, 3], [4])])
     labelled = label_rules(rules, frame("item int, label string", [(3, "a"), (1, "z"), (4, None)]))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tablemill.functions.columns import all_present, constant, total
 from tablemill.functions.shares import least_count, reaches_share
-from tablemill.operators.joins import broadcast_cutoff, broadcast_if_small
+from tablemill.operators.joins import broadcast_cutoff, broadcast_if_small, fits_broadcast
 from tablemill.workspace import all_tasks, materialize, spread
 
 # Short baskets list all their subsets in one pass, while that makes at most FAN_OUT rows per item bought
@@ -70,11 +70,22 @@ def frequent_itemsets(
             raise ValueError(f"all subsets of a basket of {row.length} items are frequent; raise the support")
 
     short = _longest_to_list(lengths, max_size, fan_out)
-    weighted = spread(weighted)
-    counts = _add_counts(_all_subsets(weighted.where(F.size("items") <= short), short, max_size))
-    if longest > short:
-        counts = _grow_long_baskets(weighted.where(F.size("items") > short), materialize(counts), needed, max_size)
-    return Itemsets(counts.where(F.col("baskets") >= needed), basket_count, max_size)
+    listed, growing = weighted.where(F.size("items") <= short), _empty_starts(weighted.where(F.size("items") > short))
+
+    def frequent(short_baskets: DataFrame, sizes: range, pairs: DataFrame | None = None) -> DataFrame:
+        nonlocal growing
+        counts = _add_counts(_all_subsets(short_baskets, short, sizes, pairs))
+        if longest > short:
+            counts, growing = _grow_long_baskets(growing, materialize(counts), needed, sizes, max_size)
+        return counts.where(F.col("baskets") >= needed)
+
+    all_sizes = range(1, max_size + 1)
+    if needed == 1 or min(short, max_size) <= 2:
+        return Itemsets(frequent(spread(listed), all_sizes), basket_count, max_size)
+    # Items and pairs are cheap to count, and the rare pairs rule out most larger sets before those are shuffled.
+    small = materialize(frequent(listed, all_sizes[:2]))
+    larger = frequent(spread(listed), all_sizes[2:], pairs=small.where(F.size("items") == 2))
+    return Itemsets(small.union(larger), basket_count, max_size)
 
 
 def item_support(lines: DataFrame, basket: str, item: str, min_support: float = 0.0) -> DataFrame:
@@ -108,29 +119,53 @@ def _add_counts(*parts: DataFrame) -> DataFrame:
     return rows.groupBy("items").agg(F.sum("baskets").alias("baskets"))
 
 
-def _all_subsets(baskets: DataFrame, longest: int, max_size: int) -> DataFrame:
-    """Each basket's subsets of up to ``max_size`` items, picked by a fixed table of position lists."""
-    max_size = min(max_size, longest)
+def _all_subsets(baskets: DataFrame, longest: int, sizes: range, pairs: DataFrame | None) -> DataFrame:
+    """Each basket's subsets of the given sizes, picked by a fixed table of position lists.
+
+    Given the frequent ``pairs``, subsets that hold any other pair may be left out.
+    """
+    max_size = min(sizes[-1], longest)
     # Ordered by last position, the picks of a shorter basket are the start of the table.
-    picks = sorted((pick for size in range(max_size) for pick in combinations(range(longest), size + 1)), key=max)
-    usable = constant([_subset_count(size, max_size) for size in range(longest + 1)], "array<int>")
+    picks = sorted((pick for size in sizes for pick in combinations(range(longest), size)), key=max)
+    usable = constant([sum(math.comb(length, size) for size in sizes) for length in range(longest + 1)], "array<int>")
     number = F.explode(F.sequence(F.lit(1), F.get(usable, F.size("items"))))
-    picked = baskets.where(F.size("items") > 0).select("items", "baskets", number.alias("_number"))
+    picked = baskets.where(F.size("items") >= sizes[0]).select("items", "baskets", number.alias("_number"))
     picked = picked.withColumn("_pick", F.element_at(constant(picks, "array<array<int>>"), F.col("_number")))
+    if pairs is not None and fits_broadcast(pairs):
+        picked = _without_rare_pairs(picked, pairs)
     padded = F.array(*(F.get("items", F.get("_pick", at)) for at in range(max_size)))
     return picked.select(F.slice(padded, 1, F.size("_pick")).alias("items"), "baskets")
 
 
-def _grow_long_baskets(baskets: DataFrame, short_counts: DataFrame, needed: int, max_size: int) -> DataFrame:
-    """Add the long baskets to ``short_counts``, extending only sets that are frequent over all baskets.
+def _without_rare_pairs(picked: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The picks whose first two, last two and outer two items are all among the frequent ``pairs``.
+
+    Pairs are compared by hash. A collision only lets a rare set through, to be dropped once it is counted.
+    """
+    hashes = F.broadcast(pairs.select(F.xxhash64(F.get("items", 0), F.get("items", 1)).alias("_pair")))
+    for places in ((1, 2), (-2, -1), (1, -1)):
+        pair = F.xxhash64(*(F.get("items", F.element_at("_pick", place)) for place in places))
+        picked = picked.join(hashes, pair == F.col("_pair"), "left_semi")
+    return picked
+
+
+def _empty_starts(baskets: DataFrame) -> DataFrame:
+    return baskets.select(F.slice("items", 1, 0).alias("_start"), F.col("items").alias("_rest"), "baskets")
+
+
+def _grow_long_baskets(
+    growing: DataFrame, short_counts: DataFrame, needed: int, sizes: range, max_size: int
+) -> tuple[DataFrame, DataFrame]:
+    """Add the long baskets' sets of some sizes to ``short_counts``, extending only those frequent over all baskets.
 
     Every start of a frequent set is frequent, so frequent sets get their full count. Others may be
     undercounted, which leaves them infrequent.
+
+    A row of ``growing`` is a frequent start of a set, with the later items of its basket that may still extend it.
+    Returns the counts, and the starts from which the next size grows.
     """
-    # A row is a frequent start of a set, with the later items of its basket that may still extend it.
-    growing = baskets.select(F.slice("items", 1, 0).alias("_start"), F.col("items").alias("_rest"), "baskets")
     levels = []
-    for size in range(1, max_size + 1):
+    for size in sizes:
         growing = materialize(growing.withColumn("_row", F.monotonically_increasing_id()))
         if growing.isEmpty():
             break
@@ -142,7 +177,7 @@ def _grow_long_baskets(baskets: DataFrame, short_counts: DataFrame, needed: int,
         everywhere = _add_counts(levels[-1], short_counts.where(F.size("items") == size))
         frequent = materialize(everywhere.where(F.col("baskets") >= needed).select("items"))
         growing = _next_starts(extended.join(broadcast_if_small(frequent), "items", "left_semi"))
-    return _add_counts(short_counts, *levels)
+    return _add_counts(short_counts, *levels), growing
 
 
 def _next_starts(frequent: DataFrame) -> DataFrame:

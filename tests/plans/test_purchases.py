@@ -48,6 +48,15 @@ def test_window_rules_ignore_repeated_and_incomplete_lines(spark, tables, as_if_
     assert_rows(rules.select("antecedent", "consequent", "baskets", "lift"), expected)
 
 
+def test_cross_sell_ignores_repeated_and_incomplete_lines(spark, tables):
+    bought = {1: [1, 2, 3], 2: [1, 2, 3, 8], 3: [1, 2], 4: [1, None], 5: [9], 6: [None], None: [1, 9]}
+    lines = [(customer, None, product, None) for customer, products in bought.items() for product in products]
+    products = ("pk_producto bigint, nombre_producto string", [(2, "two")])
+    offers = purchases.customer_cross_sell(spark, tables(purchases=(PURCHASES, 2 * lines), products=products), 0.4)
+    assert_rows(offers, [(3, 3, 1, 2 / 3, 3, None), (4, 2, 1, 0.75, 1, "two"), (4, 3, 2, 0.5, 1, None)])
+    assert purchases.customer_cross_sell(spark, tables(purchases=(PURCHASES, []))).isEmpty()
+
+
 def test_business_units_are_read_from_their_partitions(spark, tables):
     data_dir = tables(
         purchases=(PURCHASES, [(1, None, 1, 2), (None, None, 1, None), (1, None, 2, 5), (1, None, None, 7)]),

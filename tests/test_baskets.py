@@ -69,6 +69,23 @@ def test_a_basket_with_everything_is_counted_without_listing_its_subsets(spark):
     assert_rows(itemsets.counts, [(list(items), 3 + (items == (1,))) for items in _subsets({1, 2, 3})])
 
 
+@pytest.mark.parametrize(("fan_out", "room"), [(16, 10_000), (16, 0), (1, 10_000)])
+def test_counting_pairs_first_loses_no_set(spark, monkeypatch, fan_out, room):
+    monkeypatch.setattr("tablemill.operators.joins.BROADCAST_BYTES", room)
+    # The pairs of {1, 2, 3} are only frequent with the long basket, whose subsets a fan-out of 1 does not list.
+    baskets = [{1, 2, 3}, {4, 5, 6, 9}, {4, 5, 6, 9}, {1, 5, 10}, {7}, set(), range(1, 8)]
+    counts = Counter(subset for basket in baskets for subset in _subsets(basket))
+    expected = [(list(items), count) for items, count in counts.items() if count >= 2]
+    assert_rows(_mine(spark, baskets, 0.25, fan_out=fan_out).counts, expected)
+
+
+def test_sets_with_a_rare_pair_are_not_shuffled(spark):
+    baskets = [{1, 2, 3, *range(10 * number, 10 * number + 3)} for number in range(1, 101)]
+    counts = _mine(spark, baskets, 0.1).counts
+    assert shuffled_rows(counts) < 2 * len(baskets)
+    assert_rows(counts, [(list(items), 100) for items in _subsets({1, 2, 3})])
+
+
 def test_a_result_of_astronomical_size_is_refused(spark):
     with pytest.raises(ValueError, match="200 items"):
         _mine(spark, [range(200), {1}], min_support=0.5)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tablemill.functions.columns import all_present, constant, total
 from tablemill.functions.shares import least_count, reaches_share
 from tablemill.operators.joins import broadcast_cutoff, broadcast_if_small, fits_broadcast
-from tablemill.workspace import all_tasks, materialize, spread
+from tablemill.workspace import all_tasks, materialize, partition_count, spread
 
 # Short baskets list all their subsets in one pass, while that makes at most FAN_OUT rows per item bought
 # and at most _MAX_PICKS rows per basket. Longer baskets grow their sets item by item instead.
@@ -279,17 +279,22 @@ def apply_rules(baskets: DataFrame, rules: DataFrame) -> DataFrame:
     Adds the number of such rules as ``rule_count``, their highest ``confidence``, and by that the item's ``place``.
     Equal baskets are matched once, and a rule is only tried on those that hold the rarest item of its antecedent.
     """
-    held = spread(materialize(baskets.select("items").distinct())).select("items", F.explode("items").alias("_key"))
-    holders = held.groupBy("_key").agg(F.count("*").alias("_holders"))
+    distinct, key = materialize(baskets.select("items").distinct()), F.explode("items").alias("_key")
+    holders = distinct.select(key).groupBy("_key").agg(F.count("*").alias("_holders"))
     needed = rules.select("antecedent", F.get("consequent", 0).alias("item"), "confidence")
     keyed = needed.select("*", F.explode("antecedent").alias("_key")).join(holders, "_key").groupBy(*needed.columns)
     keyed = materialize(keyed.agg(F.min_by("_key", "_holders").alias("_key")))
 
+    # With the baskets dealt out by their items, matches with broadcast rules are added up where they arise.
+    tasks = max(all_tasks(baskets.sparkSession), partition_count(distinct))
+    held = distinct.repartition(tasks, "items").select("items", key)
     applies = ~F.array_contains("items", F.col("item")) & (F.size(F.array_except("antecedent", "items")) == 0)
     suggested = held.join(broadcast_if_small(keyed), "_key").where(applies).groupBy("items", "item")
     suggested = suggested.agg(F.max("confidence").alias("confidence"), F.count("*").alias("rule_count"))
     place = F.row_number().over(Window.partitionBy("items").orderBy(F.desc("confidence"), "item"))
-    return baskets.join(materialize(suggested.withColumn("place", place)), "items")
+    # The ranking gets partitions sized by the suggestions, and its sort shares no task's memory with the sums.
+    ranked = suggested.hint("rebalance", "items").withColumn("place", place)
+    return baskets.join(materialize(ranked), "items")
 
 
 def label_rules(rules: DataFrame, labels: DataFrame) -> DataFrame:

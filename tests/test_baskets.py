@@ -10,11 +10,14 @@ from pyspark.sql import functions as F
 
 from tablemill.operators import itemsets
 from tablemill.operators.baskets import collect_baskets, forward_baskets
-from tablemill.operators.itemsets import association_rules, frequent_itemsets, label_rules
+from tablemill.operators.itemsets import apply_rules, association_rules, frequent_itemsets, label_rules
 from tablemill.operators.joins import broadcast_cutoff, fits_broadcast
 from tablemill.sources.files import from_rows
+from tablemill.workspace import materialize
 from tests.support import assert_rows, rows, shuffled_rows
 
+RULES = "antecedent array<int>, consequent array<int>, confidence double"
+
 
 @pytest.mark.parametrize(
     ("visits", "expected"),
@@ -129,6 +132,24 @@ def test_the_rows_above_the_cutoff_fit_a_broadcast_at_any_size(spark, monkeypatc
         assert fits_broadcast(spark.range(cutoff + 1, size + 1))
 
 
+def test_suggestions_are_shuffled_once_to_be_added_up_and_ranked(frame, monkeypatch):
+    shuffled = []
+    monkeypatch.setattr(itemsets, "materialize", lambda df: shuffled.append(shuffled_rows(df)) or materialize(df))
+    baskets = frame("items array<int>", [([0, other],) for other in range(100, 200)])
+    offers = apply_rules(baskets, frame(RULES, [([0], [item], 0.5) for item in range(1, 21)]))
+    assert offers.count() == 2000
+    assert sum(shuffled) < 3000
+
+
+@pytest.mark.parametrize("room", [0, 10_000])
+def test_rules_apply_to_repeated_baskets_but_not_to_empty_ones(frame, monkeypatch, as_if_large, room):
+    monkeypatch.setattr("tablemill.operators.joins.BROADCAST_BYTES", room)
+    baskets = frame("who int, items array<int>", [(1, [1, 2]), (1, [1, 2]), (None, [1]), (2, []), (3, None)])
+    rules = frame(RULES, [([1], [2], 0.5), ([1], [3], 0.5), ([1, 2], [3], 0.9)])
+    offers = apply_rules(baskets, rules).select("who", "item", "place", "confidence", "rule_count")
+    assert_rows(offers, [(1, 3, 1, 0.9, 2), (1, 3, 1, 0.9, 2), (None, 2, 1, 0.5, 1), (None, 3, 2, 0.5, 1)])
+
+
 def test_rules_keep_items_without_a_label(frame):
     rules = frame("antecedent array<int>, consequent array<int>", [([1, 2, 3], [4])])
     labelled = label_rules(rules, frame("item int, label string", [(3, "a"), (1, "z"), (4, None)]))

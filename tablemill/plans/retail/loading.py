retail_inferred_tables: infer types and add up columns in one pass

Symptom: retail_inferred_tables read 7.2 million rows for a table of 1.2 million.
Evidence: Each of the two CSV exports was parsed in full twice, once to infer its types and once for its counts and totals; writing the exports accounts for the other 2.4 million rows.
Fix: describe_delimited_export reads the external table once as text, gathering types and totals together, then registers the inferred types and takes names and kinds from the catalog as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 407 -> 340 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 4.24 -> 2.25 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 1710 -> 1322 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 25.62 -> 13.58 GB, longest task 28 -> 34 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 417 -> 357 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 4.20 -> 2.23 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -11,12 +11,12 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablemill.functions.columns import to_column, total, utc_time_now
+from tablemill.functions.columns import quote_name, to_column, total, utc_time_now
 from tablemill.functions.parsing import first_number, month_first_date
 from tablemill.operators.cleaning import normalize_nulls
 from tablemill.operators.reshaping import stack_figures, union_all
 from tablemill.sources.catalog import Database, write_files
-from tablemill.sources.files import from_rows, read_csv, read_table
+from tablemill.sources.files import csv_number, csv_type, from_rows, read_csv, read_table
 from tablemill.workspace import Workspace, in_parallel, unique_name
 
 LINE_SCHEMA = (
@@ -27,6 +27,9 @@ LOADED_SCHEMA = (
     "load_no int, invoice_no string, stock_code string, quantity int, unit_price double, "
     "sale_date date, amount double, loaded_at timestamp_ntz"
 )
+DESCRIPTION_SCHEMA = (
+    "export_name string, column_no int, column_name string, column_kind string, value_count bigint, total double"
+)
 FILE_FORMATS = ("csv", "json", "parquet", "orc")
 
 
@@ -108,26 +111,32 @@ def describe_delimited_export(
     """Register delimited files of unknown columns as the external table ``name``, and tell what each column holds.
 
     A column's kind is "integer", "decimal" or "text", and its total adds up its numbers or the lengths of its
-    texts. Empty fields are null.
+    texts. Empty fields are null. One pass over the files gives both the table's types and these figures.
     """
     tables = Database.of_job(Workspace(spark, "delimited_export", output_dir), database)
     options = {"sep": separator, "header": header, "quote": quote, "escape": quote, "multiLine": multi_line}
-    table = tables.register(name, csv_dir, None, "csv", infer_types, nullValue="", **options)
-
-    def describe(number: int, column: str, data_type: str) -> dict[str, Column]:
-        value, kind = to_column(column), {"string": "text", "double": "decimal"}.get(data_type, "integer")
-        size = (F.length(value) if kind == "text" else value).cast("double")
-        return {"column_no": F.lit(number), "kind": F.lit(kind), "value_count": F.count(value), "total": total(size)}
-
-    columns = {column[0]: describe(number, *column) for number, column in enumerate(tables.describe(name).items())}
-    return stack_figures(table, columns).select(
-        F.lit(name).alias("export_name"),
-        "column_no",
-        "column_name",
-        F.col("kind").alias("column_kind"),
-        "value_count",
-        "total",
-    )
+    texts = tables.register(name, csv_dir, None, "csv", infer_types=False, nullValue="", **options)
+
+    # A column's type is only known after its last value, so it gets the total of either kind.
+    def measure(column: str) -> dict[str, Column]:
+        value = to_column(column)
+        return {
+            "data_type": csv_type(value) if infer_types else F.lit("string"),
+            "value_count": F.count(value),
+            "lengths": total(F.length(value).cast("double")),
+            "numbers": total(csv_number(value)) if infer_types else F.lit(0.0),
+        }
+
+    figures = stack_figures(texts, {column: measure(column) for column in texts.columns}).collect()
+    inferred = ", ".join(f"{quote_name(found.column_name)} {found.data_type}" for found in figures)
+    tables.register(name, csv_dir, inferred, "csv", nullValue="", **options)
+
+    def describe(number: int, column: str, data_type: str) -> tuple:
+        found, kind = figures[number], {"string": "text", "double": "decimal"}.get(data_type, "integer")
+        return name, number, column, kind, found.value_count, found.lengths if kind == "text" else found.numbers
+
+    columns = [describe(number, *column) for number, column in enumerate(tables.describe(name).items())]
+    return from_rows(spark, columns, DESCRIPTION_SCHEMA)
 
 
 def load_in_increments(

@@ -6,7 +6,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -83,6 +83,20 @@ def read_csv_by_header(spark: SparkSession, path: str, types: Mapping[str, str],
     return read_csv(spark, path, schema, **options)
 
 
+def _is_written_as(text: ColumnOrName, kind: str) -> Column:
+    return to_column(text).rlike(rf"\A[+-]?{_NUMBERS[kind]}\z")
+
+
+def csv_type(text: ColumnOrName) -> Column:
+    """The aggregate that names the narrowest numeric type that all of a column's texts are written as, or "string"."""
+    return F.coalesce(*(F.when(F.bool_and(_is_written_as(text, kind)), kind) for kind in _NUMBERS), F.lit("string"))
+
+
+def csv_number(text: ColumnOrName) -> Column:
+    """The text as a double if ``csv_type`` takes it for a number, and else null."""
+    return F.when(_is_written_as(text, "double"), to_column(text).try_cast("double"))
+
+
 def csv_schema(spark: SparkSession, path: str, infer_types: bool = True, **options: Any) -> StructType:
     """The columns of CSV files: text, or with ``infer_types`` numbers where all values are written as such.
 
@@ -91,12 +105,7 @@ def csv_schema(spark: SparkSession, path: str, infer_types: bool = True, **optio
     texts = spark.read.options(**{**CSV_READ_OPTIONS, **options}).csv(path)
     if not infer_types or not texts.columns:
         return texts.schema
-
-    def narrowest(name: str) -> Column:
-        fits = (F.when(F.bool_and(to_column(name).rlike(rf"\A[+-]?{form}\z")), kind) for kind, form in _NUMBERS.items())
-        return F.coalesce(*fits, F.lit("string"))
-
-    types = texts.agg(*map(narrowest, texts.columns)).first()
+    types = texts.agg(*map(csv_type, texts.columns)).first()
     return as_struct(", ".join(f"{quote_name(name)} {kind}" for name, kind in zip(texts.columns, types)))
 
 

@@ -9,7 +9,7 @@ from tablemill.plans.retail.loading import FILE_FORMATS, LINE_SCHEMA
 from tablemill.plans.retail.sales import revenue_at_list_prices
 from tablemill.sources.files import read_table, write_csv
 from tablemill.sources.versioned import utc_now
-from tablemill.workspace import partition_count
+from tablemill.workspace import partition_count, unique_name
 from tests.support import assert_includes, assert_rows, plan, rows, settings
 
 # Made-up lines with deliberately awkward text.
@@ -109,3 +109,36 @@ def test_loads_are_stamped_in_utc(spark, frame):
     assert_rows(loaded.select("load_no", "sale_date", "amount"), expected)
     times = [start, *(time for _, time in sorted(rows(loaded.select("load_no", "loaded_at").distinct()))), utc_now()]
     assert len(times) == 5 and times == sorted(times)
+
+
+def test_an_export_is_read_once_to_be_typed_and_described(spark, tmp_path, out):
+    def bytes_read():
+        file_systems = spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics()
+        return sum(statistics.getBytesRead() for statistics in file_systems)
+
+    export = tmp_path / "export"
+    export.mkdir()
+    size = (export / "a.csv").write_text("n,text\n" + f"2,{'x' * 100}\n" * 200_000)
+    before = bytes_read()
+    described = retail.describe_delimited_export(spark, str(export), "t", output_dir=out)
+    assert_rows(described, [("t", 0, "n", "integer", 200_000, 4e5), ("t", 1, "text", "text", 200_000, 2e7)])
+    assert size <= bytes_read() - before < 1.5 * size
+
+
+def test_an_export_with_odd_rows_is_described_and_registered_with_its_types(spark, tmp_path, out):
+    # Made-up rows: repeated, empty, too short and too long, with a text among numbers and a file of only a header.
+    header, repeated = "n,a.b,long,code,none\n", f"+1,2,{10**19},7,\n"
+    export, database = tmp_path / "export", unique_name("db")
+    export.mkdir()
+    (export / "a.csv").write_text(header + 2 * repeated + ',,,,""\n-007\n0,-.5E1,-1,12E3,,more\n,,," 1\n",\n')
+    (export / "b.csv").write_text(header)
+
+    def describe(**options):
+        result = retail.describe_delimited_export(spark, str(export), "t", output_dir=out, database=database, **options)
+        return rows(result.drop("export_name", "column_no")), [kind for _, kind in spark.table(f"{database}.t").dtypes]
+
+    texts = [("code", "text", 4, 9.0), ("none", "text", 0, 0.0)]
+    numbers = [("n", "integer", 4, -5.0), ("a.b", "decimal", 3, -1.0), ("long", "integer", 3, 2e19)]
+    assert describe() == (numbers + texts, ["bigint", "double", "decimal(38,0)", "string", "string"])
+    lengths = [("n", "text", 4, 9.0), ("a.b", "text", 3, 7.0), ("long", "text", 3, 42.0)]
+    assert describe(infer_types=False) == (lengths + texts, ["string"] * 5)

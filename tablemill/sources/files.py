retail_inferred_tables: match each value against one number pattern

Symptom: Inferring the types of the exports took about two thirds of the CPU of retail_inferred_tables.
Evidence: Every value was matched against three overlapping patterns, one per numeric type, although the widest already accepts all that the others do.
Fix: One pattern decides whether a value is a number; a decimal point and the longest run of digits then choose the same type as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 407 -> 340 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 4.24 -> 2.25 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 1710 -> 1322 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 25.62 -> 13.58 GB, longest task 28 -> 34 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 417 -> 357 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 4.20 -> 2.23 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -28,12 +28,8 @@ CSV_WRITE_OPTIONS = {
 }
 # An unquoted empty field is always null. Naming a non-character as the null marker keeps "" as empty text.
 CSV_READ_OPTIONS = {"header": "true", "escape": '"', "multiLine": "true", "nullValue": "\uffff"}
-# How the values of each numeric type are written, after any sign, from the narrowest type to the widest.
-_NUMBERS = {
-    "bigint": "[0-9]{1,18}",
-    "decimal(38,0)": "[0-9]{1,38}",
-    "double": r"([0-9]+|([0-9]+\.[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)",
-}
+# A number is an integer, or has a decimal point and then perhaps an exponent.
+_NUMBER = r"\A[+-]?(?:[0-9]+|(?:[0-9]+\.[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)\z"
 
 
 def as_struct(schema: Schema) -> StructType:
@@ -83,18 +79,22 @@ def read_csv_by_header(spark: SparkSession, path: str, types: Mapping[str, str],
     return read_csv(spark, path, schema, **options)
 
 
-def _is_written_as(text: ColumnOrName, kind: str) -> Column:
-    return to_column(text).rlike(rf"\A[+-]?{_NUMBERS[kind]}\z")
-
-
 def csv_type(text: ColumnOrName) -> Column:
     """The aggregate that names the narrowest numeric type that all of a column's texts are written as, or "string"."""
-    return F.coalesce(*(F.when(F.bool_and(_is_written_as(text, kind)), kind) for kind in _NUMBERS), F.lit("string"))
+    text = to_column(text)
+    digits = F.max(F.octet_length(text) - (text.startswith("+") | text.startswith("-")).cast("int"))
+    narrowest = (
+        F.when(F.bool_or(text.contains(".")) | (digits > 38), "double")
+        .when(digits > 18, "decimal(38,0)")
+        .otherwise("bigint")
+    )
+    return F.when(F.bool_and(text.rlike(_NUMBER)), narrowest).otherwise("string")
 
 
 def csv_number(text: ColumnOrName) -> Column:
     """The text as a double if ``csv_type`` takes it for a number, and else null."""
-    return F.when(_is_written_as(text, "double"), to_column(text).try_cast("double"))
+    text = to_column(text)
+    return F.when(text.rlike(_NUMBER), text.try_cast("double"))
 
 
 def csv_schema(spark: SparkSession, path: str, infer_types: bool = True, **options: Any) -> StructType:

@@ -1,3 +1,4 @@
+import re
 from datetime import datetime, timedelta
 from pathlib import Path
 from types import SimpleNamespace
@@ -8,10 +9,10 @@ from pyspark.sql import functions as F
 from tablemill.ml.scoring import InferenceTable
 from tablemill.sources import layout, storage
 from tablemill.sources.catalog import Database
-from tablemill.sources.files import read_csv, read_csv_by_header, write_csv
+from tablemill.sources.files import csv_type, read_csv, read_csv_by_header, write_csv
 from tablemill.sources.versioned import SchemaChangeError, UnknownVersionError, VersionedTable
 from tablemill.workspace import collect_at_most, shared_root, unique_name
-from tests.support import assert_rows, rows
+from tests.support import assert_rows, plan, rows
 
 
 def test_csv_keeps_every_text(spark, frame, out):
@@ -134,6 +135,24 @@ def test_an_external_table_takes_options_and_infers_its_columns(spark, tmp_path,
     assert tables.describe("t") == {f"_c{at}": "string" for at in range(5)}
 
 
+def test_a_column_gets_its_narrowest_type_from_one_pattern(frame):
+    # Made-up texts at the edges of each type.
+    cases = [
+        ("bigint", ["+" + "9" * 18, "-" + "9" * 18, None]),
+        ("decimal(38,0)", ["1", "0" * 19]),
+        ("decimal(38,0)", ["-" + "9" * 38]),
+        ("double", ["9" * 39]),
+        ("double", ["1", "2."]),
+        ("double", ["9" * 20, "-.5e-3"]),
+        ("string", [None]),
+        *(("string", ["1", text]) for text in ["12E3", ".", "-", "+-1", " 1", "1\n", "NaN", "١", ""]),
+    ]
+    texts = frame("at int, text string", [(at, text) for at, (_, column) in enumerate(cases) for text in column])
+    types = texts.groupBy("at").agg(csv_type("text").alias("kind"))
+    assert len(set(re.findall(r"RLIKE\(text#\d+, (.*?)\\z", plan(types)))) == 1
+    assert_rows(types, [(at, kind) for at, (kind, _) in enumerate(cases)])
+
+
 def test_optimizing_leaves_full_clustered_files_in_place(spark, out):
     table, database = InferenceTable(spark, f"{out}/table"), Database(spark, unique_name("db"), f"{out}/db")
     files = []
